@@ -1,13 +1,15 @@
-"""Strict JSON on Spark's VARIANT type.
+"""Strict JSON from Spark's built-in functions.
 
 The API answers with error pages, cut documents and trailing comments, and none of them may pass
-for data. ``from_json`` forgives all three, so documents go through VARIANT instead.
+for data. Spark's parsers stop after the first value and ignore what follows. So a text is always
+parsed inside an array, followed by its own hash, which comes out as the second element only if
+the text was exactly one value.
 
 The builders take and return SQL text, so that they nest inside lambda functions. Use
 :func:`with_parsed` to add a parsed document to a DataFrame.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +19,12 @@ _ESCAPED_CHARACTERS = "<>&\u2028\u2029"
 # Control characters whose escape has a hex letter: Spark writes it upper case, stored JSON lower.
 _LETTERED_CONTROLS = "\x0b\x0e\x0f\x1a\x1b\x1c\x1d\x1e\x1f"
 
+# Between NULs, what may be an array, an object or a number that is not written as plain digits.
+_NOT_PLAIN = r"\x00(?:[\[{]|(?:-0|-?\d++(?:\.\d++|[\d.]*+[eE][-+]?\d++))\x00)"
+
+_STRICT_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                         'columnNameOfCorruptRecord', 'corrupt')"""
+
 
 def with_parsed(rows: DataFrame, name: str, parser: str) -> DataFrame:
     """Add the column ``name`` holding the value of ``parser``, an expression of this module.
@@ -31,8 +39,6 @@ def with_parsed(rows: DataFrame, name: str, parser: str) -> DataFrame:
 
 def parse(text: str, as_type: str) -> str:
     """``text`` cast to ``as_type``; null unless it is exactly one JSON value of that shape."""
-    # Spark stops reading after the first value and ignores what follows. Here the text is followed
-    # by its own hash, which is the second element only if the text was one whole value.
     wrapped = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
     is_whole = f"try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64({text})"
     value = f"try_variant_get(wrapped, '$[0]', '{as_type}')"
@@ -44,15 +50,20 @@ def parse_object(text: str, fields: Iterable[str]) -> str:
     return parse(text, variant_struct(fields))
 
 
-def parse_entries(text: str, fields: Iterable[str]) -> str:
-    """An array of the named fields as text; null unless ``text`` is an array of objects only."""
-    fields = list(fields)
-    entry = ", ".join(f"'{field}', {as_text(f'element.`{field}`')}" for field in fields)
+def parse_entries(text: str, fields: Sequence[str]) -> str:
+    """An array of the named fields as text; null unless ``text`` is an array of objects only.
+
+    ``from_json`` is several times faster than VARIANT, and right for strings, integers and flags.
+    The rare text in which a field may hold anything else is read again as VARIANT.
+    """
+    values = ", ".join(f"entries.`{field}`" for field in fields)
+    entry = ", ".join(f"'{field}', {as_text(f'entry.`{field}`')}" for field in fields)
+    variants = f"try_cast(try_parse_json({text}) AS array<{variant_struct(fields)}>)"
     return let(
-        "elements",
-        parse(text, f"array<{variant_struct(fields)}>"),
-        f"""if(forall(elements, element -> element IS NOT NULL),
-               transform(elements, element -> named_struct({entry})), null)""",
+        "entries",
+        _plain_entries(text, fields),
+        f"""if(concat_ws(char(0), '', {values}, '') RLIKE r'{_NOT_PLAIN}',
+               transform({variants}, entry -> named_struct({entry})), entries)""",
     )
 
 
@@ -91,6 +102,20 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _plain_entries(text: str, fields: Sequence[str]) -> str:
+    entry = "struct<" + ", ".join(f"`{field}`: string" for field in fields) + ">"
+    wrapped = f"""from_json(
+        concat('{{"both":[', {text}, ',[{{"{fields[0]}":"', xxhash64({text}), '"}}]]}}'),
+        'both array<array<{entry}>>, corrupt string', {_STRICT_OPTIONS})"""
+    is_whole = f"get(get(wrapped.both, 1), 0).`{fields[0]}` = string(xxhash64({text}))"
+    return let(
+        "wrapped",
+        wrapped,
+        f"""if(wrapped.corrupt IS NULL AND {is_whole}
+               AND forall(get(wrapped.both, 0), entry -> entry IS NOT NULL), wrapped.both[0], null)""",
+    )
+
+
 def _string_or_null(value: str) -> str:
     # Of all JSON types, only a string casts to binary.
     return f"cast(try_cast({value} AS binary) AS string)"

@@ -42,7 +42,7 @@ def with_entries(
     articles: DataFrame, column: str, fields: Sequence[str] | None = None, name: str = "entries"
 ) -> DataFrame:
     """Add the entries of a JSON column, fields as text; null unless it is an array of objects."""
-    return with_parsed(articles, name, parse_entries(column, fields or ENTRY_FIELDS[column]))
+    return with_parsed(articles, name, parse_entries(column, fields or [*ENTRY_FIELDS[column]]))
 
 
 def entries(

@@ -17,6 +17,10 @@ from backissue.session import spool
 _MIN_LIFT = 1.5
 _MIN_DEVIATIONS = 4
 
+# With enough texts even a faint link is beyond chance. So the label must also be on this share of
+# the word's texts, which leaves each word with a handful of votes at any scale.
+_MIN_PRECISION = 0.15
+
 
 @dataclass(frozen=True)
 class KeywordModel:
@@ -42,13 +46,15 @@ class KeywordModel:
             "label", f"n_texts / ({n_texts} - n_texts + 1) AS odds", f"n_words / {n_words} AS share"
         )
         words = counts.where("label IS NULL").selectExpr("word", "n AS n_with_word")
-        seen = counts.where("n > 1").join(words, "word").join(labels, "label")
-        telling = seen.selectExpr("*", "n_with_word * share AS expected").where(
+        frequent = counts.join(words, "word").where(f"n > 1 AND n >= {_MIN_PRECISION}D * n_with_word")
+        seen = frequent.join(labels, "label").selectExpr("*", "n_with_word * share AS expected")
+        telling = seen.where(
             f"n >= greatest({_MIN_LIFT}D * expected, expected + {_MIN_DEVIATIONS} * sqrt(expected))"
         )
         # Decimal votes add up exactly, so the order of the rows cannot change a ranking.
         vote = "cast(n / (n_with_word + 1) * ln((n + 1) / (expected + 1)) AS decimal(8, 6))"
-        return cls(telling.selectExpr("word", "label", f"{vote} AS vote"), labels.drop("share"))
+        votes, _ = spool(telling.selectExpr("word", "label", f"{vote} AS vote"))
+        return cls(votes, labels.drop("share"))
 
     def predict(self, texts: DataFrame, n: int) -> DataFrame:
         """The ``n`` best labels of each row, with ``seq_no``, ``score`` and ``confidence``.

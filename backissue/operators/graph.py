@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backissue.session import checkpoint, spool
+from backissue.operators.joins import lookup
+from backissue.session import spool
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -67,11 +68,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     # Going from the last pass to the first keeps each join as small as that pass's graph.
     leaders = reduce(_followed, reversed([nodes.selectExpr("node", "node AS leader"), *merges]))
-    leaders = checkpoint(leaders)
     groups = leaders.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return leaders.join(groups, "leader").drop("leader")
+    return lookup(leaders, groups, "leader", spread_by="node").drop("leader")
 
 
 def _walks(start: DataFrame, shares: DataFrame, max_length: int) -> DataFrame:
@@ -101,7 +101,7 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("source", "target"):
-        edges = edges.join(merge.toDF(end, f"new_{end}"), end)
+        edges = lookup(edges, merge.toDF(end, f"new_{end}"), end, spread_by="source, target")
     between = edges.where("new_source != new_target")
     return between.selectExpr(
         "least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target"
@@ -110,5 +110,5 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 def _followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Where the nodes of ``earlier`` end up once their leaders have moved as in ``later``."""
-    moved = earlier.join(later.toDF("leader", "final"), "leader", "left")
-    return moved.selectExpr("node", "nvl(final, leader) AS leader")
+    moved = lookup(earlier, later.toDF("leader", "final"), "leader", "left", spread_by="node")
+    return spool(moved.selectExpr("node", "nvl(final, leader) AS leader"))[0]

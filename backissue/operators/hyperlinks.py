@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backissue.functions.text import hrefs, page_address
+from backissue.operators.joins import lookup
+from backissue.session import checkpoint
 
 # A placeholder for the address of the site on which the articles appear.
 EXAMPLE_SITE = "https://news.example"
@@ -18,8 +20,8 @@ def resolved_hyperlinks(articles: DataFrame, site: str) -> DataFrame:
     links = found.select(
         "obj_id", F.expr("position + 1 AS link_no"), page_address("href", site).alias("target_url")
     )
-    pages = articles.groupBy(F.col("url").alias("target_url"))
-    return links.join(pages.agg(F.min("obj_id").alias("target_id")), "target_url", "left")
+    pages = articles.groupBy(F.expr("url AS target_url")).agg(F.expr("min(obj_id) AS target_id"))
+    return lookup(checkpoint(links), pages, "target_url", "left", spread_by="obj_id")
 
 
 def hyperlink_edges(articles: DataFrame, site: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Links from rubrics to objects: read from listings, filtered, compared and keyed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from backissue.operators.responses import newest_cycle, of_cycle, without_copies
 _ELEMENT_FIELDS = ("id", "datetime", "kind")
 
 
-def parse_listings(responses: DataFrame, fields: tuple[str, ...] = _ELEMENT_FIELDS) -> DataFrame:
+def parse_listings(responses: DataFrame, fields: Sequence[str] = _ELEMENT_FIELDS) -> DataFrame:
     """Replace ``body`` with ``elements``, which is null unless it is an array of objects only."""
     return with_parsed(responses, "elements", parse_entries("body", fields)).drop("body")
 

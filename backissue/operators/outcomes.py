@@ -12,7 +12,7 @@ from backissue.operators.records import with_verdict
 
 def of_listings(responses: DataFrame) -> DataFrame:
     """Replace ``body`` with ``outcome``. A listing must be an array of objects only."""
-    listings = parse_listings(responses.selectExpr("*", "body AS raw"), fields=())
+    listings = parse_listings(responses.selectExpr("*", "body AS raw"), fields=["kind"])
     return _with_outcome(listings, "elements IS NOT NULL", "true").drop("elements")
 
 

@@ -1,61 +1,54 @@
 """Periods: maximal runs of consecutive steps, such as snapshots or hours."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from backissue.operators.ordered import OrderedGroups
+from backissue.operators.joins import lookup
+from backissue.operators.ordered import numbered
 from backissue.session import spool
 
-STEPS_PER_BLOCK = 4096
 
+def consecutive_runs(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's runs of consecutive integers in ``step``, from ``first_step`` to ``last_step``.
 
-def consecutive_runs(
-    rows: DataFrame,
-    key: Sequence[str],
-    merges: Mapping[str, str] | None = None,
-    steps_per_block: int = STEPS_PER_BLOCK,
-) -> DataFrame:
-    """Merge the rows of each key whose integer ``step`` values follow each other.
-
-    A key holds each step at most once. The result has the key, ``first_step``, ``last_step`` and
-    the columns of ``merges``: SQL aggregates that can be applied again to their own results.
-
-    Runs are joined within blocks of steps first, so no task sees a key's whole history row by row.
+    The steps are packed into 64-bit masks before the shuffle. So repeated rows are harmless, and
+    no task sees a key's history step by step.
     """
-    runs = rows.selectExpr(
-        "*", "step AS first_step", "step AS last_step", f"step DIV {steps_per_block} AS _block"
+    blocks = rows.groupBy(*key, F.expr("step - pmod(step, 64) AS base")).agg(
+        F.expr("bit_or(shiftleft(1L, int(pmod(step, 64)))) AS mask"),
+        F.expr("sequence(int(min(pmod(step, 64))), int(max(pmod(step, 64)))) AS bits"),
+    )
+    firsts = "filter(bits, bit -> getbit(mask & ~shiftleft(mask, 1), bit) = 1)"
+    lasts = "filter(bits, bit -> getbit(mask & ~shiftrightunsigned(mask, 1), bit) = 1)"
+    pieces = blocks.selectExpr(*key, "base", f"inline(arrays_zip({firsts}, {lasts})) AS (low, high)")
+
+    # Pieces that touch across blocks have missed the same number of steps before them.
+    n_steps_so_far = F.sum(F.expr("high - low + 1")).over(
+        Window.partitionBy(*key).orderBy("base", "low")
+    )
+    runs = pieces.withColumn("n_missed", F.expr("base + high") - n_steps_so_far)
+    return (
+        runs.groupBy(*key, "n_missed")
+        .agg(F.expr("min(base + low) AS first_step"), F.expr("max(base + high) AS last_step"))
+        .drop("n_missed")
     )
-    aggregates = {"first_step": "min(first_step)", "last_step": "max(last_step)", **(merges or {})}
-    for group in ([*key, "_block"], key):
-        so_far = Window.partitionBy(*group).orderBy("first_step")
-        steps_missed = F.col("last_step") - F.sum(F.expr("last_step - first_step + 1")).over(so_far)
-        runs = (
-            runs.withColumn("_steps_missed", steps_missed)
-            .groupBy(*group, "_steps_missed")
-            .agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
-        )
-    return runs.drop("_steps_missed")
 
 
 def presence_periods(present: DataFrame, snapshots: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The periods in which each key is present, from distinct rows of key and ``cycle_id``.
+    """The periods in which each key is present, from rows of key and ``cycle_id``.
 
     ``snapshots`` names the cycles that count. A period lasts ``n_cycles`` of them, from
     ``from_cycle_id`` up to but not including ``to_cycle_id``, which is null while it is open.
     """
-    cycles = snapshots.select("cycle_id").distinct().withColumn("age", F.bitwise_not("cycle_id"))
-    # Steps count back from the newest cycle, which makes the row before a cycle its successor.
-    steps = OrderedGroups.of(cycles, [], ["age"]).scan(
-        running={"step": "1"}, previous={"to_cycle_id": "cycle_id"}
-    )
-    calendar, _ = spool(steps.rows.drop("age"))
-    periods = consecutive_runs(
-        present.join(calendar, "cycle_id").withColumnRenamed("cycle_id", "from_cycle_id"),
-        key,
-        {"from_cycle_id": "min(from_cycle_id)", "to_cycle_id": "min_by(to_cycle_id, first_step)"},
-    )
-    return periods.selectExpr(
-        *key, "from_cycle_id", "to_cycle_id", "last_step - first_step + 1 AS n_cycles"
-    )
+    calendar, _ = spool(numbered(snapshots.select("cycle_id").distinct(), ["cycle_id"]))
+
+    def dated(rows: DataFrame, cycle_id: str, step: str, on: str) -> DataFrame:
+        return lookup(rows, calendar.toDF(cycle_id, step), on, "left", spread_by=", ".join(key))
+
+    runs = consecutive_runs(dated(present, "cycle_id", "step", on="cycle_id"), key)
+    runs = runs.selectExpr("*", "last_step + 1 AS next_step")
+    runs = dated(runs, "from_cycle_id", "first_step", on="first_step")
+    runs = dated(runs, "to_cycle_id", "next_step", on="next_step")
+    return runs.selectExpr(*key, "from_cycle_id", "to_cycle_id", "next_step - first_step n_cycles")

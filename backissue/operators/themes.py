@@ -1,47 +1,60 @@
 """Themes in a set of texts, by spherical k-means on TF-IDF vectors."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from backissue.operators.keyed import top_per_key
-from backissue.session import checkpoint
+from backissue.schemas import INT, TEXT, columns
+from backissue.session import checkpoint, checkpoint_and_count
+from backissue.sources.literals import literal_rows, no_rows
+
+# The model has a number per theme and word, so the vocabulary has a fixed size: the commonest of
+# the words that recur but are not everywhere.
+_VOCABULARY_SIZE = 1 << 14
+_MIN_TEXTS_PER_WORD = 5
+_MAX_SHARE_PER_WORD = 0.2
 
-# Words are hashed, so the model has this many numbers per theme whatever the vocabulary.
-_N_FEATURES = 1 << 15
-_MIN_TEXTS_PER_WORD = 3
 _ITERATIONS = 10
+_N_KEYWORDS = 10
+_MIN_KEYWORDS_PER_TEXT = 2
+
+_THEMES = columns(theme=INT, keywords=ArrayType(TEXT), keyword_indices=ArrayType(INT))
+_MEMBERS = columns(obj_id=TEXT, theme=INT, keywords=ArrayType(TEXT))
+
+
+def find_themes(texts: DataFrame, n_themes: int, seed: int = 1) -> DataFrame:
+    """``obj_id``, ``theme`` and the theme's ``keywords``, from rows of ``obj_id`` and ``words``.
+
+    Clustering puts every text somewhere. A text is returned only if it really has its theme, which
+    shows in its using several of the keywords.
+    """
+    spark = texts.sparkSession
+    texts, n_texts = checkpoint_and_count(texts, F.lit(True))
+    vocabulary = _vocabulary(texts, n_texts)
+    if not vocabulary:
+        return no_rows(spark, _MEMBERS)
+
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
+    counts = counter.transform(texts).withColumn("indices", F.unwrap_udt("counts")["indices"])
+    counts = checkpoint(counts.drop("words")).where("array_size(indices) > 0")
+    vectors = IDF(inputCol="counts", outputCol="features").fit(counts).transform(counts)
+    model = KMeans(
+        k=n_themes, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=seed, predictionCol="theme"
+    ).fit(vectors)
+
+    themes = []
+    for theme, centre in enumerate(model.clusterCenters()):
+        heaviest = [int(i) for i in (-centre).argsort()[:_N_KEYWORDS] if centre[i] > 0]
+        keywords = [vocabulary[i] for i in heaviest]
+        themes.append({"theme": theme, "keywords": keywords, "keyword_indices": heaviest})
+    placed = model.transform(vectors).join(F.broadcast(literal_rows(spark, themes, _THEMES)), "theme")
+    n_keywords = F.array_size(F.array_intersect("indices", "keyword_indices"))
+    return checkpoint(placed.where(n_keywords >= _MIN_KEYWORDS_PER_TEXT).select(_MEMBERS.names))
 
 
-def with_theme(texts: DataFrame, n_themes: int, seed: int = 1) -> DataFrame:
-    """Add ``theme`` to rows with an array ``words``. Rows without a recurring word are dropped."""
-    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=_N_FEATURES, binary=True)
-    counted = hashing.transform(checkpoint(texts))
-    if not counted.isEmpty():
-        weighting = IDF(inputCol="counts", outputCol="features", minDocFreq=_MIN_TEXTS_PER_WORD)
-        vectors = weighting.fit(counted).transform(counted)
-        vectors = vectors.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
-        if not vectors.isEmpty():
-            clustering = KMeans(
-                k=n_themes,
-                distanceMeasure="cosine",
-                initMode="random",
-                maxIter=_ITERATIONS,
-                seed=seed,
-                predictionCol="theme",
-            )
-            return checkpoint(clustering.fit(vectors).transform(vectors).drop("counts", "features"))
-    return texts.withColumn("theme", F.lit(0)).limit(0)
-
-
-def keywords(themed: DataFrame, n: int) -> DataFrame:
-    """Each theme's ``keywords``: the ``n`` words that are frequent in it and rare elsewhere."""
-    counts = themed.selectExpr("theme", "explode(words) AS word").groupBy("theme", "word").count()
-    weighted = counts.selectExpr(
-        "theme", "word", "count / sum(count) OVER (PARTITION BY word) * count AS weight"
-    )
-    best = top_per_key(weighted, ["theme"], [F.desc("weight"), "word"], n)
-    return best.groupBy("theme").agg(
-        F.expr("sort_array(collect_list(struct(seq_no, word))).word AS keywords")
-    )
+def _vocabulary(texts: DataFrame, n_texts: int) -> list[str]:
+    counts = texts.selectExpr("explode(words) AS word").groupBy("word").count()
+    useful = counts.where(F.col("count").between(_MIN_TEXTS_PER_WORD, _MAX_SHARE_PER_WORD * n_texts))
+    return [row.word for row in useful.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]

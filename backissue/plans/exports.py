@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from backissue.functions.times import valid_datetime
 from backissue.jobs import exports
 from backissue.operators.articles import loaded
+from backissue.operators.joins import lookup
 from backissue.operators.links import article_links
 from backissue.plans.dialect import valid_datetime_sql
 from backissue.session import scratch_folder
@@ -55,8 +56,9 @@ def article_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loaded article with the ids and titles of its rubrics, and when it was first listed."""
     data = Dataset(spark, data_dir)
     rubrics = data.read("rubrics").selectExpr("id AS rubric_id", "nvl(title, '') AS rubric_title")
-    links = article_links(data.read("rubrics_objects")).join(rubrics, "rubric_id")
-    filed = links.groupBy(F.col("object_id").alias("obj_id")).agg(
+    links = article_links(data.read("rubrics_objects"))
+    titled = lookup(links, rubrics, "rubric_id", spread_by="object_id")
+    filed = titled.groupBy(F.col("object_id").alias("obj_id")).agg(
         F.expr("sort_array(collect_set(struct(rubric_id, rubric_title))) AS rubrics"),
         F.min(valid_datetime("datetime")).alias("first_listed_at"),
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from backissue import schemas
-from backissue.jobs.links import LinkLog, build_keyed_links, refresh_sound_rubrics
+from backissue.jobs.links import build_keyed_links, extend_link_log, refresh_sound_rubrics
 from backissue.operators import links
+from backissue.operators.joins import lookup
 from backissue.operators.periods import presence_periods
 from backissue.operators.responses import without_copies
 from backissue.plans.dialect import valid_datetime_sql
@@ -44,9 +45,8 @@ def parse_array_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of every landed listing, read back from a log that is partitioned by cycle."""
-    link_log = LinkLog(spark, scratch_folder(spark, "link-log"))
-    link_log.add(Dataset(spark, data_dir).read_spread("listing_responses"))
-    return link_log.links()
+    responses = Dataset(spark, data_dir).read_spread("listing_responses")
+    return extend_link_log(responses, scratch_folder(spark, "link-log")).links()
 
 
 def merge_links_keep_failed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def merge_links_keep_failed(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive.branch(data, "rubrics_objects")
     _, refreshed = refresh_sound_rubrics(archive, data.read("listing_responses"))
     origins = refreshed.selectExpr("rubric_id", "'fresh' AS origin")
-    merged = archive.links.read().join(origins, "rubric_id", "left")
+    merged = lookup(archive.links.read(), origins, "rubric_id", "left", spread_by="object_id")
     return merged.selectExpr(*schemas.LINKS.names, "nvl(origin, 'kept') AS origin")
 
 
@@ -73,12 +73,13 @@ def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A cycle that gave no link at all is an outage rather than a snapshot, and ends no period.
     """
-    listed = links.listed_links(Dataset(spark, data_dir).read_spread("listing_responses"))
+    responses = Dataset(spark, data_dir).read_spread("listing_responses")
+    listed = links.explode_listings(links.parse_listings(responses, ["id", "kind"]))
     # Other links lose their id but stay, since they too make their cycle a snapshot.
     sightings = listed.selectExpr(
         "cycle_id", "rubric_id", "if(kind = 'article', object_id, null) AS object_id"
     )
-    sightings, _ = spool(sightings.distinct())
+    sightings, _ = spool(sightings)
     present = sightings.where("object_id IS NOT NULL")
     return presence_periods(present, sightings, ["rubric_id", "object_id"])
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from backissue.functions.times import local_time_text, slot_of, slot_start
 from backissue.operators import outcomes
 from backissue.operators.articles import pending
+from backissue.operators.joins import lookup
 from backissue.operators.links import parse_listings
 from backissue.operators.ordered import OrderedGroups, exact_medians, longest_gaps
 from backissue.operators.periods import consecutive_runs
@@ -26,7 +27,7 @@ _HOUR_MS = 3_600_000
 def link_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects, failed listings and objects per second for each rubric and cycle, with totals."""
     responses = Dataset(spark, data_dir).read_spread("listing_responses")
-    sizes = parse_listings(responses, fields=()).selectExpr(
+    sizes = parse_listings(responses, fields=["kind"]).selectExpr(
         "response_id", "cycle_id", "request_id", "elapsed_ms", "array_size(elements) AS n_objects"
     )
     by_rubric = without_copies(sizes).groupBy("cycle_id", F.col("request_id").alias("rubric_id"))
@@ -193,18 +194,18 @@ def outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     failed_id = F.when(has_no_body(), F.col("request_id")).alias("failed_id")
     attempts, _ = spool(without_copies(responses.select("response_id", hour, failed_id)))
 
-    hours = attempts.groupBy("step").agg(
-        F.expr("count(*) AS n_responses"), F.expr("count(failed_id) AS n_failed")
-    )
-    down = hours.where("2 * n_failed > n_responses")
-    outages = consecutive_runs(down, [], {"n_responses": "sum(n_responses)"})
-    outage_hours = outages.selectExpr("*", "explode(sequence(first_step, last_step)) AS step")
-    failures = attempts.where("failed_id IS NOT NULL").join(outage_hours, "step")
-    return failures.groupBy(
+    hours = attempts.groupBy("step").agg(F.expr("2 * count(failed_id) > count(*) AS is_down"))
+    outages = consecutive_runs(hours.where("is_down"), [])
+    outage_hours, _ = spool(outages.selectExpr("*", "explode(sequence(first_step, last_step)) step"))
+    affected = lookup(attempts, outage_hours, "step", spread_by="response_id")
+    return affected.groupBy(
         slot_start(F.col("first_step"), _HOUR_SECONDS).alias("started_at"),
         slot_start(F.col("last_step") + 1, _HOUR_SECONDS).alias("ended_at"),
-        "n_responses",
-    ).agg(F.expr("count(*) AS n_failed"), F.expr("count(DISTINCT failed_id) AS n_failed_ids"))
+    ).agg(
+        F.expr("count(*) AS n_responses"),
+        F.expr("count(failed_id) AS n_failed"),
+        F.expr("count(DISTINCT failed_id) AS n_failed_ids"),
+    )
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:

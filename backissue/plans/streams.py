@@ -21,7 +21,7 @@ def stream_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_article_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article table after a stream of responses, each row at its latest good one."""
     data = Dataset(spark, data_dir)
-    return replay(data, partial(ArticleMerge, seed_path=data.path("articles"))).selectExpr(
+    return replay(data, partial(ArticleMerge, seed=data.parts("articles"))).selectExpr(
         "obj_id",
         "migration_status",
         "response_id",

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from backissue.functions.text import distinct_words
 from backissue.operators.articles import loaded, with_entries
 from backissue.operators.classifier import KeywordModel
-from backissue.operators.keyed import top_per_key
-from backissue.operators.links import article_pairs, rubric_sets
+from backissue.operators.links import rubric_sets
 from backissue.operators.overlap import most_similar
-from backissue.operators.themes import keywords, with_theme
+from backissue.operators.themes import find_themes
+from backissue.session import checkpoint
 from backissue.sources.dataset import Dataset
 
 
@@ -43,34 +43,33 @@ def fill_missing_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_topics(
-    spark: SparkSession, data_dir: str, n_topics: int = 32, min_coverage: float = 0.5
+    spark: SparkSession, data_dir: str, n_topics: int = 48, min_articles: int = 5
 ) -> DataFrame:
     """Recurring themes in the loaded articles. Those that no rubric covers are candidates.
 
-    A rubric's ``coverage`` of a theme is the F1 score of the two sets of articles, so neither a
-    catch-all rubric nor one that holds only a corner of the theme counts as covering it.
+    A rubric is about a theme if the theme is several times as common in it as overall, which no
+    catch-all rubric is. ``coverage`` is the share of a theme's articles that such a rubric lists.
     """
     data = Dataset(spark, data_dir)
-    themed = with_theme(loaded(data.read_spread("articles")).select("obj_id", _words()), n_topics)
-    themes = themed.groupBy("theme").agg(
-        F.expr("count(*) AS n_articles"), F.expr("min(obj_id) AS example_id")
+    members = find_themes(loaded(data.read_spread("articles")).select("obj_id", _words()), n_topics)
+    members = checkpoint(members.join(rubric_sets(data.read("rubrics_objects")), "obj_id", "left"))
+    sizes = members.groupBy("theme").agg((F.count("*") / members.count()).alias("overall_share"))
+    filed = members.selectExpr("theme", "explode(rubric_ids) AS rubric_id")
+    shares = filed.groupBy("theme", "rubric_id").count().selectExpr(
+        "*", "count / sum(count) OVER (PARTITION BY rubric_id) AS share"
     )
-    filed = article_pairs(data.read("rubrics_objects")).join(themed, "obj_id")
-    shared = filed.groupBy("theme", "rubric_id").count()
-    shared = shared.selectExpr("*", "sum(count) OVER (PARTITION BY rubric_id) AS n_in_rubric")
-    rated = themes.join(shared, "theme", "left").selectExpr(
-        "*", "nvl(2 * count / (n_articles + n_in_rubric), 0) AS coverage"
-    )
-    closest = top_per_key(rated, ["theme"], [F.desc("coverage"), "rubric_id"], 1)
-    return closest.join(keywords(themed, 10), "theme").selectExpr(
-        "theme AS topic_id",
-        "keywords",
-        "n_articles",
-        "example_id",
-        "rubric_id AS closest_rubric_id",
-        "coverage",
-        f"n_articles > 1 AND coverage < {min_coverage:f} AS is_candidate",
+    about = shares.join(sizes, "theme").where("count > 1 AND share >= least(3 * overall_share, 0.8)")
+    covering = about.groupBy("theme").agg(F.expr("sort_array(collect_list(rubric_id)) AS covering"))
+
+    # The broadcast has one row per theme.
+    themes = members.join(F.broadcast(covering), "theme", "left").groupBy(
+        F.expr("theme AS topic_id"), "keywords", F.expr("nvl(covering, array()) AS covering_rubrics")
     )
+    return themes.agg(
+        F.expr("count(*) AS n_articles"),
+        F.expr("min(obj_id) AS example_id"),
+        F.expr("count_if(arrays_overlap(rubric_ids, covering)) / count(*) AS coverage"),
+    ).selectExpr("*", f"n_articles >= {min_articles:d} AND coverage < 0.5 AS is_candidate")
 
 
 def _words() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from backissue import schemas
 from backissue.operators import taxonomy
 from backissue.operators.hierarchy import lineages
+from backissue.operators.joins import lookup
 from backissue.operators.keyed import key_violations
 from backissue.operators.links import article_links
 from backissue.operators.periods import presence_periods
@@ -88,7 +89,8 @@ def subtree_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     chains = lineages(data.read("rubrics"))
     ancestry, _ = spool(chains.selectExpr("id AS rubric_id", "explode(ids) AS id"))
-    filed = article_links(data.read("rubrics_objects")).join(ancestry, "rubric_id")
+    links = article_links(data.read("rubrics_objects"))
+    filed = lookup(links, ancestry, "rubric_id", spread_by="object_id")
     once = filed.groupBy("id", "object_id").agg(F.expr("any(id = rubric_id) AS is_direct"))
     articles = once.groupBy("id").agg(F.expr("count_if(is_direct) direct"), F.expr("count(*) below"))
     sizes = ancestry.groupBy("id").agg(F.expr("count(*) AS n_rubrics"))

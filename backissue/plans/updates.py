@@ -1,14 +1,15 @@
 """Article responses as records, and the ways of merging them into the article table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from backissue.jobs.articles import apply_updates, retry_failed, upsert_modified
 from backissue.operators import records
+from backissue.operators.joins import lookup
 from backissue.operators.links import linked_article_ids
 from backissue.operators.ordered import OrderedGroups
 from backissue.operators.responses import ANSWER_ORDER, latest_answers, without_copies
 from backissue.schemas import PAYLOAD_COLUMNS
+from backissue.session import checkpoint
 from backissue.sources.archive import Archive
 from backissue.sources.dataset import Dataset
 
@@ -59,8 +60,9 @@ def unmatched_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     linked = linked_article_ids(data.read("rubrics_objects"))
     known = data.read("articles").select("obj_id").union(linked)
-    updates = parse_with_status(spark, data_dir)
-    return updates.join(known, "obj_id", "left_anti").select(updates.columns)
+    updates = checkpoint(parse_with_status(spark, data_dir))
+    unmatched = lookup(updates, known, "obj_id", "left_anti", spread_by="response_id")
+    return unmatched.select(updates.columns)
 
 
 def retry_failed_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,3 +141,6 @@ BY_TABLE = {
     "article_responses": ARTICLE_RESPONSES,
     "batch_log": BATCH_LOG,
 }
+
+# The stored tables and their keys. Links have none, because listings repeat their elements.
+KEYS = {"rubrics": ("id",), "rubrics_objects": (), "articles": ("obj_id",)}

@@ -14,20 +14,20 @@ class Archive:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self.rubrics = Table(spark, f"{location}/rubrics", schemas.RUBRICS, key=["id"])
-        self.links = Table(spark, f"{location}/rubrics_objects", schemas.LINKS)
-        self.articles = Table(spark, f"{location}/articles", schemas.ARTICLES, key=["obj_id"])
-        self.cycle_log = Table(spark, f"{location}/cycle_log", schemas.CYCLE_LOG)
         self.tables = {
-            "rubrics": self.rubrics,
-            "rubrics_objects": self.links,
-            "articles": self.articles,
+            name: Table(spark, f"{location}/{name}", schemas.BY_TABLE[name], key)
+            for name, key in schemas.KEYS.items()
         }
+        self.rubrics = self.tables["rubrics"]
+        self.links = self.tables["rubrics_objects"]
+        self.articles = self.tables["articles"]
+        self.cycle_log = Table(spark, f"{location}/cycle_log", schemas.CYCLE_LOG)
 
     def adopt(self, data: Dataset, *tables: str) -> None:
         """Start the named tables, where absent, from the files that ``data`` has for them."""
-        for name in filter(data.has, tables):
-            self.tables[name].create_if_absent(data.path(name))
+        for name in tables:
+            if parts := data.parts(name):
+                self.tables[name].create_if_absent(parts)
 
     @classmethod
     def branch(cls, data: Dataset, *tables: str) -> "Archive":

@@ -1,16 +1,23 @@
-"""A folder of input tables, each stored as ``NAME.parquet``."""
+"""A folder of input tables."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from backissue import schemas
 from backissue.sources.files import Folder
+from backissue.sources.table import Part, Table
 
 # Spark gives a task at least this many bytes of files, however costly the rows are to process.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 class Dataset:
-    """Reads the tables of one folder with their declared schemas."""
+    """Reads the tables of one folder with their declared schemas.
+
+    A table is the Parquet file or folder ``NAME.parquet``. Where the folder is an archive, the
+    live version of its own table is read instead.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -19,10 +26,15 @@ class Dataset:
     def path(self, table: str) -> str:
         return self.folder.uri(f"{table}.parquet")
 
-    def has(self, table: str) -> bool:
-        return self.folder.exists(f"{table}.parquet")
+    def parts(self, table: str) -> list[Part]:
+        """What the table is made of, by full address; nothing if the folder lacks it."""
+        if own := self._versioned(table):
+            return [replace(part, path=own.address(part)) for part in own.version().parts]
+        return [Part(self.path(table))] if self.folder.exists(self.path(table)) else []
 
     def read(self, table: str) -> DataFrame:
+        if own := self._versioned(table):
+            return own.read()
         schema = schemas.BY_TABLE[table]
         return self.spark.read.schema(schema).parquet(self.path(table)).selectExpr(*schema.names)
 
@@ -34,17 +46,24 @@ class Dataset:
         """
         rows = self.read(table)
         cores = self.spark.sparkContext.defaultParallelism
-        if self.folder.n_bytes(self.path(table)) >= cores * _SMALLEST_SPLIT_BYTES:
+        n_bytes = sum(self.folder.n_bytes(part.path) for part in self.parts(table))
+        if n_bytes >= cores * _SMALLEST_SPLIT_BYTES:
             return rows
         return rows.repartition(cores, schemas.BY_TABLE[table].names[0])
 
     def read_stream(self, table: str, max_files: int = 1000) -> DataFrame:
-        """Follow the files that arrive in a table's folder, at most ``max_files`` per batch."""
-        schema = schemas.BY_TABLE[table]
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+        """Follow the files that arrive at any depth of a table's folder; each has all columns."""
+        reader = self.spark.readStream.schema(schemas.BY_TABLE[table])
+        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
         return reader.parquet(self.path(table))
 
     def sql(self, query: str, **parameters) -> DataFrame:
         """Run SQL that names tables as ``{articles}`` and parameters as ``:name``."""
         tables = {name: self.read(name) for name in schemas.BY_TABLE if f"{{{name}}}" in query}
         return self.spark.sql(query, args=parameters, **tables)
+
+    def _versioned(self, table: str) -> Table | None:
+        if table not in schemas.KEYS or not self.folder.exists(table):
+            return None
+        own = Table(self.spark, self.folder.uri(table), schemas.BY_TABLE[table], schemas.KEYS[table])
+        return own if own.version().number else None

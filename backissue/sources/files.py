@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -53,6 +53,17 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def create_parquet(self, name: str, writer: DataFrameWriter) -> None:
+        """Create a subfolder of Parquet files that appears whole or not at all.
+
+        Appending to one folder is not as safe: Spark's next commit there would also publish the
+        finished tasks of an application that crashed.
+        """
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        writer.parquet(self.uri(draft))
+        self.make(f"{name}/..")
+        self.rename(draft, name)
+
     def rename(self, name: str, new_name: str) -> None:
         if self.exists(new_name):
             raise FileExistsError(self.uri(new_name))

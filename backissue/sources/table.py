@@ -93,11 +93,11 @@ class Table:
             return self.read().count()
         return sum(part.n_rows for part in parts)
 
-    def create_if_absent(self, seed_path: str | None = None) -> bool:
+    def create_if_absent(self, seed: Sequence[Part] = ()) -> bool:
         """Create the table, empty or on top of existing files, which are not copied or changed."""
         if self.version().number:
             return False
-        self._switch([Part(seed_path)] if seed_path else [], {})
+        self._switch(seed, {})
         return True
 
     def stage(self, rows: DataFrame) -> Part:
@@ -129,9 +129,13 @@ class Table:
             raise ValueError("Only a table with a key can be upserted.")
         return self._add(replace(self.stage(rows), overrides=True), labels)
 
-    def live_folders(self) -> list[str]:
-        """The addresses of the live parts."""
-        return [self._folder.uri(part.path) for part in self.version().parts]
+    def compact(self) -> None:
+        """Rewrite the table as one part, which any Parquet reader can then read by its address."""
+        if len(self.version().parts) > 1:
+            self.overwrite(self.read())
+
+    def address(self, part: Part) -> str:
+        return self._folder.uri(part.path)
 
     def unused_folders(self, kept_versions: int = 1) -> list[str]:
         """The addresses of the parts that none of the newest versions lists."""
@@ -149,7 +153,7 @@ class Table:
         if not parts:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).format(self._format)
-        return reader.load([self._folder.uri(part.path) for part in parts])
+        return reader.load([self.address(part) for part in parts])
 
     def _newest_rows(self, parts: Sequence[Part]) -> DataFrame:
         if len(parts) == 1:

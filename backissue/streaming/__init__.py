@@ -1,5 +1,5 @@
 """Structured Streaming jobs over landing folders.
 
 Answers arrive days late and more than once, and none may be lost, so no job has a watermark.
-Each one writes its changes to a table by key, which makes a replayed batch harmless.
+Each one writes to its table in a way that makes a replayed batch harmless.
 """

@@ -1,5 +1,7 @@
 """Streams that feed the article table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from backissue import schemas
@@ -8,6 +10,7 @@ from backissue.operators.keyed import last_per_key
 from backissue.operators.links import article_links, new_article_ids
 from backissue.operators.responses import ANSWER_ORDER
 from backissue.sources.dataset import Dataset
+from backissue.sources.table import Part
 from backissue.streaming.job import StreamJob
 
 
@@ -37,8 +40,7 @@ class ArticleMerge(StreamJob):
     """Keeps each article at its latest good response, in whatever order the responses arrive.
 
     A row remembers the response it came from, so a late answer cannot undo a newer one. A bad
-    answer only turns an absent or pending article into an error. The table starts from the
-    Parquet files at ``seed_path``.
+    answer only turns an absent or pending article into an error. The table starts as ``seed``.
     """
 
     inputs = ("article_responses",)
@@ -47,9 +49,9 @@ class ArticleMerge(StreamJob):
     )
     key = ("obj_id",)
 
-    def __init__(self, inbox: Dataset, location: str, seed_path: str | None = None):
+    def __init__(self, inbox: Dataset, location: str, seed: Sequence[Part] = ()):
         super().__init__(inbox, location)
-        self.table.create_if_absent(seed_path)
+        self.table.create_if_absent(seed)
 
     def stream(self) -> DataFrame:
         documents = records.with_document(self.inbox.read_stream("article_responses"))

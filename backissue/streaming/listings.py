@@ -14,28 +14,33 @@ from backissue.streaming.job import StreamJob
 class LinkSightings(StreamJob):
     """Tracks when each article was first and last seen in each rubric, and in how many cycles.
 
-    The table has a row per pair and cycle. Counting cycles exactly needs that much memory, and
-    this way no row grows with the number of cycles.
+    Counting cycles exactly needs a row per pair and cycle, far too many for a state store. So each
+    batch appends its own summary to the table. Minima, maxima and distinct counts come out the
+    same however often a batch was appended.
     """
 
     inputs = ("listing_responses",)
     schema = columns(
         rubric_id=TEXT, object_id=TEXT, cycle_id=LONG, first_seen_at=TIME, last_seen_at=TIME
     )
-    key = ("rubric_id", "object_id", "cycle_id")
+    key = ()
 
     def stream(self) -> DataFrame:
         sightings = listed_articles(self.inbox.read_stream("listing_responses"))
-        return sightings.groupBy(*self.key).agg(
+        return sightings.select("rubric_id", "object_id", "cycle_id", "fetched_at")
+
+    def write_batch(self, batch: DataFrame) -> None:
+        summary = batch.groupBy("rubric_id", "object_id", "cycle_id").agg(
             F.min("fetched_at").alias("first_seen_at"), F.max("fetched_at").alias("last_seen_at")
         )
+        self.table.append(summary)
 
     def result(self) -> DataFrame:
         pairs = self.table.read().groupBy("rubric_id", "object_id")
         return pairs.agg(
             F.min("first_seen_at").alias("first_seen_at"),
             F.max("last_seen_at").alias("last_seen_at"),
-            F.count("*").alias("n_cycles"),
+            F.count_distinct("cycle_id").alias("n_cycles"),
         )
 
 
