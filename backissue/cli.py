@@ -177,10 +177,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="backissue", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Command, on_archive: bool = True, **help_layout) -> argparse.ArgumentParser:
+    def add(command: Command, on_archive: bool = True) -> argparse.ArgumentParser:
         summary = command.__doc__
         name = command.__name__.lstrip("_")
-        added = commands.add_parser(name, help=summary, description=summary, **help_layout)
+        added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(command=command)
         added.add_argument("--data", required=True, help="folder of the tables and response logs")
         if on_archive:
@@ -220,8 +220,8 @@ def _parser() -> argparse.ArgumentParser:
 
     queries = all_queries()
     summaries = (f"{name}\n    {inspect.getdoc(q).splitlines()[0]}" for name, q in queries.items())
-    layout = {"epilog": "\n".join(summaries), "formatter_class": argparse.RawDescriptionHelpFormatter}
-    query = add(_query, on_archive=False, **layout)
+    query = add(_query, on_archive=False)
+    query.epilog, query.formatter_class = "\n".join(summaries), argparse.RawDescriptionHelpFormatter
     query.add_argument("name", choices=queries, metavar="NAME")
     query.add_argument("--output", help="a new folder for the result as Parquet")
     return parser

@@ -108,12 +108,9 @@ def _plain_entries(text: str, fields: Sequence[str]) -> str:
         concat('{{"both":[', {text}, ',[{{"{fields[0]}":"', xxhash64({text}), '"}}]]}}'),
         'both array<array<{entry}>>, corrupt string', {_STRICT_OPTIONS})"""
     is_whole = f"get(get(wrapped.both, 1), 0).`{fields[0]}` = string(xxhash64({text}))"
-    return let(
-        "wrapped",
-        wrapped,
-        f"""if(wrapped.corrupt IS NULL AND {is_whole}
-               AND forall(get(wrapped.both, 0), entry -> entry IS NOT NULL), wrapped.both[0], null)""",
-    )
+    has_no_null = "forall(get(wrapped.both, 0), entry -> entry IS NOT NULL)"
+    is_sound = f"wrapped.corrupt IS NULL AND {is_whole} AND {has_no_null}"
+    return let("wrapped", wrapped, f"if({is_sound}, wrapped.both[0], null)")
 
 
 def _string_or_null(value: str) -> str:

@@ -1,5 +1,7 @@
 """Tables derived for other programs. Running a job again replaces its output in one switch."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from backissue.operators.links import listed_articles, rubric_sets
 from backissue.schemas import ENTRY_FIELDS
 from backissue.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 # Sketches with 2^14 buckets have a standard error below 1%.
 _SKETCH_PRECISION = 14
 
@@ -15,8 +19,8 @@ _SKETCH_PRECISION = 14
 def export_search_documents(articles: DataFrame, links: DataFrame, location: str) -> Table:
     """Write a JSON line for each loaded article that the search side has not seen."""
     unindexed = loaded(articles).where("elastic_status IS NULL")
-    documents = with_entries(unindexed, "authors", ["name"]).join(rubric_sets(links), "obj_id", "left")
-    documents = documents.selectExpr(
+    signed = with_entries(unindexed, "authors", ["name"])
+    documents = signed.join(rubric_sets(links), "obj_id", "left").selectExpr(
         "obj_id",
         "title",
         "url",
@@ -56,5 +60,6 @@ def store_reach_sketches(responses: DataFrame, location: str) -> Table:
 
 def _publish(rows: DataFrame, location: str, file_format: str = "parquet") -> Table:
     table = Table(rows.sparkSession, location, rows.schema, file_format=file_format)
-    table.overwrite(rows)
+    part = table.overwrite(rows)
+    log.info("Exported %d rows to %s", part.n_rows, table.address(part))
     return table

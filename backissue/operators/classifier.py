@@ -46,7 +46,8 @@ class KeywordModel:
             "label", f"n_texts / ({n_texts} - n_texts + 1) AS odds", f"n_words / {n_words} AS share"
         )
         words = counts.where("label IS NULL").selectExpr("word", "n AS n_with_word")
-        frequent = counts.join(words, "word").where(f"n > 1 AND n >= {_MIN_PRECISION}D * n_with_word")
+        repeated = counts.where("n > 1").join(words, "word")
+        frequent = repeated.where(f"n >= {_MIN_PRECISION}D * n_with_word")
         seen = frequent.join(labels, "label").selectExpr("*", "n_with_word * share AS expected")
         telling = seen.where(
             f"n >= greatest({_MIN_LIFT}D * expected, expected + {_MIN_DEVIATIONS} * sqrt(expected))"

@@ -30,7 +30,7 @@ def page_rank(
     """
     edges, _ = spool(edges)
     ends = edges.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, n_in, n_out)")
-    degrees = ends.groupBy("node").agg(F.expr("sum(n_in) n_in"), F.expr("sum(n_out) n_out"))
+    degrees = ends.groupBy("node").agg(F.expr("sum(n_in) AS n_in"), F.expr("sum(n_out) AS n_out"))
     shares, _ = spool(
         edges.join(degrees.withColumnRenamed("node", "source"), "source").select(
             "source", "target", (F.lit(damping) / F.col("n_out")).alias("share")
@@ -67,7 +67,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges, n_edges = spool(_contracted(edges, merges[-1]))
 
     # Going from the last pass to the first keeps each join as small as that pass's graph.
-    leaders = reduce(_followed, reversed([nodes.selectExpr("node", "node AS leader"), *merges]))
+    moves = [nodes.selectExpr("node", "node AS leader"), *merges]
+    leaders, _ = spool(reduce(_followed, reversed(moves)))
     groups = leaders.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -93,10 +94,14 @@ def _walks(start: DataFrame, shares: DataFrame, max_length: int) -> DataFrame:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower = f"if((xxhash64({seed}, source), source) < (xxhash64({seed}, target), target), source, target)"
-    offers = edges.selectExpr("explode(array(source, target)) AS node", f"{lower} AS leader")
-    lowest = f"min_by(leader, (xxhash64({seed}, leader), leader)) AS leader"
-    return offers.groupBy("node").agg(F.expr(lowest))
+    def drawn(end: str) -> str:
+        return f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)"
+
+    offers = edges.selectExpr(
+        "explode(array(source, target)) AS node",
+        f"least({drawn('source')}, {drawn('target')}) AS lowest",
+    )
+    return offers.groupBy("node").agg(F.expr("min(lowest).node AS leader"))
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -111,4 +116,4 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
 def _followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Where the nodes of ``earlier`` end up once their leaders have moved as in ``later``."""
     moved = lookup(earlier, later.toDF("leader", "final"), "leader", "left", spread_by="node")
-    return spool(moved.selectExpr("node", "nvl(final, leader) AS leader"))[0]
+    return moved.selectExpr("node", "nvl(final, leader) AS leader")

@@ -36,7 +36,7 @@ def lineages(rubrics: DataFrame) -> DataFrame:
         "parent AS next_id",
     )
     while True:
-        chains, n_open = checkpoint_and_count(chains, F.isnotnull("next_id"))
+        chains, n_open = checkpoint_and_count(chains, "next_id IS NOT NULL")
         if not n_open:
             return chains.drop("next_id")
         rest = chains.selectExpr("id AS next_id", "struct(ids, titles, is_rooted, next_id) AS rest")
@@ -46,5 +46,5 @@ def lineages(rubrics: DataFrame) -> DataFrame:
             "nvl(array_union(ids, rest.ids), ids) AS ids",
             "nvl(concat(titles, rest.titles), titles) AS titles",
             "nvl(rest.is_rooted, is_rooted) AS is_rooted",
-            "if(array_contains(concat(ids, rest.ids), rest.next_id), null, rest.next_id) AS next_id",
+            "if(array_contains(ids || rest.ids, rest.next_id), null, rest.next_id) AS next_id",
         )

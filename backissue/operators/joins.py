@@ -19,12 +19,12 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(table, key, how)`` for a ``table`` with few rows per key.
 
-    ``how`` is inner, left, left_semi or left_anti. A table that Spark will broadcast is simply
+    ``how`` is inner, left, left_semi or left_anti. If either side is small, the two are simply
     joined. Otherwise the keys of ``rows`` are counted first, which reads them once more, and each
     hot key is split by the hash of the ``spread_by`` expression. Adaptive execution cannot stand in
     for this, as it leaves a join alone when one side comes straight from an aggregate.
     """
-    if _will_be_broadcast(table):
+    if is_small(rows) or is_small(table):
         return rows.join(table, key, how)
 
     counts = rows.groupBy(F.col(key).alias("_hot_key")).count().where(f"count > {rows_per_salt}")
@@ -40,6 +40,7 @@ def lookup(
     return split.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner puts the rows within the session's limit for a broadcast."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backissue import schemas
@@ -42,13 +42,9 @@ def newest_listings(responses: DataFrame) -> tuple[int | None, DataFrame]:
     return cycle_id, without_copies(of_cycle(responses, cycle_id))
 
 
-def is_article_link() -> Column:
-    """Whether a link names an article. Other kinds of objects have ids of their own."""
-    return F.expr("kind = 'article' AND object_id IS NOT NULL")
-
-
 def article_links(links: DataFrame) -> DataFrame:
-    return links.where(is_article_link())
+    """The links that name an article. Other kinds of objects have ids of their own."""
+    return links.where("kind = 'article' AND object_id IS NOT NULL")
 
 
 def article_pairs(links: DataFrame) -> DataFrame:
@@ -90,9 +86,8 @@ def one_link_per_pair(links: DataFrame) -> DataFrame:
 
     An article link beats the others, then a valid time beats a broken one, then the later wins.
     """
-    merit = F.struct(
-        F.col("kind").eqNullSafe("article"), valid_datetime("datetime").isNotNull(), "datetime", "kind"
-    )
+    is_dated = valid_datetime("datetime").isNotNull()
+    merit = F.struct(F.expr("kind <=> 'article'"), is_dated, "datetime", "kind")
     pairs = links.groupBy("rubric_id", "object_id").agg(
         F.max(merit).alias("best"), F.count("*").alias("n_copies")
     )

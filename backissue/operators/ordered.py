@@ -91,7 +91,7 @@ def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def exact_medians(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
-    """Each key's ``median`` of the non-null values: the mean of the middle two for an even count."""
+    """Each key's ``median`` of the non-null values: the middle one, or the mean of two."""
     tallies = rows.where(f"{column} IS NOT NULL").groupBy(*key, column).count()
     ranks = OrderedGroups.of(tallies, key, [column]).scan(
         running={"up_to": "count"}, total={"n": "count"}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from backissue.operators.joins import lookup
 from backissue.operators.keyed import top_per_key
-from backissue.session import checkpoint, spool
+from backissue.session import checkpoint
 
 # Sets up to this size are matched through their subsets, of which 638 count at this size.
 MAX_SMALL_SET = 10
@@ -50,8 +50,8 @@ def most_similar(items: DataFrame, n: int) -> DataFrame:
         "n_shared / (array_size(members) + array_size(other.members) - n_shared) AS similarity",
     ).where("similarity >= 0.5")
     best = top_per_key(scored, ["members"], [F.desc("similarity"), "other"], n + 1)
-    ranked = F.expr("sort_array(collect_list(struct(seq_no, other, n_shared, similarity))) offers")
-    offers, _ = spool(best.groupBy("members").agg(ranked))
+    ranked = F.expr("sort_array(collect_list(struct(seq_no, other, n_shared, similarity)))")
+    offers = best.groupBy("members").agg(ranked.alias("offers"))
     chosen = f"slice(filter(offers, offer -> offer.other != item), 1, {n})"
     offered = lookup(items, offers, "members", spread_by="item")
     return offered.selectExpr("item", f"inline({chosen})").drop("seq_no")
@@ -70,7 +70,7 @@ def _matches_by_subset(sets: DataFrame, n: int) -> DataFrame:
         "members", "items", "filter(members, (member, i) -> getbit(mask, i) = 1) AS subset"
     )
     smallest = top_per_key(subsets, ["subset"], [F.array_size("members"), F.expr("items[0]")], n)
-    others, _ = spool(smallest.selectExpr("subset", "struct(members, items) AS other"))
+    others = smallest.selectExpr("subset", "struct(members, items) AS other")
     pairs = _with_overlap(lookup(subsets, others, "subset", spread_by="members"))
     # A pair meets under several subsets; it is kept under the one that is all they share.
     return pairs.where("n_shared = array_size(subset)").select("members", "other", "n_shared")

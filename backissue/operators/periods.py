@@ -22,7 +22,7 @@ def consecutive_runs(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     firsts = "filter(bits, bit -> getbit(mask & ~shiftleft(mask, 1), bit) = 1)"
     lasts = "filter(bits, bit -> getbit(mask & ~shiftrightunsigned(mask, 1), bit) = 1)"
-    pieces = blocks.selectExpr(*key, "base", f"inline(arrays_zip({firsts}, {lasts})) AS (low, high)")
+    pieces = blocks.selectExpr("*", f"inline(arrays_zip({firsts}, {lasts})) AS (low, high)")
 
     # Pieces that touch across blocks have missed the same number of steps before them.
     n_steps_so_far = F.sum(F.expr("high - low + 1")).over(
@@ -51,4 +51,5 @@ def presence_periods(present: DataFrame, snapshots: DataFrame, key: Sequence[str
     runs = runs.selectExpr("*", "last_step + 1 AS next_step")
     runs = dated(runs, "from_cycle_id", "first_step", on="first_step")
     runs = dated(runs, "to_cycle_id", "next_step", on="next_step")
-    return runs.selectExpr(*key, "from_cycle_id", "to_cycle_id", "next_step - first_step n_cycles")
+    n_cycles = "next_step - first_step AS n_cycles"
+    return runs.selectExpr(*key, "from_cycle_id", "to_cycle_id", n_cycles)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backissue.operators.joins import is_small
 from backissue.operators.keyed import first_per_key, last_per_key
 
 # The order in which the answers to one request were given.
@@ -35,10 +36,12 @@ def latest_answers(responses: DataFrame) -> DataFrame:
 
 def with_earliest_answer(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each row of ``requests`` with the first response to its ``request_id``, or with nulls."""
-    # Spark moves the semi join below the aggregate if the requests are few enough to broadcast.
-    # Only their bodies are shuffled then; otherwise the aggregate takes care of hot ids first.
-    answers = earliest_answers(responses).join(requests, "request_id", "left_semi")
-    return requests.join(answers, "request_id", "left")
+    ids = requests.select("request_id")
+    if is_small(ids):
+        # Only the wanted bodies are shuffled. Without a broadcast, this join would meet hot ids
+        # before the aggregate has reduced them.
+        responses = responses.join(ids, "request_id", "left_semi")
+    return requests.join(earliest_answers(responses), "request_id", "left")
 
 
 def of_cycle(responses: DataFrame, cycle_id: int | None) -> DataFrame:

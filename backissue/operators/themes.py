@@ -31,7 +31,7 @@ def find_themes(texts: DataFrame, n_themes: int, seed: int = 1) -> DataFrame:
     shows in its using several of the keywords.
     """
     spark = texts.sparkSession
-    texts, n_texts = checkpoint_and_count(texts, F.lit(True))
+    texts, n_texts = checkpoint_and_count(texts)
     vocabulary = _vocabulary(texts, n_texts)
     if not vocabulary:
         return no_rows(spark, _MEMBERS)
@@ -49,12 +49,37 @@ def find_themes(texts: DataFrame, n_themes: int, seed: int = 1) -> DataFrame:
         heaviest = [int(i) for i in (-centre).argsort()[:_N_KEYWORDS] if centre[i] > 0]
         keywords = [vocabulary[i] for i in heaviest]
         themes.append({"theme": theme, "keywords": keywords, "keyword_indices": heaviest})
-    placed = model.transform(vectors).join(F.broadcast(literal_rows(spark, themes, _THEMES)), "theme")
+    described = F.broadcast(literal_rows(spark, themes, _THEMES))
+    placed = model.transform(vectors).join(described, "theme")
     n_keywords = F.array_size(F.array_intersect("indices", "keyword_indices"))
-    return checkpoint(placed.where(n_keywords >= _MIN_KEYWORDS_PER_TEXT).select(_MEMBERS.names))
+    return placed.where(n_keywords >= _MIN_KEYWORDS_PER_TEXT).select(_MEMBERS.names)
+
+
+def rubric_coverage(members: DataFrame) -> DataFrame:
+    """One row per theme, from the result of :func:`find_themes` with each text's ``rubric_ids``.
+
+    A rubric covers a theme if the theme is far more common in it than overall, as it never is in
+    a catch-all rubric. ``coverage`` is the share of the theme's texts that such a rubric lists.
+    """
+    members, n_members = checkpoint_and_count(members)
+    sizes = members.groupBy("theme").agg((F.count("*") / n_members).alias("overall"))
+    filed = members.selectExpr("theme", "explode(rubric_ids) AS rubric_id")
+    shared = filed.groupBy("theme", "rubric_id").count().join(sizes, "theme")
+    shares = shared.selectExpr("*", "count / sum(count) OVER (PARTITION BY rubric_id) AS share")
+    covering = shares.where("count > 1 AND share >= least(3 * overall, 0.8)")
+    one_per_theme = covering.groupBy("theme").agg(F.collect_list("rubric_id").alias("covering"))
+
+    themes = members.join(F.broadcast(one_per_theme), "theme", "left").groupBy("theme", "keywords")
+    return themes.agg(
+        F.expr("count(*) AS n_articles"),
+        F.expr("min(obj_id) AS example_id"),
+        F.expr("sort_array(nvl(first(covering), array())) AS covering_rubrics"),
+        F.expr("count_if(arrays_overlap(rubric_ids, covering)) / count(*) AS coverage"),
+    )
 
 
 def _vocabulary(texts: DataFrame, n_texts: int) -> list[str]:
     counts = texts.selectExpr("explode(words) AS word").groupBy("word").count()
-    useful = counts.where(F.col("count").between(_MIN_TEXTS_PER_WORD, _MAX_SHARE_PER_WORD * n_texts))
+    max_texts = _MAX_SHARE_PER_WORD * n_texts
+    useful = counts.where(F.col("count").between(_MIN_TEXTS_PER_WORD, max_texts))
     return [row.word for row in useful.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]

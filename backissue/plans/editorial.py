@@ -18,20 +18,21 @@ from backissue.sources.dataset import Dataset
 
 def author_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author in the bylines, with current name, articles, co-authors and time span."""
-    articles = with_entries(loaded(Dataset(spark, data_dir).read("articles")), "authors", ["id", "name"])
+    articles = loaded(Dataset(spark, data_dir).read("articles"))
     bylines = checkpoint(
-        articles.select(
+        with_entries(articles, "authors", ["id", "name"]).select(
             "obj_id",
             "entries",
             valid_release_date("release_date").alias("released_at"),
             F.expr("sort_array(array_distinct(array_compact(entries.id))) AS author_ids"),
         )
     )
-    credits = bylines.selectExpr("*", "explode(author_ids) AS author_id").selectExpr(
+    credited = bylines.selectExpr("*", "explode(author_ids) AS author_id").selectExpr(
         "*", "get(array_compact(filter(entries, entry -> entry.id = author_id).name), 0) AS name"
     )
-    authors = credits.groupBy("author_id").agg(
-        F.expr("max_by(name, (released_at, obj_id)) FILTER (WHERE name IS NOT NULL) AS author_name"),
+    newest_name = F.expr("max_by(name, (released_at, obj_id)) FILTER (WHERE name IS NOT NULL)")
+    authors = credited.groupBy("author_id").agg(
+        newest_name.alias("author_name"),
         F.expr("count(*) AS n_articles"),
         F.expr("min(released_at) AS first_released_at"),
         F.expr("max(released_at) AS last_released_at"),
@@ -55,7 +56,8 @@ def story_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     episodes = with_entries(articles, "links", ["id", "type"]).selectExpr(
         f"explode({story_ids}) AS story_id", "obj_id", "released_at"
     )
-    timelines = OrderedGroups.of(checkpoint(episodes), ["story_id"], ["released_at", "obj_id"]).scan(
+    stories = OrderedGroups.of(checkpoint(episodes), ["story_id"], ["released_at", "obj_id"])
+    timelines = stories.scan(
         running={"seq_no": "1"},
         total={"n_articles": "1"},
         previous={"previous_id": "obj_id", "previous_at": "released_at"},
@@ -76,14 +78,14 @@ def latest_per_rubric(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 def project_output_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published and paid articles per project and month. Subtotals count each article once."""
     articles = with_entries(released(Dataset(spark, data_dir).read("articles")), "projects", ["id"])
-    credits = articles.withColumn("paid", flag("is_paid")).selectExpr(
+    credited = articles.withColumn("paid", flag("is_paid")).selectExpr(
         "left(string(released_at), 7) AS release_month",
         "paid",
         "posexplode_outer(array_distinct(array_compact(entries.id))) AS (position, project_id)",
     )
     # Across projects, only an article's first credit counts. That spares a distinct count.
     is_first = F.expr("nvl(position, 0) = 0 AS is_first")
-    cells = credits.groupBy("project_id", "release_month", "paid", is_first).count()
+    cells = credited.groupBy("project_id", "release_month", "paid", is_first).count()
 
     def n_articles(condition: str) -> str:
         return f"""if(grouping(project_id) = 0, sum(if({condition}, count, 0)),

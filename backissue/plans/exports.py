@@ -78,7 +78,8 @@ def article_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARTICLE_CATALOG_SQL = f"""
 WITH filed AS (
-    SELECT object_id, id, coalesce(title, '') AS name, min({valid_datetime_sql("datetime")}) AS since
+    SELECT object_id, id, coalesce(title, '') AS name,
+           min({valid_datetime_sql("datetime")}) AS since
     FROM rubrics_objects JOIN rubrics ON id = rubric_id WHERE kind = 'article' GROUP BY ALL
 )
 SELECT obj_id, title, url,

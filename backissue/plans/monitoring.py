@@ -39,7 +39,8 @@ def link_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "elapsed_ms": "sum(elapsed_ms)",
     }
     rubrics = by_rubric.agg(*(F.expr(f"{value} AS {name}") for name, value in measures.items()))
-    grains = rubrics.groupingSets([["cycle_id", "rubric_id"], ["cycle_id"]], "cycle_id", "rubric_id")
+    key = ["cycle_id", "rubric_id"]
+    grains = rubrics.groupingSets([key, ["cycle_id"]], *key)
     return grains.agg(*(F.expr(f"sum({name}) AS {name}") for name in measures)).selectExpr(
         "cycle_id",
         "rubric_id IS NULL AS is_total",
@@ -50,12 +51,13 @@ def link_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_progress(spark: SparkSession, data_dir: str, zone: str = NEWSROOM_ZONE) -> DataFrame:
-    """After each batch: the articles its run has attempted, the mean hourly rate, the local time."""
+    """After each batch: its run's attempts so far, their mean hourly rate, and the local time."""
     batches = _batches(spark, data_dir).drop("select_ms", "fetch_ms", "save_ms")
     progress = OrderedGroups.of(batches, ["run_id"], ["batch_id"]).scan(
         running={"n_done": "n_rows", "total_ms": "nvl(elapsed_ms, 0)"}
     )
-    return progress.rows.withColumn("finished_local", local_time_text("finished_at", zone)).selectExpr(
+    timed = progress.rows.withColumn("finished_local", local_time_text("finished_at", zone))
+    return timed.selectExpr(
         "batch_id",
         "run_id",
         "backlog",
@@ -74,8 +76,9 @@ def format_local_time(spark: SparkSession, data_dir: str, zone: str = NEWSROOM_Z
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load: whether it drained its backlog, median batch time, longest stall, fetch share."""
-    batches = _batches(spark, data_dir).selectExpr("*", "select_ms + fetch_ms + save_ms AS steps_ms")
-    totals = batches.groupBy("run_id").agg(
+    batches = _batches(spark, data_dir)
+    timed = batches.selectExpr("*", "select_ms + fetch_ms + save_ms AS steps_ms")
+    totals = timed.groupBy("run_id").agg(
         F.expr("count(*) AS n_batches"),
         F.expr("sum(n_rows) AS n_done"),
         F.expr("max(backlog) AS backlog"),
@@ -101,10 +104,12 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, the least-squares line of batch time on batch size, and the backlog's hours by it."""
+    """Each year's least-squares line of batch time on size, and the backlog's hours by it."""
     batches = _batches(spark, data_dir).where("elapsed_ms > 0 AND n_rows > 0")
     sizes = batches.groupBy(F.expr("year(finished_at) AS log_year"), "n_rows").agg(
-        F.expr("count(*) AS n"), F.expr("avg(elapsed_ms) AS ms"), F.expr("var_pop(elapsed_ms) AS var")
+        F.expr("count(*) AS n"),
+        F.expr("avg(elapsed_ms) AS ms"),
+        F.expr("var_pop(elapsed_ms) AS var"),
     )
     # With one row per batch size, the residuals can be summed directly. Deriving them from sums of
     # squares would lose all precision when the fit is good.
@@ -125,7 +130,8 @@ def batch_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("sqrt(sum(n * (var + pow(dy - slope * dx, 2))) / sum(n)) AS rmse_ms"),
     )
     n_pending = pending(Dataset(spark, data_dir).read("articles")).selectExpr("count(*)").scalar()
-    backlog_ms = F.ceil(n_pending / BATCH_SIZE) * F.col("base_ms") + n_pending * F.col("ms_per_article")
+    n_batches = F.ceil(n_pending / BATCH_SIZE)
+    backlog_ms = n_batches * F.col("base_ms") + n_pending * F.col("ms_per_article")
     return lines.withColumn("backlog_hours", backlog_ms / _HOUR_MS)
 
 
@@ -136,10 +142,11 @@ def approx_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         data.read(endpoint.table)
         .where("elapsed_ms IS NOT NULL")
         .dropDuplicates([endpoint.response_key])
-        .selectExpr(f"'{endpoint.name}' AS endpoint", "date(fetched_at) AS fetch_date", "elapsed_ms")
+        .selectExpr(f"'{endpoint.name}' AS endpoint", "fetched_at", "elapsed_ms")
         for endpoint in ENDPOINTS
     )
-    days = reduce(DataFrame.union, timings).groupBy("endpoint", "fetch_date")
+    fetch_date = F.expr("date(fetched_at) AS fetch_date")
+    days = reduce(DataFrame.union, timings).groupBy("endpoint", fetch_date)
     quantiles = "percentile_approx(elapsed_ms, array(0.5, 0.95, 0.99), 10000)"
     return days.agg(
         F.expr("count(*) AS n_responses"),
@@ -166,7 +173,9 @@ def response_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         for endpoint, responses in judged.items()
     )
     groups = listings.union(articles).groupBy("endpoint", "fetch_date", "http_status", "outcome")
-    return groups.agg(F.expr("count(*) AS n_responses"), F.expr("count(DISTINCT request_id) n_ids"))
+    return groups.agg(
+        F.expr("count(*) AS n_responses"), F.expr("count(DISTINCT request_id) AS n_ids")
+    )
 
 
 def stuck_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +192,8 @@ def stuck_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("any(is_good) AS was_answered"),
     )
     stuck = ids.where("n_responses > 1 AND NOT was_answered").drop("was_answered")
-    waiting = pending(data.read("articles")).selectExpr("obj_id AS request_id", "true AS is_pending")
+    queue = pending(data.read("articles"))
+    waiting = queue.selectExpr("obj_id AS request_id", "true AS is_pending")
     return stuck.join(waiting, "request_id", "left").fillna({"is_pending": False})
 
 
@@ -196,7 +206,7 @@ def outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
     hours = attempts.groupBy("step").agg(F.expr("2 * count(failed_id) > count(*) AS is_down"))
     outages = consecutive_runs(hours.where("is_down"), [])
-    outage_hours, _ = spool(outages.selectExpr("*", "explode(sequence(first_step, last_step)) step"))
+    outage_hours = outages.selectExpr("*", "explode(sequence(first_step, last_step)) AS step")
     affected = lookup(attempts, outage_hours, "step", spread_by="response_id")
     return affected.groupBy(
         slot_start(F.col("first_step"), _HOUR_SECONDS).alias("started_at"),
@@ -216,7 +226,9 @@ _BATCHES = "batches AS (SELECT DISTINCT * FROM batch_log)"
 _LOCAL_TIME = f"""strftime(
     timezone('{NEWSROOM_ZONE}', timezone('UTC', finished_at)), '%Y-%m-%d %H:%M:%S')"""
 
-FORMAT_LOCAL_TIME_SQL = f"WITH {_BATCHES} SELECT batch_id, {_LOCAL_TIME} AS finished_local FROM batches"
+FORMAT_LOCAL_TIME_SQL = f"""
+WITH {_BATCHES} SELECT batch_id, {_LOCAL_TIME} AS finished_local FROM batches
+"""
 
 LOAD_PROGRESS_SQL = f"""
 WITH {_BATCHES}

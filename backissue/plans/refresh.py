@@ -111,7 +111,7 @@ def resume_article_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_link_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the live link table when each refresh stops before its switch and reruns."""
+    """A recovery drill: the live links when each refresh stops before its switch and reruns."""
     data = Dataset(spark, data_dir)
     location = Archive.branch(data, "rubrics", "rubrics_objects").location
     live = Archive(spark, location).links

@@ -61,7 +61,8 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM batch_log) WINDOW run AS (PARTITION BY run_id ORDER BY finished_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (stalled) OVER (PARTITION BY run_id ORDER BY finished_at) AS session_no
+    SELECT *,
+           count(*) FILTER (stalled) OVER (PARTITION BY run_id ORDER BY finished_at) AS session_no
     FROM marked
 )
 SELECT run_id, min(finished_at) AS first_finished_at, max(finished_at) AS last_finished_at,

@@ -8,8 +8,7 @@ from backissue.operators.articles import loaded, with_entries
 from backissue.operators.classifier import KeywordModel
 from backissue.operators.links import rubric_sets
 from backissue.operators.overlap import most_similar
-from backissue.operators.themes import find_themes
-from backissue.session import checkpoint
+from backissue.operators.themes import find_themes, rubric_coverage
 from backissue.sources.dataset import Dataset
 
 
@@ -39,37 +38,22 @@ def fill_missing_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = labelled.select("obj_id", _subset("true_project_id"), "true_project_id", _words())
     training = texts.where("subset = 'training'").withColumn("labels", F.array("true_project_id"))
     best = KeywordModel.fit(training).predict(texts.where("subset != 'training'"), 1)
-    return best.selectExpr("obj_id", "subset", "true_project_id", "label project_id", "confidence")
+    return best.selectExpr(
+        "obj_id", "subset", "true_project_id", "label AS project_id", "confidence"
+    )
 
 
 def discover_topics(
     spark: SparkSession, data_dir: str, n_topics: int = 48, min_articles: int = 5
 ) -> DataFrame:
-    """Recurring themes in the loaded articles. Those that no rubric covers are candidates.
-
-    A rubric is about a theme if the theme is several times as common in it as overall, which no
-    catch-all rubric is. ``coverage`` is the share of a theme's articles that such a rubric lists.
-    """
+    """Recurring themes in the loaded articles. Those that no rubric covers are candidates."""
     data = Dataset(spark, data_dir)
     members = find_themes(loaded(data.read_spread("articles")).select("obj_id", _words()), n_topics)
-    members = checkpoint(members.join(rubric_sets(data.read("rubrics_objects")), "obj_id", "left"))
-    sizes = members.groupBy("theme").agg((F.count("*") / members.count()).alias("overall_share"))
-    filed = members.selectExpr("theme", "explode(rubric_ids) AS rubric_id")
-    shares = filed.groupBy("theme", "rubric_id").count().selectExpr(
-        "*", "count / sum(count) OVER (PARTITION BY rubric_id) AS share"
-    )
-    about = shares.join(sizes, "theme").where("count > 1 AND share >= least(3 * overall_share, 0.8)")
-    covering = about.groupBy("theme").agg(F.expr("sort_array(collect_list(rubric_id)) AS covering"))
-
-    # The broadcast has one row per theme.
-    themes = members.join(F.broadcast(covering), "theme", "left").groupBy(
-        F.expr("theme AS topic_id"), "keywords", F.expr("nvl(covering, array()) AS covering_rubrics")
+    filed = members.join(rubric_sets(data.read("rubrics_objects")), "obj_id", "left")
+    topics = rubric_coverage(filed).withColumnRenamed("theme", "topic_id")
+    return topics.withColumn(
+        "is_candidate", (F.col("n_articles") >= min_articles) & (F.col("coverage") < 0.5)
     )
-    return themes.agg(
-        F.expr("count(*) AS n_articles"),
-        F.expr("min(obj_id) AS example_id"),
-        F.expr("count_if(arrays_overlap(rubric_ids, covering)) / count(*) AS coverage"),
-    ).selectExpr("*", f"n_articles >= {min_articles:d} AND coverage < 0.5 AS is_candidate")
 
 
 def _words() -> Column:
@@ -80,5 +64,6 @@ def _subset(label: str) -> Column:
     """A fifth of the labelled articles is held out, so that accuracy can be measured."""
     return F.expr(
         f"""CASE WHEN {label} IS NULL THEN 'unlabeled'
-                 WHEN right(obj_id, 1) IN ('0', '1') THEN 'held_out' ELSE 'training' END AS subset"""
+                 WHEN right(obj_id, 1) IN ('0', '1') THEN 'held_out'
+                 ELSE 'training' END AS subset"""
     )

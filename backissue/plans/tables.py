@@ -31,7 +31,8 @@ def project_rubric_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rubric ids whose listings a refresh requests, roots included, and their stored links."""
     data = Dataset(spark, data_dir)
     links = data.read("rubrics_objects").groupBy(F.col("rubric_id").alias("id")).count()
-    return data.read("rubrics").join(links, "id", "left").selectExpr("id", "nvl(count, 0) n_links")
+    counted = data.read("rubrics").join(links, "id", "left")
+    return counted.selectExpr("id", "nvl(count, 0) AS n_links")
 
 
 def filter_pending(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ def taxonomy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     diff = changed.join(links, "id", "left").selectExpr(
         "id",
         """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
-                WHEN old.parent_id <=> new.parent_id THEN 'edited' ELSE 'moved' END AS change_type""",
+                WHEN old.parent_id <=> new.parent_id THEN 'edited'
+                ELSE 'moved' END AS change_type""",
         *(
             f"{side}.{column} AS {side}_{column}"
             for column in ("parent_id", "title", "uri")
@@ -92,7 +93,9 @@ def subtree_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     links = article_links(data.read("rubrics_objects"))
     filed = lookup(links, ancestry, "rubric_id", spread_by="object_id")
     once = filed.groupBy("id", "object_id").agg(F.expr("any(id = rubric_id) AS is_direct"))
-    articles = once.groupBy("id").agg(F.expr("count_if(is_direct) direct"), F.expr("count(*) below"))
+    articles = once.groupBy("id").agg(
+        F.expr("count_if(is_direct) AS direct"), F.expr("count(*) AS below")
+    )
     sizes = ancestry.groupBy("id").agg(F.expr("count(*) AS n_rubrics"))
     return sizes.join(articles, "id", "left").selectExpr(
         "id", "n_rubrics", "nvl(direct, 0) AS n_direct", "nvl(below, 0) AS n_subtree"

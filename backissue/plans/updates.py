@@ -1,6 +1,7 @@
 """Article responses as records, and the ways of merging them into the article table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backissue.jobs.articles import apply_updates, retry_failed, upsert_modified
 from backissue.operators import records
@@ -104,9 +105,8 @@ def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each good response that differs from the article's one before, with the changed columns."""
     good = records.good_documents(Dataset(spark, data_dir).read_spread("article_responses"))
     # Only a 64-bit hash of each value is shuffled, never the text.
-    versions = good.withColumn("values", records.payload_values()).selectExpr(
-        "request_id AS obj_id", *ANSWER_ORDER, "transform(values, value -> xxhash64(value)) AS hashes"
-    )
+    hashes = F.transform(records.payload_values(), lambda value: F.xxhash64(value))
+    versions = good.select(F.expr("request_id AS obj_id"), *ANSWER_ORDER, hashes.alias("hashes"))
     history = OrderedGroups.of(without_copies(versions), ["obj_id"], ANSWER_ORDER)
     paired = history.scan(previous={"previous_response_id": "response_id", "before": "hashes"})
     revisions = paired.where("hashes != before").scan(running={"revision_no": "1"})

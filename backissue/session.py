@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from backissue.sources.files import Folder
@@ -13,6 +13,9 @@ from backissue.sources.files import Folder
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Each cycle runs the same few hundred generated classes again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The polling loop never ends, so its checkpoints must go when they are no longer used.
@@ -53,10 +56,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_count(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+def checkpoint_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Checkpoint the rows and, in the same pass, count those that meet the condition."""
     seen = Observation()
-    saved = checkpoint(rows.observe(seen, F.count_if(condition).alias("n_rows")))
+    saved = checkpoint(rows.observe(seen, F.count_if(F.expr(condition)).alias("n_rows")))
     return saved, seen.get["n_rows"]
 
 

@@ -65,5 +65,6 @@ class Dataset:
     def _versioned(self, table: str) -> Table | None:
         if table not in schemas.KEYS or not self.folder.exists(table):
             return None
-        own = Table(self.spark, self.folder.uri(table), schemas.BY_TABLE[table], schemas.KEYS[table])
+        location = self.folder.uri(table)
+        own = Table(self.spark, location, schemas.BY_TABLE[table], schemas.KEYS[table])
         return own if own.version().number else None

@@ -11,12 +11,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backissue.operators.keyed import last_per_key
 from backissue.sources.files import Folder
 from backissue.sources.literals import no_rows
 
@@ -77,14 +77,23 @@ class Table:
         return self.read_parts(*self.version().parts)
 
     def read_parts(self, *parts: Part) -> DataFrame:
-        """The rows of some parts, published or not."""
-        n_base = next((i for i, part in enumerate(parts) if i and part.overrides), len(parts))
-        base = self._scan(parts[:n_base])
-        if n_base == len(parts):
-            return base
-        changed_keys = self._scan(parts[n_base:]).select(self.key)
-        unchanged = base.join(changed_keys, self.key, "left_anti")
-        return unchanged.unionByName(self._newest_rows(parts[n_base:]))
+        """The rows of some parts, published or not.
+
+        Older rows are checked against the keys of later parts. While those keys are few enough to
+        broadcast, nothing is shuffled, and filters and column choices reach every scan.
+        """
+        cuts = [i for i, part in enumerate(parts) if i and part.overrides]
+        layers = []
+        for start, end in pairwise([0, *cuts, len(parts)]):
+            rows = self._scan(parts[start:end])
+            if later := [part for part in parts[end:] if part.overrides]:
+                rows = rows.join(self._scan(later), self.key, "left_anti")
+            layers.append(rows)
+        return reduce(DataFrame.unionByName, reversed(layers))
+
+    def keys(self) -> DataFrame:
+        """The live keys, some perhaps repeated. This is cheaper than :meth:`read`."""
+        return self._scan(self.version().parts).select(self.key)
 
     def count(self) -> int:
         """The number of live rows. It is known without a scan if they were only ever added."""
@@ -155,12 +164,6 @@ class Table:
         reader = self.spark.read.schema(self.schema).format(self._format)
         return reader.load([self.address(part) for part in parts])
 
-    def _newest_rows(self, parts: Sequence[Part]) -> DataFrame:
-        if len(parts) == 1:
-            return self._scan(parts)
-        layers = (self._scan([part]).withColumn("_age", F.lit(i)) for i, part in enumerate(parts))
-        return last_per_key(reduce(DataFrame.union, layers), self.key, ["_age"]).drop("_age")
-
     def _add(self, part: Part, labels: dict) -> Part:
         if part.n_rows:
             parts = [*self.version().parts, part]

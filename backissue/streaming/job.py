@@ -60,11 +60,12 @@ class StreamJob(ABC):
             writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
 
         # A query copies the session's settings as it starts. The user's own choices win.
-        conf = self.inbox.spark.conf
-        unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
+        conf, cores = self.inbox.spark.conf, self.inbox.spark.sparkContext.defaultParallelism
+        wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+        unset = [name for name in wanted if conf.get(name, None) is None]
         try:
             for name in unset:
-                conf.set(name, _STATE_SETTINGS[name])
+                conf.set(name, wanted[name])
             return writer.start()
         finally:
             for name in unset:

@@ -71,6 +71,6 @@ class FetchLag(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame) -> None:
-        listed = batch.where("first_listed_at IS NOT NULL")
-        lags = listed.withColumn("lag_seconds", seconds_between("first_listed_at", "first_loaded_at"))
+        lag = seconds_between("first_listed_at", "first_loaded_at")
+        lags = batch.where("first_listed_at IS NOT NULL").withColumn("lag_seconds", lag)
         self.table.upsert(lags.join(self._stored_ids, "object_id", "left_anti"))

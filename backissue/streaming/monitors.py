@@ -31,8 +31,8 @@ class FetchHealth(StreamJob):
     key = ("window_start",)
 
     def stream(self) -> DataFrame:
-        responses = self.inbox.read_stream("article_responses").withColumn("is_empty", has_no_body())
-        verdicts = with_verdict(responses).select(
+        responses = self.inbox.read_stream("article_responses")
+        verdicts = with_verdict(responses.withColumn("is_empty", has_no_body())).select(
             "response_id", "fetched_at", "elapsed_ms", "is_empty", "is_good"
         )
         windows = without_copies(verdicts).groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
@@ -53,7 +53,9 @@ class LoadSessions(StreamJob):
     """
 
     inputs = ("batch_log",)
-    schema = columns(run_id=LONG, slot=LONG, first_at=TIME, last_at=TIME, n_batches=LONG, n_done=LONG)
+    schema = columns(
+        run_id=LONG, slot=LONG, first_at=TIME, last_at=TIME, n_batches=LONG, n_done=LONG
+    )
     key = ("run_id", "slot")
 
     def stream(self) -> DataFrame:

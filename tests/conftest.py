@@ -16,13 +16,13 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
+            "spark.buffer.pageSize": "1m",
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )

@@ -65,17 +65,18 @@ def assert_most_similar(rows, sets, min_share):
 
 def _subsets(labels):
     return {
-        obj_id: "unlabeled" if not own else "held_out" if obj_id.endswith(("0", "1")) else "training"
+        obj_id: "unlabeled" if not own else "held_out" if obj_id[-1] in "01" else "training"
         for obj_id, own in labels.items()
     }
 
 
 def _assert_predictions(rows, labels, column, n, min_gain):
-    """Each article outside training gets n trained labels, which beat always naming the commonest."""
+    """Each article outside training gets n trained labels, which beat the commonest ones."""
     subsets = _subsets(labels)
-    trained = Counter(x for obj_id in labels if subsets[obj_id] == "training" for x in labels[obj_id])
+    training = {obj_id for obj_id in labels if subsets[obj_id] == "training"}
+    trained = Counter(label for obj_id in training for label in labels[obj_id])
     predicted = grouped(rows, "obj_id")
-    assert set(predicted) == {obj_id for obj_id in labels if trained and subsets[obj_id] != "training"}
+    assert set(predicted) == (labels.keys() - training if trained else set())
     for obj_id, own in predicted.items():
         assert len(own) == len({row[column] for row in own} & set(trained)) == min(n, len(trained))
         assert {row["subset"] for row in own} == {subsets[obj_id]}

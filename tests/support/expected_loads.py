@@ -8,6 +8,8 @@ from backissue.schemas import ARTICLES, PAYLOAD_COLUMNS
 from tests.support import reading as read
 from tests.support.reading import answers, grouped, is_good, once, payload, pick
 
+_BASE_URL = "https://gate.example/proxy?query=https://api.example"
+
 
 def _newest_rubrics(t):
     documents = sorted(t.taxonomy_responses, key=lambda row: -row["cycle_id"])
@@ -41,8 +43,9 @@ def _blank(obj_id):
 
 
 def _settled(response):
-    good = response is not None and is_good(response)
-    return payload(response if good else None) | {"migration_status": "success" if good else "error"}
+    if response is not None and is_good(response):
+        return payload(response) | {"migration_status": "success"}
+    return payload(None) | {"migration_status": "error"}
 
 
 def _load(t, articles, links):
@@ -144,7 +147,8 @@ def initial_load(t):
 
 def resume_article_load(t):
     done = {row["obj_id"] for row in t.articles if row["migration_status"] is not None}
-    backlog = [row for obj_id, row in sorted(_table(load_articles(t)).items()) if obj_id not in done]
+    table = _table(load_articles(t))
+    backlog = [table[obj_id] for obj_id in sorted(table.keys() - done)]
     for i, row in enumerate(backlog):
         yield {
             "obj_id": row["obj_id"],
@@ -164,7 +168,7 @@ def restart_link_refresh(t):
 
 
 def land_live_responses(t):
-    documents = [row | {"request_id": "", "response_id": row["cycle_id"]} for row in t.taxonomy_responses]
+    documents = [dict(r, request_id="", response_id=r["cycle_id"]) for r in t.taxonomy_responses]
     pending = [row["obj_id"] for row in t.articles if row["migration_status"] is None]
     for endpoint, path, timeout, responses, ids in (
         ("taxonomy", "/rubricator.json", 5000, documents, [""]),
@@ -178,7 +182,7 @@ def land_live_responses(t):
             yield {
                 "endpoint": endpoint,
                 "request_id": request_id,
-                "url": "https://gate.example/proxy?query=https://api.example" + path.format(request_id),
+                "url": _BASE_URL + path.format(request_id),
                 "http_status": in_time.get("http_status"),
                 "elapsed_ms": first.get("elapsed_ms"),
                 "body": in_time.get("body") or "",
@@ -255,9 +259,8 @@ def rubric_history(t):
 
 def parse_array_or_empty(t):
     for response in once(t.listing_responses):
-        elements = [
-            {"id": link["object_id"], **pick(link, "datetime kind")} for link in read.links_in(response)
-        ]
+        links = read.links_in(response)
+        elements = [{"id": link["object_id"], **pick(link, "datetime kind")} for link in links]
         yield {
             **pick(response, "response_id request_id"),
             "is_well_formed": read.objects(response["body"]) is not None,
@@ -268,7 +271,8 @@ def parse_array_or_empty(t):
 def explode_links(t):
     for response in once(t.listing_responses):
         for element_no, link in enumerate(read.links_in(response)):
-            yield pick(response | {"element_no": element_no}, "response_id element_no cycle_id") | link
+            place = response | {"element_no": element_no}
+            yield pick(place, "response_id element_no cycle_id") | link
 
 
 def merge_links_keep_failed(t):
@@ -363,7 +367,8 @@ def retry_failed_articles(t):
             }
             yield pick(
                 article | _settled(good) | attempts,
-                "obj_id migration_status n_attempts response_id title url date_modified process_status",
+                "obj_id migration_status n_attempts response_id"
+                " title url date_modified process_status",
             )
 
 
@@ -378,8 +383,8 @@ def upsert_modified_articles(t):
             table[obj_id] = _blank(obj_id) | candidate | {"outcome": "inserted"}
         elif table[obj_id]["migration_status"] != "success" or age(candidate) > age(table[obj_id]):
             table[obj_id] |= candidate | {"outcome": "updated"}
-    columns = "obj_id outcome migration_status title date_modified is_active uannounce process_status"
-    return [pick(row, columns) for row in table.values()]
+    columns = "obj_id outcome migration_status title date_modified is_active uannounce"
+    return [pick(row, f"{columns} process_status") for row in table.values()]
 
 
 def article_revisions(t):

@@ -12,6 +12,7 @@ from backissue import schemas
 # New York, the zone of the test session, skips the hour from 02:00 on this day.
 START = datetime(2024, 3, 10, 1, 0)
 ERROR_PAGE = "<html>\r\n<body>502</body>\r\n</html>"
+UNTIMED = (None, None, None)
 
 _response_ids = count(100, 7)
 
@@ -53,7 +54,7 @@ def article(obj_id, status="success", **columns):
     return {"obj_id": obj_id, "migration_status": status, **stored}
 
 
-def batch(batch_id, run_id, finished_at, n_rows=50, elapsed_ms=1000, backlog=120, steps=(None,) * 3):
+def batch(batch_id, run_id, finished_at, n_rows=50, elapsed_ms=1000, backlog=120, steps=UNTIMED):
     values = (batch_id, run_id, datetime.fromisoformat(finished_at), backlog, n_rows, elapsed_ms)
     return dict(zip(schemas.BATCH_LOG.names, (*values, *steps), strict=True))
 
@@ -126,7 +127,7 @@ ARTICLES = [
         "1",
         title='"Quoted" \\ заголовок\u2028',
         url="https://news.example/a.html",
-        full_text=_anchors("/b.html?x=1#y", "/a.html", "/b.html#top?", "/gone.html", "//x.example/"),
+        full_text=_anchors("/b.html?x=1#y", "/a.html", "/b.html#top?", "/gone.html", "//x.test/"),
         release_date="202403100230",
         date_modified="2024-03-10 02:30:00",
         index_priority="007",
@@ -134,7 +135,7 @@ ARTICLES = [
         is_paid="true",
         spiegel="null",
         authors=[{"id": 7, "name": None}, {"id": "7", "name": "Renamed"}, {"id": 8}, {"name": "?"}],
-        images=[{"height": 2**31, "width": "0640", "paid": True, "source": "A & B", "src": "a.jpg"}],
+        images=[{"height": 2**31, "width": "0640", "paid": True, "source": "A&B", "src": "a.jpg"}],
         links=[
             *[{"id": 10, "type": "category"}, {"id": 500, "type": "story"}] * 2,
             {"id": "99", "type": "category", "title": ["<b>", 1.50]},
@@ -185,7 +186,7 @@ ARTICLES = [
     ),
     article("11", release_date="000101010000", is_active="1", authors=[{"id": 7}, None]),
     article("12", release_date="202403100230\n", is_active=" 1", full_text="long " * 40),
-    article("3", None, title="Queued again", url="https://news.example/gone.html", entities_text="e"),
+    article("3", None, title="Requeued", url="https://news.example/gone.html", entities_text="e"),
     article("4", None, process_status="failed"),
     article("5", None),
     article("15", None),
@@ -196,12 +197,14 @@ ARTICLES = [
     article("8", "", title="Odd status"),
 ]
 
-_SCIENCE = {"id": 10, "title": "Наука", "uri": "/science/", "childs": [{"id": "11", "childs": None}]}
+_LEAF = {"id": "11", "childs": None}
+_SCIENCE = {"id": 10, "title": "Наука", "uri": "/science/", "childs": [_LEAF]}
+_BROKEN_KEYS = [{"id": "10"}, {"id": None}, {}, {"id": "1-up"}]
 _NORTH = {"id": 20, "title": "North", "uri": "/north/", "extra": {"childs": [1], "id": 10}}
 
 TAXONOMY_RESPONSES = [
     taxonomy(1, {"topics": [_SCIENCE], "places": [_NORTH]}),
-    taxonomy(2, {"topics": [_SCIENCE, {"id": "10"}, {"id": None}, {}, {"id": "1-up"}], "places": []}),
+    taxonomy(2, {"topics": [_SCIENCE, *_BROKEN_KEYS], "places": []}),
     taxonomy(3, {"topics": [_SCIENCE | {"title": 1.50, "uri": {"b": "<", "a": None}}]}),
     taxonomy(5, {"topics": [_SCIENCE], "places": [_NORTH], "a.b": [chain(40)]}, http_status=500),
     taxonomy(7, ' {"topics": 1,\r\n"places": [{"id": 12}, {"id": 20}],\n"topics": [{"id": 10}]}\n'),
@@ -268,17 +271,17 @@ LISTING_RESPONSES = [
 
 ARTICLE_RESPONSES = [
     response("1", 0, {"obj_id": "1", "title": "First", "date_modified": "2024-03-10 02:30:00"}),
-    response("1", 20, '{"date_modified": "2024-03-10 02:30:00", "title": "\\u0046irst", "obj_id": 1}'),
+    response("1", 20, '{"date_modified":"2024-03-10 02:30:00","title":"\\u0046irst", "obj_id": 1}'),
     response("1", 20, {"obj_id": "1", "title": None, "spiegel": 1.0, "full-text": "<p>&amp;</p>"}),
-    response("1", 10, {"obj_id": "1", "title": "Came late", "date_modified": "2024-03-09 00:00:00"}),
+    response("1", 10, {"obj_id": "1", "title": "Late", "date_modified": "2024-03-09 00:00:00"}),
     response("1", 30, ERROR_PAGE),
     response("2", 1, {"obj_id": "2", "date_modified": "2020-01-01 00:00:00", "is_active": True}),
-    response("9", 1, {"obj_id": "9", "date_modified": "yesterday", "full_text": "Not the API's name"}),
+    response("9", 1, {"obj_id": "9", "date_modified": "yesterday", "full_text": "Misspelled"}),
     *[response("3", 2, {"obj_id": "3", "links": [{"z": "<&>\u2028\x1f\\u001F", "a": 2.50}]})] * 2,
     response("3", 2, {"obj_id": "3", "title": "Tied", "geo.point": {"obj_id": "4"}, "Title": ""}),
     response("4", 3, {"obj_id": "2", "title": "Another article"}, elapsed_ms=30000),
     response("4", 4, {"obj_id": "4", "migration_status": "x", "process_status": "x"}),
-    response("5", 5, '{"obj_id": "0", "title": "a", "title": "[<]", "obj_id": 5}', elapsed_ms=30001),
+    response("5", 5, '{"obj_id":"0", "title":"a", "title": "[<]", "obj_id": 5}', elapsed_ms=30001),
     response("6", 6, "[]"),
     *[response("6", 7, '{"obj_id": "6"} <!-- cached -->')] * 2,
     response("6", 8, {"obj_id": "6", "title": "Repaired"}, elapsed_ms=None, http_status=500),
@@ -286,7 +289,7 @@ ARTICLE_RESPONSES = [
     *(
         response("7", 1440 + minute, body)
         for minute, body in enumerate(
-            ["null", '"7"', "{}", '{"obj_id": null}', "{'obj_id': '7'}", '{"obj_id": "7",}', " \r\n"]
+            ["null", '"7"', "{}", '{"obj_id": null}', "{'obj_id': '7'}", '{"obj_id":"7",}', " \r\n"]
         )
     ),
     response("07", 14.99, {"obj_id": 7}),
@@ -320,7 +323,7 @@ BATCH_LOG = [
     batch(7, 3, "2024-03-10 02:03:00", 20, 500),
     batch(8, 3, "2024-03-10 03:01:00", 30, 700),
     batch(9, 3, "2024-03-10 03:02:00.5", 40, 900),
-    *(batch(batch_id, 4, "1969-12-31 23:59:59.5", elapsed_ms=batch_id) for batch_id in (10, 11, 12)),
+    *(batch(i, 4, "1969-12-31 23:59:59.5", elapsed_ms=i) for i in (10, 11, 12)),
     batch(13, 5, "2020-06-01 12:00:00", elapsed_ms=None),
 ]
 

@@ -26,7 +26,8 @@ def strict(body):
 
 def compact(value):
     if isinstance(value, dict):
-        return "{" + ",".join(f"{compact(key)}:{compact(value[key])}" for key in sorted(value)) + "}"
+        members = (f"{compact(key)}:{compact(value[key])}" for key in sorted(value))
+        return "{" + ",".join(members) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(compact, value)) + "]"
     if isinstance(value, Decimal):
@@ -64,7 +65,8 @@ def is_good(response):
 def payload(response):
     """The payload columns of a response, all null for None."""
     record = (response and document(response["body"])) or {}
-    return {name: stored(record, name.replace("full_text", "full-text")) for name in PAYLOAD_COLUMNS}
+    fields = {name: name for name in PAYLOAD_COLUMNS} | {"full_text": "full-text"}
+    return {name: stored(record, field) for name, field in fields.items()}
 
 
 def _time(pattern, value):

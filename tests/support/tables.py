@@ -54,10 +54,8 @@ def assert_same_rows(actual, expected):
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected, strict=False):
         assert list(got) == list(wanted)
-        different = {
-            name: (got[name], value) for name, value in wanted.items() if not _same(got[name], value)
-        }
-        assert not different, f"(got, wanted) = {different} in {wanted}"
+        different = {name: got[name] for name in wanted if not _same(got[name], wanted[name])}
+        assert not different, f"got {different} instead of {wanted}"
     assert len(actual) == len(expected)
 
 

@@ -49,4 +49,4 @@ def test_the_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
 
-    assert "new_article_ids\n    The linked articles that are not stored yet." in capsys.readouterr().out
+    assert "new_article_ids\n    The linked articles that are not stored" in capsys.readouterr().out

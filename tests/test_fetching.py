@@ -27,7 +27,8 @@ def publish(site, path, value):
 
 
 def statuses(archive):
-    return {row.obj_id: (row.migration_status, row.title) for row in archive.articles.read().collect()}
+    rows = archive.articles.read().collect()
+    return {row.obj_id: (row.migration_status, row.title) for row in rows}
 
 
 def test_a_batch_is_sent_at_once_and_batches_are_apart():
@@ -136,7 +137,8 @@ def test_polling_builds_the_archive_and_then_fetches_only_what_is_pending(spark,
     requeue_failed(archive.articles)
     cycle.poll(archive, feed, n_cycles=1)
 
-    assert [title for _, (_, title) in sorted(statuses(archive).items())] == ["First", "Second", "Second"]
+    titles = {obj_id: title for obj_id, (_, title) in statuses(archive).items()}
+    assert titles == {"1": "First", "2": "Second", "3": "Second"}
     assert [row.object_id for row in archive.links.read().collect()] == ["3"]
     assert quality.status_counts(spark, home).where("rolled_up = 7").first().n_articles == 3
     assert [row.n_done for row in monitoring.load_progress(spark, home).collect()] == [2, 2]

@@ -53,6 +53,7 @@ def test_reach_is_close_and_does_not_grow_when_ids_return(spark, tmp_path):
     responses.append(listing(2, "twice", listed(*ids[::-2])))
     folder = write_tables(tmp_path, listing_responses=responses)
 
-    (estimate,) = {row.approx_articles for row in editorial.approx_rubric_reach(spark, folder).collect()}
+    reach = editorial.approx_rubric_reach(spark, folder).collect()
 
+    (estimate,) = {row.approx_articles for row in reach}
     assert abs(estimate - len(ids)) < 0.03 * len(ids)

@@ -1,4 +1,4 @@
-"""The JSON expressions against Python's own parser. The texts are made up, and damaged on purpose."""
+"""The JSON expressions against Python's parser, on made-up texts that are damaged on purpose."""
 
 import json
 import random
@@ -24,7 +24,8 @@ _SCALARS = (
 _VALUES = st.recursive(
     _SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_KEYS, inner, max_size=3)
 )
-_LISTINGS = st.lists(st.fixed_dictionaries({}, optional={"id": _VALUES, "kind": _VALUES}), max_size=3)
+_ENTRIES = st.fixed_dictionaries({}, optional={"id": _VALUES, "kind": _VALUES})
+_LISTINGS = st.lists(_ENTRIES, max_size=3)
 
 
 def evaluate(spark, bodies, parser, value="parsed"):
@@ -39,7 +40,7 @@ def expected_entries(body):
 
 def damaged_copies(body, n_copies):
     dice = random.Random(7)
-    pieces = [*"[]{},:\"'\\ \n\t0-.e/", "null", "NaN", "\\u12", "\x00", "\u00a0", "]]}", ",[{}]", ""]
+    pieces = [*"[]{},:\"'\\ \n\t0-.e/\x00\xa0", "null", "NaN", "\\u12", "]]}", ",[{}]", ""]
     for _ in range(n_copies):
         start = dice.randrange(len(body) + 1)
         yield body[:start] + dice.choice(pieces) + body[start + dice.choice([0, 1, 1, 2, 1000]) :]
@@ -60,9 +61,10 @@ def test_stored_form_and_text_of_each_kind_of_value(spark):
         ('{"v": ["<&>"]}', r'["\u003c\u0026\u003e"]', r'["\u003c\u0026\u003e"]'),
         (r'{"v": ["\u001F\\u001F"]}', r'["\u001f\\u001F"]', r'["\u001f\\u001F"]'),
     ]
+    parser = strict_json.parse_object("body", ["v"])
     both = f"array({strict_json.stored_form('parsed.v')}, {strict_json.as_text('parsed.v')})"
 
-    found = evaluate(spark, [case[0] for case in cases], strict_json.parse_object("body", ["v"]), both)
+    found = evaluate(spark, [body for body, _, _ in cases], parser, both)
 
     assert found == [[stored, text] for _, stored, text in cases]
 

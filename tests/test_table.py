@@ -5,6 +5,7 @@ import pytest
 
 from backissue.jobs.publishing import publish_if_sound
 from backissue.schemas import text_columns
+from backissue.sources.literals import literal_rows
 from backissue.sources.table import Part, Table
 from tests.support.tables import frame
 
@@ -49,7 +50,8 @@ def test_readers_see_the_old_rows_until_the_switch_and_keep_them_after(spark, op
 
 def test_a_write_that_fails_halfway_changes_nothing(spark, open_table):
     open_table().overwrite(titles(spark, a="old"))
-    failing = spark.range(0, 4, 1, 4).selectExpr("string(id) id", "string(assert_true(id < 3)) title")
+    four_tasks = spark.range(0, 4, 1, 4)
+    failing = four_tasks.selectExpr("string(id) AS id", "string(assert_true(id < 3)) AS title")
 
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         open_table().upsert(failing)
@@ -62,7 +64,9 @@ def test_an_empty_extract_or_a_broken_key_is_refused(spark, open_table, ids):
     table = open_table()
     table.overwrite(titles(spark, a="old"))
 
-    assert publish_if_sound(table, table.stage(frame(spark, id=[*ids, "x"]).where("NOT id <=> 'x'")))
+    extract = literal_rows(spark, [{"id": value} for value in ids], SCHEMA)
+
+    assert publish_if_sound(table, table.stage(extract))
     assert content(table.read()) == [("a", "old")]
 
 
