@@ -10,7 +10,7 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from backissue.jobs import articles, cycle, database, exports, links, rubrics
+from backissue.jobs import articles, cycle, database, exports, link_log, links, rubrics
 from backissue.jobs.publishing import FAILED, Report
 from backissue.plans.catalog import all_queries
 from backissue.session import build_session
@@ -42,7 +42,7 @@ _EXPORTS = {
     "entry-tables": (exports.export_entry_tables, ["articles"]),
     "reach-sketches": (exports.store_reach_sketches, ["listing_responses"]),
     "keyed-links": (links.build_keyed_links, ["rubrics_objects"]),
-    "link-log": (links.extend_link_log, ["listing_responses"]),
+    "link-log": (link_log.extend_link_log, ["listing_responses"]),
 }
 
 

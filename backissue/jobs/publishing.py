@@ -43,8 +43,11 @@ def publish_if_sound(table: Table, staged: Part, **labels) -> str | None:
     An empty extract means that the source failed, not that its content is gone.
     """
     if not staged.n_rows:
-        return "the extract is empty or malformed"
-    if table.key and not key_violations(table.read_parts(staged), table.key).isEmpty():
-        return "the extract has a null or repeated key"
-    table.publish(staged, **labels)
-    return None
+        refusal = "the extract is empty or malformed"
+    elif table.key and not key_violations(table.read_parts(staged), table.key).isEmpty():
+        refusal = "the extract has a null or repeated key"
+    else:
+        table.publish(staged, **labels)
+        return None
+    table.discard(staged)
+    return refusal

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from backissue.operators.joins import lookup
 from backissue.operators.keyed import top_per_key
 from backissue.session import spool
 
@@ -21,10 +22,13 @@ _MIN_DEVIATIONS = 4
 # the word's texts, which leaves each word with a handful of votes at any scale.
 _MIN_PRECISION = 0.15
 
+# Decimal votes add up exactly, so the order of the rows cannot change a ranking.
+_VOTE_TYPE = "decimal(8, 6)"
+
 
 @dataclass(frozen=True)
 class KeywordModel:
-    """``votes`` has word, label and vote. ``odds`` has each label and its odds in training."""
+    """``odds`` has each label with its odds in training; ``votes`` adds a word and its vote."""
 
     votes: DataFrame
     odds: DataFrame
@@ -48,13 +52,12 @@ class KeywordModel:
         words = counts.where("label IS NULL").selectExpr("word", "n AS n_with_word")
         repeated = counts.where("n > 1").join(words, "word")
         frequent = repeated.where(f"n >= {_MIN_PRECISION}D * n_with_word")
-        seen = frequent.join(labels, "label").selectExpr("*", "n_with_word * share AS expected")
-        telling = seen.where(
+        seen = lookup(frequent, labels, "label", spread_by="word")
+        telling = seen.selectExpr("*", "n_with_word * share AS expected").where(
             f"n >= greatest({_MIN_LIFT}D * expected, expected + {_MIN_DEVIATIONS} * sqrt(expected))"
         )
-        # Decimal votes add up exactly, so the order of the rows cannot change a ranking.
-        vote = "cast(n / (n_with_word + 1) * ln((n + 1) / (expected + 1)) AS decimal(8, 6))"
-        votes, _ = spool(telling.selectExpr("word", "label", f"{vote} AS vote"))
+        vote = f"cast(n / (n_with_word + 1) * ln((n + 1) / (expected + 1)) AS {_VOTE_TYPE})"
+        votes, _ = spool(telling.selectExpr("word", "label", "odds", f"{vote} AS vote"))
         return cls(votes, labels.drop("share"))
 
     def predict(self, texts: DataFrame, n: int) -> DataFrame:
@@ -65,14 +68,15 @@ class KeywordModel:
         commonest labels fill up.
         """
         key = [column for column in texts.columns if column != "words"]
-        commonest = self.odds.orderBy(F.desc("odds"), "label").take(n)
-        fallback = F.lit([row.label for row in commonest]).cast("array<string>")
+        commonest = self.odds.orderBy(F.desc("odds"), "label").limit(n)
+        fallback = commonest.agg(F.collect_list(F.struct("label", "odds"))).scalar()
+        defaults = texts.select(*key, fallback.alias("fallback"))
         voted = texts.selectExpr(*key, "explode(words) AS word").join(self.votes, "word")
-        ballots = voted.select(*key, "label", "vote").union(
-            texts.select(*key, F.explode(fallback), F.lit(0).cast("decimal(8, 6)"))
+        ballots = voted.select(*key, "label", "odds", "vote").union(
+            defaults.selectExpr(*key, "inline(fallback)", f"cast(0 AS {_VOTE_TYPE})")
         )
-        tallies = ballots.groupBy(*key, "label").agg(F.sum("vote").alias("votes"))
-        scores = tallies.join(self.odds, "label").selectExpr(*key, "label", "odds + votes AS score")
+        tallies = ballots.groupBy(*key, "label")
+        scores = tallies.agg(F.expr("max(odds) + sum(vote) AS score"))
         confidence = F.col("score") / F.sum("score").over(Window.partitionBy(*key))
         rated = scores.withColumn("confidence", confidence)
         return top_per_key(rated, key, [F.desc("score"), "label"], n)

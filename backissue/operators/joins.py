@@ -1,4 +1,4 @@
-"""A join that holds up when one key has a large share of the rows."""
+"""Joins that hold up when one key is hot, or when one side dwarfs the other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # Any key beyond the hottest thousand has at most a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 _ROWS_PER_SALT = 5000
+_BYTES_PER_ROW = 20
 
 
 def lookup(
@@ -24,7 +25,8 @@ def lookup(
     hot key is split by the hash of the ``spread_by`` expression. Adaptive execution cannot stand in
     for this, as it leaves a join alone when one side comes straight from an aggregate.
     """
-    if is_small(rows) or is_small(table):
+    fits_one_task = _estimated_bytes(rows) <= rows_per_salt * _BYTES_PER_ROW
+    if fits_one_task or _is_broadcastable(rows) or _is_broadcastable(table):
         return rows.join(table, key, how)
 
     counts = rows.groupBy(F.col(key).alias("_hot_key")).count().where(f"count > {rows_per_salt}")
@@ -40,7 +42,18 @@ def lookup(
     return split.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner puts the rows within the session's limit for a broadcast."""
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows of ``table`` that match ``keys``, to go into an outer join or aggregate.
+
+    If the keys can be broadcast, the other rows are dropped here and are never shuffled.
+    """
+    return table.join(keys, keys.columns, "left_semi") if _is_broadcastable(keys) else table
+
+
+def _is_broadcastable(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -38,7 +38,7 @@ def listed_articles(responses: DataFrame) -> DataFrame:
 
 def newest_listings(responses: DataFrame) -> tuple[int | None, DataFrame]:
     """The newest cycle that gives any link, and its distinct responses."""
-    cycle_id = newest_cycle(responses, listed_links)
+    cycle_id = newest_cycle(responses, listed_links(responses))
     return cycle_id, without_copies(of_cycle(responses, cycle_id))
 
 

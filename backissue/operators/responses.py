@@ -1,11 +1,9 @@
 """What the response logs of all three endpoints have in common."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backissue.operators.joins import is_small
+from backissue.operators.joins import narrowed
 from backissue.operators.keyed import first_per_key, last_per_key
 
 # The order in which the answers to one request were given.
@@ -36,31 +34,26 @@ def latest_answers(responses: DataFrame) -> DataFrame:
 
 def with_earliest_answer(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each row of ``requests`` with the first response to its ``request_id``, or with nulls."""
-    ids = requests.select("request_id")
-    if is_small(ids):
-        # Only the wanted bodies are shuffled. Without a broadcast, this join would meet hot ids
-        # before the aggregate has reduced them.
-        responses = responses.join(ids, "request_id", "left_semi")
-    return requests.join(earliest_answers(responses), "request_id", "left")
+    wanted = narrowed(responses, requests.select("request_id"))
+    return requests.join(earliest_answers(wanted), "request_id", "left")
 
 
-def of_cycle(responses: DataFrame, cycle_id: int | None) -> DataFrame:
-    """The responses of one cycle; none if ``cycle_id`` is None."""
-    return responses.where(F.col("cycle_id") == F.lit(cycle_id))
+def of_cycle(rows: DataFrame, cycle_id: int | None) -> DataFrame:
+    """The rows of one cycle; none if ``cycle_id`` is None."""
+    return rows.where(F.col("cycle_id") == F.lit(cycle_id))
 
 
-def newest_cycle(responses: DataFrame, extract: Callable[[DataFrame], DataFrame]) -> int | None:
-    """The greatest ``cycle_id`` from whose responses ``extract`` gets any row.
+def newest_cycle(responses: DataFrame, extract: DataFrame) -> int | None:
+    """The greatest ``cycle_id`` in ``extract``, which is parsed from ``responses``.
 
     That is nearly always one of the last few, so these are tried one by one, and the rest of the
-    log is parsed only if they all fail.
+    log is parsed only if they all give nothing.
     """
     cycles = responses.select("cycle_id").distinct().orderBy(F.desc("cycle_id"))
     recent = [row.cycle_id for row in cycles.take(_CYCLES_TRIED_ALONE)]
     for cycle_id in recent:
-        if not extract(of_cycle(responses, cycle_id)).isEmpty():
+        if not of_cycle(extract, cycle_id).isEmpty():
             return cycle_id
     if len(recent) < _CYCLES_TRIED_ALONE:
         return None
-    older = responses.where(F.col("cycle_id") < recent[-1])
-    return extract(older).agg(F.max("cycle_id")).first()[0]
+    return extract.where(F.col("cycle_id") < recent[-1]).agg(F.max("cycle_id")).first()[0]

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from backissue import schemas
-from backissue.jobs.links import build_keyed_links, extend_link_log, refresh_sound_rubrics
+from backissue.jobs.link_log import extend_link_log
+from backissue.jobs.links import build_keyed_links, refresh_sound_rubrics
 from backissue.operators import links
 from backissue.operators.joins import lookup
 from backissue.operators.periods import presence_periods

@@ -99,7 +99,6 @@ def joined(*schemas: StructType) -> StructType:
 RUBRICS = text_columns("id", "parent_id", "title", "uri")
 LINKS = text_columns("rubric_id", "object_id", "datetime", "kind")
 ARTICLES = text_columns("obj_id", *PAYLOAD_COLUMNS, "migration_status", *RESERVED_COLUMNS)
-LOGGED_LINKS = joined(columns(response_id=LONG, element_no=INT, cycle_id=LONG), LINKS)
 
 _ANSWER = columns(fetched_at=TIME, http_status=INT, elapsed_ms=LONG, body=TEXT)
 TAXONOMY_RESPONSES = joined(columns(cycle_id=LONG), _ANSWER)

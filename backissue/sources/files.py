@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        path = self._path(location)
+        path = self._path(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(path)
 

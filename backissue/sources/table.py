@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 from backissue.sources.files import Folder
 from backissue.sources.literals import no_rows
 
+# How many versions a reader may fall behind a long-running writer before its files go.
+KEPT_VERSIONS = 24
+
 
 @dataclass(frozen=True)
 class Part:
@@ -122,6 +125,11 @@ class Table:
         """Make a staged part the whole table."""
         self._switch([part], labels)
 
+    def discard(self, part: Part) -> None:
+        """Remove a part that this very object staged and will not publish."""
+        self._written_here.remove(part.path)
+        self._folder.remove(part.path)
+
     def overwrite(self, rows: DataFrame, **labels) -> Part:
         """Replace the whole table. The rows may be derived from the table itself."""
         part = self.stage(rows)
@@ -152,11 +160,10 @@ class Table:
         paths = (f"parts/{name}" for name in self._folder.names("parts"))
         return [self._folder.uri(path) for path in paths if path not in used]
 
-    def release(self, kept_versions: int) -> None:
+    def release(self, kept_versions: int = KEPT_VERSIONS) -> None:
         """Remove the parts that this very object wrote and none of the newest versions lists."""
         for path in self._written_here - self._paths_in_use(kept_versions):
-            self._folder.remove(path)
-            self._written_here.remove(path)
+            self.discard(Part(path))
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from backissue import schemas
 from backissue.operators import records
+from backissue.operators.joins import narrowed
 from backissue.operators.keyed import last_per_key
 from backissue.operators.links import article_links, new_article_ids
 from backissue.operators.responses import ANSWER_ORDER
@@ -32,7 +33,8 @@ class NewArticleQueue(StreamJob):
         return article_links(self.inbox.read_stream("rubrics_objects")).select("object_id", "kind")
 
     def write_batch(self, batch: DataFrame) -> None:
-        known_ids = self._stored_ids.union(self.table.read())
+        linked_ids = batch.selectExpr("object_id AS obj_id")
+        known_ids = narrowed(self._stored_ids.union(self.table.read()), linked_ids)
         self.table.append(new_article_ids(batch, known_ids).toDF("object_id"))
 
 
@@ -54,21 +56,23 @@ class ArticleMerge(StreamJob):
         self.table.create_if_absent(seed)
 
     def stream(self) -> DataFrame:
-        documents = records.with_document(self.inbox.read_stream("article_responses"))
-        origin = (f"if(is_good, {column}, null) AS {column}" for column in ANSWER_ORDER)
-        return records.keyed_by_request(documents).selectExpr(
-            "obj_id", "migration_status", "document", *origin
-        )
+        return self.inbox.read_stream("article_responses")
 
     def write_batch(self, batch: DataFrame) -> None:
         # A bad answer has nulls for its origin, like a seeded row, and null comes before all.
         origin = f"struct({', '.join(ANSWER_ORDER)})"
-        stored = self.table.read().selectExpr(
+        answers = records.keyed_by_request(records.with_document(batch)).selectExpr(
+            "obj_id",
+            "migration_status",
+            "document",
+            *(f"if(is_good, {column}, null) AS {column}" for column in ANSWER_ORDER),
+        )
+        stored = narrowed(self.table.read(), batch.selectExpr("request_id AS obj_id")).selectExpr(
             "obj_id",
             *schemas.RESERVED_COLUMNS,
             "migration_status AS stored_status",
             f"{origin} AS stored_origin",
         )
-        best = last_per_key(batch, ["obj_id"], ANSWER_ORDER).join(stored, "obj_id", "left")
+        best = last_per_key(answers, ["obj_id"], ANSWER_ORDER).join(stored, "obj_id", "left")
         changes = best.where(f"stored_status IS NULL OR {origin} > stored_origin")
         self.table.upsert(records.with_payload(changes))

@@ -48,11 +48,16 @@ class StreamJob(ABC):
 
     def start(self, interval_seconds: float | None = None) -> StreamingQuery:
         """Look for new files at an interval, or, without one, stop after those that are there."""
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            self.write_batch(batch)
+            self.table.release()
+
         writer = (
             self.stream()
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint_location)
-            .foreachBatch(lambda batch, _: self.write_batch(batch))
+            .foreachBatch(on_batch)
         )
         if interval_seconds is None:
             writer = writer.trigger(availableNow=True)
