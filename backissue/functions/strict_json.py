@@ -57,14 +57,9 @@ def parse_entries(text: str, fields: Sequence[str]) -> str:
     The rare text in which a field may hold anything else is read again as VARIANT.
     """
     values = ", ".join(f"entries.`{field}`" for field in fields)
-    entry = ", ".join(f"'{field}', {as_text(f'entry.`{field}`')}" for field in fields)
-    variants = f"try_cast(try_parse_json({text}) AS array<{variant_struct(fields)}>)"
-    return let(
-        "entries",
-        _plain_entries(text, fields),
-        f"""if(concat_ws(char(0), '', {values}, '') RLIKE r'{_NOT_PLAIN}',
-               transform({variants}, entry -> named_struct({entry})), entries)""",
-    )
+    is_doubtful = f"concat_ws(char(0), '', {values}, '') RLIKE r'{_NOT_PLAIN}'"
+    checked = f"if({is_doubtful}, {_exact_entries(text, fields)}, entries)"
+    return let("entries", _plain_entries(text, fields), checked)
 
 
 def compact_json(value: str) -> str:
@@ -113,17 +108,29 @@ def _plain_entries(text: str, fields: Sequence[str]) -> str:
     return let("wrapped", wrapped, f"if({is_sound}, wrapped.both[0], null)")
 
 
+def _exact_entries(text: str, fields: Sequence[str]) -> str:
+    values = ", ".join(f"entry.`{field}`" for field in fields)
+    named = ", ".join(f"'{field}', texts[{i}]" for i, field in enumerate(fields))
+    texts = f"transform(array({values}), value -> {as_text('value')})"
+    variants = f"try_cast(try_parse_json({text}) AS array<{variant_struct(fields)}>)"
+    return f"transform({variants}, entry -> {let('texts', texts, f'named_struct({named})')})"
+
+
 def _string_or_null(value: str) -> str:
     # Of all JSON types, only a string casts to binary.
     return f"cast(try_cast({value} AS binary) AS string)"
 
 
 def _escaped(json: str) -> str:
+    """Spark's JSON text with the escapes of stored JSON. Most texts need no change."""
     # Escaped backslashes are parked on NUL, which JSON text never holds, so that the text after
     # one is not taken for an escape.
-    json = rf"replace({json}, r'\\', char(0))"
+    lowered = r"replace(json, r'\\', char(0))"
     for code in map(ord, _LETTERED_CONTROLS):
-        json = rf"replace({json}, r'\u{code:04X}', r'\u{code:04x}')"
+        lowered = rf"replace({lowered}, r'\u{code:04X}', r'\u{code:04x}')"
+    needs_change = r"contains(json, r'\u')"
+    changed = rf"if({needs_change}, replace({lowered}, char(0), r'\\'), json)"
     for character in _ESCAPED_CHARACTERS:
-        json = rf"replace({json}, '{character}', r'\u{ord(character):04x}')"
-    return rf"replace({json}, char(0), r'\\')"
+        needs_change += f" OR contains(json, '{character}')"
+        changed = rf"replace({changed}, '{character}', r'\u{ord(character):04x}')"
+    return let("json", json, f"if({needs_change}, {changed}, json)")

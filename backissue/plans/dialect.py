@@ -1,5 +1,11 @@
 """DuckDB expressions that the ``_SQL`` statements of several modules share."""
 
+ARTICLE_PAIRS = """
+pairs AS (
+    SELECT DISTINCT rubric_id, object_id FROM rubrics_objects
+    WHERE kind = 'article' AND object_id IS NOT NULL
+)"""
+
 
 def valid_datetime_sql(column: str) -> str:
     return _valid_time(column, "%Y-%m-%d %H:%M:%S")

@@ -11,7 +11,7 @@ from backissue.operators.keyed import top_per_key
 from backissue.operators.links import article_links, article_pairs, rubric_sets
 from backissue.operators.ordered import OrderedGroups
 from backissue.operators.overlap import member_pairs
-from backissue.plans.dialect import valid_datetime_sql, valid_release_date_sql
+from backissue.plans.dialect import ARTICLE_PAIRS, valid_datetime_sql, valid_release_date_sql
 from backissue.session import checkpoint, scratch_folder, spool
 from backissue.sources.dataset import Dataset
 
@@ -151,14 +151,8 @@ def approx_rubric_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_PAIRS = """
-pairs AS (
-    SELECT DISTINCT rubric_id, object_id FROM rubrics_objects
-    WHERE kind = 'article' AND object_id IS NOT NULL
-)"""
-
 LATEST_PER_RUBRIC_SQL = f"""
-WITH {_PAIRS},
+WITH {ARTICLE_PAIRS},
 active AS (
     SELECT obj_id, title, {valid_release_date_sql("release_date")} AS released_at FROM articles
     WHERE migration_status = 'success' AND is_active IN ('1', 'true')
@@ -184,7 +178,7 @@ GROUP BY w.rubric_id, w.week_start, w.n
 """
 
 RUBRIC_COOCCURRENCE_SQL = f"""
-WITH {_PAIRS},
+WITH {ARTICLE_PAIRS},
 sized AS (SELECT *, count(*) OVER (PARTITION BY rubric_id) AS n FROM pairs)
 SELECT a.rubric_id AS rubric_a, b.rubric_id AS rubric_b, a.n AS n_a, b.n AS n_b, count(*) AS n_both,
        count(*) / (a.n + b.n - count(*)) AS jaccard,

@@ -8,6 +8,7 @@ from backissue.operators.articles import loaded, with_entries
 from backissue.operators.keyed import top_per_key
 from backissue.operators.links import article_links, article_pairs, rubric_sets
 from backissue.operators.responses import latest_answers, without_copies
+from backissue.plans.dialect import ARTICLE_PAIRS
 from backissue.schemas import PAYLOAD_COLUMNS, SUCCESS, api_field, text_columns
 from backissue.sources.dataset import Dataset
 from backissue.sources.literals import literal_rows
@@ -172,12 +173,6 @@ def _problems(ids: DataFrame, **n_rows: str) -> DataFrame:
     return found.select("problem", "id", "n_rows")
 
 
-_PAIRS = """
-pairs AS (
-    SELECT DISTINCT rubric_id, object_id FROM rubrics_objects
-    WHERE kind = 'article' AND object_id IS NOT NULL
-)"""
-
 STATUS_COUNTS_SQL = """
 SELECT grouping(migration_status, process_status, elastic_status)::INTEGER AS rolled_up,
        migration_status, process_status, elastic_status, count(*) AS n_articles
@@ -186,7 +181,7 @@ GROUP BY CUBE (migration_status, process_status, elastic_status) HAVING count(*)
 """
 
 ORPHAN_AUDIT_SQL = f"""
-WITH {_PAIRS}
+WITH {ARTICLE_PAIRS}
 SELECT problem, id, count(*) AS n_rows FROM (
     SELECT 'link_without_rubric' AS problem, rubric_id AS id
     FROM rubrics_objects ANTI JOIN rubrics ON rubrics.id = rubric_id
@@ -207,7 +202,7 @@ SELECT problem, id, count(*) AS n_rows FROM (
 """
 
 RUBRIC_LOAD_COVERAGE_SQL = f"""
-WITH {_PAIRS}
+WITH {ARTICLE_PAIRS}
 SELECT r.id AS rubric_id, r.title, count(object_id) AS n_articles,
        count(object_id) - count(obj_id) AS n_missing,
        count(obj_id) - count(migration_status) AS n_pending,
@@ -231,7 +226,7 @@ ARTICLE_COLUMN_PROFILE_SQL = "UNION ALL".join(
 )
 
 AUDIT_SAMPLE_SQL = f"""
-WITH {_PAIRS}
+WITH {ARTICLE_PAIRS}
 SELECT rubric_id, obj_id, migration_status, count(*) OVER stratum AS stratum_size,
        stratum_size / least(stratum_size, 5) AS sample_weight
 FROM pairs JOIN articles ON obj_id = object_id

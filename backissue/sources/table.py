@@ -109,7 +109,7 @@ class Table:
         """Create the table, empty or on top of existing files, which are not copied or changed."""
         if self.version().number:
             return False
-        self._switch(seed, {})
+        self._switch(Version(), seed, {})
         return True
 
     def stage(self, rows: DataFrame) -> Part:
@@ -123,7 +123,7 @@ class Table:
 
     def publish(self, part: Part, **labels) -> None:
         """Make a staged part the whole table."""
-        self._switch([part], labels)
+        self._switch(self.version(), [part], labels)
 
     def discard(self, part: Part) -> None:
         """Remove a part that this very object staged and will not publish."""
@@ -173,8 +173,11 @@ class Table:
 
     def _add(self, part: Part, labels: dict) -> Part:
         if part.n_rows:
-            parts = [*self.version().parts, part]
-            self._switch(self._folded(parts) if len(parts) > self._max_parts else parts, labels)
+            live = self.version()
+            parts = [*live.parts, part]
+            if len(parts) > self._max_parts:
+                parts = self._folded(parts)
+            self._switch(live, parts, labels)
         return part
 
     def _folded(self, parts: list[Part]) -> list[Part]:
@@ -187,8 +190,8 @@ class Table:
         overrides = any(part.overrides for part in parts[start:])
         return [*parts[:start], replace(folded, overrides=overrides)]
 
-    def _switch(self, parts: Sequence[Part], labels: dict) -> None:
-        live = self.version()
+    def _switch(self, live: Version, parts: Sequence[Part], labels: dict) -> None:
+        """Publish the successor of ``live``. This fails if another writer has done so since."""
         version = Version(live.number + 1, tuple(parts), {**live.labels, **labels})
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._known = version

@@ -8,6 +8,7 @@ import urllib.error
 import urllib.request
 
 import pytest
+from pyspark import TaskContext
 
 from backissue.jobs import cycle
 from backissue.jobs.articles import load_articles, requeue_failed
@@ -95,6 +96,23 @@ def test_concurrency_is_limited_across_tasks_and_failures_are_rows(spark):
     assert 1 < max(sum(a <= start < b for a, b in spans) for start, _ in spans) <= 6
 
 
+def test_tasks_that_are_lost_halfway_still_land_one_answer_per_id(spark, tmp_path):
+    def get(url, timeout):
+        attempt = TaskContext.get().attemptNumber()
+        if url.endswith("9.json") and not attempt:
+            raise MemoryError
+        return 200, f"attempt {attempt}"
+
+    ids = [str(i) for i in range(40)]
+    feed = LiveFeed(spark, str(tmp_path), ContentApi(concurrency=2), HttpTransport(get))
+
+    landed = feed.fetch(ARTICLE, frame(spark, id=ids), cycle_id=1).collect()
+
+    assert sorted(row.request_id for row in landed) == sorted(ids)
+    assert "attempt 1" in {row.body for row in landed}
+    assert monitoring.load_progress(spark, str(tmp_path)).first().n_done == len(ids)
+
+
 def test_a_load_that_crashes_goes_on_without_repeating_a_saved_request(spark, odd, tmp_path):
     class Crashing:
         n_calls = 0
@@ -144,16 +162,14 @@ def test_polling_builds_the_archive_and_then_fetches_only_what_is_pending(spark,
     assert [row.n_done for row in monitoring.load_progress(spark, home).collect()] == [2, 2]
 
 
-def test_polling_outlives_a_cycle_that_raises(spark, tmp_path, monkeypatch):
-    calls = []
-
-    def run_cycle(archive, feed, cycle_id):
-        calls.append("cycle")
-        raise OSError
+def test_polling_records_and_outlives_cycles_that_raise(spark, tmp_path):
+    class Broken:
+        def send(self, requests, endpoint, api):
+            raise PermissionError
 
-    monkeypatch.setattr(cycle, "run_cycle", run_cycle)
-    home = str(tmp_path)
+    archive = Archive(spark, str(tmp_path))
 
-    cycle.poll(Archive(spark, home), LiveFeed(spark, home, ContentApi()), 0, n_cycles=3)
+    cycle.poll(archive, LiveFeed(spark, str(tmp_path), ContentApi(), Broken()), 0, n_cycles=2)
 
-    assert len(calls) == 3
+    entries = archive.cycle_log.read().select("stage", "outcome", "reason").collect()
+    assert entries == [("rubrics", "failed", "PermissionError")] * 2
