@@ -19,14 +19,19 @@ MAX_SMALL_SET = 10
 _BANDS = 48
 _HASHES_PER_BAND = 4
 
+_LONG_TAIL = 100
+
 
 def member_pairs(sets: DataFrame) -> DataFrame:
     """For one column of sorted arrays: the members ``a`` < ``b`` that are in ``n_both`` of them."""
     distinct = sets.toDF("members").where("array_size(members) > 1").groupBy("members").count()
-    firsts = distinct.selectExpr("count", "members", "posexplode(members) AS (position, a)")
-    pairs = firsts.selectExpr(
-        "count", "a", "explode(slice(members, position + 2, array_size(members))) AS b"
+    heads = distinct.selectExpr("*", "posexplode(members) AS (position, a)").selectExpr(
+        "count", "a", "slice(members, position + 2, array_size(members)) AS tail"
     )
+    # The pairs of one very large set are made by many tasks.
+    is_long = F.array_size("tail") > _LONG_TAIL
+    spread = heads.where(~is_long).union(heads.where(is_long).repartition("a", "tail"))
+    pairs = spread.selectExpr("count", "a", "explode(tail) AS b")
     return pairs.groupBy("a", "b").agg(F.sum("count").alias("n_both"))
 
 

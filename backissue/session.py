@@ -13,6 +13,8 @@ from backissue.sources.files import Folder
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A body can have hundreds of kilobytes, and a batch of them is read into memory at once.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Each cycle runs the same few hundred generated classes again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

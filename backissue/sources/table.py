@@ -113,7 +113,10 @@ class Table:
         return True
 
     def stage(self, rows: DataFrame) -> Part:
-        """Write rows to a new part without publishing them, and count what was written."""
+        """Write rows to a new part without publishing them, and count what was written.
+
+        Whatever an earlier attempt staged is abandoned with this: it can never reach the table.
+        """
         path = f"parts/{uuid.uuid4().hex}"
         self._written_here.add(path)
         written = Observation()

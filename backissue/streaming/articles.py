@@ -32,7 +32,7 @@ class NewArticleQueue(StreamJob):
     def stream(self) -> DataFrame:
         return article_links(self.inbox.read_stream("rubrics_objects")).select("object_id", "kind")
 
-    def write_batch(self, batch: DataFrame) -> None:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         linked_ids = batch.selectExpr("object_id AS obj_id")
         known_ids = narrowed(self._stored_ids.union(self.table.read()), linked_ids)
         self.table.append(new_article_ids(batch, known_ids).toDF("object_id"))
@@ -58,7 +58,7 @@ class ArticleMerge(StreamJob):
     def stream(self) -> DataFrame:
         return self.inbox.read_stream("article_responses")
 
-    def write_batch(self, batch: DataFrame) -> None:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A bad answer has nulls for its origin, like a seeded row, and null comes before all.
         origin = f"struct({', '.join(ANSWER_ORDER)})"
         answers = records.keyed_by_request(records.with_document(batch)).selectExpr(

@@ -38,7 +38,7 @@ class StreamJob(ABC):
     def stream(self) -> DataFrame:
         """The streaming rows, which are run in update mode."""
 
-    def write_batch(self, batch: DataFrame) -> None:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Put one batch of :meth:`stream` into the table. Doing so twice must change nothing."""
         self.table.upsert(batch)
 
@@ -50,7 +50,7 @@ class StreamJob(ABC):
         """Look for new files at an interval, or, without one, stop after those that are there."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self.write_batch(batch)
+            self.write_batch(batch, batch_id)
             self.table.release()
 
         writer = (

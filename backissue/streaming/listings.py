@@ -7,41 +7,58 @@ from backissue.functions.times import seconds_between
 from backissue.operators.links import listed_articles
 from backissue.operators.records import with_verdict
 from backissue.schemas import DOUBLE, LONG, TEXT, TIME, columns
+from backissue.session import spooled
 from backissue.sources.dataset import Dataset
+from backissue.sources.table import Table
 from backissue.streaming.job import StreamJob
 
+_COUNTED = columns(rubric_id=TEXT, object_id=TEXT, cycle_id=LONG)
+
 
 class LinkSightings(StreamJob):
     """Tracks when each article was first and last seen in each rubric, and in how many cycles.
 
-    Counting cycles exactly needs a row per pair and cycle, far too many for a state store. So each
-    batch appends its own summary to the table. Minima, maxima and distinct counts come out the
-    same however often a batch was appended.
+    Counting cycles exactly needs a row per pair and cycle, far too many for a state store. They
+    are in a second table, of which a batch reads only its own cycles.
     """
 
     inputs = ("listing_responses",)
     schema = columns(
-        rubric_id=TEXT, object_id=TEXT, cycle_id=LONG, first_seen_at=TIME, last_seen_at=TIME
+        rubric_id=TEXT, object_id=TEXT, first_seen_at=TIME, last_seen_at=TIME, n_cycles=LONG
     )
-    key = ()
+    key = ("rubric_id", "object_id")
+
+    def __init__(self, inbox: Dataset, location: str):
+        super().__init__(inbox, location)
+        self._counted = Table(inbox.spark, f"{location}/counted", _COUNTED)
 
     def stream(self) -> DataFrame:
         sightings = listed_articles(self.inbox.read_stream("listing_responses"))
-        return sightings.select("rubric_id", "object_id", "cycle_id", "fetched_at")
+        return sightings.select(*_COUNTED.names, "fetched_at")
 
-    def write_batch(self, batch: DataFrame) -> None:
-        summary = batch.groupBy("rubric_id", "object_id", "cycle_id").agg(
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        per_cycle = batch.groupBy(_COUNTED.names).agg(
             F.min("fetched_at").alias("first_seen_at"), F.max("fetched_at").alias("last_seen_at")
         )
-        self.table.append(summary)
-
-    def result(self) -> DataFrame:
-        pairs = self.table.read().groupBy("rubric_id", "object_id")
+        with spooled(per_cycle) as (per_cycle, _):
+            # The label keeps a batch that is replayed between the two writes from counting twice.
+            if self.table.version().labels.get("batch_id") != batch_id:
+                self.table.upsert(self._totals_with(per_cycle), batch_id=batch_id)
+            self._counted.append(per_cycle)
+        self._counted.release()
+
+    def _totals_with(self, per_cycle: DataFrame) -> DataFrame:
+        first, last = per_cycle.agg(F.min("cycle_id"), F.max("cycle_id")).first()
+        counted = self._counted.read().where(F.col("cycle_id").between(F.lit(first), F.lit(last)))
+        uncounted = per_cycle.join(counted, _COUNTED.names, "left_anti")
+        news = per_cycle.selectExpr("*", "0L AS n_cycles").union(uncounted.selectExpr("*", "1L"))
+        pairs = news.unionByName(self.table.read(), allowMissingColumns=True).groupBy(*self.key)
         return pairs.agg(
             F.min("first_seen_at").alias("first_seen_at"),
             F.max("last_seen_at").alias("last_seen_at"),
-            F.count_distinct("cycle_id").alias("n_cycles"),
-        )
+            F.sum("n_cycles").alias("n_cycles"),
+            F.count("cycle_id").alias("n_news"),
+        ).where("n_news > 0")
 
 
 class FetchLag(StreamJob):
@@ -70,7 +87,7 @@ class FetchLag(StreamJob):
             F.min("listed_at").alias("first_listed_at"), F.min("loaded_at").alias("first_loaded_at")
         )
 
-    def write_batch(self, batch: DataFrame) -> None:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         lag = seconds_between("first_listed_at", "first_loaded_at")
         lags = batch.where("first_listed_at IS NOT NULL").withColumn("lag_seconds", lag)
         self.table.upsert(lags.join(self._stored_ids, "object_id", "left_anti"))

@@ -130,8 +130,8 @@ def test_components_with_a_long_chain_a_star_and_lone_nodes(spark):
     assert_same_rows(rows_of(groups), graphs.components(nodes, edges))
 
 
-def test_member_pairs_count_equal_sets_in_full(spark):
-    sets = [list("abc")] * 50 + [list("bcdefgh"), ["a"], []]
+def test_member_pairs_count_equal_and_large_sets_in_full(spark):
+    sets = [list("abc")] * 50 + [list("bcdefgh"), ["a"], [], [f"{i:03}" for i in range(120)]]
     counts = Counter(pair for members in sets for pair in combinations(members, 2))
 
     found = member_pairs(frame(spark, members=sets)).collect()
