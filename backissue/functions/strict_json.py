@@ -19,8 +19,8 @@ _ESCAPED_CHARACTERS = "<>&\u2028\u2029"
 # Control characters whose escape has a hex letter: Spark writes it upper case, stored JSON lower.
 _LETTERED_CONTROLS = "\x0b\x0e\x0f\x1a\x1b\x1c\x1d\x1e\x1f"
 
-# Between NULs, what may be an array, an object or a number that is not written as plain digits.
-_NOT_PLAIN = r"\x00(?:[\[{]|(?:-0|-?\d++(?:\.\d++|[\d.]*+[eE][-+]?\d++))\x00)"
+# Between NULs, the text of what may be an array, an object or a number with a fraction.
+_NOT_PLAIN = r"\x00(?:[\[{]|-?\d++\.\d++(?:E-?\d++)?\x00)"
 
 _STRICT_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                          'columnNameOfCorruptRecord', 'corrupt')"""
@@ -57,7 +57,12 @@ def parse_entries(text: str, fields: Sequence[str]) -> str:
     The rare text in which a field may hold anything else is read again as VARIANT.
     """
     values = ", ".join(f"entries.`{field}`" for field in fields)
-    is_doubtful = f"concat_ws(char(0), '', {values}, '') RLIKE r'{_NOT_PLAIN}'"
+    has_mark = " OR ".join(f"contains(joined, '{mark}')" for mark in "[{.")
+    is_doubtful = let(
+        "joined",
+        f"concat_ws(char(0), '', {values}, '')",
+        f"({has_mark}) AND joined RLIKE r'{_NOT_PLAIN}'",
+    )
     checked = f"if({is_doubtful}, {_exact_entries(text, fields)}, entries)"
     return let("entries", _plain_entries(text, fields), checked)
 

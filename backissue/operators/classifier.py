@@ -71,7 +71,8 @@ class KeywordModel:
         commonest = self.odds.orderBy(F.desc("odds"), "label").limit(n)
         fallback = commonest.agg(F.collect_list(F.struct("label", "odds"))).scalar()
         defaults = texts.select(*key, fallback.alias("fallback"))
-        voted = texts.selectExpr(*key, "explode(words) AS word").join(self.votes, "word")
+        # Before a plain explode Spark adds a filter, which would split each text twice more.
+        voted = texts.selectExpr(*key, "explode_outer(words) AS word").join(self.votes, "word")
         ballots = voted.select(*key, "label", "odds", "vote").union(
             defaults.selectExpr(*key, "inline(fallback)", f"cast(0 AS {_VOTE_TYPE})")
         )

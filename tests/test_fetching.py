@@ -160,6 +160,8 @@ def test_polling_builds_the_archive_and_then_fetches_only_what_is_pending(spark,
     assert [row.object_id for row in archive.links.read().collect()] == ["3"]
     assert quality.status_counts(spark, home).where("rolled_up = 7").first().n_articles == 3
     assert [row.n_done for row in monitoring.load_progress(spark, home).collect()] == [2, 2]
+    days = monitoring.approx_fetch_latency(spark, home).collect()
+    assert sum(day.n_responses for day in days) == 2 + 4 + 4
 
 
 def test_polling_records_and_outlives_cycles_that_raise(spark, tmp_path):

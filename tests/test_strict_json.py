@@ -69,6 +69,17 @@ def test_stored_form_and_text_of_each_kind_of_value(spark):
     assert found == [[stored, text] for _, stored, text in cases]
 
 
+def test_numbers_in_entries_read_the_same_as_in_documents(spark):
+    numbers = ["-0", "-0.0", "1.0", "1e3", "1E-7", "0.00000010", "123456789.50", "9" * 25]
+    bodies = [f'{{"id": {number}}}' for number in numbers]
+    as_entry = strict_json.parse_entries("concat('[', body, ']')", ["id"])
+    as_document = strict_json.parse_object("body", ["id"])
+
+    assert evaluate(spark, bodies, as_entry, "parsed[0].id") == evaluate(
+        spark, bodies, as_document, strict_json.as_text("parsed.id")
+    )
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(listings=st.lists(_LISTINGS, min_size=25, max_size=25), ascii_only=st.booleans())
 def test_entries_hold_any_value_as_text(spark, listings, ascii_only):
