@@ -72,7 +72,8 @@ class KeywordModel:
         fallback = commonest.agg(F.collect_list(F.struct("label", "odds"))).scalar()
         defaults = texts.select(*key, fallback.alias("fallback"))
         # Before a plain explode Spark adds a filter, which would split each text twice more.
-        voted = texts.selectExpr(*key, "explode_outer(words) AS word").join(self.votes, "word")
+        words = texts.selectExpr(*key, "explode_outer(words) AS word")
+        voted = lookup(words, self.votes, "word", spread_by=", ".join(key))
         ballots = voted.select(*key, "label", "odds", "vote").union(
             defaults.selectExpr(*key, "inline(fallback)", f"cast(0 AS {_VOTE_TYPE})")
         )

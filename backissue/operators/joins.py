@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 # Any key beyond the hottest thousand has at most a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
+
+# A key is split into pieces of this many rows. An input no larger than one piece is not counted.
 _ROWS_PER_SALT = 5000
-_BYTES_PER_ROW = 20
+_BYTES_PER_ROW = 100
 
 
 def lookup(
@@ -20,13 +22,14 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(table, key, how)`` for a ``table`` with few rows per key.
 
-    ``how`` is inner, left, left_semi or left_anti. If either side is small, the two are simply
-    joined. Otherwise the keys of ``rows`` are counted first, which reads them once more, and each
-    hot key is split by the hash of the ``spread_by`` expression. Adaptive execution cannot stand in
-    for this, as it leaves a join alone when one side comes straight from an aggregate.
+    ``how`` is inner, left, left_semi or left_anti. A table within the session's size limit is
+    broadcast. Otherwise the keys of ``rows`` are counted first, which reads them once more, and
+    each hot key is split by the hash of the ``spread_by`` expression. Adaptive execution cannot
+    stand in for this, as it leaves a join alone when one side comes straight from an aggregate.
     """
-    fits_one_task = _estimated_bytes(rows) <= rows_per_salt * _BYTES_PER_ROW
-    if fits_one_task or _is_broadcastable(rows) or _is_broadcastable(table):
+    if _is_broadcastable(table):
+        return rows.join(F.broadcast(table), key, how)
+    if _estimated_bytes(rows) <= rows_per_salt * _BYTES_PER_ROW:
         return rows.join(table, key, how)
 
     counts = rows.groupBy(F.col(key).alias("_hot_key")).count().where(f"count > {rows_per_salt}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from backissue.operators.joins import lookup
 from backissue.operators.keyed import top_per_key
-from backissue.session import checkpoint
+from backissue.session import checkpoint, spool
 
 # Sets up to this size are matched through their subsets, of which 638 count at this size.
 MAX_SMALL_SET = 10
@@ -19,6 +19,7 @@ MAX_SMALL_SET = 10
 _BANDS = 48
 _HASHES_PER_BAND = 4
 
+# A member with more partners than this in one set has them paired after another shuffle.
 _LONG_TAIL = 100
 
 
@@ -28,7 +29,6 @@ def member_pairs(sets: DataFrame) -> DataFrame:
     heads = distinct.selectExpr("*", "posexplode(members) AS (position, a)").selectExpr(
         "count", "a", "slice(members, position + 2, array_size(members)) AS tail"
     )
-    # The pairs of one very large set are made by many tasks.
     is_long = F.array_size("tail") > _LONG_TAIL
     spread = heads.where(~is_long).union(heads.where(is_long).repartition("a", "tail"))
     pairs = spread.selectExpr("count", "a", "explode(tail) AS b")
@@ -74,6 +74,8 @@ def _matches_by_subset(sets: DataFrame, n: int) -> DataFrame:
     subsets = masks.where("2 * bit_count(mask) >= array_size(members)").selectExpr(
         "members", "items", "filter(members, (member, i) -> getbit(mask, i) = 1) AS subset"
     )
+    # The planner takes exploded rows for as small as their source, and might broadcast them.
+    subsets, _ = spool(subsets)
     smallest = top_per_key(subsets, ["subset"], [F.array_size("members"), F.expr("items[0]")], n)
     others = smallest.selectExpr("subset", "struct(members, items) AS other")
     pairs = _with_overlap(lookup(subsets, others, "subset", spread_by="members"))
@@ -91,8 +93,8 @@ def _matches_by_band(sets: DataFrame) -> DataFrame:
         f"explode(transform(sequence(1, {_BANDS}), band_no -> {band})) AS band",
     )
     large = banded.where(F.col("size") > MAX_SMALL_SET).toDF("large", "large_size", "band")
-    pairs = large.join(banded, "band").where("size <= large_size AND large_size <= 2 * size")
-    both_ways = pairs.selectExpr(
+    pairs = large.join(banded.hint("merge"), "band")
+    both_ways = pairs.where("size <= large_size AND large_size <= 2 * size").selectExpr(
         "stack(2, large.members, other, other.members, large) AS (members, other)"
     )
     return _with_overlap(both_ways.distinct())

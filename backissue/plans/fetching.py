@@ -88,14 +88,17 @@ def land_live_responses(
 ) -> DataFrame:
     """The landed answers of one poll: the taxonomy, each rubric's listing, each pending article.
 
-    Without a ``transport``, the response logs in the folder play the API.
+    Without a ``transport``, the response logs in the folder play the API in their first cycle.
     """
     data = Dataset(spark, data_dir)
     feed = _new_feed(data, api, transport)
-    cycle_id = feed.next_cycle_id()
+    cycle_id = 1
+    if transport is None:
+        cycle_id = data.read(TAXONOMY.table).selectExpr("nvl(min(cycle_id), 1)").first()[0]
     taxonomy = feed.taxonomy(cycle_id)
     listings = feed.listings(cycle_id, data.read("rubrics").select("id"))
-    articles = feed.fetch(ARTICLE, pending(data.read("articles")).select("obj_id"), cycle_id)
+    waiting = pending(data.read("articles")).select("obj_id")
+    articles = feed.articles(cycle_id, waiting, merged_cycle_id=cycle_id - 1)
     landed = _tagged(TAXONOMY, taxonomy).union(_tagged(LISTING, listings))
     landed = landed.union(_tagged(ARTICLE, articles))
     return landed.select("endpoint", "request_id", "url", "http_status", "elapsed_ms", "body")

@@ -52,7 +52,8 @@ class HttpTransport:
 class RecordedTransport:
     """Answers each id with its earliest response in the logs, to rehearse a load without the API.
 
-    Unless ``times_out`` is false, a response that took longer than the API's timeout is lost.
+    The id of a taxonomy request is its cycle. Unless ``times_out`` is false, a response that took
+    longer than the API's timeout is lost.
     """
 
     logs: Dataset
@@ -61,7 +62,7 @@ class RecordedTransport:
     def send(self, requests: DataFrame, endpoint: Endpoint, api: ContentApi) -> DataFrame:
         log = self.logs.read(endpoint.table)
         if endpoint == TAXONOMY:
-            log = log.selectExpr("*", "'' AS request_id", "cycle_id AS response_id")
+            log = log.selectExpr("*", "string(cycle_id) AS request_id", "cycle_id AS response_id")
         answers = with_earliest_answer(requests, log)
         is_late = f"{self.times_out} AND elapsed_ms > {api.timeout_ms(endpoint)}"
         now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())

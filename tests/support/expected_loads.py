@@ -168,10 +168,12 @@ def restart_link_refresh(t):
 
 
 def land_live_responses(t):
-    documents = [dict(r, request_id="", response_id=r["cycle_id"]) for r in t.taxonomy_responses]
+    documents = [dict(r, request_id=str(r["cycle_id"])) for r in t.taxonomy_responses]
+    documents = [row | {"response_id": row["cycle_id"]} for row in documents]
+    first_cycle = min((row["cycle_id"] for row in documents), default=1)
     pending = [row["obj_id"] for row in t.articles if row["migration_status"] is None]
     for endpoint, path, timeout, responses, ids in (
-        ("taxonomy", "/rubricator.json", 5000, documents, [""]),
+        ("taxonomy", "/rubricator.json", 5000, documents, [str(first_cycle)]),
         ("listing", "/rubricator/{}.json", 5000, t.listing_responses, [r["id"] for r in t.rubrics]),
         ("article", "/object/article-{}.json", 30000, t.article_responses, pending),
     ):
