@@ -55,7 +55,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from a lost executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without new aliases, Spark cannot always tell the checkpoint from its source in a join.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def checkpoint_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:

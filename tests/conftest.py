@@ -32,19 +32,29 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def configure(spark):
+    """Set a session option that is otherwise unset, until the test ends."""
+    names = []
+
+    def set_option(name, value):
+        names.append(name)
+        spark.conf.set(name, value)
+
+    yield set_option
+    for name in names:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(configure):
     """Keep small shuffles in several partitions, as they would be on a cluster."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.fixture
-def no_broadcasts(spark):
+def no_broadcasts(configure):
     """Plan as if every table were too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture(scope="session")

@@ -63,16 +63,15 @@ def assert_most_similar(rows, sets, min_share):
     assert sum(row["similarity"] for row in rows) >= min_share * best - 1e-6
 
 
-def _subsets(labels):
-    return {
-        obj_id: "unlabeled" if not own else "held_out" if obj_id[-1] in "01" else "training"
-        for obj_id, own in labels.items()
-    }
+def _subset(obj_id, labels):
+    if not labels:
+        return "unlabeled"
+    return "held_out" if obj_id.endswith(("0", "1")) else "training"
 
 
 def _assert_predictions(rows, labels, column, n, min_gain):
     """Each article outside training gets n trained labels, which beat the commonest ones."""
-    subsets = _subsets(labels)
+    subsets = {obj_id: _subset(obj_id, own) for obj_id, own in labels.items()}
     training = {obj_id for obj_id in labels if subsets[obj_id] == "training"}
     trained = Counter(label for obj_id in training for label in labels[obj_id])
     predicted = grouped(rows, "obj_id")

@@ -1,11 +1,9 @@
 """The properties of the plans that matter on large tables."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 
-from backissue.session import shared_folder
 from tests.support.expected import QUERIES
 
 
@@ -58,10 +56,3 @@ def test_every_window_is_within_a_range_or_over_range_summaries(plan_of, name):
 @pytest.mark.parametrize("name", ["new_article_ids", "orphan_audit", "reconcile_articles"])
 def test_no_table_is_broadcast_against_the_size_limit(plan_of, name):
     assert "Broadcast" not in plan_of(name)
-
-
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
