@@ -143,11 +143,14 @@ class Table:
         """Add rows whose keys, if the table has a key, are new. Missing columns are null."""
         return self._add(self.stage(rows), labels)
 
-    def upsert(self, rows: DataFrame, **labels) -> Part:
-        """Insert or replace whole rows, one per key. Only these rows are written."""
+    def upsert(self, rows: DataFrame, supersedes: Part | None = None, **labels) -> Part:
+        """Insert or replace whole rows, one per key. Only these rows are written.
+
+        ``supersedes`` is a part whose keys are all among them, so that readers can skip it.
+        """
         if not self.key:
             raise ValueError("Only a table with a key can be upserted.")
-        return self._add(replace(self.stage(rows), overrides=True), labels)
+        return self._add(replace(self.stage(rows), overrides=True), labels, supersedes)
 
     def compact(self) -> None:
         """Rewrite the table as one part, which any Parquet reader can then read by its address."""
@@ -174,10 +177,10 @@ class Table:
         reader = self.spark.read.schema(self.schema).format(self._format)
         return reader.load([self.address(part) for part in parts])
 
-    def _add(self, part: Part, labels: dict) -> Part:
+    def _add(self, part: Part, labels: dict, superseded: Part | None = None) -> Part:
         if part.n_rows:
             live = self.version()
-            parts = [*live.parts, part]
+            parts = [old for old in live.parts if old != superseded] + [part]
             if len(parts) > self._max_parts:
                 parts = self._folded(parts)
             self._switch(live, parts, labels)
