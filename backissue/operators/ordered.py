@@ -25,7 +25,10 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Cut the rows into ranges. An empty ``key`` makes all rows one group."""
+        """Cut the rows into ranges. An empty ``key`` makes all rows one group.
+
+        Finding the bounds reads the rows once more, so checkpoint them if they are costly.
+        """
         ranged = rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id())
         # The range bounds are sampled, so they have to be fixed before the rows are read twice.
         return cls(checkpoint(ranged), key, order)

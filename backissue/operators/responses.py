@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backissue.operators.joins import narrowed
+from backissue.operators.joins import lookup, narrowed
 from backissue.operators.keyed import first_per_key, last_per_key
 
 # The order in which the answers to one request were given.
@@ -38,6 +38,21 @@ def with_earliest_answer(requests: DataFrame, responses: DataFrame) -> DataFrame
     return requests.join(earliest_answers(wanted), "request_id", "left")
 
 
+def attempts_until_good(verdicts: DataFrame) -> DataFrame:
+    """Each ``request_id`` with its ``n_attempts`` up to the first response that ``is_good``.
+
+    ``response_id`` is that response's. Without one it is null, and all responses count.
+    """
+    place = F.struct(*ANSWER_ORDER).alias("place")
+    given = without_copies(verdicts.select("request_id", "response_id", "is_good", place))
+    stops = given.where("is_good").groupBy("request_id").agg(F.min("place").alias("stop"))
+    marked = lookup(given, stops, "request_id", "left", spread_by="response_id")
+    tried = marked.where("stop IS NULL OR place <= stop").groupBy("request_id")
+    return tried.agg(
+        F.count("*").alias("n_attempts"), F.max("stop.response_id").alias("response_id")
+    )
+
+
 def of_cycle(rows: DataFrame, cycle_id: int | None) -> DataFrame:
     """The rows of one cycle; none if ``cycle_id`` is None."""
     return rows.where(F.col("cycle_id") == F.lit(cycle_id))

@@ -107,7 +107,7 @@ def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     # Only a 64-bit hash of each value is shuffled, never the text.
     hashes = F.transform(records.payload_values(), lambda value: F.xxhash64(value))
     versions = good.select(F.expr("request_id AS obj_id"), *ANSWER_ORDER, hashes.alias("hashes"))
-    history = OrderedGroups.of(without_copies(versions), ["obj_id"], ANSWER_ORDER)
+    history = OrderedGroups.of(checkpoint(without_copies(versions)), ["obj_id"], ANSWER_ORDER)
     paired = history.scan(previous={"previous_response_id": "response_id", "before": "hashes"})
     revisions = paired.where("hashes != before").scan(running={"revision_no": "1"})
     return revisions.rows.selectExpr(
