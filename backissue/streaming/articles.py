@@ -27,7 +27,7 @@ class NewArticleQueue(StreamJob):
 
     def __init__(self, inbox: Dataset, location: str, articles: DataFrame):
         super().__init__(inbox, location)
-        self._stored_ids = articles.select("obj_id")
+        self._stored_ids = self.frozen("stored_ids", articles.select("obj_id"))
 
     def stream(self) -> DataFrame:
         return article_links(self.inbox.read_stream("rubrics_objects")).select("object_id", "kind")

@@ -31,8 +31,8 @@ class StreamJob(ABC):
 
     def __init__(self, inbox: Dataset, location: str):
         self.inbox = inbox
+        self.location = location
         self.table = Table(inbox.spark, f"{location}/table", self.schema, self.key)
-        self.checkpoint_location = f"{location}/checkpoint"
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -46,6 +46,13 @@ class StreamJob(ABC):
         """What the job has found so far."""
         return self.table.read()
 
+    def frozen(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows as they were when the job first ran, so that a restart changes no result."""
+        table = Table(self.inbox.spark, f"{self.location}/{name}", rows.schema)
+        if not table.version().number:
+            table.overwrite(rows)
+        return table.read()
+
     def start(self, interval_seconds: float | None = None) -> StreamingQuery:
         """Look for new files at an interval, or, without one, stop after those that are there."""
 
@@ -56,7 +63,7 @@ class StreamJob(ABC):
         writer = (
             self.stream()
             .writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint_location)
+            .option("checkpointLocation", f"{self.location}/checkpoint")
             .foreachBatch(on_batch)
         )
         if interval_seconds is None:

@@ -74,7 +74,7 @@ class FetchLag(StreamJob):
 
     def __init__(self, inbox: Dataset, location: str, articles: DataFrame):
         super().__init__(inbox, location)
-        self._stored_ids = articles.selectExpr("obj_id AS object_id")
+        self._stored_ids = self.frozen("stored_ids", articles.selectExpr("obj_id AS object_id"))
 
     def stream(self) -> DataFrame:
         listed = listed_articles(self.inbox.read_stream("listing_responses"))
