@@ -27,10 +27,10 @@ class Folder:
         if not self.exists(subfolder):
             return []
         entries = self._fs.listStatus(self._child(subfolder))
-        # Joined inside the JVM, since a call per entry would take minutes for a year of cycles.
+        # Fetched as one text, "{a,b}". A call per entry would take minutes for a year of cycles.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        lines = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
-        return sorted(line.rpartition("/")[2] for line in lines.splitlines())
+        text = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(piece[:-1] for piece in text.split(f"{self.uri(subfolder)}/")[1:])
 
     def n_bytes(self, name: str) -> int:
         """The size of a file, or of everything in a subfolder."""

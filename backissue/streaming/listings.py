@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backissue.functions.times import seconds_between
+from backissue.operators.joins import narrowed
 from backissue.operators.links import listed_articles
 from backissue.operators.records import with_verdict
 from backissue.schemas import DOUBLE, LONG, TEXT, TIME, columns
@@ -52,7 +53,8 @@ class LinkSightings(StreamJob):
         counted = self._counted.read().where(F.col("cycle_id").between(F.lit(first), F.lit(last)))
         uncounted = per_cycle.join(counted, _COUNTED.names, "left_anti")
         news = per_cycle.selectExpr("*", "0L AS n_cycles").union(uncounted.selectExpr("*", "1L"))
-        pairs = news.unionByName(self.table.read(), allowMissingColumns=True).groupBy(*self.key)
+        totals = narrowed(self.table.read(), per_cycle.select(*self.key))
+        pairs = news.unionByName(totals, allowMissingColumns=True).groupBy(*self.key)
         return pairs.agg(
             F.min("first_seen_at").alias("first_seen_at"),
             F.max("last_seen_at").alias("last_seen_at"),
