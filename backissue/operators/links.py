@@ -42,6 +42,13 @@ def newest_listings(responses: DataFrame) -> tuple[int | None, DataFrame]:
     return cycle_id, without_copies(of_cycle(responses, cycle_id))
 
 
+def sound_rubrics(listings: DataFrame) -> DataFrame:
+    """The ``rubric_id`` of each rubric whose parsed listings are all well-formed."""
+    by_rubric = listings.groupBy(F.col("request_id").alias("rubric_id"))
+    judged = by_rubric.agg(F.expr("every(elements IS NOT NULL) AS is_sound"))
+    return judged.where("is_sound").select("rubric_id")
+
+
 def article_links(links: DataFrame) -> DataFrame:
     """The links that name an article. Other kinds of objects have ids of their own."""
     return links.where("kind = 'article' AND object_id IS NOT NULL")

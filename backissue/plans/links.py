@@ -1,6 +1,7 @@
 """Links from rubrics to objects: what is new, what changed, and what was listed when."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backissue import schemas
 from backissue.jobs.link_log import extend_link_log
@@ -10,7 +11,7 @@ from backissue.operators.joins import lookup
 from backissue.operators.periods import presence_periods
 from backissue.operators.responses import without_copies
 from backissue.plans.dialect import valid_datetime_sql
-from backissue.session import scratch_folder, spool
+from backissue.session import checkpoint, scratch_folder, spool
 from backissue.sources.archive import Archive
 from backissue.sources.dataset import Dataset
 
@@ -69,6 +70,26 @@ def link_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.limit(0) if cycle_id is None else changes
 
 
+def delisted_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored articles that the source has withdrawn, which no load ever deletes.
+
+    Such an article has stored links but is in none of the newest listings. If the listing of one
+    of its rubrics failed or is missing, its absence proves nothing and it is left out.
+    """
+    data = Dataset(spark, data_dir)
+    _, responses = links.newest_listings(data.read("listing_responses"))
+    listings = checkpoint(links.parse_listings(responses, ["id", "kind"]))
+    sound, _ = spool(links.sound_rubrics(listings).withColumn("is_sound", F.lit(True)))
+
+    stored = links.article_pairs(data.read("rubrics_objects"))
+    still_listed = links.linked_article_ids(links.explode_listings(listings))
+    judged = lookup(stored, sound, "rubric_id", "left", spread_by="obj_id").groupBy("obj_id")
+    former = judged.agg(F.expr("count(*) AS n_rubrics"), F.expr("count(is_sound) AS n_sound"))
+    gone = former.where("n_sound = n_rubrics").join(still_listed, "obj_id", "left_anti")
+    withdrawn = data.read("articles").join(gone, "obj_id")
+    return withdrawn.select("obj_id", "migration_status", "title", "url", "n_rubrics")
+
+
 def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each article was listed in each rubric.
 

@@ -301,6 +301,15 @@ def link_snapshot_diff(t):
             yield dict(link, n_old=old[link], n_new=new[link], change_type=change)
 
 
+def delisted_articles(t):
+    before = read.rubrics_by_article(t.rubrics_objects)
+    after = read.rubrics_by_article([*merge_links_keep_failed(t), *_newest_links(t)])
+    for article in t.articles:
+        if article["obj_id"] in before and article["obj_id"] not in after:
+            n_rubrics = len(before[article["obj_id"]])
+            yield pick(article, "obj_id migration_status title url") | {"n_rubrics": n_rubrics}
+
+
 def link_history(t):
     snapshots = {n: read.pairs_in(links) for n, links in _links_by_cycle(t).items() if links}
     for (rubric_id, object_id), run, end in _periods(snapshots):
