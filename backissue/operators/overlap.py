@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backissue.operators.joins import lookup
-from backissue.operators.keyed import top_per_key
+from backissue.operators.keyed import first_per_key, top_per_key
 from backissue.session import checkpoint, spool
 
 # Sets up to this size are matched through their subsets, of which 638 count at this size.
 MAX_SMALL_SET = 10
 
-# Larger sets are matched by MinHash bands. These find a pair at the threshold with probability
-# 0.95, and one with a similarity of 0.6 with probability 0.999.
+# Larger sets are matched by MinHash bands. At their shortest, these find a pair at the threshold
+# with probability 0.95, and one with a similarity of 0.6 with probability 0.999.
 _BANDS = 48
-_HASHES_PER_BAND = 4
+_BAND_LENGTHS = (4, 6, 9, 16)
+_SETS_PER_BUCKET = 16
 
 # A member with more partners than this in one set has them paired after another shuffle.
 _LONG_TAIL = 100
@@ -40,7 +41,7 @@ def most_similar(items: DataFrame, n: int) -> DataFrame:
 
     ``items`` has an id and a sorted array of members. The result has ``item``, ``other``,
     ``n_shared`` and ``similarity``. It is exact among sets of up to ``MAX_SMALL_SET`` members; a
-    pair with a larger set is missed with a small probability, but is never wrong.
+    pair with a larger set may be missed, but is never wrong.
     """
     items = checkpoint(items.toDF("item", "members"))
     # One more than n, since an item may find itself. Further items with the same set only tie.
@@ -84,20 +85,43 @@ def _matches_by_subset(sets: DataFrame, n: int) -> DataFrame:
 
 
 def _matches_by_band(sets: DataFrame) -> DataFrame:
-    """Pairs with a large set that agree on a MinHash band and are close enough in size."""
-    lowest = "array_min(transform(members, member -> xxhash64(band_no, hash_no, member)))"
-    band = f"xxhash64(band_no, transform(sequence(1, {_HASHES_PER_BAND}), hash_no -> {lowest}))"
-    banded = sets.where(f"2 * array_size(members) > {MAX_SMALL_SET}").selectExpr(
-        "struct(members, items) AS other",
+    """Pairs with a large set that share a MinHash bucket and are close enough in size."""
+    named = sets.where(f"2 * array_size(members) > {MAX_SMALL_SET}").selectExpr(
+        "items[0] AS name", "members", "items"
+    )
+    placed, _ = spool(minhash_buckets(named))
+    large = placed.where(F.col("size") > MAX_SMALL_SET).toDF("large", "large_size", "bucket")
+    pairs = large.join(placed, "bucket").where("size <= large_size AND large_size <= 2 * size")
+    both_ways = pairs.selectExpr("stack(2, large, name, name, large) AS (name, other_name)")
+    others = named.selectExpr("name AS other_name", "struct(members, items) AS other")
+    filled = both_ways.distinct().join(named, "name").join(others, "other_name")
+    return _with_overlap(filled.select("members", "other"))
+
+
+def minhash_buckets(sets: DataFrame) -> DataFrame:
+    """For rows of ``name`` and ``members``: ``name``, ``size`` and a small ``bucket`` per band.
+
+    A crowded bucket is split by a longer band, so that where many sets are alike, the most alike
+    meet. What is still crowded then is nearly equal, and is split evenly.
+    """
+    shortest, longest = _BAND_LENGTHS[0], _BAND_LENGTHS[-1]
+    lowest = "array_min(transform(members, member -> xxhash64(seed, member)))"
+    signed = sets.selectExpr(
+        "name",
         "array_size(members) AS size",
-        f"explode(transform(sequence(1, {_BANDS}), band_no -> {band})) AS band",
+        f"transform(sequence(1, {_BANDS * shortest + longest}), seed -> {lowest}) AS hashes",
     )
-    large = banded.where(F.col("size") > MAX_SMALL_SET).toDF("large", "large_size", "band")
-    pairs = large.join(banded.hint("merge"), "band")
-    both_ways = pairs.where("size <= large_size AND large_size <= 2 * size").selectExpr(
-        "stack(2, large.members, other, other.members, large) AS (members, other)"
+    bands = (
+        signed.selectExpr("*", f"explode(sequence(1, {_BANDS * shortest}, {shortest})) AS start")
+        .selectExpr("*", f"explode(array{_BAND_LENGTHS}) AS length")
+        .selectExpr("*", "xxhash64(slice(hashes, start, length)) AS band")
     )
-    return _with_overlap(both_ways.distinct())
+    bands, _ = spool(bands.drop("hashes"))
+    counted = lookup(bands, bands.groupBy("band").count(), "band", spread_by="name")
+    roomy = counted.where(f"count <= {_SETS_PER_BUCKET} OR length = {longest}")
+    piece = f"pmod(xxhash64(start, name), ceil(count / {_SETS_PER_BUCKET}))"
+    chosen = first_per_key(roomy, ["name", "start"], ["length"])
+    return chosen.selectExpr("name", "size", f"xxhash64(band, {piece}) AS bucket")
 
 
 def _with_overlap(pairs: DataFrame) -> DataFrame:

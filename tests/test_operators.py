@@ -12,7 +12,7 @@ from backissue.operators.graph import connected_components, page_rank
 from backissue.operators.hierarchy import lineages
 from backissue.operators.joins import lookup
 from backissue.operators.ordered import OrderedGroups, exact_medians
-from backissue.operators.overlap import MAX_SMALL_SET, member_pairs, most_similar
+from backissue.operators.overlap import MAX_SMALL_SET, member_pairs, minhash_buckets, most_similar
 from backissue.operators.periods import consecutive_runs
 from tests.support import graphs
 from tests.support.bounds import assert_most_similar
@@ -163,3 +163,14 @@ def test_large_sets_get_nearly_all_of_their_best_partners(spark):
     }
 
     assert_most_similar(similar_rows(spark, sets), sets, min_share=0.97)
+
+
+def test_a_crowd_of_similar_large_sets_is_split_and_still_well_matched(spark):
+    dice, pool = random.Random(7), [f"m{i}" for i in range(60)]
+    sets = {f"alike {i}": set(dice.sample(pool, 40)) for i in range(500)}
+    sets |= {f"nearly equal {i}": {*pool[:40], f"own {i}"} for i in range(500)}
+
+    buckets = minhash_buckets(frame(spark, name=list(sets), members=[*map(sorted, sets.values())]))
+
+    assert buckets.groupBy("bucket").count().agg(F.max("count")).first()[0] < 50
+    assert_most_similar(similar_rows(spark, sets), sets, min_share=0.97)
