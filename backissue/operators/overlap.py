@@ -23,6 +23,9 @@ _SETS_PER_BUCKET = 16
 # A member with more partners than this in one set has them paired after another shuffle.
 _LONG_TAIL = 100
 
+_OTHER = "struct(members, size, items) AS other"
+_N_SHARED = "array_size(array_intersect(members, other.members))"
+
 
 def member_pairs(sets: DataFrame) -> DataFrame:
     """For one column of sorted arrays: the members ``a`` < ``b`` that are in ``n_both`` of them."""
@@ -43,59 +46,63 @@ def most_similar(items: DataFrame, n: int) -> DataFrame:
     ``n_shared`` and ``similarity``. It is exact among sets of up to ``MAX_SMALL_SET`` members; a
     pair with a larger set may be missed, but is never wrong.
     """
-    items = checkpoint(items.toDF("item", "members"))
+    # Members become 64-bit hashes, which compare much faster than text.
+    hashed = "sort_array(transform(members, member -> xxhash64(member))) AS members"
+    items = checkpoint(items.toDF("item", "members").selectExpr("item", hashed))
     # One more than n, since an item may find itself. Further items with the same set only tie.
     samples = top_per_key(items, ["members"], ["item"], n + 1).groupBy("members")
-    sets = checkpoint(samples.agg(F.expr("sort_array(collect_list(item)) AS items")))
+    sets = checkpoint(
+        samples.agg(
+            F.expr("min(item) AS name"),
+            F.expr("sort_array(collect_list(item)) AS items"),
+            F.expr("array_size(members) AS size"),
+        )
+    )
 
     matches = _matches_by_subset(sets, n + 1).union(_matches_by_band(sets))
-    scored = matches.selectExpr(
-        "members",
-        "explode(other.items) AS other",
-        "cast(n_shared AS bigint)",
-        "n_shared / (array_size(members) + array_size(other.members) - n_shared) AS similarity",
-    ).where("similarity >= 0.5")
-    best = top_per_key(scored, ["members"], [F.desc("similarity"), "other"], n + 1)
-    ranked = F.expr("sort_array(collect_list(struct(seq_no, other, n_shared, similarity)))")
-    offers = best.groupBy("members").agg(ranked.alias("offers"))
-    chosen = f"slice(filter(offers, offer -> offer.other != item), 1, {n})"
-    offered = lookup(items, offers, "members", spread_by="item")
-    return offered.selectExpr("item", f"inline({chosen})").drop("seq_no")
+    best = top_per_key(matches, ["name"], [F.desc("similarity"), F.expr("others[0]")], n + 1)
+    ranked = "sort_array(collect_list(struct(seq_no, others, n_shared, similarity)))"
+    each = "transform(set.others, other -> struct(other, set.n_shared, set.similarity))"
+    offers = best.groupBy("name").agg(
+        F.expr(f"slice(flatten(transform({ranked}, set -> {each})), 1, {n + 1}) AS offers")
+    )
+    by_set = offers.join(sets, "name").select("members", "offers")
+    chosen = f"inline(slice(filter(offers, offer -> offer.other != item), 1, {n}))"
+    return lookup(items, by_set, "members", spread_by="item").selectExpr("item", chosen)
 
 
 def _matches_by_subset(sets: DataFrame, n: int) -> DataFrame:
-    """Pairs of small sets, among them each set's ``n`` most similar.
+    """Similar pairs of small sets, among them each set's ``n`` most similar.
 
     Two similar sets share at least half of each. Of the sets that hold a given subset, the
     smallest are the most similar to any other that holds it, so the rest can never do better.
     """
-    masks = sets.where(f"array_size(members) <= {MAX_SMALL_SET}").selectExpr(
-        "*", "explode(sequence(1, shiftleft(1, array_size(members)) - 1)) AS mask"
+    masks = sets.where(F.col("size") <= MAX_SMALL_SET).selectExpr(
+        "*", "explode(sequence(1, shiftleft(1, size) - 1)) AS mask"
     )
-    subsets = masks.where("2 * bit_count(mask) >= array_size(members)").selectExpr(
-        "members", "items", "filter(members, (member, i) -> getbit(mask, i) = 1) AS subset"
+    subsets = masks.where("2 * bit_count(mask) >= size").selectExpr(
+        *sets.columns,
+        "xxhash64(filter(members, (member, i) -> getbit(mask, i) = 1)) AS subset",
+        "bit_count(mask) AS n_shared",
     )
     # The planner takes exploded rows for as small as their source, and might broadcast them.
     subsets, _ = spool(subsets)
-    smallest = top_per_key(subsets, ["subset"], [F.array_size("members"), F.expr("items[0]")], n)
-    others = smallest.selectExpr("subset", "struct(members, items) AS other")
-    pairs = _with_overlap(lookup(subsets, others, "subset", spread_by="members"))
+    others = top_per_key(subsets, ["subset"], ["size", "name"], n).selectExpr("subset", _OTHER)
+    pairs = lookup(subsets.drop("items"), others, "subset", spread_by="name")
     # A pair meets under several subsets; it is kept under the one that is all they share.
-    return pairs.where("n_shared = array_size(subset)").select("members", "other", "n_shared")
+    return _similar(pairs, f"n_shared = {_N_SHARED}")
 
 
 def _matches_by_band(sets: DataFrame) -> DataFrame:
-    """Pairs with a large set that share a MinHash bucket and are close enough in size."""
-    named = sets.where(f"2 * array_size(members) > {MAX_SMALL_SET}").selectExpr(
-        "items[0] AS name", "members", "items"
-    )
-    placed, _ = spool(minhash_buckets(named))
+    """Similar pairs with a large set that share a MinHash bucket."""
+    sets = sets.where(2 * F.col("size") > MAX_SMALL_SET)
+    placed, _ = spool(minhash_buckets(sets))
     large = placed.where(F.col("size") > MAX_SMALL_SET).toDF("large", "large_size", "bucket")
-    pairs = large.join(placed, "bucket").where("size <= large_size AND large_size <= 2 * size")
-    both_ways = pairs.selectExpr("stack(2, large, name, name, large) AS (name, other_name)")
-    others = named.selectExpr("name AS other_name", "struct(members, items) AS other")
-    filled = both_ways.distinct().join(named, "name").join(others, "other_name")
-    return _with_overlap(filled.select("members", "other"))
+    close = large.join(placed, "bucket").where("size <= large_size AND large_size <= 2 * size")
+    names = close.selectExpr("stack(2, large, name, name, large) AS (name, other_name)").distinct()
+    others = sets.selectExpr("name AS other_name", _OTHER)
+    pairs = names.join(sets, "name").join(others, "other_name")
+    return _similar(pairs.selectExpr("*", f"{_N_SHARED} AS n_shared"))
 
 
 def minhash_buckets(sets: DataFrame) -> DataFrame:
@@ -124,5 +131,8 @@ def minhash_buckets(sets: DataFrame) -> DataFrame:
     return chosen.selectExpr("name", "size", f"xxhash64(band, {piece}) AS bucket")
 
 
-def _with_overlap(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("*", "array_size(array_intersect(members, other.members)) AS n_shared")
+def _similar(pairs: DataFrame, condition: str = "true") -> DataFrame:
+    scored = pairs.selectExpr("*", "n_shared / (size + other.size - n_shared) AS similarity")
+    return scored.where(f"similarity >= 0.5 AND {condition}").selectExpr(
+        "name", "other.items AS others", "bigint(n_shared) AS n_shared", "similarity"
+    )
