@@ -42,7 +42,7 @@ def member_pairs(sets: DataFrame) -> DataFrame:
 def most_similar(items: DataFrame, n: int) -> DataFrame:
     """For each item, the ``n`` most similar others with a Jaccard similarity of at least 0.5.
 
-    ``items`` has an id and a sorted array of members. The result has ``item``, ``other``,
+    ``items`` has an id and an array of distinct members. The result has ``item``, ``other``,
     ``n_shared`` and ``similarity``. It is exact among sets of up to ``MAX_SMALL_SET`` members; a
     pair with a larger set may be missed, but is never wrong.
     """

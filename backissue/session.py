@@ -10,25 +10,38 @@ from pyspark.sql import functions as F
 
 from backissue.sources.files import Folder
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each cycle runs the same few hundred generated classes again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The polling loop never ends, so its checkpoints must go when they are no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A body can have hundreds of kilobytes, and a batch of them is read into memory at once.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Each cycle runs the same few hundred generated classes again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The polling loop never ends, so its checkpoints must go when they are no longer used.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. The master and sizes come from spark-submit."""
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("backissue").config(map=merged).getOrCreate()
+    builder = SparkSession.builder.appName("backissue")
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str | int]) -> list[str]:
+    """Apply the settings that the user has not chosen, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from backissue.session import set_defaults
 from backissue.sources.dataset import Dataset
 from backissue.sources.table import Table
 
@@ -71,17 +72,15 @@ class StreamJob(ABC):
         else:
             writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
 
-        # A query copies the session's settings as it starts. The user's own choices win.
-        conf, cores = self.inbox.spark.conf, self.inbox.spark.sparkContext.defaultParallelism
-        wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
-        unset = [name for name in wanted if conf.get(name, None) is None]
+        # A query copies the session's settings as it starts, so they can be taken back at once.
+        spark = self.inbox.spark
+        one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        applied = set_defaults(spark, _STATE_SETTINGS | one_store_per_core)
         try:
-            for name in unset:
-                conf.set(name, wanted[name])
             return writer.start()
         finally:
-            for name in unset:
-                conf.unset(name)
+            for name in applied:
+                spark.conf.unset(name)
 
     def catch_up(self) -> None:
         """Process all files that have arrived since the last run, then stop."""

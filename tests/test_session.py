@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from backissue.plans.monitoring import run_summary
-from backissue.session import checkpoint, shared_folder, spooled
+from backissue.session import build_session, checkpoint, shared_folder, spooled
 from tests.support.expected import assert_right
 from tests.support.tables import rows_of
 
@@ -13,6 +13,10 @@ def shared_files(spark):
     return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
 
 
+def test_the_defaults_leave_the_users_settings_alone(spark):
+    assert build_session().conf.get("spark.sql.session.timeZone") == "America/New_York"
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 
