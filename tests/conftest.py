@@ -59,10 +59,11 @@ def no_broadcasts(configure):
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Folders of input tables: generated ones, hand-written odd ones, and ones without rows."""
+    """Folders of input tables: generated ones, hand-written ones, and ones without rows."""
     return {
         "generated": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.ALL),
+        "outage": write_tables(tmp_path_factory.mktemp("outage"), **odd_tables.OUTAGE),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 

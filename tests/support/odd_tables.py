@@ -96,6 +96,7 @@ RUBRICS = [
 LINKS = [
     *[link("10", "1")] * 3,
     link("10", "1", "2024-02-30 10:00:00"),
+    link("10", "1", "2024-04-31 10:00:00"),
     link("10", "1", "2025-01-01 00:00:00", "photo"),
     link("11", "1", "2024-03-10 02:30:00"),
     link("13", "1", "2024-02-04 23:59:59"),
@@ -185,7 +186,13 @@ ARTICLES = [
         projects='[{"id":301}] x',
     ),
     article("11", release_date="000101010000", is_active="1", authors=[{"id": 7}, None]),
-    article("12", release_date="202403100230\n", is_active=" 1", full_text="long " * 40),
+    article(
+        "12",
+        release_date="202403100230\n",
+        is_active=" 1",
+        full_text="long " * 40,
+        links=[{"id": 20, "type": "category"}] * 2,
+    ),
     article("3", None, title="Requeued", url="https://news.example/gone.html", entities_text="e"),
     article("4", None, process_status="failed"),
     article("5", None),
@@ -292,6 +299,7 @@ ARTICLE_RESPONSES = [
             ["null", '"7"', "{}", '{"obj_id": null}', "{'obj_id': '7'}", '{"obj_id":"7",}', " \r\n"]
         )
     ),
+    response("7", 1500, ERROR_PAGE, http_status=None),
     response("07", 14.99, {"obj_id": 7}),
     response("70", 15, {"obj_id": "70", "title": "Loaded before it was listed"}),
     response("73", 3000, {"obj_id": "73", "release_date": 202403100230}, elapsed_ms=None),
@@ -325,6 +333,8 @@ BATCH_LOG = [
     batch(9, 3, "2024-03-10 03:02:00.5", 40, 900),
     *(batch(i, 4, "1969-12-31 23:59:59.5", elapsed_ms=i) for i in (10, 11, 12)),
     batch(13, 5, "2020-06-01 12:00:00", elapsed_ms=None),
+    batch(14, 6, "2021-06-01 12:00:00", 10, 400, steps=(None, 300, 90)),
+    batch(15, 6, "2021-06-01 12:00:01", 20, 500, steps=(10, 400, 90)),
 ]
 
 ALL = {
@@ -336,3 +346,10 @@ ALL = {
     "article_responses": ARTICLE_RESPONSES,
     "batch_log": BATCH_LOG,
 }
+
+# The same stored tables while the API sends nothing usable.
+OUTAGE = ALL | {
+    "taxonomy_responses": [row for row in TAXONOMY_RESPONSES if row["cycle_id"] >= 10],
+    "listing_responses": [listing(cycle_id, "10", ERROR_PAGE) for cycle_id in range(10, 14)],
+    "article_responses": [row for row in ARTICLE_RESPONSES if not row["body"]],
+}

@@ -29,3 +29,25 @@ def test_query_returns_the_right_rows(results, folders, name, tables):
 
     assert_right(name, rows, folders[tables])
     assert rows or tables != "generated"
+
+
+@pytest.mark.parametrize("tables", ["outage"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "delisted_articles",
+        "initial_load",
+        "link_history",
+        "link_snapshot_diff",
+        "merge_links_keep_failed",
+        "publish_snapshot",
+        "refresh_cycle",
+        "refresh_links",
+        "refresh_rubrics",
+        "restart_link_refresh",
+        "taxonomy_diff",
+        "upsert_modified_articles",
+    ],
+)
+def test_an_outage_is_not_taken_for_a_deletion(results, folders, name, tables):
+    assert_right(name, results[name, tables].result(), folders[tables])
