@@ -1,8 +1,16 @@
 """The corpus operators applied to a folder of tables, each giving its full result."""
 
+import hashlib
+import os
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backissue.llm import pieces
+from backissue.llm.jaccard import similar_groups
+from backissue.llm.katz import fit_katz
 from backissue.llm.quality import fit_quality_model
 from backissue.llm.secret_scan import LEXED_KIND, PATTERNS, secrets_in
 from backissue.llm.sharding import assign_shards, regular_tree, shard_of
@@ -40,6 +48,21 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability under a Katz bigram model of six sevenths of the texts."""
+    docs, held_out = read_table(spark, folder, "documents"), _fold(7) == 2
+    model = fit_katz(docs.where(~held_out), scratch_folder(spark, "language-model"), order=2)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.totals.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in 13-word passages of the benchmark, and whose."""
     found = find_contamination(
@@ -55,6 +78,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents that sets of 3-word shingles with a similarity of 0.9 connect."""
+    return similar_groups(read_table(spark, folder, "documents"), n_words=3, min_percent=90)
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner product, in steps of 1/64."""
     is_finite = "forall(embedding, x -> nvl(abs(double(x)) < double('inf'), false))"
@@ -122,5 +150,32 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the 32,000-piece model and decode it again."""
+    encoded = pieces.encode(read_table(spark, folder, "documents"), piece_model())
+    return with_digests(encoded).drop("ids")
+
+
+def piece_model() -> Path:
+    return Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
+
+
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """Add the number of ``ids``, their SHA-256 as 32-bit little-endian, and that of their text."""
+
+    @F.arrow_udf("string")
+    def digest(rows: pa.Array) -> pa.Array:
+        digests = [hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in rows]
+        return pa.array(digests, pa.string())
+
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        digest("ids").alias("ids_sha256"),
+        F.sha2(pieces.decode("ids", piece_model()), 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
