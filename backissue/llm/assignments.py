@@ -88,7 +88,8 @@ def _expression(text: str, start: int, constants: dict[str, Value]) -> tuple[Val
             resume = term.end()
         elif term := _BARE.match(text, position):
             if term[0].endswith(":"):
-                return value, position
+                # It ends in the name of the next assignment.
+                return value, position + 1 + max(term[0].rfind(sign, 0, -1) for sign in ":=")
             # Without quotes or digits it is an unknown variable, or a word of prose.
             if not _DIGITLESS_NAME.fullmatch(term[0]):
                 _interpolate(value, text, *term.span(), constants)
