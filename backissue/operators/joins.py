@@ -10,6 +10,9 @@ _MAX_HOT_KEYS = 1000
 _ROWS_PER_SALT = 5000
 _BYTES_PER_ROW = 100
 
+# A sieve has at most this many rows of 64 bits, however many keys it stands for.
+_SIEVE_WORDS = 1 << 21
+
 
 def lookup(
     rows: DataFrame,
@@ -45,12 +48,37 @@ def lookup(
     return split.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least the rows of ``table`` that match ``keys``, to go into an outer join or aggregate.
+def narrowed(table: DataFrame, keys: DataFrame, exactly: bool = False) -> DataFrame:
+    """At least, or ``exactly``, the rows of ``table`` that match ``keys``.
+
+    Nearly all other rows are dropped where they are read, and are never shuffled.
+    """
+    if _is_broadcastable(keys):
+        return table.join(keys, keys.columns, "left_semi")
+    likely, _ = sieve(table, keys)
+    return likely.join(keys, keys.columns, "left_semi") if exactly else likely
+
+
+def without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that match no row of ``keys``. Hardly any of them is shuffled."""
+    if _is_broadcastable(keys):
+        return table.join(keys, keys.columns, "left_anti")
+    likely, others = sieve(table, keys)
+    return others.unionByName(likely.join(keys, keys.columns, "left_anti"))
+
+
+def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match ``keys``, and those that surely do not, without shuffling either.
 
-    If the keys can be broadcast, the other rows are dropped here and are never shuffled.
+    What is broadcast is a Bloom filter with one hash. It has a fixed greatest size, and lets more
+    rows pass as the keys reach hundreds of millions.
     """
-    return table.join(keys, keys.columns, "left_semi") if _is_broadcastable(keys) else table
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word, bit = F.expr(f"pmod({hashed} >> 6, {_SIEVE_WORDS})"), f"int({hashed} & 63)"
+    words = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or(1L << {bit}) AS _bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    may_match = F.expr(f"getbit(_bits, {bit}) <=> 1")
+    return marked.where(may_match).select(rows.columns), marked.where(~may_match).select(rows.columns)
 
 
 def _is_broadcastable(rows: DataFrame) -> bool:

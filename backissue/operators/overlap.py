@@ -1,31 +1,26 @@
 """What occurs together: members that share a set, and items whose sets are alike.
 
 Equal sets are merged before anything is paired, and items are never paired because they share a
-member. So the cost does not depend on how popular a member is.
+popular member. So the cost does not depend on how many items a member has.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backissue.operators.joins import lookup
-from backissue.operators.keyed import first_per_key, top_per_key
+from backissue.operators.keyed import top_per_key
 from backissue.session import checkpoint, spool
 
-# Sets up to this size are matched through their subsets, of which 638 count at this size.
-MAX_SMALL_SET = 10
+# A member is rare if at most this many different sets have it, and otherwise hot.
+_MAX_SETS_OF_RARE_MEMBER = 32
 
-# Larger sets are matched by MinHash bands. At their shortest, these find a pair at the threshold
-# with probability 0.95, and one with a similarity of 0.6 with probability 0.999.
-_BANDS = 48
-_BAND_LENGTHS = (4, 6, 9, 16)
-_SETS_PER_BUCKET = 16
+# Up to this many hot members, listing a set's subsets is cheaper than comparing it.
+_MAX_LISTED_CORE = 10
+_PROBES_PER_SALT = 200
 
 # A member with more partners than this in one set has them paired after another shuffle.
 _LONG_TAIL = 100
 
-_OTHER = "struct(members, size, items) AS other"
-_N_SHARED = "array_size(array_intersect(members, other.members))"
-
 
 def member_pairs(sets: DataFrame) -> DataFrame:
     """For one column of sorted arrays: the members ``a`` < ``b`` that are in ``n_both`` of them."""
@@ -40,99 +35,106 @@ def member_pairs(sets: DataFrame) -> DataFrame:
 
 
 def most_similar(items: DataFrame, n: int) -> DataFrame:
-    """For each item, the ``n`` most similar others with a Jaccard similarity of at least 0.5.
+    """For each item, exactly the ``n`` most similar others with a Jaccard similarity from 0.5.
 
     ``items`` has an id and an array of distinct members. The result has ``item``, ``other``,
-    ``n_shared`` and ``similarity``. It is exact among sets of up to ``MAX_SMALL_SET`` members; a
-    pair with a larger set may be missed, but is never wrong.
+    ``n_shared`` and ``similarity``. Ties are broken in no particular way.
     """
     # Members become 64-bit hashes, which compare much faster than text.
     hashed = "sort_array(transform(members, member -> xxhash64(member))) AS members"
     items = checkpoint(items.toDF("item", "members").selectExpr("item", hashed))
     # One more than n, since an item may find itself. Further items with the same set only tie.
     samples = top_per_key(items, ["members"], ["item"], n + 1).groupBy("members")
-    sets = checkpoint(
-        samples.agg(
-            F.expr("min(item) AS name"),
-            F.expr("sort_array(collect_list(item)) AS items"),
-            F.expr("array_size(members) AS size"),
-        )
+    sets, _ = spool(
+        samples.agg(F.expr("min(item) AS name"), F.expr("sort_array(collect_list(item)) AS items"))
     )
 
-    matches = _matches_by_subset(sets, n + 1).union(_matches_by_band(sets))
-    best = top_per_key(matches, ["name"], [F.desc("similarity"), F.expr("others[0]")], n + 1)
+    others = sets.toDF("other_members", "other_name", "others")
+    pairs = candidate_pairs(sets, n + 1).join(sets.drop("items"), "name")
+    scored = (
+        pairs.join(others, "other_name")
+        .selectExpr("*", "bigint(array_size(array_intersect(members, other_members))) AS n_shared")
+        .selectExpr("*", "n_shared / (size(members) + size(other_members) - n_shared) similarity")
+        .where("similarity >= 0.5")
+    )
+    best = top_per_key(scored, ["name"], [F.desc("similarity"), "other_name"], n + 1)
     ranked = "sort_array(collect_list(struct(seq_no, others, n_shared, similarity)))"
     each = "transform(set.others, other -> struct(other, set.n_shared, set.similarity))"
-    offers = best.groupBy("name").agg(
+    offers = best.groupBy("name", "members").agg(
         F.expr(f"slice(flatten(transform({ranked}, set -> {each})), 1, {n + 1}) AS offers")
     )
-    by_set = offers.join(sets, "name").select("members", "offers")
     chosen = f"inline(slice(filter(offers, offer -> offer.other != item), 1, {n}))"
-    return lookup(items, by_set, "members", spread_by="item").selectExpr("item", chosen)
+    return lookup(items, offers, "members", spread_by="item").selectExpr("item", chosen)
 
 
-def _matches_by_subset(sets: DataFrame, n: int) -> DataFrame:
-    """Similar pairs of small sets, among them each set's ``n`` most similar.
+def candidate_pairs(sets: DataFrame, n: int) -> DataFrame:
+    """Pairs of ``name`` and ``other_name`` that include each set's ``n`` most similar, and itself.
 
-    Two similar sets share at least half of each. Of the sets that hold a given subset, the
-    smallest are the most similar to any other that holds it, so the rest can never do better.
+    With their members ordered from rare to hot, two similar sets have their first common member in
+    the first half of each. If that member is rare, its few sets are simply paired. Otherwise the
+    two share only hot members, their *cores*, and of all sets with the same part of a core, the
+    ``n`` smallest are the most similar; the rest can never do better.
     """
-    masks = sets.where(F.col("size") <= MAX_SMALL_SET).selectExpr(
-        "*", "explode(sequence(1, shiftleft(1, size) - 1)) AS mask"
+    postings = sets.selectExpr("name", "explode(members) AS member")
+    counted = lookup(postings, postings.groupBy("member").count(), "member", spread_by="name")
+    ordered, _ = spool(
+        counted.groupBy("name").agg(
+            F.expr("sort_array(collect_list(struct(count, member))).member AS members"),
+            F.expr("int(count(*)) AS size"),
+            F.expr(f"int(count_if(count <= {_MAX_SETS_OF_RARE_MEMBER})) AS n_rare"),
+        )
+    )
+    rare = _halves(ordered).where("position < n_rare").select("member", "name", "size")
+    by_rare = _comparable(rare.join(_as_others(rare).hint("merge"), "member"))
+    cores = ordered.where("2 * n_rare <= size").selectExpr(
+        "*", "slice(members, n_rare + 1, size) AS core", f"size - n_rare > {_MAX_LISTED_CORE} is_wide"
+    )
+    pairs = by_rare.union(_by_listed_cores(cores, n)).union(_by_wide_cores(cores, n))
+    return pairs.distinct()
+
+
+def _by_listed_cores(cores: DataFrame, n: int) -> DataFrame:
+    """Two narrow cores meet under each common subset that is at least half of both sets."""
+    masks = cores.where("NOT is_wide").selectExpr(
+        "*", "explode(sequence(1, shiftleft(1, size - n_rare) - 1)) AS mask"
     )
     subsets = masks.where("2 * bit_count(mask) >= size").selectExpr(
-        *sets.columns,
-        "xxhash64(filter(members, (member, i) -> getbit(mask, i) = 1)) AS subset",
+        "xxhash64(filter(core, (member, i) -> getbit(mask, i) = 1)) AS subset",
+        "name",
+        "size",
         "bit_count(mask) AS n_shared",
     )
     # The planner takes exploded rows for as small as their source, and might broadcast them.
     subsets, _ = spool(subsets)
-    others = top_per_key(subsets, ["subset"], ["size", "name"], n).selectExpr("subset", _OTHER)
-    pairs = lookup(subsets.drop("items"), others, "subset", spread_by="name")
-    # A pair meets under several subsets; it is kept under the one that is all they share.
-    return _similar(pairs, f"n_shared = {_N_SHARED}")
-
+    smallest = top_per_key(subsets, ["subset"], ["size", "name"], n).select("subset", "name", "size")
+    pairs = lookup(subsets, _as_others(smallest), "subset", spread_by="name")
+    return pairs.where("3 * n_shared >= size + other_size").select("name", "other_name")
 
-def _matches_by_band(sets: DataFrame) -> DataFrame:
-    """Similar pairs with a large set that share a MinHash bucket."""
-    sets = sets.where(2 * F.col("size") > MAX_SMALL_SET)
-    placed, _ = spool(minhash_buckets(sets))
-    large = placed.where(F.col("size") > MAX_SMALL_SET).toDF("large", "large_size", "bucket")
-    close = large.join(placed, "bucket").where("size <= large_size AND large_size <= 2 * size")
-    names = close.selectExpr("stack(2, large, name, name, large) AS (name, other_name)").distinct()
-    others = sets.selectExpr("name AS other_name", _OTHER)
-    pairs = names.join(sets, "name").join(others, "other_name")
-    return _similar(pairs.selectExpr("*", f"{_N_SHARED} AS n_shared"))
 
+def _by_wide_cores(cores: DataFrame, n: int) -> DataFrame:
+    """A wide core has too many subsets, so it meets each different core that could be similar."""
+    cores = cores.where(2 * (F.col("size") - F.col("n_rare")) > _MAX_LISTED_CORE)
 
-def minhash_buckets(sets: DataFrame) -> DataFrame:
-    """For rows of ``name`` and ``members``: ``name``, ``size`` and a small ``bucket`` per band.
+    def keyed(rows: DataFrame, widths: str) -> DataFrame:
+        hot = _halves(rows).where("position >= n_rare").selectExpr("*", f"explode({widths}) AS wide")
+        return hot.selectExpr("xxhash64(member, wide) AS key", "name", "size")
 
-    A crowded bucket is split by a longer band, so that where many sets are alike, the most alike
-    meet. What is still crowded then is nearly equal, and is split evenly.
-    """
-    shortest, longest = _BAND_LENGTHS[0], _BAND_LENGTHS[-1]
-    lowest = "array_min(transform(members, member -> xxhash64(seed, member)))"
-    signed = sets.selectExpr(
-        "name",
-        "array_size(members) AS size",
-        f"transform(sequence(1, {_BANDS * shortest + longest}), seed -> {lowest}) AS hashes",
-    )
-    bands = (
-        signed.selectExpr("*", f"explode(sequence(1, {_BANDS * shortest}, {shortest})) AS start")
-        .selectExpr("*", f"explode(array{_BAND_LENGTHS}) AS length")
-        .selectExpr("*", "xxhash64(slice(hashes, start, length)) AS band")
-    )
-    bands, _ = spool(bands.drop("hashes"))
-    counted = lookup(bands, bands.groupBy("band").count(), "band", spread_by="name")
-    roomy = counted.where(f"count <= {_SETS_PER_BUCKET} OR length = {longest}")
-    piece = f"pmod(xxhash64(start, name), ceil(count / {_SETS_PER_BUCKET}))"
-    chosen = first_per_key(roomy, ["name", "start"], ["length"])
-    return chosen.selectExpr("name", "size", f"xxhash64(band, {piece}) AS bucket")
-
-
-def _similar(pairs: DataFrame, condition: str = "true") -> DataFrame:
-    scored = pairs.selectExpr("*", "n_shared / (size + other.size - n_shared) AS similarity")
-    return scored.where(f"similarity >= 0.5 AND {condition}").selectExpr(
-        "name", "other.items AS others", "bigint(n_shared) AS n_shared", "similarity"
+    smallest, _ = spool(keyed(top_per_key(cores, ["core"], ["size", "name"], n), "array(is_wide)"))
+    probes = keyed(cores, "if(is_wide, array(true, false), array(true))")
+    return _comparable(
+        lookup(probes, _as_others(smallest), "key", spread_by="name", rows_per_salt=_PROBES_PER_SALT)
     )
+
+
+def _halves(ordered: DataFrame) -> DataFrame:
+    first_half = "slice(members, 1, int(size / 2) + 1)"
+    return ordered.selectExpr("*", f"posexplode({first_half}) AS (position, member)")
+
+
+def _as_others(rows: DataFrame) -> DataFrame:
+    return rows.withColumnsRenamed({"name": "other_name", "size": "other_size"})
+
+
+def _comparable(pairs: DataFrame) -> DataFrame:
+    alike = pairs.where("size <= 2 * other_size AND other_size <= 2 * size")
+    return alike.select("name", "other_name")

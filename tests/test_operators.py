@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from backissue.operators.graph import connected_components, page_rank
 from backissue.operators.hierarchy import lineages
-from backissue.operators.joins import lookup
+from backissue.operators.joins import lookup, narrowed, sieve, without_keys
 from backissue.operators.ordered import OrderedGroups, exact_medians
-from backissue.operators.overlap import MAX_SMALL_SET, member_pairs, minhash_buckets, most_similar
+from backissue.operators.overlap import candidate_pairs, member_pairs, most_similar
 from backissue.operators.periods import consecutive_runs
 from tests.support import graphs
 from tests.support.bounds import assert_most_similar
@@ -83,6 +83,19 @@ def test_a_lookup_equals_a_join_but_splits_hot_keys(spark, skewed, how):
     assert largest_share(found) < 0.25
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_sieve_keeps_every_match_and_hardly_anything_else(skewed):
+    keys = skewed.where("place % 50 = 0").select("key", "value")
+    matching = skewed.join(keys, keys.columns, "left_semi")
+
+    likely, others = sieve(skewed, keys)
+
+    assert likely.count() + others.count() == skewed.count()
+    assert likely.dropna().count() == matching.count()
+    assert_same_rows(rows_of(narrowed(skewed, keys, exactly=True)), rows_of(matching))
+    assert without_keys(skewed, keys).count() == skewed.count() - matching.count()
+
+
 def test_runs_cross_block_borders(spark):
     dice = random.Random(2)
     steps = {
@@ -144,17 +157,17 @@ def similar_rows(spark, sets):
     return rows_of(most_similar(items, 5))
 
 
-def test_small_sets_get_exactly_their_best_partners_despite_a_universal_member(spark):
+def test_sets_get_exactly_their_best_partners_despite_a_universal_member(spark):
     dice = random.Random(5)
     sets = {
-        f"i{i}": {"everywhere", *dice.sample("abcdefghijklmn", dice.randrange(MAX_SMALL_SET))}
+        f"i{i}": {"everywhere", *dice.sample("abcdefghijklmn", dice.randrange(15))}
         for i in range(400)
     }
 
     assert_most_similar(similar_rows(spark, sets), sets, min_share=1)
 
 
-def test_large_sets_get_nearly_all_of_their_best_partners(spark):
+def test_large_sets_get_exactly_their_best_partners(spark):
     dice, members = random.Random(6), [f"m{i}" for i in range(300)]
     families = [dice.sample(members, dice.randrange(12, 60)) for _ in range(30)]
     sets = {
@@ -162,15 +175,23 @@ def test_large_sets_get_nearly_all_of_their_best_partners(spark):
         for i, family in enumerate(families * 6)
     }
 
-    assert_most_similar(similar_rows(spark, sets), sets, min_share=0.97)
+    assert_most_similar(similar_rows(spark, sets), sets, min_share=1)
 
 
-def test_a_crowd_of_similar_large_sets_is_split_and_still_well_matched(spark):
+def test_a_crowd_of_similar_large_sets_is_matched_exactly(spark):
     dice, pool = random.Random(7), [f"m{i}" for i in range(60)]
     sets = {f"alike {i}": set(dice.sample(pool, 40)) for i in range(500)}
     sets |= {f"nearly equal {i}": {*pool[:40], f"own {i}"} for i in range(500)}
 
-    buckets = minhash_buckets(frame(spark, name=list(sets), members=[*map(sorted, sets.values())]))
+    assert_most_similar(similar_rows(spark, sets), sets, min_share=1)
+
+
+@pytest.mark.parametrize(("n_hot", "n_own"), [(6, 3), (8, 4), (20, 10), (40, 1)])
+def test_partners_are_found_behind_hot_members_without_pairing_the_crowd(spark, n_hot, n_own):
+    hot = [f"hot {i}" for i in range(n_hot)]
+    sets = {f"i{i}": {*hot, f"pair {i // 2}", *(f"{i}/{j}" for j in range(n_own))} for i in range(300)}
 
-    assert buckets.groupBy("bucket").count().agg(F.max("count")).first()[0] < 50
-    assert_most_similar(similar_rows(spark, sets), sets, min_share=0.97)
+    pairs = candidate_pairs(frame(spark, name=list(sets), members=[*map(list, sets.values())]), 6)
+
+    assert pairs.count() <= 8 * len(sets)
+    assert_most_similar(similar_rows(spark, sets), sets, min_share=1)
