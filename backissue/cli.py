@@ -7,6 +7,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +21,21 @@ from backissue.sources.database import Database
 from backissue.sources.dataset import Dataset
 from backissue.sources.feeds import LandedFeed, LiveFeed
 from backissue.streaming.articles import ArticleMerge, NewArticleQueue
+from backissue.streaming.job import STATE_PARTITIONS
 from backissue.streaming.listings import FetchLag, LinkSightings
 from backissue.streaming.monitors import FetchHealth, LoadSessions
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], list[Report] | None]
 
+_API_SETTINGS = (
+    "article_timeout_ms",
+    "listing_timeout_ms",
+    "concurrency",
+    "batch_pause_ms",
+    "batch_size",
+)
+
 _STREAMS = {
     "new-articles": lambda data, output: NewArticleQueue(data, output, data.read("articles")),
     "article-merge": lambda data, output: ArticleMerge(data, output, data.parts("articles")),
@@ -58,23 +68,32 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _rubrics(spark: SparkSession, options: Options) -> list[Report]:
-    """Replace the rubrics with the newest valid landed taxonomy."""
+    """Replace the rubrics with the live taxonomy, or with the newest valid landed one."""
     archive, data = _open(spark, options)
-    responses = data.read("taxonomy_responses")
+    if feed := _live_feed(spark, options):
+        responses = feed.taxonomy(cycle.next_cycle_id(archive, feed))
+    else:
+        responses = data.read("taxonomy_responses")
     return [rubrics.refresh_rubrics(archive, responses, link_roots=options.link_roots)]
 
 
 def _links(spark: SparkSession, options: Options) -> list[Report]:
-    """Replace the links with the newest landed listings."""
+    """Replace the links with the live listings, or with the newest landed ones."""
     archive, data = _open(spark, options)
+    if feed := _live_feed(spark, options):
+        responses = feed.listings(cycle.next_cycle_id(archive, feed), archive.rubrics.keys())
+    else:
+        responses = data.read("listing_responses")
     if options.keep_failed:
-        return [links.refresh_sound_rubrics(archive, data.read("listing_responses"))[0]]
-    return [links.refresh_links(archive, data.read("listing_responses"))]
+        return [links.refresh_sound_rubrics(archive, responses)[0]]
+    return [links.refresh_links(archive, responses)]
 
 
 def _articles(spark: SparkSession, options: Options) -> list[Report]:
-    """Queue newly linked articles and load the pending ones from landed responses."""
+    """Queue newly linked articles and load the pending ones, live or from landed responses."""
     archive, data = _open(spark, options)
+    if feed := _live_feed(spark, options):
+        return [articles.load_articles(archive, feed, cycle.next_cycle_id(archive, feed))]
     return [articles.load_articles(archive, LandedFeed(data))]
 
 
@@ -90,15 +109,9 @@ def _cycles(spark: SparkSession, options: Options) -> list[Report]:
 
 def _poll(spark: SparkSession, options: Options) -> None:
     """Refresh all three tables from the live API, cycle after cycle."""
-    api = ContentApi(
-        options.base_url,
-        options.article_timeout_ms,
-        options.listing_timeout_ms,
-        options.concurrency,
-        options.batch_pause_ms,
-    )
     archive, _ = _open(spark, options)
-    cycle.poll(archive, LiveFeed(spark, options.data, api), options.pause_seconds, options.cycles)
+    push = partial(database.push, archive, _database(spark, options)) if options.jdbc_url else None
+    cycle.poll(archive, _live_feed(spark, options), options.pause_seconds, options.cycles, push)
 
 
 def _retry(spark: SparkSession, options: Options) -> list[Report]:
@@ -135,7 +148,7 @@ def _folders(spark: SparkSession, options: Options) -> None:
     for name, table in archive.tables.items():
         if options.compact:
             table.compact()
-        live = [table.address(part) for part in table.version().parts]
+        live = table.addresses(*table.version().parts)
         print(json.dumps({"table": name, "live": live, "unused": table.unused_folders()}))
 
 
@@ -148,7 +161,7 @@ def _export(spark: SparkSession, options: Options) -> None:
 def _stream(spark: SparkSession, options: Options) -> None:
     """Follow the files that land and keep a table up to date."""
     job = _STREAMS[options.name](Dataset(spark, options.data), options.output)
-    job.start(options.interval_seconds).awaitTermination()
+    job.start(options.interval_seconds, options.state_partitions).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -167,6 +180,13 @@ def _open(spark: SparkSession, options: Options) -> tuple[Archive, Dataset]:
     return archive, data
 
 
+def _live_feed(spark: SparkSession, options: Options) -> LiveFeed | None:
+    if options.base_url is None:
+        return None
+    api = ContentApi(options.base_url, **{name: getattr(options, name) for name in _API_SETTINGS})
+    return LiveFeed(spark, options.data, api)
+
+
 def _database(spark: SparkSession, options: Options) -> Database:
     variables = {"user": "BACKISSUE_DB_USER", "password": "BACKISSUE_DB_PASSWORD"}
     login = {name: os.environ[source] for name, source in variables.items() if source in os.environ}
@@ -187,23 +207,28 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--archive", help="where to keep the tables (default: --data)")
         return added
 
-    poll = add(_poll)
-    poll.add_argument("--base-url", required=True, help="the API, behind a proxy's prefix if any")
-    for setting in ("article_timeout_ms", "listing_timeout_ms", "concurrency", "batch_pause_ms"):
-        _add_number(poll, setting, getattr(ContentApi, setting))
+    def add_live(command: Command, required: bool = False) -> argparse.ArgumentParser:
+        added = add(command)
+        added.add_argument("--base-url", required=required, help="the live API, behind any proxy")
+        for setting in _API_SETTINGS:
+            _add_number(added, setting, getattr(ContentApi, setting))
+        return added
+
+    poll = add_live(_poll, required=True)
     _add_number(poll, "pause_seconds", cycle.PAUSE_SECONDS)
     poll.add_argument("--cycles", type=int, help="stop after this many (default: never)")
 
-    add(_rubrics).add_argument(
+    add_live(_rubrics).add_argument(
         "--link-roots", action="store_true", help="give a root's children its real id as parent"
     )
-    add(_links).add_argument(
+    add_live(_links).add_argument(
         "--keep-failed", action="store_true", help="keep the links of rubrics whose listing failed"
     )
-    for command in (_articles, _load, _cycles, _retry, _requeue, _upsert):
+    add_live(_articles)
+    for command in (_load, _cycles, _retry, _requeue, _upsert):
         add(command)
-    for transfer in (add(_pull), add(_push)):
-        transfer.add_argument("--jdbc-url", required=True)
+    for transfer in (add(_pull), add(_push), poll):
+        transfer.add_argument("--jdbc-url", required=transfer is not poll, help="the database")
         _add_number(transfer, "connections", 8)
     add(_folders).add_argument(
         "--compact", action="store_true", help="first rewrite each table as one folder"
@@ -217,6 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--output", required=True, help="folder for the table and the checkpoint")
     stream.add_argument("--interval-seconds", type=float, help="default: catch up once and stop")
+    _add_number(stream, "state_partitions", STATE_PARTITIONS)
 
     queries = all_queries()
     summaries = (f"{name}\n    {inspect.getdoc(q).splitlines()[0]}" for name, q in queries.items())

@@ -6,7 +6,8 @@ parsed inside an array, followed by its own hash, which comes out as the second
 the text was exactly one value.
 
 The builders take and return SQL text, so that they nest inside lambda functions. Use
-:func:`with_parsed` to add a parsed document to a DataFrame.
+:func:`with_parsed` to add a parsed document to a DataFrame, in a session that has been through
+:func:`backissue.session.prepare`.
 """
 
 from collections.abc import Iterable, Sequence
@@ -27,11 +28,7 @@ _STRICT_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers',
 
 
 def with_parsed(rows: DataFrame, name: str, parser: str) -> DataFrame:
-    """Add the column ``name`` holding the value of ``parser``, an expression of this module.
-
-    This also sets the session to let the last value of a repeated JSON key count.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add the column ``name`` holding the value of ``parser``, an expression of this module."""
     # A projection would be copied into every filter on the column and parse the text again each
     # time. A generator of one row is evaluated once.
     return rows.selectExpr("*", f"explode(array({parser})) AS {name}")
@@ -127,7 +124,7 @@ def _string_or_null(value: str) -> str:
 
 
 def _escaped(json: str) -> str:
-    """Spark's JSON text with the escapes of stored JSON. Most texts need no change."""
+    """Spark's JSON text with the key order and escapes of stored JSON. Most texts need no change."""
     # Escaped backslashes are parked on NUL, which JSON text never holds, so that the text after
     # one is not taken for an escape.
     lowered = r"replace(json, r'\\', char(0))"
@@ -138,4 +135,19 @@ def _escaped(json: str) -> str:
     for character in _ESCAPED_CHARACTERS:
         needs_change += f" OR contains(json, '{character}')"
         changed = rf"replace({changed}, '{character}', r'\u{ord(character):04x}')"
-    return let("json", json, f"if({needs_change}, {changed}, json)")
+    escaped = f"if({needs_change}, {changed}, json)"
+    # The first bytes, in UTF-8, of the characters from U+E000 to U+FFFF.
+    may_be_unsorted = "contains(binary(json), X'EE') OR contains(binary(json), X'EF')"
+    in_order = let("json", json, f"if({may_be_unsorted}, {_sorted_by_code_point('json')}, json)")
+    return let("json", in_order, escaped)
+
+
+def _sorted_by_code_point(json: str) -> str:
+    """Spark sorts keys by UTF-16 unit, which puts an emoji before U+E000 to U+FFFF.
+
+    So it sorts once more while U+FFFF stands twice before each character beyond that one.
+    """
+    kept_apart = rf"regexp_replace({json}, r'\x{{FFFF}}', '$0 ')"
+    lifted = rf"regexp_replace({kept_apart}, r'[\x{{10000}}-\x{{10FFFF}}]', '\uFFFF\uFFFF$0')"
+    sorted_again = f"to_json(from_json({lifted}, 'variant'))"
+    return rf"regexp_replace({sorted_again}, r'\x{{FFFF}}{{2}}|(\x{{FFFF}}) ', '$1')"

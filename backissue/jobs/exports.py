@@ -1,6 +1,8 @@
-"""Tables derived for other programs. Running a job again replaces its output in one switch."""
+"""Tables derived for other programs. Running a job again replaces its output."""
 
 import logging
+import posixpath
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from backissue.operators.articles import entries, loaded, typed, with_entries
 from backissue.operators.links import listed_articles, rubric_sets
 from backissue.schemas import ENTRY_FIELDS
+from backissue.sources.files import Folder
 from backissue.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -15,8 +18,10 @@ log = logging.getLogger(__name__)
 # Sketches with 2^14 buckets have a standard error below 1%.
 _SKETCH_PRECISION = 14
 
+_MARKER = "_EXPORT"
 
-def export_search_documents(articles: DataFrame, links: DataFrame, location: str) -> Table:
+
+def export_search_documents(articles: DataFrame, links: DataFrame, location: str) -> DataFrame:
     """Write a JSON line for each loaded article that the search side has not seen."""
     unindexed = loaded(articles).where("elastic_status IS NULL")
     signed = with_entries(unindexed, "authors", ["name"])
@@ -32,12 +37,12 @@ def export_search_documents(articles: DataFrame, links: DataFrame, location: str
     return _publish(documents, location, "json")
 
 
-def export_typed_articles(articles: DataFrame, location: str) -> Table:
+def export_typed_articles(articles: DataFrame, location: str) -> DataFrame:
     """Write the loaded articles with real types and nested entries."""
     return _publish(typed(loaded(articles)), location)
 
 
-def export_entry_tables(articles: DataFrame, location: str) -> dict[str, Table]:
+def export_entry_tables(articles: DataFrame, location: str) -> dict[str, DataFrame]:
     """Write the authors, images, links and projects of the loaded articles, a table for each."""
     return {
         column: _publish(entries(loaded(articles), column), f"{location}/{column}")
@@ -58,8 +63,21 @@ def store_reach_sketches(responses: DataFrame, location: str) -> Table:
     return table
 
 
-def _publish(rows: DataFrame, location: str, file_format: str = "parquet") -> Table:
-    table = Table(rows.sparkSession, location, rows.schema, file_format=file_format)
-    part = table.overwrite(rows)
-    log.info("Exported %d rows to %s", part.n_rows, table.address(part))
-    return table
+def _publish(rows: DataFrame, location: str, file_format: str = "parquet") -> DataFrame:
+    """Write a draft, swap it into ``location`` as a plain folder of files, and read that back.
+
+    The export before it is kept in a hidden folder beside it. A folder that holds anything but an
+    export is refused.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, location)
+    if folder.names(".") and not folder.exists(_MARKER):
+        raise FileExistsError(f"{location} is neither empty nor an earlier export.")
+    aside = f"../.{posixpath.basename(folder.path('.'))}.exports/{uuid.uuid4().hex}"
+    rows.write.format(file_format).save(folder.uri(f"{aside}-draft"))
+    folder.create_text(f"{aside}-draft/{_MARKER}", "")
+    if folder.exists("."):
+        folder.rename(".", f"{aside}-replaced")
+    folder.rename(f"{aside}-draft", ".")
+    log.info("Exported to %s", location)
+    return spark.read.schema(rows.schema).format(file_format).load(location)

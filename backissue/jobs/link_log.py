@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backissue import schemas
+from backissue.operators.joins import without_keys
 from backissue.operators.links import parse_listings
-from backissue.operators.responses import without_copies
+from backissue.operators.responses import distinct_responses
 from backissue.schemas import INT, LONG, TEXT, columns
 from backissue.sources.files import Folder
 from backissue.sources.literals import no_rows
@@ -35,7 +36,7 @@ class LinkLog:
     def add(self, responses: DataFrame) -> None:
         """Append the responses that are not in the log yet."""
         logged = self._read().where("nvl(element_no, 0) = 0").select("response_id")
-        new = without_copies(responses).join(logged, "response_id", "left_anti")
+        new = without_keys(distinct_responses(responses), logged)
         listings = parse_listings(new.withColumn("raw", F.col("body"))).selectExpr(
             "response_id",
             "cycle_id",

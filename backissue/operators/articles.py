@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backissue.functions.strict_json import parse_entries, with_parsed
 from backissue.functions.text import flag, whole_number
 from backissue.functions.times import valid_datetime, valid_release_date
-from backissue.operators.links import new_article_ids
+from backissue.operators.links import article_links, new_article_ids
 from backissue.schemas import ENTRY_FIELDS, ERROR, SUCCESS
 
 _FLAG_COLUMNS = ("is_active", "is_announce", "is_paid", "spiegel")
@@ -38,6 +38,25 @@ def backlog(links: DataFrame, articles: DataFrame) -> DataFrame:
     return pending(articles).select("obj_id").union(new_article_ids(links, articles))
 
 
+def probably_edited(articles: DataFrame, stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """The loaded articles for which the stored and the landed links give a ``reason`` to ask again.
+
+    One is ``relisted`` if it was listed later than it is known to have changed, and otherwise
+    ``refiled`` if a rubric lists it that has no stored link to it.
+    """
+    links = stored.withColumn("is_stored", F.lit(True)).unionByName(landed, True)
+    pairs = article_links(links).groupBy(F.col("object_id").alias("obj_id"), "rubric_id").agg(
+        F.max(valid_datetime("datetime")).alias("listed_at"), F.count("is_stored").alias("n_stored")
+    )
+    listed = pairs.groupBy("obj_id").agg(
+        F.max("listed_at").alias("listed_at"), F.expr("count_if(n_stored = 0) AS n_new_rubrics")
+    )
+    known_at = F.coalesce(valid_datetime("date_modified"), valid_release_date("release_date"))
+    known = loaded(articles).select("obj_id", known_at.alias("known_at"))
+    reason = "CASE WHEN listed_at > known_at THEN 'relisted' WHEN n_new_rubrics > 0 THEN 'refiled' END"
+    return known.join(listed, "obj_id").withColumn("reason", F.expr(reason)).dropna(subset="reason")
+
+
 def with_entries(
     articles: DataFrame, column: str, fields: Sequence[str] | None = None, name: str = "entries"
 ) -> DataFrame:

@@ -5,13 +5,14 @@ step gathers the neighbours of a node, so a hub costs no more than its edges.
 """
 
 import itertools
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backissue.operators.joins import lookup
-from backissue.session import spool
+from backissue.session import spool, spooled
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -28,26 +29,26 @@ def page_rank(
     that end in the node. The walks need no total over all nodes and touch only the nodes that they
     still reach. The base amounts follow afterwards from the scores adding up to 1.
     """
-    edges, _ = spool(edges)
-    ends = edges.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, n_in, n_out)")
-    degrees = ends.groupBy("node").agg(F.expr("sum(n_in) AS n_in"), F.expr("sum(n_out) AS n_out"))
-    shares, _ = spool(
-        edges.join(degrees.withColumnRenamed("node", "source"), "source").select(
+    with ExitStack() as scratch:
+        edges, _ = scratch.enter_context(spooled(edges))
+        ends = edges.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, n_in, n_out)")
+        degrees = ends.groupBy("node").agg(F.expr("sum(n_in) n_in"), F.expr("sum(n_out) n_out"))
+        shares = edges.join(degrees.withColumnRenamed("node", "source"), "source").select(
             "source", "target", (F.lit(damping) / F.col("n_out")).alias("share")
         )
-    )
-    start = nodes.selectExpr("node", "0 AS length", "1D AS weight")
-    walks = _walks(start, shares, iterations)
+        shares, _ = scratch.enter_context(spooled(shares))
+        start = nodes.selectExpr("node", "0 AS length", "1D AS weight")
+        walks = _walks(start, shares, iterations, scratch)
 
-    totals = dict(walks.groupBy("length").sum("weight").collect())
-    bases: list[float] = []
-    for _ in range(iterations + 1):
-        carried = sum(base * totals.get(age, 0.0) for age, base in enumerate(bases, start=1))
-        bases.insert(0, (1 - carried) / totals.get(0, 1.0))
+        totals = dict(walks.groupBy("length").sum("weight").collect())
+        bases: list[float] = []
+        for _ in range(iterations + 1):
+            carried = sum(base * totals.get(age, 0.0) for age, base in enumerate(bases, start=1))
+            bases.insert(0, (1 - carried) / totals.get(0, 1.0))
 
-    score = F.sum(F.lit(bases)[F.col("length")] * F.col("weight")).alias("score")
-    ranked = walks.groupBy("node").agg(score).join(degrees, "node", "left")
-    return ranked.selectExpr("node", "nvl(n_in, 0) AS n_in", "nvl(n_out, 0) AS n_out", "score")
+        score = F.sum(F.lit(bases)[F.col("length")] * F.col("weight")).alias("score")
+        ranked = walks.groupBy("node").agg(score).join(degrees, "node", "left").fillna(0)
+        return spool(ranked.select("node", "n_in", "n_out", "score"))[0]
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -58,24 +59,25 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020).
     """
-    edges, n_edges = spool(edges.where("source != target"))
-    merges = []
-    for seed in itertools.count():
-        if not n_edges:
-            break
-        merges.append(_merge_into_neighbours(edges, seed))
-        edges, n_edges = spool(_contracted(edges, merges[-1]))
-
-    # Going from the last pass to the first keeps each join as small as that pass's graph.
-    moves = [nodes.selectExpr("node", "node AS leader"), *merges]
-    leaders, _ = spool(reduce(_followed, reversed(moves)))
+    with ExitStack() as scratch:
+        edges, n_edges = scratch.enter_context(spooled(edges.where("source != target")))
+        merges = []
+        for seed in itertools.count():
+            if not n_edges:
+                break
+            merges.append(_merge_into_neighbours(edges, seed))
+            edges, n_edges = scratch.enter_context(spooled(_contracted(edges, merges[-1])))
+
+        # Going from the last pass to the first keeps each join as small as that pass's graph.
+        moves = [nodes.selectExpr("node", "node AS leader"), *merges]
+        leaders, _ = spool(reduce(_followed, reversed(moves)))
     groups = leaders.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
     return lookup(leaders, groups, "leader", spread_by="node").drop("leader")
 
 
-def _walks(start: DataFrame, shares: DataFrame, max_length: int) -> DataFrame:
+def _walks(start: DataFrame, shares: DataFrame, max_length: int, scratch: ExitStack) -> DataFrame:
     """The summed ``weight`` of the walks of each ``length`` that end in each ``node``."""
     saved, unsaved, frontier = [start], [], start
     for length in range(1, max_length + 1):
@@ -85,7 +87,7 @@ def _walks(start: DataFrame, shares: DataFrame, max_length: int) -> DataFrame:
         )
         unsaved.append(frontier)
         if len(unsaved) == _STEPS_PER_CHECKPOINT or length == max_length:
-            walks, n_walks = spool(reduce(DataFrame.union, unsaved))
+            walks, n_walks = scratch.enter_context(spooled(reduce(DataFrame.union, unsaved)))
             if not n_walks:
                 break
             saved.append(walks)

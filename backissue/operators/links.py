@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from backissue import schemas
 from backissue.functions.strict_json import parse_entries, with_parsed
 from backissue.functions.times import valid_datetime
-from backissue.operators.responses import newest_cycle, of_cycle, without_copies
+from backissue.operators.responses import distinct_responses, newest_cycle, of_cycle
 
 # The fields of a listing element.
 _ELEMENT_FIELDS = ("id", "datetime", "kind")
@@ -39,7 +39,7 @@ def listed_articles(responses: DataFrame) -> DataFrame:
 def newest_listings(responses: DataFrame) -> tuple[int | None, DataFrame]:
     """The newest cycle that gives any link, and its distinct responses."""
     cycle_id = newest_cycle(responses, listed_links(responses))
-    return cycle_id, without_copies(of_cycle(responses, cycle_id))
+    return cycle_id, distinct_responses(of_cycle(responses, cycle_id))
 
 
 def sound_rubrics(listings: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backissue.operators.joins import lookup, narrowed
+from backissue.operators.joins import lookup, narrowed, sieve
 from backissue.operators.keyed import first_per_key, last_per_key
 
 # The order in which the answers to one request were given.
@@ -13,10 +13,17 @@ _CYCLES_TRIED_ALONE = 3
 
 
 def without_copies(responses: DataFrame) -> DataFrame:
-    """One row per ``response_id``. Where possible, call this after the body has been dropped."""
+    """One row per ``response_id``, for rows whose body has been dropped."""
     return responses.dropDuplicates(["response_id"])
 
 
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """One row per ``response_id``. Only the bodies of the few repeated ids are shuffled."""
+    repeated = responses.groupBy("response_id").count().where("count > 1").drop("count")
+    doubtful, single = sieve(responses, repeated)
+    return single.union(without_copies(doubtful))
+
+
 def has_no_body() -> Column:
     """Whether a response failed in transport."""
     return F.expr("nvl(body, '') = ''")
@@ -33,8 +40,12 @@ def latest_answers(responses: DataFrame) -> DataFrame:
 
 
 def with_earliest_answer(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each row of ``requests`` with the first response to its ``request_id``, or with nulls."""
-    wanted = narrowed(responses, requests.select("request_id"))
+    """Each row of ``requests`` with the first response to its ``request_id``, or with nulls.
+
+    The first responses are chosen by their ids and times, so that only their bodies move.
+    """
+    places = narrowed(responses.select("request_id", *ANSWER_ORDER), requests.select("request_id"))
+    wanted = narrowed(responses, earliest_answers(places).select("response_id"))
     return requests.join(earliest_answers(wanted), "request_id", "left")
 
 

@@ -1,85 +1,143 @@
-"""Themes in a set of texts, by spherical k-means on TF-IDF vectors."""
+"""Themes in a set of texts, as groups of words that keep turning up in the same ones.
+
+Every recurring word takes part, and the number of themes follows from the texts. Words are compared
+by fixed-size samples of their texts, so the work is linear in the words of the corpus.
+"""
+
+import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from backissue.schemas import INT, TEXT, columns
-from backissue.session import checkpoint, checkpoint_and_count
-from backissue.sources.literals import literal_rows, no_rows
+from backissue.operators.graph import connected_components
+from backissue.operators.joins import lookup
+from backissue.operators.keyed import top_per_key
+from backissue.session import spool
 
-# The model has a number per theme and word, so the vocabulary has a fixed size: the commonest of
-# the words that recur but are not everywhere.
-_VOCABULARY_SIZE = 1 << 14
-_MIN_TEXTS_PER_WORD = 5
+_MIN_TEXTS_PER_WORD = 3
 _MAX_SHARE_PER_WORD = 0.2
 
-_ITERATIONS = 10
-_N_KEYWORDS = 10
-_MIN_KEYWORDS_PER_TEXT = 2
+# Two words are compared if they share two of the first few texts of their samples.
+_SAMPLE_SIZE = 128
+_N_LEADING_TEXTS = 8
+_N_COMPARED = 3
+_LINKS_PER_WORD = 3
+_MIN_SIMILARITY = 0.08
 
-_THEMES = columns(theme=INT, keywords=ArrayType(TEXT), keyword_indices=ArrayType(INT))
-_MEMBERS = columns(obj_id=TEXT, theme=INT, keywords=ArrayType(TEXT))
+_N_KEYWORDS = 10
+_MIN_WORDS_PER_TEXT = 2
+_MIN_SURPRISE_PER_TEXT = 3
 
 
-def find_themes(texts: DataFrame, n_themes: int, seed: int = 1) -> DataFrame:
-    """``obj_id``, ``theme`` and the theme's ``keywords``, from rows of ``obj_id`` and ``words``.
+def find_themes(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From rows of ``obj_id`` and distinct ``words``: the themes' texts, and their keywords.
 
-    Clustering puts every text somewhere. A text is returned only if it really has its theme, which
-    shows in its using several of the keywords.
+    The first result has ``theme`` and ``obj_id``; a text can have several themes, or none. The
+    second has ``theme``, its ``keywords`` and the ``share`` of all texts that have it.
     """
-    spark = texts.sparkSession
-    texts, n_texts = checkpoint_and_count(texts)
-    vocabulary = _vocabulary(texts, n_texts)
-    if not vocabulary:
-        return no_rows(spark, _MEMBERS)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    counts = counter.transform(texts).withColumn("indices", F.unwrap_udt("counts")["indices"])
-    counts = checkpoint(counts.drop("words")).where("array_size(indices) > 0")
-    vectors = IDF(inputCol="counts", outputCol="features").fit(counts).transform(counts)
-    model = KMeans(
-        k=n_themes, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=seed, predictionCol="theme"
-    ).fit(vectors)
-
-    themes = []
-    for theme, centre in enumerate(model.clusterCenters()):
-        heaviest = [int(i) for i in (-centre).argsort()[:_N_KEYWORDS] if centre[i] > 0]
-        keywords = [vocabulary[i] for i in heaviest]
-        themes.append({"theme": theme, "keywords": keywords, "keyword_indices": heaviest})
-    described = F.broadcast(literal_rows(spark, themes, _THEMES))
-    placed = model.transform(vectors).join(described, "theme")
-    n_keywords = F.array_size(F.array_intersect("indices", "keyword_indices"))
-    return placed.where(n_keywords >= _MIN_KEYWORDS_PER_TEXT).select(_MEMBERS.names)
-
-
-def rubric_coverage(members: DataFrame) -> DataFrame:
-    """One row per theme, from the result of :func:`find_themes` with each text's ``rubric_ids``.
-
-    A rubric covers a theme if the theme is far more common in it than overall, as it never is in
-    a catch-all rubric. ``coverage`` is the share of the theme's texts that such a rubric lists.
+    texts, n_texts = spool(texts)
+    postings = texts.selectExpr("obj_id", "size(words) AS length", "explode(words) AS word")
+    n_postings = texts.selectExpr("nvl(sum(size(words)), 0)").first()[0]
+    words, n_words = spool(_recurring_words(postings, n_texts))
+
+    links, _ = spool(_links(words, n_words, n_postings))
+    linked = links.selectExpr("explode(array(source, target)) AS node").distinct()
+    groups = connected_components(linked, links).selectExpr("node AS word", "group_id AS theme")
+    vocabulary, _ = spool(groups.join(words.select("word", "n_texts"), "word"))
+
+    uses = lookup(postings, vocabulary.drop("n_texts"), "word", spread_by="obj_id")
+    uses, _ = spool(uses.groupBy("theme", "obj_id", "length").agg(F.expr("collect_list(word) words")))
+    rates = vocabulary.groupBy("theme").agg(F.expr(f"sum(n_texts) / {n_postings} AS rate"))
+    # A long text has a few words of many themes by chance.
+    members = lookup(uses, rates, "theme", spread_by="obj_id").where(
+        f"size(words) >= {_MIN_WORDS_PER_TEXT} "
+        f"AND {_surprise('size(words)', 'rate * length')} >= {_MIN_SURPRISE_PER_TEXT}"
+    )
+    counts = members.selectExpr("theme", "explode(words) AS word").groupBy("theme", "word").count()
+    commonest = top_per_key(counts, ["theme"], [F.desc("count"), "word"], _N_KEYWORDS)
+    keywords = commonest.groupBy("theme").agg(
+        F.expr("sort_array(collect_list(struct(seq_no, word))).word AS keywords")
+    )
+    shares = members.groupBy("theme").agg(F.count("*").alias("n_articles"))
+    themes = keywords.join(shares, "theme").withColumn("share", F.col("n_articles") / n_texts)
+    return members.select("theme", "obj_id"), spool(themes)[0]
+
+
+def rubric_coverage(members: DataFrame, themes: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row per theme, from the results of :func:`find_themes` and each text's ``rubric_ids``.
+
+    A rubric covers a theme if it lists a good part of it, and the theme is far more common there
+    than overall, as it never is in a catch-all rubric. ``coverage`` is the share of the theme's
+    texts that such rubrics list.
     """
-    members, n_members = checkpoint_and_count(members)
-    sizes = members.groupBy("theme").agg((F.count("*") / n_members).alias("overall"))
-    filed = members.selectExpr("theme", "explode(rubric_ids) AS rubric_id")
-    shared = filed.groupBy("theme", "rubric_id").count().join(sizes, "theme")
-    shares = shared.selectExpr("*", "count / sum(count) OVER (PARTITION BY rubric_id) AS share")
-    covering = shares.where("count > 1 AND share >= least(3 * overall, 0.8)")
-    one_per_theme = covering.groupBy("theme").agg(F.collect_list("rubric_id").alias("covering"))
-
-    themes = members.join(F.broadcast(one_per_theme), "theme", "left").groupBy("theme", "keywords")
-    return themes.agg(
-        F.expr("count(*) AS n_articles"),
+    sizes = listed.selectExpr("explode(rubric_ids) AS rubric_id").groupBy("rubric_id")
+    filed, _ = spool(members.join(listed, "obj_id", "left"))
+    filings = filed.selectExpr("theme", "explode(rubric_ids) AS rubric_id")
+    shared = filings.groupBy("theme", "rubric_id").count().join(themes, "theme")
+    major = shared.where("count > 1 AND 5 * count >= n_articles")
+    covering = major.join(sizes.agg(F.count("*").alias("n_listed")), "rubric_id").where(
+        "count / n_listed >= least(3 * share, 0.8)"
+    )
+    lists = covering.groupBy("theme").agg(F.collect_list("rubric_id").alias("covering"))
+    marked = lookup(filed, lists, "theme", "left", spread_by="obj_id")
+    covered = marked.groupBy("theme").agg(
         F.expr("min(obj_id) AS example_id"),
         F.expr("sort_array(nvl(first(covering), array())) AS covering_rubrics"),
         F.expr("count_if(arrays_overlap(rubric_ids, covering)) / count(*) AS coverage"),
     )
+    return themes.drop("share").join(covered, "theme")
+
+
+def _recurring_words(postings: DataFrame, n_texts: int) -> DataFrame:
+    """Each word that recurs but is not everywhere, with the texts that hash lowest as its sample."""
+    words = postings.groupBy("word").agg(
+        F.count("*").alias("n_texts"), F.avg("length").alias("mean_length")
+    )
+    useful = words.where(F.col("n_texts").between(_MIN_TEXTS_PER_WORD, _MAX_SHARE_PER_WORD * n_texts))
+    lots = postings.selectExpr("word", "xxhash64(obj_id) AS lot")
+    samples = top_per_key(lots, ["word"], ["lot"], _SAMPLE_SIZE).groupBy("word")
+    return useful.join(samples.agg(F.expr("sort_array(collect_list(lot)) AS sample")), "word")
+
+
+def _links(words: DataFrame, n_words: int, n_postings: int) -> DataFrame:
+    """Each word's most similar words, of those that share far more texts with it than by chance."""
+    leading = f"slice(sample, 1, {_N_LEADING_TEXTS})"
+    buckets = words.selectExpr("*", f"posexplode({leading}) AS (position, later)").selectExpr(
+        "word", "n_texts", "later", "explode(slice(sample, 1, position)) AS earlier"
+    )
+    # A bucket has at most the words of one text. Each meets the next few in order of frequency.
+    in_bucket = "OVER (PARTITION BY earlier, later ORDER BY n_texts, xxhash64(word, later))"
+    following = ", ".join(f"lead(word, {step + 1}) {in_bucket}" for step in range(_N_COMPARED))
+    met = buckets.selectExpr("word AS source", f"array({following}) AS targets")
+    pairs = met.selectExpr("source", "explode(targets) AS target").dropna().distinct()
+    for end, name in (("source", "a"), ("target", "b")):
+        pairs = pairs.join(words.selectExpr(f"word AS {end}", f"struct(*) AS {name}"), end)
+
+    def last_known(word: str) -> str:
+        return f"if({word}.n_texts > {_SAMPLE_SIZE}, array_max({word}.sample), {2**63 - 1})"
+
+    def by_chance(word: str, other: str) -> str:
+        return f"n_{word} * {other}.n_texts * {word}.mean_length / {n_postings}"
+
+    # Up to the end of the shorter sample, both list all texts of their words.
+    compared = pairs.selectExpr("*", f"least({last_known('a')}, {last_known('b')}) AS cut").selectExpr(
+        "*",
+        "size(array_intersect(a.sample, b.sample)) AS n_both",
+        "size(filter(a.sample, lot -> lot <= cut)) AS n_a",
+        "size(filter(b.sample, lot -> lot <= cut)) AS n_b",
+    )
+    expected = f"greatest({by_chance('a', 'b')}, {by_chance('b', 'a')})"
+    telling = compared.selectExpr("*", "n_both / (n_a + n_b - n_both) AS similarity").where(
+        f"n_both >= {_MIN_TEXTS_PER_WORD} AND similarity >= {_MIN_SIMILARITY} "
+        f"AND {_surprise('n_both', expected)} >= {math.log(n_words + 1) + 4}"
+    )
+    both_ways = telling.selectExpr(
+        "stack(2, source, target, target, source) AS (source, target)", "similarity"
+    )
+    best = top_per_key(both_ways, ["source"], [F.desc("similarity"), "target"], _LINKS_PER_WORD)
+    return best.select("source", "target")
 
 
-def _vocabulary(texts: DataFrame, n_texts: int) -> list[str]:
-    counts = texts.selectExpr("explode(words) AS word").groupBy("word").count()
-    max_texts = _MAX_SHARE_PER_WORD * n_texts
-    useful = counts.where(F.col("count").between(_MIN_TEXTS_PER_WORD, max_texts))
-    return [row.word for row in useful.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
+def _surprise(seen: str, expected: str) -> str:
+    """At least minus the log of the probability that a Poisson count gets as high as ``seen``."""
+    return f"if({seen} > {expected}, {seen} * ln({seen} / ({expected})) - {seen} + {expected}, 0)"

@@ -51,7 +51,7 @@ def author_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def story_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles of each running story in order, with the one before and the minutes since."""
-    articles = released(Dataset(spark, data_dir).read_spread("articles"))
+    articles = released(Dataset(spark, data_dir).read("articles"))
     story_ids = "array_distinct(array_compact(filter(entries, link -> link.type = 'story').id))"
     episodes = with_entries(articles, "links", ["id", "type"]).selectExpr(
         f"explode({story_ids}) AS story_id", "obj_id", "released_at"
@@ -136,7 +136,7 @@ def rubric_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rubric_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different articles each rubric, and all together, have ever listed."""
-    responses = Dataset(spark, data_dir).read_spread("listing_responses")
+    responses = Dataset(spark, data_dir).read("listing_responses")
     sketches = store_reach_sketches(responses, scratch_folder(spark, "reach-sketches")).read()
     merged = sketches.rollup("rubric_id").agg(
         F.expr("count(DISTINCT cycle_id) AS n_cycles"), F.expr("hll_union_agg(sketch) AS sketch")

@@ -25,8 +25,8 @@ _ENTRY_SUMMARY = {
 
 def typed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded articles as a typed, nested table that names the values that do not convert."""
-    articles = Dataset(spark, data_dir).read_spread("articles")
-    return exports.export_typed_articles(articles, scratch_folder(spark, "typed-articles")).read()
+    articles = Dataset(spark, data_dir).read("articles")
+    return exports.export_typed_articles(articles, scratch_folder(spark, "typed-articles"))
 
 
 def normalize_article_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,6 @@ def normalize_article_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = exports.export_entry_tables(articles, scratch_folder(spark, "entries"))
     summaries = (
         tables[column]
-        .read()
         .selectExpr("obj_id", f"'{column}'", "entry_no", *fields)
         .toDF("obj_id", "column_name", "entry_no", "entry_key", "entry_label", "entry_type")
         for column, fields in _ENTRY_SUMMARY.items()
@@ -49,7 +48,7 @@ def export_article_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     export = exports.export_search_documents(
         data.read("articles"), data.read("rubrics_objects"), scratch_folder(spark, "search-export")
     )
-    return export.read().withColumnRenamed("full-text", "full_text")
+    return export.withColumnRenamed("full-text", "full_text")
 
 
 def article_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,15 +71,31 @@ def fetch_by_key(
     api: ContentApi = EXAMPLE_API,
     transport: Transport | None = None,
 ) -> DataFrame:
-    """One landed listing per stored rubric, empty after a failure or a timeout.
+    """Every landed page of each stored rubric's listing; an empty one for a failure or timeout.
 
-    Without a ``transport``, the response logs in the folder play the API.
+    Without a ``transport``, the response logs in the folder play the API in their first cycle.
     """
     data = Dataset(spark, data_dir)
-    landed = _new_feed(data, api, transport).listings(1, data.read("rubrics").select("id"))
+    rubric_ids = data.read("rubrics").select("id")
+    landed = _new_feed(data, api, transport).listings(_first_cycle(data, transport), rubric_ids)
     return landed.select("request_id", "url", "body")
 
 
+def fetch_concurrent(
+    spark: SparkSession,
+    data_dir: str,
+    api: ContentApi = EXAMPLE_API,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """One landed answer for each pending or newly linked article, fetched by many threads at once.
+
+    Without a ``transport``, the response logs in the folder play the API.
+    """
+    data = Dataset(spark, data_dir)
+    ids = backlog(data.read("rubrics_objects"), data.read("articles"))
+    return _new_feed(data, api, transport).fetch(ARTICLE, ids, 1).select("request_id", "body")
+
+
 def land_live_responses(
     spark: SparkSession,
     data_dir: str,
@@ -92,16 +108,14 @@ def land_live_responses(
     """
     data = Dataset(spark, data_dir)
     feed = _new_feed(data, api, transport)
-    cycle_id = 1
-    if transport is None:
-        cycle_id = data.read(TAXONOMY.table).selectExpr("nvl(min(cycle_id), 1)").first()[0]
+    cycle_id = _first_cycle(data, transport)
     taxonomy = feed.taxonomy(cycle_id)
     listings = feed.listings(cycle_id, data.read("rubrics").select("id"))
     waiting = pending(data.read("articles")).select("obj_id")
     articles = feed.articles(cycle_id, waiting, merged_cycle_id=cycle_id - 1)
     landed = _tagged(TAXONOMY, taxonomy).union(_tagged(LISTING, listings))
     landed = landed.union(_tagged(ARTICLE, articles))
-    return landed.select("endpoint", "request_id", "url", "http_status", "elapsed_ms", "body")
+    return landed.select("endpoint", "request_id", "url", "http_status", "body")
 
 
 def read_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +142,13 @@ def _new_feed(data: Dataset, api: ContentApi, transport: Transport | None) -> Li
     return LiveFeed(data.spark, landing, api, transport or RecordedTransport(data))
 
 
+def _first_cycle(data: Dataset, transport: Transport | None) -> int:
+    """1 for a new poll; for a rehearsal, the first cycle whose listings were recorded."""
+    if transport:
+        return 1
+    return data.read(LISTING.table).selectExpr("nvl(min(cycle_id), 1)").first()[0]
+
+
 def _tagged(endpoint: Endpoint, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"'{endpoint.name}' AS endpoint", "*")
 
@@ -172,11 +193,20 @@ FROM articles LEFT JOIN (
 WHERE migration_status IS NULL
 """
 
+FETCH_CONCURRENT_SQL = f"""
+SELECT request_id, CASE WHEN elapsed_ms > 30000 THEN '' ELSE coalesce(body, '') END AS body
+FROM ({PLAN_REQUEST_BATCHES_SQL}) requests LEFT JOIN (
+    SELECT * FROM article_responses
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at, response_id) = 1
+) answers USING (request_id)
+WHERE endpoint = 'article'
+"""
+
 FETCH_BY_KEY_SQL = f"""
 SELECT id AS request_id, '{EXAMPLE_API.base_url}/rubricator/' || id || '.json' AS url,
        CASE WHEN elapsed_ms > 5000 THEN '' ELSE coalesce(body, '') END AS body
 FROM rubrics LEFT JOIN (
-    SELECT * FROM listing_responses
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at, response_id) = 1
-) answers ON answers.request_id = id
+    SELECT DISTINCT * FROM listing_responses
+    WHERE cycle_id = (SELECT min(cycle_id) FROM listing_responses)
+) pages ON pages.request_id = id
 """

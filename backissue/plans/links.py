@@ -9,7 +9,7 @@ from backissue.jobs.links import build_keyed_links, refresh_sound_rubrics
 from backissue.operators import links
 from backissue.operators.joins import lookup
 from backissue.operators.periods import presence_periods
-from backissue.operators.responses import without_copies
+from backissue.operators.responses import distinct_responses
 from backissue.plans.dialect import valid_datetime_sql
 from backissue.session import checkpoint, scratch_folder, spool
 from backissue.sources.archive import Archive
@@ -36,7 +36,7 @@ def distinct_object_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_array_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing response with its elements, of which an unusable body has none."""
-    responses = without_copies(Dataset(spark, data_dir).read_spread("listing_responses"))
+    responses = distinct_responses(Dataset(spark, data_dir).read("listing_responses"))
     return links.parse_listings(responses).selectExpr(
         "response_id",
         "request_id",
@@ -47,7 +47,7 @@ def parse_array_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link of every landed listing, read back from a log that is partitioned by cycle."""
-    responses = Dataset(spark, data_dir).read_spread("listing_responses")
+    responses = Dataset(spark, data_dir).read("listing_responses")
     return extend_link_log(responses, scratch_folder(spark, "link-log")).links()
 
 
@@ -95,7 +95,7 @@ def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A cycle that gave no link at all is an outage rather than a snapshot, and ends no period.
     """
-    responses = Dataset(spark, data_dir).read_spread("listing_responses")
+    responses = Dataset(spark, data_dir).read("listing_responses")
     listed = links.explode_listings(links.parse_listings(responses, ["id", "kind"]))
     # Other links lose their id but stay, since they too make their cycle a snapshot.
     sightings = listed.selectExpr(

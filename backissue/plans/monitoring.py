@@ -26,7 +26,7 @@ _HOUR_MS = 3_600_000
 
 def link_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects, failed listings and objects per second for each rubric and cycle, with totals."""
-    responses = Dataset(spark, data_dir).read_spread("listing_responses")
+    responses = Dataset(spark, data_dir).read("listing_responses")
     sizes = parse_listings(responses, fields=["kind"]).selectExpr(
         "response_id", "cycle_id", "request_id", "elapsed_ms", "array_size(elements) AS n_objects"
     )
@@ -159,8 +159,8 @@ def response_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing and article responses by day, HTTP status and what was wrong with the body."""
     data = Dataset(spark, data_dir)
     judged = {
-        "listing": outcomes.of_listings(data.read_spread("listing_responses")),
-        "article": outcomes.of_articles(data.read_spread("article_responses")),
+        "listing": outcomes.of_listings(data.read("listing_responses")),
+        "article": outcomes.of_articles(data.read("article_responses")),
     }
     listings, articles = (
         without_copies(responses).selectExpr(
@@ -181,7 +181,7 @@ def response_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles requested more than once without any good answer, and the time that took."""
     data = Dataset(spark, data_dir)
-    verdicts = without_copies(with_verdict(data.read_spread("article_responses")))
+    verdicts = without_copies(with_verdict(data.read("article_responses")))
     ids = verdicts.groupBy("request_id").agg(
         F.expr("count(*) AS n_responses"),
         F.expr("count_if(is_object) AS n_wrong_id"),

@@ -95,7 +95,7 @@ def embedded_link_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the article endpoint sends, since when, and which are kept."""
-    shapes = records.with_field_types(Dataset(spark, data_dir).read_spread("article_responses"))
+    shapes = records.with_field_types(Dataset(spark, data_dir).read("article_responses"))
     shapes = without_copies(shapes.select("response_id", "fetched_at", "fields"))
     fields = shapes.selectExpr("fetched_at", "inline(fields)")
     profile = fields.groupBy("field_name", "json_type").agg(
@@ -109,7 +109,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each payload column of the loaded articles: absent values, distinct values and sizes."""
-    articles = loaded(Dataset(spark, data_dir).read_spread("articles"))
+    articles = loaded(Dataset(spark, data_dir).read("articles"))
     cells = articles.unpivot([], list(PAYLOAD_COLUMNS), "column_name", "value")
     # A long value is shuffled as its SHA-256, which has 64 characters and so equals no short one.
     values = cells.selectExpr(
@@ -136,7 +136,7 @@ def article_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored value of a loaded article that differs from its latest good response."""
     data = Dataset(spark, data_dir)
-    latest = latest_answers(records.good_documents(data.read_spread("article_responses")))
+    latest = latest_answers(records.good_documents(data.read("article_responses")))
     source = latest.select(
         F.col("request_id").alias("obj_id"), "response_id", records.payload_values().alias("source")
     )

@@ -9,14 +9,16 @@ from backissue.jobs import links as link_jobs
 from backissue.jobs import rubrics as rubric_jobs
 from backissue.operators.articles import pending
 from backissue.operators.links import rubric_sets
-from backissue.schemas import BOOLEAN, LONG, columns
+from backissue.operators.ordered import OrderedGroups
+from backissue.plans.fetching import EXAMPLE_API
+from backissue.schemas import BOOLEAN, ERROR, LONG, SUCCESS, columns
 from backissue.session import scratch_folder
 from backissue.sources.api import ARTICLE, ContentApi
 from backissue.sources.archive import Archive
 from backissue.sources.dataset import Dataset
 from backissue.sources.feeds import LandedFeed, LiveFeed
 from backissue.sources.literals import literal_rows
-from backissue.sources.transport import RecordedTransport
+from backissue.sources.transport import RecordedTransport, Transport
 
 _RESTARTS = columns(
     cycle_id=LONG,
@@ -83,6 +85,42 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def batched_article_load(
+    spark: SparkSession,
+    data_dir: str,
+    api: ContentApi = EXAMPLE_API,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Each logged batch of a load of the whole backlog: its ids, their outcomes and the progress.
+
+    Without a ``transport``, the response log in the folder plays the API.
+    """
+    data = Dataset(spark, data_dir)
+    archive = Archive.branch(data, "rubrics_objects", "articles")
+    feed = LiveFeed(spark, f"{archive.location}/landing", api, transport or RecordedTransport(data))
+    article_jobs.load_articles(archive, feed, cycle_id=1)
+
+    answers = feed.saved(ARTICLE).selectExpr("batch_id", "request_id AS obj_id")
+    settled = answers.join(archive.articles.read(), "obj_id").groupBy("batch_id")
+    outcomes = settled.agg(
+        F.min("obj_id").alias("first_id"),
+        F.max("obj_id").alias("last_id"),
+        F.count_if(F.col("migration_status") == SUCCESS).alias("n_success"),
+        F.count_if(F.col("migration_status") == ERROR).alias("n_error"),
+    )
+    progress = OrderedGroups.of(feed.batches(), [], ["batch_id"]).scan(running={"n_done": "n_rows"})
+    return progress.rows.join(outcomes, "batch_id").selectExpr(
+        "batch_id AS batch_no",
+        "first_id",
+        "last_id",
+        "n_rows",
+        "n_success",
+        "n_error",
+        "n_done",
+        "backlog",
+    )
+
+
 def resume_article_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the run in which each backlog id is fetched when a load stops halfway.
 
@@ -93,8 +131,7 @@ def resume_article_load(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive.branch(data, "rubrics_objects", "articles")
 
     def open_feed() -> LiveFeed:
-        transport = RecordedTransport(data, times_out=False)
-        return LiveFeed(spark, f"{archive.location}/landing", ContentApi(), transport)
+        return LiveFeed(spark, f"{archive.location}/landing", EXAMPLE_API, RecordedTransport(data))
 
     article_jobs.enqueue_new_articles(archive)
     backlog = pending(archive.articles.read()).select("obj_id")
@@ -115,7 +152,7 @@ def restart_link_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     location = Archive.branch(data, "rubrics", "rubrics_objects").location
     live = Archive(spark, location).links
-    responses = data.read_spread("listing_responses")
+    responses = data.read("listing_responses")
     entries = []
     for cycle_id in LandedFeed(data).cycle_ids():
         link_jobs.stage_links(Archive(spark, location), responses, cycle_id)

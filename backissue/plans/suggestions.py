@@ -9,6 +9,7 @@ from backissue.operators.classifier import KeywordModel
 from backissue.operators.links import rubric_sets
 from backissue.operators.overlap import most_similar
 from backissue.operators.themes import find_themes, rubric_coverage
+from backissue.session import spool
 from backissue.sources.dataset import Dataset
 
 
@@ -22,8 +23,8 @@ def suggest_rubrics(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame
     """Three rubrics, by its text, for each unlisted article and each one held out for testing."""
     data = Dataset(spark, data_dir)
     labels = rubric_sets(data.read("rubrics_objects")).toDF("obj_id", "labels")
-    articles = loaded(data.read_spread("articles")).join(labels, "obj_id", "left")
-    texts = articles.select("obj_id", _subset("labels"), "labels", _words())
+    words = loaded(data.read("articles")).select("obj_id", _word_hashes())
+    texts, _ = spool(words.join(labels, "obj_id", "left").select("*", _subset("labels")))
     model = KeywordModel.fit(texts.where("subset = 'training'"))
     best = model.predict(texts.where("subset != 'training'").drop("labels"), n)
     return best.selectExpr("obj_id", "seq_no", "subset", "label AS rubric_id", "score")
@@ -31,11 +32,12 @@ def suggest_rubrics(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame
 
 def fill_missing_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """A project, by its text, for each article without one and each one held out for testing."""
-    articles = loaded(Dataset(spark, data_dir).read_spread("articles"))
+    articles = loaded(Dataset(spark, data_dir).read("articles"))
     labelled = with_entries(articles, "projects", ["id"]).selectExpr(
         "*", "get(entries.id, 0) AS true_project_id"
     )
-    texts = labelled.select("obj_id", _subset("true_project_id"), "true_project_id", _words())
+    texts = labelled.select("obj_id", _subset("true_project_id"), "true_project_id", _word_hashes())
+    texts, _ = spool(texts)
     training = texts.where("subset = 'training'").withColumn("labels", F.array("true_project_id"))
     best = KeywordModel.fit(training).predict(texts.where("subset != 'training'"), 1)
     return best.selectExpr(
@@ -43,15 +45,24 @@ def fill_missing_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def discover_topics(
-    spark: SparkSession, data_dir: str, n_topics: int = 48, min_articles: int = 5
-) -> DataFrame:
+def discover_topics(spark: SparkSession, data_dir: str, min_articles: int = 5) -> DataFrame:
     """Recurring themes in the loaded articles. Those that no rubric covers are candidates."""
     data = Dataset(spark, data_dir)
-    members = find_themes(loaded(data.read_spread("articles")).select("obj_id", _words()), n_topics)
-    filed = members.join(rubric_sets(data.read("rubrics_objects")), "obj_id", "left")
-    topics = rubric_coverage(filed).withColumnRenamed("theme", "topic_id")
-    return topics.withColumn(
+    return _topics(loaded(data.read("articles")), data.read("rubrics_objects"), min_articles)
+
+
+def feature_topics(spark: SparkSession, data_dir: str, min_articles: int = 5) -> DataFrame:
+    """Recurring themes in the feature articles. Those that no rubric covers are candidates."""
+    data = Dataset(spark, data_dir)
+    articles = data.read("feature_articles").withColumnRenamed("article_id", "obj_id")
+    links = data.read("feature_links").selectExpr("*", "article_id object_id", "'article' kind")
+    return _topics(articles, links, min_articles)
+
+
+def _topics(articles: DataFrame, links: DataFrame, min_articles: int) -> DataFrame:
+    listed = rubric_sets(links).join(articles, "obj_id", "left_semi")
+    topics = rubric_coverage(*find_themes(articles.select("obj_id", _words())), listed)
+    return topics.withColumnRenamed("theme", "topic_id").withColumn(
         "is_candidate", (F.col("n_articles") >= min_articles) & (F.col("coverage") < 0.5)
     )
 
@@ -60,6 +71,11 @@ def _words() -> Column:
     return distinct_words("title", "full_text").alias("words")
 
 
+def _word_hashes() -> Column:
+    """A classifier never shows its words, and their hashes are smaller to store and to move."""
+    return F.transform(_words(), lambda word: F.xxhash64(word)).alias("words")
+
+
 def _subset(label: str) -> Column:
     """A fifth of the labelled articles is held out, so that accuracy can be measured."""
     return F.expr(

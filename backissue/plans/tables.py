@@ -11,7 +11,7 @@ from backissue.jobs.publishing import publish_if_sound
 from backissue.operators import keyed
 from backissue.operators.articles import pending
 from backissue.operators.links import listed_links, newest_listings
-from backissue.operators.responses import without_copies
+from backissue.operators.responses import distinct_responses
 from backissue.schemas import SUCCESS
 from backissue.sources.archive import Archive
 from backissue.sources.dataset import Dataset
@@ -84,7 +84,7 @@ def bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table with the links of all landed listings appended, repeats included."""
     data = Dataset(spark, data_dir)
     links = Archive.branch(data, "rubrics_objects").links
-    links.append(listed_links(without_copies(data.read_spread("listing_responses"))))
+    links.append(listed_links(distinct_responses(data.read("listing_responses"))))
     return links.read()
 
 

@@ -16,17 +16,17 @@ from backissue.sources.dataset import Dataset
 
 def flatten_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of every well-formed taxonomy document, numbered in document order."""
-    return taxonomy.numbered_nodes(Dataset(spark, data_dir).read_spread("taxonomy_responses"))
+    return taxonomy.numbered_nodes(Dataset(spark, data_dir).read("taxonomy_responses"))
 
 
 def synthetic_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The root rubric that stands for each top-level name of each taxonomy document."""
-    return taxonomy.roots(Dataset(spark, data_dir).read_spread("taxonomy_responses"))
+    return taxonomy.roots(Dataset(spark, data_dir).read("taxonomy_responses"))
 
 
 def taxonomy_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated ids that keep well-formed taxonomy documents from being loaded."""
-    ids = taxonomy.ids_of_invalid_trees(Dataset(spark, data_dir).read_spread("taxonomy_responses"))
+    ids = taxonomy.ids_of_invalid_trees(Dataset(spark, data_dir).read("taxonomy_responses"))
     return key_violations(ids, ["cycle_id", "id"]).selectExpr(
         "cycle_id", "nvl2(id, 'repeated', 'null') AS problem", "id", "n_rows"
     )
@@ -58,7 +58,7 @@ def taxonomy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rubric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of each rubric, with the cycles from and until which it held."""
-    responses = Dataset(spark, data_dir).read_spread("taxonomy_responses")
+    responses = Dataset(spark, data_dir).read("taxonomy_responses")
     snapshots, _ = spool(taxonomy.rubric_snapshots(responses))
     return presence_periods(snapshots, snapshots, schemas.RUBRICS.names).selectExpr(
         "id",

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from backissue.jobs.articles import apply_updates, retry_failed, upsert_modified
 from backissue.operators import records
+from backissue.operators.articles import probably_edited
 from backissue.operators.joins import lookup
-from backissue.operators.links import linked_article_ids
-from backissue.operators.ordered import OrderedGroups
-from backissue.operators.responses import ANSWER_ORDER, latest_answers, without_copies
+from backissue.operators.links import linked_article_ids, listed_links
+from backissue.operators.ordered import OrderedGroups, numbered
+from backissue.operators.responses import (
+    ANSWER_ORDER,
+    distinct_responses,
+    latest_answers,
+    without_copies,
+)
 from backissue.schemas import PAYLOAD_COLUMNS
 from backissue.session import checkpoint
 from backissue.sources.archive import Archive
@@ -17,14 +23,14 @@ from backissue.sources.dataset import Dataset
 
 def parse_article_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article response as a text record: a success if it is a JSON object, else an error."""
-    responses = without_copies(Dataset(spark, data_dir).read_spread("article_responses"))
+    responses = distinct_responses(Dataset(spark, data_dir).read("article_responses"))
     parsed = records.with_payload(records.keyed_by_payload(records.with_document(responses)))
     return parsed.selectExpr("response_id", "obj_id", *PAYLOAD_COLUMNS, "migration_status")
 
 
 def parse_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and the status of each article response's record, without its payload."""
-    responses = Dataset(spark, data_dir).read_spread("article_responses")
+    responses = Dataset(spark, data_dir).read("article_responses")
     keyed = records.keyed_by_payload(records.with_document(responses, columns=()))
     return without_copies(keyed.select("response_id", "request_id", "obj_id", "migration_status"))
 
@@ -38,13 +44,13 @@ def project_article_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_field_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level field of every article response in stored form, kept by the loader or not."""
-    responses = without_copies(Dataset(spark, data_dir).read_spread("article_responses"))
+    responses = distinct_responses(Dataset(spark, data_dir).read("article_responses"))
     return records.field_values(responses).select("response_id", "field_name", "value")
 
 
 def canonical_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article response as compact JSON with sorted keys; null if it is not strict JSON."""
-    responses = without_copies(Dataset(spark, data_dir).read_spread("article_responses"))
+    responses = distinct_responses(Dataset(spark, data_dir).read("article_responses"))
     return records.with_canonical_body(responses).select("response_id", "body")
 
 
@@ -52,7 +58,7 @@ def update_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article table after the whole response log was replayed onto it as updates."""
     data = Dataset(spark, data_dir)
     articles = Archive.branch(data, "articles").articles
-    apply_updates(articles, data.read_spread("article_responses"))
+    apply_updates(articles, data.read("article_responses"))
     return articles.read()
 
 
@@ -87,7 +93,7 @@ def upsert_modified_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article table after taking in edited and unseen articles, with each row's outcome."""
     data = Dataset(spark, data_dir)
     articles = Archive.branch(data, "articles").articles
-    _, outcomes = upsert_modified(articles, data.read_spread("article_responses"))
+    _, outcomes = upsert_modified(articles, data.read("article_responses"))
     merged = articles.read().join(outcomes, "obj_id", "left")
     return merged.selectExpr(
         "obj_id",
@@ -101,9 +107,24 @@ def upsert_modified_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refetch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded articles that the listings suggest have been edited, the likeliest first."""
+    data = Dataset(spark, data_dir)
+    landed = listed_links(data.read("listing_responses"))
+    candidates = probably_edited(data.read("articles"), data.read("rubrics_objects"), landed)
+    keyed = candidates.selectExpr(
+        "*",
+        "reason != 'relisted' AS is_refiled",
+        "listed_at IS NULL AS is_undated",
+        "TIMESTAMP_NTZ'2000-01-01' - nvl(listed_at, TIMESTAMP_NTZ'2000-01-01') AS age",
+    )
+    queue = numbered(checkpoint(keyed), ["is_refiled", "is_undated", "age", "obj_id"])
+    return queue.select("obj_id", "seq_no", "reason", "known_at", "listed_at", "n_new_rubrics")
+
+
 def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each good response that differs from the article's one before, with the changed columns."""
-    good = records.good_documents(Dataset(spark, data_dir).read_spread("article_responses"))
+    good = records.good_documents(Dataset(spark, data_dir).read("article_responses"))
     # Only a 64-bit hash of each value is shuffled, never the text.
     hashes = F.transform(records.payload_values(), lambda value: F.xxhash64(value))
     versions = good.select(F.expr("request_id AS obj_id"), *ANSWER_ORDER, hashes.alias("hashes"))

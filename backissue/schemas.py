@@ -105,9 +105,10 @@ TAXONOMY_RESPONSES = joined(columns(cycle_id=LONG), _ANSWER)
 LISTING_RESPONSES = joined(columns(response_id=LONG, cycle_id=LONG, request_id=TEXT), _ANSWER)
 ARTICLE_RESPONSES = joined(columns(response_id=LONG, request_id=TEXT), _ANSWER)
 
-# What a transport returns, and what is landed of it: a superset of the three logs above.
-ANSWERS = joined(text_columns("request_id", "url"), _ANSWER)
-LANDED = joined(ANSWERS, columns(response_id=LONG, cycle_id=LONG))
+# What is landed of an answer: a superset of the three logs above.
+LANDED = joined(
+    text_columns("request_id", "url"), _ANSWER, columns(response_id=LONG, cycle_id=LONG, batch_id=LONG)
+)
 
 BATCH_LOG = columns(
     batch_id=LONG,
@@ -139,6 +140,8 @@ BY_TABLE = {
     "listing_responses": LISTING_RESPONSES,
     "article_responses": ARTICLE_RESPONSES,
     "batch_log": BATCH_LOG,
+    "feature_articles": columns(article_id=LONG, title=TEXT, full_text=TEXT),
+    "feature_links": columns(rubric_id=TEXT, article_id=LONG),
 }
 
 # The stored tables and their keys. Links have none, because listings repeat their elements.

@@ -23,6 +23,8 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A body can have hundreds of kilobytes, and a batch of them is read into memory at once.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Text compresses so well that a small file can be much work, so it may be split too.
+    "spark.sql.files.openCostInBytes": "256k",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -33,6 +35,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.appName("backissue")
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     set_defaults(spark, _SQL_DEFAULTS)
+    return prepare(spark)
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Make the one setting that results depend on: of a repeated JSON key, the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

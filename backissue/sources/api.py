@@ -1,6 +1,7 @@
 """The content API: its three endpoints, and the settings for calling it."""
 
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +43,14 @@ class ContentApi:
     listing_timeout_ms: int = 5_000
     concurrency: int = BATCH_SIZE
     batch_pause_ms: int = 50
+    batch_size: int = BATCH_SIZE
 
     def __post_init__(self):
-        if self.concurrency < 1:
-            raise ValueError("At least one request must be allowed at a time.")
+        if min(self.concurrency, self.batch_size) < 1:
+            raise ValueError("At least one request must be allowed at a time, and in a batch.")
+        scheme, host, *_ = urlsplit(self.base_url)
+        if not (scheme in ("http", "https") and host or scheme == "file"):
+            raise ValueError(f"{self.base_url!r} is not an http, https or file address.")
 
     def timeout_ms(self, endpoint: Endpoint) -> int:
         """The taxonomy has the timeout of the listings."""

@@ -5,12 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from backissue import schemas
+from backissue.session import prepare
 from backissue.sources.files import Folder
 from backissue.sources.table import Part, Table
 
-# Spark gives a task at least this many bytes of files, however costly the rows are to process.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 class Dataset:
     """Reads the tables of one folder with their declared schemas.
@@ -20,7 +18,7 @@ class Dataset:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.folder = Folder(spark, location)
 
     def path(self, table: str) -> str:
@@ -29,7 +27,8 @@ class Dataset:
     def parts(self, table: str) -> list[Part]:
         """What the table is made of, by full address; nothing if the folder lacks it."""
         if own := self._versioned(table):
-            return [replace(part, path=own.address(part)) for part in own.version().parts]
+            home = Folder(self.spark, self.folder.uri(table))
+            return [replace(part, path=home.uri(part.path)) for part in own.version().parts]
         return [Part(self.path(table))] if self.folder.exists(self.path(table)) else []
 
     def read(self, table: str) -> DataFrame:
@@ -38,19 +37,6 @@ class Dataset:
         schema = schemas.BY_TABLE[table]
         return self.spark.read.schema(schema).parquet(self.path(table)).selectExpr(*schema.names)
 
-    def read_spread(self, table: str) -> DataFrame:
-        """Read a table for work that is costly per row, such as parsing its JSON.
-
-        Text compresses so well that a modest table is scanned by fewer tasks than there are
-        cores. Only such a table is shuffled, by its first column; a large one is read in place.
-        """
-        rows = self.read(table)
-        cores = self.spark.sparkContext.defaultParallelism
-        n_bytes = sum(self.folder.n_bytes(part.path) for part in self.parts(table))
-        if n_bytes >= cores * _SMALLEST_SPLIT_BYTES:
-            return rows
-        return rows.repartition(cores, schemas.BY_TABLE[table].names[0])
-
     def read_stream(self, table: str, max_files: int = 1000) -> DataFrame:
         """Follow the files that arrive at any depth of a table's folder; each has all columns."""
         reader = self.spark.readStream.schema(schemas.BY_TABLE[table])

@@ -22,7 +22,7 @@ def write_documents(documents: DataFrame, location: str) -> None:
     """
     folder = Folder(documents.sparkSession, location)
     folder.make()
-    address = folder.uri(".").removeprefix("file:").replace("s3a://", "s3://", 1)
+    address = folder.task_address(".")
 
     def write_files(rows):
         from pyarrow.fs import FileSystem

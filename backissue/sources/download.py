@@ -1,58 +1,190 @@
-"""The HTTP calls that one Spark task makes. Only the standard library is needed on executors."""
+"""What one Spark task does with its requests: send each batch at once, save it and log it."""
 
+import http.client
+import threading
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from http.client import HTTPException
-from itertools import batched
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import SplitResult, quote, urlsplit
 
-# Takes a URL and a timeout in seconds; returns the status and the body.
-Getter = Callable[[str, float], tuple[int | None, str]]
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+
+# Takes a URL, a timeout in seconds and a request's options; returns the status and the body.
+Getter = Callable[..., tuple[int | None, str]]
 
 _READ_BYTES = 64 * 1024
+_URL_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
+_REDIRECTS = {301, 302, 303, 307, 308}
+_RESPONSE_IDS_PER_BATCH = 1 << 24
+
+# The open connection of each thread to each host.
+_connections: dict[tuple[int, str, str], http.client.HTTPConnection] = {}
 
 
 def http_get(url: str, timeout: float) -> tuple[int | None, str]:
     """One GET. An error status is an answer like any other: only the body counts later."""
     deadline = time.monotonic() + timeout
+    address = urlsplit(quote(url, safe=_URL_CHARACTERS))
     try:
-        answer = urllib.request.urlopen(url, timeout=timeout)
-    except urllib.error.HTTPError as error_page:
-        answer = error_page
-    with answer:
-        body = bytearray()
-        # The socket's timeout starts anew with every byte, so a trickle needs its own limit.
-        while piece := answer.read1(_READ_BYTES):
-            if time.monotonic() > deadline:
-                raise TimeoutError(url)
-            body += piece
-        return answer.status, body.decode("utf-8", "replace")
-
-
-def download(
-    requests: Iterable[dict], get: Getter, batch_size: int, timeout: float, pause: float
-) -> Iterator[list[dict]]:
-    """Send the requests of each batch at once, and rest ``pause`` seconds between batches."""
-
-    def answer(request: dict) -> dict:
+        with _opened(address, timeout) as answer:
+            body = bytearray()
+            # The socket's timeout starts anew with every byte, so a trickle needs its own limit.
+            while piece := answer.read1(_READ_BYTES):
+                if time.monotonic() > deadline:
+                    raise TimeoutError(url)
+                body += piece
+            return answer.status, body.decode("utf-8", "replace")
+    except Exception:
+        _hang_up(address)
+        raise
+
+
+def replay(
+    url: str, timeout: float, http_status: int | None, elapsed_ms: int | None, body: str | None
+) -> tuple[int | None, str]:
+    """Answer with a recorded response, which is lost if it took longer than the timeout."""
+    if (elapsed_ms or 0) / 1000 > timeout:
+        raise TimeoutError(url)
+    return http_status, body or ""
+
+
+@dataclass(frozen=True)
+class BatchFiles:
+    """A shared folder with one Parquet file per batch, which appears whole or not at all."""
+
+    address: str
+    schema: pa.Schema
+
+    def has(self, batch_id: int) -> bool:
+        file_system, root = FileSystem.from_uri(self.address)
+        return file_system.get_file_info(f"{root}/{batch_id}.parquet").is_file
+
+    def save(self, batch_id: int, rows: list[dict]) -> None:
+        file_system, root = FileSystem.from_uri(self.address)
+        draft = f"{root}/.{uuid.uuid4().hex}.draft"
+        pq.write_table(pa.Table.from_pylist(rows, self.schema), draft, filesystem=file_system)
+        file_system.move(draft, f"{root}/{batch_id}.parquet")
+
+
+@dataclass(frozen=True)
+class Downloader:
+    """Times are in seconds. ``labels`` are values that every saved and logged row gets."""
+
+    get: Getter
+    n_threads: int
+    timeout: float
+    pause: float
+    labels: dict
+    answers: BatchFiles
+    log: BatchFiles | None = None
+
+    def land(self, requests: Iterable[dict]) -> int:
+        """Work through requests that are ordered by ``batch_id``, and return their number.
+
+        A failure or timeout is an empty body. A batch that an earlier attempt of the task has
+        saved is not sent again.
+        """
+        n_done, started = 0, time.monotonic()
+        with ThreadPoolExecutor(self.n_threads) as threads:
+            for batch_id, batch in groupby(requests, itemgetter("batch_id")):
+                if n_done:
+                    time.sleep(self.pause)
+                    started = time.monotonic()
+                n_done += self._land_batch(batch_id, list(batch), threads, started)
+        return n_done
+
+    def _land_batch(
+        self, batch_id: int, batch: list[dict], threads: ThreadPoolExecutor, started: float
+    ) -> int:
+        selected = fetched = time.monotonic()
+        if not self.answers.has(batch_id):
+            first_id = batch_id * _RESPONSE_IDS_PER_BATCH
+            answers = list(threads.map(self._answer, batch, range(first_id, first_id + len(batch))))
+            fetched = time.monotonic()
+            self.answers.save(batch_id, answers)
+        saved = time.monotonic()
+        if self.log and not self.log.has(batch_id):
+            entry = {
+                "batch_id": batch_id,
+                "finished_at": _now(),
+                "n_rows": len(batch),
+                "elapsed_ms": _milliseconds(saved - started),
+                "select_ms": _milliseconds(selected - started),
+                "fetch_ms": _milliseconds(fetched - selected),
+                "save_ms": _milliseconds(saved - fetched),
+            }
+            self.log.save(batch_id, [self.labels | entry])
+        return len(batch)
+
+    def _answer(self, request: dict, response_id: int) -> dict:
         started = time.monotonic()
         try:
-            status, body = get(request["url"], timeout)
-        except (OSError, HTTPException, ValueError):
+            status, body = self.get(request["url"], self.timeout, **request.get("options", {}))
+        except (OSError, http.client.HTTPException, ValueError):
             status, body = None, ""
         return {
+            **self.labels,
             **request,
-            "fetched_at": datetime.now(UTC).replace(tzinfo=None),
+            "response_id": response_id,
+            "fetched_at": _now(),
             "http_status": status,
-            "elapsed_ms": int((time.monotonic() - started) * 1000),
+            "elapsed_ms": _milliseconds(time.monotonic() - started),
             "body": body,
         }
 
-    with ThreadPoolExecutor(batch_size) as threads:
-        for batch_no, batch in enumerate(batched(requests, batch_size)):
-            if batch_no:
-                time.sleep(pause)
-            yield list(threads.map(answer, batch))
+
+def _opened(address: SplitResult, timeout: float):
+    """The answer over the thread's own connection. Proxies and redirects are left to urllib."""
+    if address.scheme in {"http", "https"} - urllib.request.getproxies().keys():
+        answer = _requested(address, timeout)
+        if answer.status not in _REDIRECTS:
+            return answer
+        _hang_up(address)
+    try:
+        return urllib.request.urlopen(address.geturl(), timeout=timeout)
+    except urllib.error.HTTPError as error_page:
+        return error_page
+
+
+def _requested(address: SplitResult, timeout: float) -> http.client.HTTPResponse:
+    line = _line(address)
+    is_reused = line in _connections
+    if not is_reused:
+        is_secure = address.scheme == "https"
+        connect = http.client.HTTPSConnection if is_secure else http.client.HTTPConnection
+        _connections[line] = connect(address.netloc, timeout=timeout)
+    try:
+        _connections[line].request("GET", SplitResult("", "", *address[2:4], "").geturl())
+        return _connections[line].getresponse()
+    except ConnectionError:
+        if not is_reused:
+            raise
+    # The other side had closed the idle connection, so the request never arrived.
+    _hang_up(address)
+    return _requested(address, timeout)
+
+
+def _hang_up(address: SplitResult) -> None:
+    if connection := _connections.pop(_line(address), None):
+        connection.close()
+
+
+def _line(address: SplitResult) -> tuple[int, str, str]:
+    return threading.get_ident(), address.scheme, address.netloc
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def _milliseconds(seconds: float) -> int:
+    return round(seconds * 1000)

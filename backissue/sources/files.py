@@ -19,6 +19,14 @@ class Folder:
         """The full address of an entry. A name that is an address already stays as it is."""
         return self._child(name).toString()
 
+    def path(self, name: str) -> str:
+        """The address of an entry without its scheme and host."""
+        return self._child(name).toUri().getPath()
+
+    def task_address(self, name: str) -> str:
+        """The address under which a task opens an entry with ``pyarrow.fs``."""
+        return self.uri(name).removeprefix("file:").replace("s3a://", "s3://", 1)
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -2,35 +2,38 @@
 
 Plain Parquet can neither be updated nor be overwritten while it is read. So every write goes to a
 new folder, a *part*, and a small numbered file lists the parts that make up the table. Creating
-the next such file is the switch: a reader sees the table before it or after it, and a part that
-a stopped job left behind is never listed and so never read.
+the next such file is the switch: a reader sees the table before it or after it. Reading is always
+a plain scan, because a merge rewrites the files whose rows it replaces.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
-from itertools import pairwise
+from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from backissue.operators.joins import narrowed, without_keys
 from backissue.sources.files import Folder
 from backissue.sources.literals import no_rows
 
 # How many versions a reader may fall behind a long-running writer before its files go.
 KEPT_VERSIONS = 24
 
+# The part that this process has staged for each table and not yet published.
+_staged: dict[str, str] = {}
+
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of rows. If it ``overrides``, they replace earlier rows with the same key."""
+    """A folder of rows. If only some of its ``files`` are live, these follow its path."""
 
     path: str
     n_rows: int | None = None
-    overrides: bool = False
+    files: list[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -51,14 +54,13 @@ class Table:
         location: str,
         schema: StructType,
         key: Sequence[str] = (),
-        file_format: str = "parquet",
         max_parts: int = 16,
     ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
         self._folder = Folder(spark, location)
-        self._format = file_format
+        self._name = self._folder.uri(".")
         self._max_parts = max_parts
         self._known = Version()
         self._written_here: set[str] = set()
@@ -80,30 +82,23 @@ class Table:
         return self.read_parts(*self.version().parts)
 
     def read_parts(self, *parts: Part) -> DataFrame:
-        """The rows of some parts, published or not.
+        """The rows of some parts, published or not."""
+        if not parts:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*self.addresses(*parts))
 
-        Older rows are checked against the keys of later parts. While those keys are few enough to
-        broadcast, nothing is shuffled, and filters and column choices reach every scan.
-        """
-        cuts = [i for i, part in enumerate(parts) if i and part.overrides]
-        layers = []
-        for start, end in pairwise([0, *cuts, len(parts)]):
-            rows = self._scan(parts[start:end])
-            if later := [part for part in parts[end:] if part.overrides]:
-                rows = rows.join(self._scan(later), self.key, "left_anti")
-            layers.append(rows)
-        return reduce(DataFrame.unionByName, reversed(layers))
+    def addresses(self, *parts: Part) -> list[str]:
+        """The folders and files that any Parquet reader has to be given for these parts."""
+        roots = [(self._folder.uri(part.path), part.files or [""]) for part in parts]
+        return [root + file for root, files in roots for file in files]
 
     def keys(self) -> DataFrame:
-        """The live keys, some perhaps repeated. This is cheaper than :meth:`read`."""
-        return self._scan(self.version().parts).select(self.key)
+        return self.read().select(self.key)
 
     def count(self) -> int:
-        """The number of live rows. It is known without a scan if they were only ever added."""
-        parts = self.version().parts
-        if any(part.overrides or part.n_rows is None for part in parts):
-            return self.read().count()
-        return sum(part.n_rows for part in parts)
+        """The number of live rows. Only files that the table started from have to be counted."""
+        sizes = [part.n_rows for part in self.version().parts]
+        return self.read().count() if None in sizes else sum(sizes)
 
     def create_if_absent(self, seed: Sequence[Part] = ()) -> bool:
         """Create the table, empty or on top of existing files, which are not copied or changed."""
@@ -115,23 +110,22 @@ class Table:
     def stage(self, rows: DataFrame) -> Part:
         """Write rows to a new part without publishing them, and count what was written.
 
-        Whatever an earlier attempt staged is abandoned with this: it can never reach the table.
+        What an earlier attempt of this process left staged is removed. What another process left
+        can never reach the table, and shows in :meth:`unused_folders`.
         """
-        path = f"parts/{uuid.uuid4().hex}"
-        self._written_here.add(path)
-        written = Observation()
-        counted = rows.to(self.schema).observe(written, F.count("*").alias("n_rows"))
-        counted.write.format(self._format).save(self._folder.uri(path))
-        return Part(path, written.get["n_rows"])
+        if leftover := _staged.get(self._name):
+            self._folder.remove(leftover)
+        _staged[self._name] = path = _new_path()
+        return self._write(rows, path)
 
     def publish(self, part: Part, **labels) -> None:
-        """Make a staged part the whole table."""
+        """Make the staged part the whole table."""
+        self._unstage(part)
         self._switch(self.version(), [part], labels)
 
     def discard(self, part: Part) -> None:
-        """Remove a part that this very object staged and will not publish."""
-        self._written_here.remove(part.path)
-        self._folder.remove(part.path)
+        """Remove the staged part instead of publishing it."""
+        self._folder.remove(self._unstage(part))
 
     def overwrite(self, rows: DataFrame, **labels) -> Part:
         """Replace the whole table. The rows may be derived from the table itself."""
@@ -141,25 +135,29 @@ class Table:
 
     def append(self, rows: DataFrame, **labels) -> Part:
         """Add rows whose keys, if the table has a key, are new. Missing columns are null."""
-        return self._add(self.stage(rows), labels)
+        live, added = self.version(), self._write(rows, _new_path())
+        if added.n_rows:
+            self._switch(live, self._folded([*live.parts, added]), labels)
+        return added
 
-    def upsert(self, rows: DataFrame, supersedes: Part | None = None, **labels) -> Part:
-        """Insert or replace whole rows, one per key. Only these rows are written.
+    def upsert(self, rows: DataFrame, **labels) -> Part:
+        """Add the rows in place of all stored ones with their keys, and return them as a part.
 
-        ``supersedes`` is a part whose keys are all among them, so that readers can skip it.
+        Only the files that hold such a key are rewritten.
         """
         if not self.key:
             raise ValueError("Only a table with a key can be upserted.")
-        return self._add(replace(self.stage(rows), overrides=True), labels, supersedes)
+        live, changes = self.version(), self._write(rows, _new_path())
+        if changes.n_rows:
+            kept = self._without(live.parts, self.read_parts(changes).select(self.key))
+            self._switch(live, self._folded([*kept, changes]), labels)
+        return changes
 
     def compact(self) -> None:
-        """Rewrite the table as one part, which any Parquet reader can then read by its address."""
+        """Rewrite the table as one folder."""
         if len(self.version().parts) > 1:
             self.overwrite(self.read())
 
-    def address(self, part: Part) -> str:
-        return self._folder.uri(part.path)
-
     def unused_folders(self, kept_versions: int = 1) -> list[str]:
         """The addresses of the parts that none of the newest versions lists."""
         used = self._paths_in_use(kept_versions)
@@ -169,32 +167,64 @@ class Table:
     def release(self, kept_versions: int = KEPT_VERSIONS) -> None:
         """Remove the parts that this very object wrote and none of the newest versions lists."""
         for path in self._written_here - self._paths_in_use(kept_versions):
-            self.discard(Part(path))
+            self._written_here.remove(path)
+            self._folder.remove(path)
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        if not parts:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).format(self._format)
-        return reader.load([self.address(part) for part in parts])
-
-    def _add(self, part: Part, labels: dict, superseded: Part | None = None) -> Part:
-        if part.n_rows:
-            live = self.version()
-            parts = [old for old in live.parts if old != superseded] + [part]
-            if len(parts) > self._max_parts:
-                parts = self._folded(parts)
-            self._switch(live, parts, labels)
-        return part
+    def _write(self, rows: DataFrame, path: str) -> Part:
+        self._written_here.add(path)
+        written = Observation()
+        counted = rows.to(self.schema).observe(written, F.count("*").alias("n_rows"))
+        counted.write.parquet(self._folder.uri(path))
+        return Part(path, written.get["n_rows"])
+
+    def _unstage(self, part: Part) -> str:
+        if _staged.get(self._name) != part.path:
+            raise ValueError(f"{part.path} is not staged, or a later attempt has replaced it.")
+        return _staged.pop(self._name)
+
+    def _without(self, parts: Sequence[Part], keys: DataFrame) -> list[Part]:
+        """Parts that hold the same rows, less those with one of the keys."""
+        files = self._matches_by_file(parts, keys) if parts else {}
+        kept, mixed = [], []
+        for part in parts:
+            root = self._folder.path(part.path)
+            own = {
+                path.removeprefix(root): file
+                for path, file in files.items()
+                if f"{path}/".startswith(f"{root}/")
+            }
+            if whole := sorted(name for name, file in own.items() if not file.n_matched):
+                n_rows = sum(own[name].n_rows for name in whole)
+                kept.append(Part(part.path, n_rows, whole if len(whole) < len(own) else part.files))
+            if partly := [name for name, file in own.items() if 0 < file.n_matched < file.n_rows]:
+                mixed.append(Part(part.path, files=partly))
+            for name in own:
+                del files[root + name]
+        if files:
+            raise RuntimeError(f"{min(files)} was read, but belongs to no part of {self._name}.")
+        if mixed:
+            kept.append(self._write(without_keys(self.read_parts(*mixed), keys), _new_path()))
+        return kept
+
+    def _matches_by_file(self, parts: Sequence[Part], keys: DataFrame) -> dict[str, Row]:
+        """Each file's ``n_rows``, and in ``n_matched`` how many have one of the keys."""
+        stored = self.read_parts(*parts).select(*self.key, "_metadata.file_path")
+        matched = narrowed(stored, keys, exactly=True).selectExpr("file_path", "0", "1")
+        both = stored.selectExpr("file_path", "1 AS n_rows", "0 AS n_matched").union(matched)
+        sums = (F.sum(name).alias(name) for name in ("n_rows", "n_matched"))
+        files = both.groupBy("file_path").agg(*sums).collect()
+        return {unquote(urlsplit(file.file_path).path): file for file in files}
 
     def _folded(self, parts: list[Part]) -> list[Part]:
-        """Rewrite the newest parts as one, stopping at a part much larger than they are."""
+        """If there are too many parts, rewrite the newest as one, up to a much larger one."""
+        if len(parts) <= self._max_parts:
+            return parts
         sizes = [self._folder.n_bytes(part.path) for part in parts]
         start = len(parts) - 2
         while start and sizes[start - 1] <= 4 * sum(sizes[start:]):
             start -= 1
-        folded = self.stage(self.read_parts(*parts[start:]).hint("rebalance"))
-        overrides = any(part.overrides for part in parts[start:])
-        return [*parts[:start], replace(folded, overrides=overrides)]
+        newest = self.read_parts(*parts[start:]).hint("rebalance")
+        return [*parts[:start], self._write(newest, _new_path())]
 
     def _switch(self, live: Version, parts: Sequence[Part], labels: dict) -> None:
         """Publish the successor of ``live``. This fails if another writer has done so since."""
@@ -214,5 +244,9 @@ class Table:
         return {part.path for number in numbers for part in self._load(number).parts}
 
 
+def _new_path() -> str:
+    return f"parts/{uuid.uuid4().hex}"
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"

@@ -5,13 +5,11 @@ from typing import Protocol
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from backissue import schemas
-from backissue.operators.responses import with_earliest_answer
+from backissue.operators.joins import lookup
+from backissue.operators.responses import distinct_responses, of_cycle, with_earliest_answer
 from backissue.sources import download
-from backissue.sources.api import TAXONOMY, ContentApi, Endpoint
+from backissue.sources.api import LISTING, TAXONOMY, Endpoint
 from backissue.sources.dataset import Dataset
 
 # Tasks get this module with their closure, so executors need no copy of the package.
@@ -19,63 +17,44 @@ cloudpickle.register_pickle_by_value(download)
 
 
 class Transport(Protocol):
-    def send(self, requests: DataFrame, endpoint: Endpoint, api: ContentApi) -> DataFrame:
-        """One row of ``schemas.ANSWERS`` per request. A failure or timeout is an empty body."""
+    """The threads of the tasks call ``get`` once for each prepared request, without retries."""
 
+    get: download.Getter
+    is_live: bool
 
-@dataclass(frozen=True)
-class HttpTransport:
-    """Sends the requests from Spark tasks, without retries.
+    def prepare(self, requests: DataFrame, endpoint: Endpoint, cycle_id: int) -> DataFrame:
+        """The requests, perhaps with a struct of ``options`` that ``get`` takes as keywords."""
 
-    The tasks share the API's concurrency, so the limit holds however large the cluster is.
-    """
 
+@dataclass(frozen=True)
+class HttpTransport:
     get: download.Getter = download.http_get
+    is_live = True
 
-    def send(self, requests: DataFrame, endpoint: Endpoint, api: ContentApi) -> DataFrame:
-        import pyarrow
-
-        cores = requests.sparkSession.sparkContext.defaultParallelism
-        n_tasks, n_threads = share_out(api.concurrency, cores)
-        timeout, pause = api.timeout_ms(endpoint) / 1000, api.batch_pause_ms / 1000
-        get, arrow_schema = self.get, to_arrow_schema(schemas.ANSWERS)
-
-        def answer_all(batches):
-            rows = (row for batch in batches for row in batch.to_pylist())
-            for answers in download.download(rows, get, n_threads, timeout, pause):
-                yield pyarrow.RecordBatch.from_pylist(answers, arrow_schema)
-
-        return requests.repartition(n_tasks, "request_id").mapInArrow(answer_all, schemas.ANSWERS)
+    def prepare(self, requests: DataFrame, endpoint: Endpoint, cycle_id: int) -> DataFrame:
+        return requests
 
 
 @dataclass(frozen=True)
 class RecordedTransport:
-    """Answers each id with its earliest response in the logs, to rehearse a load without the API.
+    """Answers from the response logs, to rehearse a load without the API.
 
-    The id of a taxonomy request is its cycle. Unless ``times_out`` is false, a response that took
-    longer than the API's timeout is lost.
+    An article gets its earliest response and the taxonomy that of the cycle. A listing comes in
+    pages, and gets every page of the cycle.
     """
 
     logs: Dataset
-    times_out: bool = True
+    get = staticmethod(download.replay)
+    is_live = False
 
-    def send(self, requests: DataFrame, endpoint: Endpoint, api: ContentApi) -> DataFrame:
+    def prepare(self, requests: DataFrame, endpoint: Endpoint, cycle_id: int) -> DataFrame:
         log = self.logs.read(endpoint.table)
         if endpoint == TAXONOMY:
             log = log.selectExpr("*", "string(cycle_id) AS request_id", "cycle_id AS response_id")
-        answers = with_earliest_answer(requests, log)
-        is_late = f"{self.times_out} AND elapsed_ms > {api.timeout_ms(endpoint)}"
-        now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-        return answers.withColumns(
-            {
-                "fetched_at": F.coalesce("fetched_at", now),
-                "http_status": F.expr(f"if({is_late}, null, http_status)"),
-                "body": F.expr(f"if({is_late}, '', nvl(body, ''))"),
-            }
-        ).selectExpr(*schemas.ANSWERS.names)
-
-
-def share_out(concurrency: int, cores: int) -> tuple[int, int]:
-    """Tasks, at most one per core, and threads per task that multiply to ``concurrency``."""
-    n_tasks = max(n for n in range(1, min(concurrency, cores) + 1) if concurrency % n == 0)
-    return n_tasks, concurrency // n_tasks
+        if endpoint == LISTING:
+            pages = of_cycle(log, cycle_id)
+            found = lookup(distinct_responses(pages), requests, "request_id", spread_by="response_id")
+            answers = found.unionByName(requests.join(pages, "request_id", "left_anti"), True)
+        else:
+            answers = with_earliest_answer(requests, log)
+        return answers.selectExpr(*requests.columns, "struct(http_status, elapsed_ms, body) options")

@@ -10,6 +10,8 @@ from backissue.session import set_defaults
 from backissue.sources.dataset import Dataset
 from backissue.sources.table import Table
 
+STATE_PARTITIONS = 200
+
 # Without a watermark the state keeps growing, so it belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,8 +56,14 @@ class StreamJob(ABC):
             table.overwrite(rows)
         return table.read()
 
-    def start(self, interval_seconds: float | None = None) -> StreamingQuery:
-        """Look for new files at an interval, or, without one, stop after those that are there."""
+    def start(
+        self, interval_seconds: float | None = None, state_partitions: int = STATE_PARTITIONS
+    ) -> StreamingQuery:
+        """Look for new files at an interval, or, without one, stop after those that are there.
+
+        ``state_partitions`` applies unless the session sets its shuffle partitions. The checkpoint
+        keeps the number of the first start for good, so size it for the data to come.
+        """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             self.write_batch(batch, batch_id)
@@ -74,14 +82,14 @@ class StreamJob(ABC):
 
         # A query copies the session's settings as it starts, so they can be taken back at once.
         spark = self.inbox.spark
-        one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-        applied = set_defaults(spark, _STATE_SETTINGS | one_store_per_core)
+        partitions = {"spark.sql.shuffle.partitions": state_partitions}
+        applied = set_defaults(spark, _STATE_SETTINGS | partitions)
         try:
             return writer.start()
         finally:
             for name in applied:
                 spark.conf.unset(name)
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int = STATE_PARTITIONS) -> None:
         """Process all files that have arrived since the last run, then stop."""
-        self.start().awaitTermination()
+        self.start(None, state_partitions).awaitTermination()

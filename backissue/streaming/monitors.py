@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backissue.functions.times import slot_of
+from backissue.operators.joins import narrowed
+from backissue.operators.ordered import OrderedGroups
 from backissue.operators.records import with_verdict
 from backissue.operators.responses import has_no_body, without_copies
 from backissue.schemas import DOUBLE, LONG, TIME, columns
+from backissue.sources.dataset import Dataset
+from backissue.sources.table import Table
 from backissue.streaming.job import StreamJob
 
 STALL_SECONDS = 300
 
+_SLOTS = columns(run_id=LONG, slot=LONG, first_at=TIME, last_at=TIME, n_batches=LONG, n_done=LONG)
+
 
 class FetchHealth(StreamJob):
     """Keeps the article endpoint's failure rate and mean response time for sliding hours.
@@ -48,15 +54,19 @@ class FetchHealth(StreamJob):
 class LoadSessions(StreamJob):
     """Splits each load into sessions at pauses of more than ``STALL_SECONDS``.
 
-    The table sums up each run's batches per slot of that length. A slot cannot hold a stall, so
-    sessions are whole slots, and a late batch that joins two sessions changes just one row.
+    A second table sums up each run's batches per slot of that length. A slot cannot hold a stall,
+    so sessions are whole slots. Whenever a run's slots change, its sessions are published anew.
     """
 
     inputs = ("batch_log",)
     schema = columns(
-        run_id=LONG, slot=LONG, first_at=TIME, last_at=TIME, n_batches=LONG, n_done=LONG
+        run_id=LONG, first_finished_at=TIME, last_finished_at=TIME, n_batches=LONG, n_done=LONG
     )
-    key = ("run_id", "slot")
+    key = ("run_id",)
+
+    def __init__(self, inbox: Dataset, location: str):
+        super().__init__(inbox, location)
+        self._slots = Table(inbox.spark, f"{location}/slots", _SLOTS, ("run_id", "slot"))
 
     def stream(self) -> DataFrame:
         batches = self.inbox.read_stream("batch_log").dropDuplicates(["batch_id"])
@@ -67,12 +77,18 @@ class LoadSessions(StreamJob):
             F.sum("n_rows").alias("n_done"),
         )
 
-    def result(self) -> DataFrame:
-        # However many batches a run has, it has at most 288 slots a day.
-        in_run = "OVER (PARTITION BY run_id ORDER BY slot)"
-        stalled = f"first_at - lag(last_at) {in_run} > INTERVAL {STALL_SECONDS} SECONDS"
-        slots = self.table.read().selectExpr("*", f"{stalled} AS stalled")
-        slots = slots.selectExpr("*", f"count_if(stalled) {in_run} AS session_no")
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        changed = self._slots.upsert(batch)
+        if changed.n_rows:
+            runs = self._slots.read_parts(changed).select("run_id")
+            self.table.upsert(self._sessions(narrowed(self._slots.read(), runs)))
+        self._slots.release()
+
+    @staticmethod
+    def _sessions(slots: DataFrame) -> DataFrame:
+        runs = OrderedGroups.of(slots, ["run_id"], ["slot"]).scan(previous={"before": "last_at"})
+        stalls = f"if(first_at - before > INTERVAL {STALL_SECONDS} SECONDS, 1, 0)"
+        slots = runs.scan(running={"session_no": stalls}).rows
         sessions = slots.groupBy("run_id", "session_no").agg(
             F.min("first_at").alias("first_finished_at"),
             F.max("last_at").alias("last_finished_at"),

@@ -33,5 +33,6 @@ def replay(
             files = f"waiting/{table}/delivery={delivery}"
             if work.exists(files):
                 work.rename(files, f"{inbox.path(table)}/delivery={delivery}")
-        make_job(inbox, location).catch_up()
+        # This checkpoint ends with the replay, so it can be sized for the cores of the moment.
+        make_job(inbox, location).catch_up(data.spark.sparkContext.defaultParallelism)
     return make_job(inbox, location).result()

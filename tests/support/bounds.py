@@ -43,7 +43,7 @@ def approx_rubric_reach(rows, t):
 
 
 def related_articles(rows, t):
-    assert_most_similar(rows, read.rubrics_by_article(t.rubrics_objects), min_share=0.99)
+    assert_most_similar(rows, read.rubrics_by_article(t.rubrics_objects), min_share=1)
 
 
 def assert_most_similar(rows, sets, min_share):
@@ -109,7 +109,15 @@ def fill_missing_projects(rows, t):
 
 
 def discover_topics(rows, t):
-    ids = {article["obj_id"] for article in read.loaded(t.articles)}
+    _assert_topics(rows, {article["obj_id"] for article in read.loaded(t.articles)})
+
+
+def feature_topics(rows, t):
+    _assert_topics(rows, {article["article_id"] for article in t.feature_articles})
+    assert any(row["is_candidate"] for row in rows) or not t.feature_articles
+
+
+def _assert_topics(rows, ids):
     assert len(grouped(rows, "topic_id")) == len(rows)
     for row in rows:
         assert row["keywords"] and row["example_id"] in ids

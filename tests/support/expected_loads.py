@@ -2,7 +2,8 @@
 
 import hashlib
 from collections import Counter
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
+from types import SimpleNamespace
 
 from backissue.schemas import ARTICLES, PAYLOAD_COLUMNS
 from tests.support import reading as read
@@ -145,10 +146,52 @@ def initial_load(t):
         yield pick(row, "obj_id migration_status title url release_date") | {"n_rubrics": n_rubrics}
 
 
-def resume_article_load(t):
+def _in_time(response, timeout):
+    is_late = (response.get("elapsed_ms") or 0) > timeout
+    return response | {"http_status": None, "body": ""} if is_late else response
+
+
+def _fetched_backlog(t):
+    """The rows, in order, that a load through the API settles."""
+    api = SimpleNamespace(article_responses=[_in_time(row, 30000) for row in t.article_responses])
     done = {row["obj_id"] for row in t.articles if row["migration_status"] is not None}
-    table = _table(load_articles(t))
-    backlog = [table[obj_id] for obj_id in sorted(table.keys() - done)]
+    table = _table(_load(api, t.articles, t.rubrics_objects))
+    return [table[obj_id] for obj_id in sorted(table.keys() - done)]
+
+
+def batched_article_load(t):
+    backlog = _fetched_backlog(t)
+    for i, rows in enumerate(batched(backlog, 50)):
+        statuses = Counter(row["migration_status"] for row in rows)
+        yield {
+            "batch_no": i + 1,
+            "first_id": rows[0]["obj_id"],
+            "last_id": rows[-1]["obj_id"],
+            "n_rows": len(rows),
+            "n_success": statuses["success"],
+            "n_error": statuses["error"],
+            "n_done": 50 * i + len(rows),
+            "backlog": len(backlog),
+        }
+
+
+def refetch_candidates(t):
+    links = grouped((link for link in bulk_append(t) if link["kind"] == "article"), "object_id")
+    stored, rows = read.rubrics_by_article(t.rubrics_objects), []
+    for obj_id, article in sorted(_table(read.loaded(t.articles)).items()):
+        known = read.long_time(article["date_modified"]) or read.short_time(article["release_date"])
+        times = filter(None, (read.long_time(link["datetime"]) for link in links[obj_id]))
+        listed = max(times, default=None)
+        n_new = len({link["rubric_id"] for link in links[obj_id]} - stored[obj_id])
+        if (is_relisted := known and listed and listed > known) or n_new:
+            row = {"obj_id": obj_id, "seq_no": 0, "reason": "relisted" if is_relisted else "refiled"}
+            rows.append(row | {"known_at": known, "listed_at": listed, "n_new_rubrics": n_new})
+    rows.sort(key=lambda row: (row["reason"], str(row["listed_at"] or "")), reverse=True)
+    return [row | {"seq_no": seq_no} for seq_no, row in enumerate(rows, start=1)]
+
+
+def resume_article_load(t):
+    backlog = _fetched_backlog(t)
     for i, row in enumerate(backlog):
         yield {
             "obj_id": row["obj_id"],
@@ -168,27 +211,25 @@ def restart_link_refresh(t):
 
 
 def land_live_responses(t):
-    documents = [dict(r, request_id=str(r["cycle_id"])) for r in t.taxonomy_responses]
-    documents = [row | {"response_id": row["cycle_id"]} for row in documents]
-    first_cycle = min((row["cycle_id"] for row in documents), default=1)
+    cycle_id = min((row["cycle_id"] for row in t.listing_responses), default=1)
+    documents = {str(row["cycle_id"]): [row] for row in t.taxonomy_responses}
+    pages = answers(row for row in t.listing_responses if row["cycle_id"] == cycle_id)
+    firsts = {obj_id: own[:1] for obj_id, own in answers(t.article_responses).items()}
     pending = [row["obj_id"] for row in t.articles if row["migration_status"] is None]
-    for endpoint, path, timeout, responses, ids in (
-        ("taxonomy", "/rubricator.json", 5000, documents, [str(first_cycle)]),
-        ("listing", "/rubricator/{}.json", 5000, t.listing_responses, [r["id"] for r in t.rubrics]),
-        ("article", "/object/article-{}.json", 30000, t.article_responses, pending),
+    for endpoint, path, timeout, answered, ids in (
+        ("taxonomy", "/rubricator.json", 5000, documents, [str(cycle_id)]),
+        ("listing", "/rubricator/{}.json", 5000, pages, [row["id"] for row in t.rubrics]),
+        ("article", "/object/article-{}.json", 30000, firsts, pending),
     ):
-        answered = answers(responses)
         for request_id in ids:
-            first = next(iter(answered[request_id]), {})
-            in_time = {} if (first.get("elapsed_ms") or 0) > timeout else first
-            yield {
-                "endpoint": endpoint,
-                "request_id": request_id,
-                "url": _BASE_URL + path.format(request_id),
-                "http_status": in_time.get("http_status"),
-                "elapsed_ms": first.get("elapsed_ms"),
-                "body": in_time.get("body") or "",
-            }
+            for response in answered.get(request_id, [{}]):
+                yield {
+                    "endpoint": endpoint,
+                    "request_id": request_id,
+                    "url": _BASE_URL + path.format(request_id),
+                    "http_status": _in_time(response, timeout).get("http_status"),
+                    "body": _in_time(response, timeout).get("body") or "",
+                }
 
 
 def read_json_documents(t):
@@ -205,7 +246,7 @@ def read_json_documents(t):
 
 def synthetic_roots(t):
     for row in t.taxonomy_responses:
-        for i, name in enumerate(read.document(row["body"]) or {}):
+        for i, name in enumerate(read.document(row["body"]) if read.tree(row["body"]) else {}):
             root = {"id": f"{i}-up", "parent_id": None, "title": name, "uri": f"/{name}/"}
             yield pick(row, "cycle_id") | root
 

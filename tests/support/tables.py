@@ -19,7 +19,7 @@ def write_file(path, table, rows):
 
 
 def write_tables(folder, **tables):
-    """Write all seven input tables; those not given are empty."""
+    """Write all input tables; those not given are empty."""
     for table in schemas.BY_TABLE:
         write_file(f"{folder}/{table}.parquet", table, tables.get(table, []))
     return str(folder)

@@ -1,10 +1,14 @@
 import json
+import uuid
 
 import pytest
 
 from backissue.cli import main
+from backissue.sources.database import Database
 from tests.support import odd_tables
-from tests.support.tables import write_file
+from tests.support.expected import assert_right
+from tests.support.tables import rows_of, write_file
+from tests.test_fetching import publish
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -41,8 +45,24 @@ def test_exports_and_streams_write_where_they_are_told(spark, folders, tmp_path)
     main(["export", "typed-articles", "--data", folders["odd"], "--output", f"{tmp_path}/typed"])
     main(["stream", "load-sessions", "--data", str(tmp_path), "--output", f"{tmp_path}/sessions"])
 
-    assert spark.read.parquet(f"{tmp_path}/typed/parts/*").count() == 6
-    assert not spark.read.parquet(f"{tmp_path}/sessions/table/parts/*").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/typed").count() == 6
+    sessions = spark.read.parquet(f"{tmp_path}/sessions/table/parts/*")
+    assert_right("stream_load_sessions", rows_of(sessions), folders["odd"])
+
+
+def test_each_stage_runs_against_the_api_and_a_poll_feeds_the_database(spark, tmp_path, capsys):
+    site, url = tmp_path / "api", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    live = ["--data", str(tmp_path / "data"), "--base-url", site.as_uri()]
+    publish(site, "rubricator.json", {"topics": [{"id": "a é"}]})
+    publish(site, "rubricator/a é.json", odd_tables.listed(1))
+    publish(site, "object/article-1.json", {"obj_id": 1, "title": "First"})
+
+    for command in ("rubrics", "links", "articles"):
+        assert main([command, *live]) == 0
+    assert printed(capsys)[-1]["counts"] == {"n_new": 1, "n_pending": 1}
+
+    main(["poll", *live, "--cycles", "1", "--jdbc-url", url])
+    assert Database(spark, url).read("articles", ["obj_id", "title"], "obj_id").first() == ("1", "First")
 
 
 def test_the_help_describes_every_query(capsys):

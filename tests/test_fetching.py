@@ -1,27 +1,52 @@
 """Requests and landing. The API is a folder behind file: URLs or a function, never a server."""
 
+import http.client
 import io
 import json
 import threading
 import time
-import urllib.error
-import urllib.request
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from backissue import schemas
 from backissue.jobs import cycle
 from backissue.jobs.articles import load_articles, requeue_failed
 from backissue.plans import monitoring, quality
-from backissue.sources.api import ARTICLE, ContentApi
+from backissue.sources import download
+from backissue.sources.api import ARTICLE, LISTING, ContentApi
 from backissue.sources.archive import Archive
-from backissue.sources.download import download, http_get
-from backissue.sources.feeds import LandedFeed, LiveFeed
-from backissue.sources.transport import HttpTransport, RecordedTransport, share_out
+from backissue.sources.download import BatchFiles, Downloader, http_get
+from backissue.sources.feeds import LandedFeed, LiveFeed, share_out
+from backissue.sources.transport import HttpTransport, RecordedTransport
 from tests.support.odd_tables import listed
 from tests.support.tables import assert_same_rows, frame, rows_of
 
 
+@pytest.fixture
+def wire(monkeypatch):
+    """Stands in for the sockets: it plays the ``answers`` and keeps what each one was ``sent``."""
+    wire = SimpleNamespace(answers=[], sent=[])
+
+    def connect(connection):
+        wire.sent.append([])
+        connection.sock = SimpleNamespace(
+            sendall=wire.sent[-1].append, makefile=lambda mode: wire.answers.pop(0), close=list
+        )
+
+    monkeypatch.setattr(http.client.HTTPSConnection, "connect", connect)
+    monkeypatch.setattr(download.urllib.request, "getproxies", dict)
+    monkeypatch.setattr(download, "_connections", {})
+    return wire
+
+
+def http_answer(status, body, stream=io.BytesIO):
+    return stream(f"HTTP/1.1 {status} -\r\nContent-Length: {len(body)}\r\n\r\n".encode() + body)
+
+
 def publish(site, path, value):
     (site / path).parent.mkdir(parents=True, exist_ok=True)
     (site / path).write_text(json.dumps(value))
@@ -32,40 +57,58 @@ def statuses(archive):
     return {row.obj_id: (row.migration_status, row.title) for row in rows}
 
 
-def test_a_batch_is_sent_at_once_and_batches_are_apart():
-    together, started = threading.Barrier(4, timeout=10), []
+def test_a_batch_is_sent_at_once_and_saved_before_the_next(tmp_path):
+    together, started, n_saved = threading.Barrier(4, timeout=10), [], []
 
     def get(url, timeout):
         started.append(time.monotonic())
+        n_saved.append(len(list(tmp_path.iterdir())))
         together.wait()
         return 200, url.upper()
 
-    batches = list(download([{"url": letter} for letter in "abcdefgh"], get, 4, 1, pause=0.1))
+    files = BatchFiles(str(tmp_path), to_arrow_schema(schemas.LANDED))
+    requests = [{"url": letter, "batch_id": i // 4} for i, letter in enumerate("abcdefgh")]
 
-    assert ["".join(answer["body"] for answer in batch) for batch in batches] == ["ABCD", "EFGH"]
-    assert started[4] - started[3] >= 0.1
+    Downloader(get, 4, timeout=1, pause=0.1, labels={}, answers=files).land(requests)
 
+    batches = [pq.read_table(path)["body"].to_pylist() for path in sorted(tmp_path.iterdir())]
+    assert batches == [list("ABCD"), list("EFGH")]
+    assert started[4] - started[3] >= 0.1 and n_saved == [0] * 4 + [1] * 4
 
-def test_the_body_of_an_error_status_is_kept(monkeypatch):
-    def refuse(url, timeout):
-        raise urllib.error.HTTPError(url, 500, "", {}, io.BytesIO("тело".encode() + b"\xff"))
 
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+def test_the_body_of_an_error_status_is_kept(wire):
+    wire.answers.append(http_answer(500, "тело".encode() + b"\xff"))
 
     assert http_get("https://api.example/", 1) == (500, "тело\ufffd")
 
 
-def test_an_answer_that_trickles_in_times_out(monkeypatch):
+def test_an_answer_that_trickles_in_times_out(wire):
     class Trickle(io.BytesIO):
         def read1(self, size):
             time.sleep(0.02)
             return b"x"
 
-    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Trickle())
+    wire.answers.append(http_answer(200, b"x" * 100, Trickle))
+
+    with pytest.raises(TimeoutError):
+        http_get("https://api.example/", 0.1)
+
 
-    ((answer,),) = download([{"url": "https://api.example/"}], http_get, 1, timeout=0.1, pause=0)
+def test_ids_are_quoted_on_the_wire_and_connections_are_used_until_they_close(wire):
+    wire.answers += [http_answer(200, b"1"), http_answer(200, b"2"), io.BytesIO()]
+    wire.answers.append(http_answer(200, b"3"))
 
-    assert (answer["http_status"], answer["body"]) == (None, "")
+    bodies = [http_get(f"https://api.example/?to=/{name}", 1)[1] for name in ("7 é", "b", "c")]
+
+    assert bodies == ["1", "2", "3"]
+    assert [len(requests) for requests in wire.sent] == [3, 1]
+    assert wire.sent[0][0].startswith(b"GET /?to=/7%20%C3%A9 HTTP/1.1")
+
+
+@pytest.mark.parametrize("base_url", ["hdfs://cluster/api", "api.example", "https://"])
+def test_a_base_url_that_cannot_work_is_refused(base_url):
+    with pytest.raises(ValueError, match="address"):
+        ContentApi(base_url)
 
 
 @pytest.mark.parametrize("cores", [1, 8, 4000])
@@ -76,7 +119,7 @@ def test_tasks_and_threads_multiply_to_the_concurrency(concurrency, cores):
     assert n_tasks <= cores and n_tasks * n_threads == concurrency
 
 
-def test_concurrency_is_limited_across_tasks_and_failures_are_rows(spark):
+def test_concurrency_is_limited_across_tasks_and_failures_are_rows(spark, tmp_path):
     def get(url, timeout):
         if url.endswith("7.json"):
             raise ConnectionResetError
@@ -84,11 +127,11 @@ def test_concurrency_is_limited_across_tasks_and_failures_are_rows(spark):
         time.sleep(0.05)
         return 200, json.dumps([start, time.time()])
 
-    api = ContentApi(concurrency=6, batch_pause_ms=0)
+    api = ContentApi(concurrency=6, batch_pause_ms=0, batch_size=10)
     ids = [str(i) for i in range(120)]
+    feed = LiveFeed(spark, str(tmp_path), api, HttpTransport(get))
 
-    answers = HttpTransport(get).send(api.requests(ARTICLE, frame(spark, id=ids)), ARTICLE, api)
-    answers = answers.collect()
+    answers = feed.fetch(ARTICLE, frame(spark, id=ids), cycle_id=1).collect()
 
     assert sorted(row.request_id for row in answers) == sorted(ids)
     assert all((row.body == "") == row.request_id.endswith("7") for row in answers)
@@ -103,41 +146,55 @@ def test_tasks_that_are_lost_halfway_still_land_one_answer_per_id(spark, tmp_pat
             raise MemoryError
         return 200, f"attempt {attempt}"
 
-    ids = [str(i) for i in range(40)]
-    feed = LiveFeed(spark, str(tmp_path), ContentApi(concurrency=2), HttpTransport(get))
+    ids, api = [str(i) for i in range(40)], ContentApi(concurrency=2, batch_size=4)
+    feed = LiveFeed(spark, str(tmp_path), api, HttpTransport(get))
 
     landed = feed.fetch(ARTICLE, frame(spark, id=ids), cycle_id=1).collect()
 
     assert sorted(row.request_id for row in landed) == sorted(ids)
-    assert "attempt 1" in {row.body for row in landed}
-    assert monitoring.load_progress(spark, str(tmp_path)).first().n_done == len(ids)
+    assert {row.body for row in landed} == {"attempt 0", "attempt 1"}, "saved batches are kept"
+    progress = monitoring.load_progress(spark, str(tmp_path)).collect()
+    assert sorted(row.n_done for row in progress) == list(range(4, 41, 4))
+    assert 0 <= monitoring.run_summary(spark, str(tmp_path)).first().fetch_share <= 1
 
 
 def test_a_load_that_crashes_goes_on_without_repeating_a_saved_request(spark, odd, tmp_path):
-    class Crashing:
-        n_calls = 0
-
-        def send(self, requests, endpoint, api):
-            self.n_calls += 1
-            if self.n_calls == 2:
-                raise ConnectionError
-            return RecordedTransport(odd, times_out=False).send(requests, endpoint, api)
+    class Crashing(RecordedTransport):
+        @staticmethod
+        def get(url, timeout, **recorded):
+            if url.endswith("-60.json"):
+                raise MemoryError("out of memory")
+            return download.replay(url, timeout, **recorded)
 
     unbroken, broken = (Archive.branch(odd, "rubrics_objects", "articles") for _ in range(2))
     n_pending = load_articles(unbroken, LandedFeed(odd)).counts["n_pending"]
-    feed = LiveFeed(spark, str(tmp_path), ContentApi(), Crashing(), requests_per_save=6)
-    with pytest.raises(ConnectionError):
-        load_articles(broken, feed, cycle_id=1)
+    api = ContentApi(article_timeout_ms=60_000, concurrency=1, batch_size=3)
+    with pytest.raises(Exception, match="out of memory"):
+        load_articles(broken, LiveFeed(spark, str(tmp_path), api, Crashing(odd)), cycle_id=1)
 
+    feed = LiveFeed(spark, str(tmp_path), api, RecordedTransport(odd))
     load_articles(Archive(spark, broken.location), feed, cycle_id=2)
 
     saved = feed.saved(ARTICLE).collect()
-    assert {row.cycle_id for row in saved} == {1, 2}
+    assert sorted(row.cycle_id for row in saved) == [1] * 6 + [2] * 6
     assert len({row.request_id for row in saved}) == len({row.response_id for row in saved})
     assert len({row.request_id for row in saved}) == len(saved) == n_pending
     assert_same_rows(rows_of(broken.articles.read()), rows_of(unbroken.articles.read()))
 
 
+def test_every_page_of_a_listing_lands_in_the_folder_of_its_cycle(spark, odd, tmp_path, capsys):
+    feed = LiveFeed(spark, str(tmp_path), ContentApi(), RecordedTransport(odd))
+    for cycle_id in (1, 7):
+        feed.listings(cycle_id, frame(spark, id=["10", "13"]))
+
+    landed = LandedFeed(feed.landing).listings(7, frame(spark, id=["10", "13"]))
+
+    recorded = odd.read(LISTING.table).where("cycle_id = 7 AND request_id = '10'").collect()
+    assert sorted(row.body for row in landed.collect()) == ["", *sorted(r.body for r in recorded)]
+    landed.explain()
+    assert "PartitionFilters: [isnotnull(cycle_id" in capsys.readouterr().out
+
+
 def test_polling_builds_the_archive_and_then_fetches_only_what_is_pending(spark, tmp_path):
     site, home = tmp_path / "api", str(tmp_path / "archive")
     archive = Archive(spark, home)
@@ -165,8 +222,8 @@ def test_polling_builds_the_archive_and_then_fetches_only_what_is_pending(spark,
 
 
 def test_polling_records_and_outlives_cycles_that_raise(spark, tmp_path):
-    class Broken:
-        def send(self, requests, endpoint, api):
+    class Broken(HttpTransport):
+        def prepare(self, requests, endpoint, cycle_id):
             raise PermissionError
 
     archive = Archive(spark, str(tmp_path))

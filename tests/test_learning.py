@@ -1,6 +1,8 @@
 """The queries that learn, on made-up articles with planted vocabularies."""
 
+import itertools
 import random
+import string
 
 from backissue.plans import editorial, suggestions
 from tests.support.odd_tables import article, link, listed, listing
@@ -24,12 +26,31 @@ def test_the_theme_without_a_rubric_is_the_candidate(spark, tmp_path):
     links += [link(theme, row["obj_id"]) for theme, row in planted if theme != "chess"]
     folder = write_tables(tmp_path, articles=[row for _, row in planted], rubrics_objects=links)
 
-    topics = rows_of(suggestions.discover_topics(spark, folder, n_topics=16))
+    topics = rows_of(suggestions.discover_topics(spark, folder))
 
     assert {topic["keywords"][0][:-1] for topic in topics} >= set(THEMES)
     assert {topic["keywords"][0][:-1] for topic in topics if topic["is_candidate"]} == {"chess"}
 
 
+def test_a_theme_of_rare_words_is_found_in_a_wide_vocabulary(spark, tmp_path):
+    dice = random.Random(2)
+    spelled = map("".join, itertools.product(string.ascii_lowercase, repeat=4))
+    texts = [[] for _ in range(2000)]
+    for word in itertools.islice(spelled, 55_000):
+        for text in dice.sample(texts, dice.choice([5, 6, 25])):
+            text.append(word)
+    for text in texts[:50]:
+        text += [f"comet{ending}" for ending in dice.sample(string.ascii_lowercase[:20], 8)]
+    articles = [article(str(i), full_text=" ".join(text)) for i, text in enumerate(texts)]
+    links = [link(str(i % 7), str(i)) for i in range(len(texts))]
+    folder = write_tables(tmp_path, articles=articles, rubrics_objects=links)
+
+    (topic,) = suggestions.discover_topics(spark, folder).where("n_articles >= 10").collect()
+
+    assert topic.is_candidate and topic.n_articles == 50
+    assert {keyword[:-1] for keyword in topic.keywords} == {"comet"}
+
+
 def test_suggestions_are_right_and_ignore_the_held_out_labels(spark, tmp_path):
     themes = {row["obj_id"]: theme for theme, row in planted_articles()}
     articles = [row for _, row in planted_articles()]

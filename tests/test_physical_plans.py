@@ -1,10 +1,38 @@
 """The properties of the plans that matter on large tables."""
 
+import random
 import re
 
 import pytest
 
 from tests.support.expected import QUERIES
+from tests.support.odd_tables import article, link, listing, response
+from tests.support.tables import write_tables
+
+N_BULKY_ROWS, BULKY_BYTES = 200, 20_000
+
+
+@pytest.fixture(scope="module")
+def bulky_tables(tmp_path_factory):
+    """Made-up rows whose bulk does not compress. Only two of the articles have responses."""
+    dice = random.Random(1)
+    bulk = ["".join(dice.choices("0123456789+-*/%", k=BULKY_BYTES)) for _ in range(N_BULKY_ROWS)]
+    answers = [response(str(i % 2), i, {"obj_id": i % 2, "title": b}) for i, b in enumerate(bulk)]
+    listings = [listing(1, "10", [{"id": b}]) for b in bulk]
+    articles = [article(str(i), full_text=f"some words {b}") for i, b in enumerate(bulk, start=1)]
+    return write_tables(
+        tmp_path_factory.mktemp("bulky"),
+        articles=[article("0", None), *articles],
+        rubrics_objects=[link("10", row["obj_id"]) for row in articles],
+        article_responses=answers + answers[:1],
+        listing_responses=listings + listings[:1],
+    )
+
+
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
 @pytest.fixture
@@ -56,3 +84,26 @@ def test_every_window_is_within_a_range_or_over_range_summaries(plan_of, name):
 @pytest.mark.parametrize("name", ["new_article_ids", "orphan_audit", "reconcile_articles"])
 def test_no_table_is_broadcast_against_the_size_limit(plan_of, name):
     assert "Broadcast" not in plan_of(name)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bulk_append",
+        "canonical_json",
+        "drain_pending",
+        "explode_links",
+        "json_field_as_text",
+        "parse_array_or_empty",
+        "parse_article_responses",
+        "suggest_rubrics",
+        "update_by_key",
+    ],
+)
+def test_bodies_and_texts_stay_where_they_are_read(spark, bulky_tables, name):
+    before = shuffled_bytes(spark)
+
+    QUERIES[name](spark, bulky_tables).write.format("noop").mode("append").save()
+
+    assert shuffled_bytes(spark) - before < 0.1 * N_BULKY_ROWS * BULKY_BYTES

@@ -12,25 +12,36 @@ from tests.support.tables import rows_of
 def results(request, spark, folders):
     """Run the selected cases side by side, since a small query mostly waits for the scheduler."""
 
-    def run(name, tables):
-        return rows_of(QUERIES[name](spark, folders[tables]))
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def run(name, tables, is_large=False):
+        return rows_of(QUERIES[name](as_if_large if is_large else spark, folders[tables]))
 
     selected = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    yield {item: pool.submit(run, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def rows(request, results):
+    return results[request.node].result()
+
+
 @pytest.mark.parametrize("tables", ["generated", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_returns_the_right_rows(results, folders, name, tables):
-    rows = results[name, tables].result()
-
+def test_query_returns_the_right_rows(rows, folders, name, tables):
     assert_right(name, rows, folders[tables])
     assert rows or tables != "generated"
 
 
+@pytest.mark.parametrize(("tables", "is_large"), [("odd", True)])
+@pytest.mark.parametrize("name", QUERIES)
+def test_the_plan_for_large_tables_returns_the_same(rows, folders, name, tables, is_large):
+    assert_right(name, rows, folders[tables])
+
+
 @pytest.mark.parametrize("tables", ["outage"])
 @pytest.mark.parametrize(
     "name",
@@ -49,5 +60,5 @@ def test_query_returns_the_right_rows(results, folders, name, tables):
         "upsert_modified_articles",
     ],
 )
-def test_an_outage_is_not_taken_for_a_deletion(results, folders, name, tables):
-    assert_right(name, results[name, tables].result(), folders[tables])
+def test_an_outage_is_not_taken_for_a_deletion(rows, folders, name, tables):
+    assert_right(name, rows, folders[tables])

@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 
 from backissue.functions import strict_json
 from backissue.functions.strict_json import with_parsed
+from backissue.operators.taxonomy import numbered_nodes
 from tests.support import reading
 from tests.support.tables import frame, rows_of
 
-_KEYS = st.sampled_from(["id", "kind", "Id", "a b", "é", "<", ""])
+_KEYS = st.sampled_from(["id", "kind", "Id", "a b", "é", "<", "", "😀", "Ａ", "\uffff", "\uffff😀"])
 _SCALARS = (
     st.none()
     | st.booleans()
@@ -69,6 +70,26 @@ def test_stored_form_and_text_of_each_kind_of_value(spark):
     assert found == [[stored, text] for _, stored, text in cases]
 
 
+def test_keys_are_sorted_by_code_point_at_every_depth(spark):
+    keys = ["😀", "Ａ", "\ue000", "\uffff", "\uffff ", "\uffff\uffff😀", "a😀", "aＡ", "\U00010000", "z"]
+    body = json.dumps({key: [dict.fromkeys(keys, key), 1.5] for key in keys})
+
+    parser, value = strict_json.parse("body", "variant"), strict_json.compact_json("parsed")
+
+    assert evaluate(spark, [body], parser, value) == [reading.compact(reading.strict(body))]
+
+
+def test_a_tree_is_flattened_as_deep_as_it_can_be_parsed_and_is_an_error_beyond(spark):
+    def flattened(depth, end="}"):
+        body = '{"a": [' + '{"id": "]\\"[", "childs": [' * (depth - 1) + "{}" + "]}" * (depth - 1)
+        return numbered_nodes(frame(spark, cycle_id=[7], body=[f"{body}]{end}"])).count()
+
+    assert flattened(499) == 500
+    assert flattened(600, end="") == 0, "a cut document is malformed, however deep it is"
+    with pytest.raises(Exception, match="cycle 7 nests too deep"):
+        flattened(500)
+
+
 def test_numbers_in_entries_read_the_same_as_in_documents(spark):
     numbers = ["-0", "-0.0", "1.0", "1e3", "1E-7", "0.00000010", "123456789.50", "9" * 25]
     bodies = [f'{{"id": {number}}}' for number in numbers]

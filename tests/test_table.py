@@ -1,4 +1,5 @@
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -70,10 +71,11 @@ def test_an_empty_extract_or_a_broken_key_is_refused(spark, open_table, ids):
     assert content(table.read()) == [("a", "old")]
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_any_mix_of_appends_and_upserts_matches_a_dictionary(spark, open_table):
     dice, table = random.Random(3), open_table(max_parts=3)
     expected = {f"k{i}": dice.randbytes(200).hex() for i in range(300)}
-    base = table.overwrite(titles(spark, **expected))
+    base = table.overwrite(titles(spark, **expected).repartition(10))
     for step in range(7):
         changes = {f"new{step}": "added"}
         if step % 3:
@@ -84,11 +86,37 @@ def test_any_mix_of_appends_and_upserts_matches_a_dictionary(spark, open_table):
         assert content(open_table().read()) == sorted(expected.items())
         assert len(table.version().parts) <= 3
     assert table.count() == len(expected)
-    assert table.version().parts[0] == base, "small changes never rewrite the bulk"
+    bulk = table.version().parts[0]
+    assert bulk.path == base.path and len(bulk.files) >= 7, "small changes never rewrite the bulk"
 
     table.compact()
-    (only_part,) = table.version().parts
-    assert content(spark.read.parquet(table.address(only_part))) == sorted(expected.items())
+    (only_folder,) = table.addresses(*table.version().parts)
+    assert content(spark.read.parquet(only_folder)) == sorted(expected.items())
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_merged_table_is_read_by_a_plain_scan(spark, open_table, tmp_path, capsys):
+    titles(spark, a="old", b="kept").coalesce(1).write.parquet(str(tmp_path / "100% a+b"))
+    table = open_table()
+    table.create_if_absent([Part(str(tmp_path / "100% a+b"))])
+
+    table.upsert(titles(spark, a="new", c="added"))
+
+    table.read().explain()
+    assert not re.search("Exchange|Join|Union", capsys.readouterr().out)
+    plain = spark.read.parquet(*table.addresses(*table.version().parts))
+    assert content(plain) == [("a", "new"), ("b", "kept"), ("c", "added")]
+
+
+def test_staging_again_discards_the_leftover(spark, open_table):
+    leftover = open_table().stage(titles(spark, a="abandoned"))
+
+    open_table().overwrite(titles(spark, a="new"))
+
+    assert open_table().unused_folders() == []
+    with pytest.raises(ValueError, match="not staged"):
+        open_table().publish(leftover)
+    assert content(open_table().read()) == [("a", "new")]
 
 
 def test_only_parts_written_by_the_same_object_are_ever_removed(spark, open_table, tmp_path):
@@ -103,4 +131,4 @@ def test_only_parts_written_by_the_same_object_are_ever_removed(spark, open_tabl
     exists = [Path(tmp_path, "a table", part.path).exists() for part in [foreign, *own]]
     assert exists == [True, False, True, True]
     assert (tmp_path / "seed").exists()
-    assert table.unused_folders(kept_versions=2) == [table.address(foreign)]
+    assert table.unused_folders(kept_versions=2) == table.addresses(foreign)
