@@ -5,7 +5,7 @@ import pytest
 
 from backissue.session import build_session
 from backissue.sources.dataset import Dataset
-from tests.support import odd_tables
+from tests.support import odd_tables, worked_example
 from tests.support.tables import write_tables
 
 
@@ -64,6 +64,7 @@ def folders(tmp_path_factory):
         "generated": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.ALL),
         "outage": write_tables(tmp_path_factory.mktemp("outage"), **odd_tables.OUTAGE),
+        "worked": write_tables(tmp_path_factory.mktemp("worked"), **worked_example.TABLES),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 

@@ -4,8 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.support import worked_example
 from tests.support.expected import QUERIES, assert_right
-from tests.support.tables import rows_of
+from tests.support.tables import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,14 @@ def test_the_plan_for_large_tables_returns_the_same(rows, folders, name, tables,
     assert_right(name, rows, folders[tables])
 
 
+@pytest.mark.parametrize("tables", ["worked"])
+@pytest.mark.parametrize("name", worked_example.RESULTS)
+def test_query_returns_the_rows_worked_out_by_hand(rows, name, tables):
+    expected = [dict(zip(rows[0], row, strict=True)) for row in worked_example.RESULTS[name]]
+
+    assert_same_rows(rows, expected)
+
+
 @pytest.mark.parametrize("tables", ["outage"])
 @pytest.mark.parametrize(
     "name",
