@@ -38,8 +38,7 @@ class MemberFiles:
 
 
 def member_files(spark: SparkSession, location: str) -> MemberFiles:
-    uri = Folder(spark, location).uri(".")
-    return MemberFiles(uri.removeprefix("file:").replace("s3a://", "s3://", 1))
+    return MemberFiles(Folder(spark, location).task_address("."))
 
 
 def append_member(stream: pa.NativeFile, content: bytes) -> tuple[int, int]:
