@@ -26,6 +26,7 @@ _BLOCKS = (
     "block long, doc_ids array<long>, lengths binary, codes binary, "
     "words binary, word_shards binary"
 )
+_BYTES_SPLIT_AT_ONCE = 2 << 20
 _FILE_BYTES_PER_SHARD = 10 << 20
 _UNKNOWN_SIZE = 1 << 60
 
@@ -101,7 +102,7 @@ def word_blocks(docs: DataFrame, split: Splitter, n_shards: int, block_bytes: in
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, portion in enumerate(_portions(batches, block_bytes)):
             place = TaskContext.get().partitionId() << 32 | number
-            yield _coded(portion, split, n_shards, place)
+            yield released(_coded(portion, split, n_shards, place))
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(text, '') AS text")
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(blocks, _BLOCKS)
@@ -113,7 +114,7 @@ def map_blocks(
     def results(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index in range(len(batch)):
-                yield function(Block(batch.slice(index, 1)))
+                yield released(function(Block(batch.slice(index, 1))))
 
     return blocks.mapInArrow(results, schema)
 
@@ -134,7 +135,7 @@ def with_answers(
     def reply(asked: pa.Table, *known: pa.Table) -> pa.Table:
         if not len(asked):
             return asked
-        return asked.set_column(2, "payload", answer(asked["payload"], *known))
+        return asked.set_column(2, "payload", released(answer(asked["payload"], *known)))
 
     shards = questions.groupBy("shard")
     if table is None:
@@ -147,6 +148,12 @@ def with_answers(
     return blocks.join(answers.hint("merge"), "block", "left")
 
 
+def released[Result](result: Result) -> Result:
+    """Pass a result on. An executor has several workers, so each gives back its working memory."""
+    pa.default_memory_pool().release_unused()
+    return result
+
+
 def unshuffled(answers: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Put the answers to keys that were sent in ``order`` back into the order of the keys."""
     if len(answers) != len(order):
@@ -193,11 +200,14 @@ def _portions(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Ta
 
 
 def _coded(docs: pa.Table, split: Splitter, n_shards: int, place: int) -> pa.RecordBatch:
-    lists = split(docs["text"].combine_chunks())
-    coded = pa.concat_arrays([pa.array([""]), lists.flatten()]).dictionary_encode()
-    codes = coded.indices.to_numpy()[1:]
-    n_empty_before = np.searchsorted(np.flatnonzero(codes == 0), lists.offsets)
-    lengths = np.diff(lists.offsets.to_numpy() - n_empty_before)
+    chunks, sizes = [pa.array([""]).dictionary_encode()], []
+    for some in _portions(docs.to_batches(), _BYTES_SPLIT_AT_ONCE):
+        lists = split(some["text"].combine_chunks())
+        chunks.append(lists.flatten().dictionary_encode())
+        sizes.append(lists.value_lengths().to_numpy())
+    coded = pa.chunked_array(chunks).unify_dictionaries().combine_chunks()
+    codes, offsets = coded.indices.to_numpy()[1:], offsets_of(np.concatenate(sizes))
+    lengths = np.diff(offsets - np.searchsorted(np.flatnonzero(codes == 0), offsets))
 
     # Common words get the small codes, which take one byte.
     counts = np.bincount(codes, minlength=len(coded.dictionary))

@@ -9,6 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Slices of this many values keep the working arrays small and in the processor's cache.
+_SLICE = 1 << 15
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of the runs with these lengths begins, and where the last one ends."""
@@ -23,18 +26,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def pack(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.BinaryArray:
     """One binary value for each run of 64-bit ``values``; by default, one for them all."""
-    rest = np.ascontiguousarray(values, np.int64).reshape(-1).view(np.uint64)
-    sizes = np.ones(len(rest), np.uint8)
-    for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
-        sizes += rest >= 1 << bits
-    places = offsets_of(sizes)
-    bounds = places[offsets_of([len(rest)] if lengths is None else lengths)]
-    data, places = np.empty(places[-1], np.uint8), places[:-1]
-    while len(rest):
-        goes_on = rest > 127
-        data[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        longer = np.flatnonzero(goes_on)
-        rest, places = rest[longer] >> 7, places[longer] + 1
+    values = np.ascontiguousarray(values, np.int64).reshape(-1).view(np.uint64)
+    marks = offsets_of([len(values)] if lengths is None else lengths)
+    data, bounds = bytearray(), np.zeros_like(marks)
+    for start in range(0, len(values), _SLICE):
+        coded, places = _encoded(values[start : start + _SLICE])
+        inside = slice(*np.searchsorted(marks, [start, start + _SLICE + 1]))
+        bounds[inside] = len(data) + places[marks[inside] - start]
+        data += coded.data
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
@@ -42,16 +41,16 @@ def pack(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.BinaryArra
 def unpack(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and lengths that :func:`pack` was given."""
     data = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
-    ends = np.flatnonzero(data < 128)
-    lengths = np.diff(np.searchsorted(ends, offsets_of(pc.binary_length(packed).to_numpy())))
-    values = data[ends].astype(np.int64)
-    longer = np.flatnonzero(data[ends - 1] > 127)
-    places = ends[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[places] & 127
-        goes_on = np.flatnonzero(data[places - 1] > 127)
-        longer, places = longer[goes_on], places[goes_on] - 1
-    return values, lengths
+    bounds = offsets_of(pc.binary_length(packed).to_numpy())
+    values, marks = np.empty(np.count_nonzero(data < 128), np.int64), np.zeros_like(bounds)
+    start = n_done = 0
+    while start < len(data):
+        decoded, ends = _decoded(data[start : start + _SLICE])
+        inside = slice(*np.searchsorted(bounds, [start, start + _SLICE + 1]))
+        marks[inside] = n_done + np.searchsorted(ends, bounds[inside] - start)
+        values[n_done : n_done + len(ends)] = decoded
+        start, n_done = start + ends[-1] + 1, n_done + len(ends)
+    return values, np.diff(marks)
 
 
 def pack_sorted(rows: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
@@ -70,3 +69,29 @@ def unpack_sorted(packed: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.nd
     sums = offsets_of(rows[:, 0])
     rows[:, 0] = sums[1:] - np.repeat(sums[offsets_of(lengths)[:-1]], lengths)
     return rows, lengths
+
+
+def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes, low bits first and with the top bit set on all but a value's last; and offsets."""
+    sizes = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max()).bit_length(), 7):
+        sizes += values >= 1 << bits
+    offsets = offsets_of(sizes)
+    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(values):
+        goes_on = values > 127
+        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        longer = np.flatnonzero(goes_on)
+        values, places = values[longer] >> 7, places[longer] + 1
+    return data, offsets
+
+
+def _decoded(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that end within the bytes, and the place of each one's last byte."""
+    ends = np.flatnonzero(data < 128)
+    sizes = np.diff(ends, prepend=-1)
+    values, longer = data[ends].astype(np.int64), np.flatnonzero(sizes > 1)
+    for n_read in range(1, sizes.max()):
+        values[longer] = values[longer] << 7 | data[ends[longer] - n_read] & 127
+        longer = longer[sizes[longer] > n_read + 1]
+    return values, ends

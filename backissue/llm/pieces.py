@@ -49,13 +49,15 @@ def encode(
     if -1 in begin + end:
         raise ValueError("The model has no begin or end id.")
 
+    segmenter = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
+
     def split(texts: pa.StringArray) -> pa.ListArray:
-        return _marked_words(texts, model)
+        return _marked_words(texts, processor)
 
     coded = blocks.word_blocks(docs, split, blocks.shard_count(docs), block_bytes)
     questions = blocks.map_blocks(coded.drop("codes"), Block.word_packets, blocks.PACKETS)
     answered = blocks.with_answers(
-        coded.drop("words"), "pieces", questions, lambda asked: _segmented(asked, model)
+        coded.drop("words"), "pieces", questions, lambda asked: _segmented(asked, segmenter)
     )
     return blocks.map_blocks(
         answered, lambda block: _assembled(block, begin, end), "doc_id long, ids array<int>"
@@ -64,33 +66,28 @@ def encode(
 
 def decode(ids: Column | str, model_path: str | Path) -> Column:
     """The text of an array of ids, as SentencePiece decodes it. Null stays null."""
-    model = Path(model_path).read_bytes()
+    processor = SentencePieceProcessor(model_file=str(model_path))
 
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
-        processor = SentencePieceProcessor(model_proto=model)
         texts = (
             processor.decode(row.values.to_numpy().tolist()) or "" if row.is_valid else None
             for row in rows
         )
-        return pa.array(texts, pa.string(), size=len(rows))
+        return blocks.released(pa.array(texts, pa.string(), size=len(rows)))
 
     return decoded(ids)
 
 
-def _marked_words(texts: pa.StringArray, model: bytes) -> pa.ListArray:
+def _marked_words(texts: pa.StringArray, processor: SentencePieceProcessor) -> pa.ListArray:
     """Normalize each text and cut it before every run of markers."""
-    normalize = SentencePieceProcessor(model_proto=model).normalize
-    spaced = (
-        normalize(text.as_py()).replace(_MARKER, f" {_MARKER}").replace(f"{_MARKER} ", _MARKER)
-        for text in texts
-    )
+    marked = (processor.normalize(text.as_py()) for text in texts)
+    spaced = (text.replace(_MARKER, f" {_MARKER}").replace(f"{_MARKER} ", _MARKER) for text in marked)
     return pc.split_pattern(pa.array(spaced, pa.string(), size=len(texts)), " ")
 
 
-def _segmented(payloads: pa.ChunkedArray, model: bytes) -> pa.BinaryArray:
+def _segmented(payloads: pa.ChunkedArray, processor: SentencePieceProcessor) -> pa.BinaryArray:
     """For each word that was asked, its ids plus one, and then a zero."""
-    processor = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
     words, n_words = split_words(payloads)
     asked = words.cast(pa.string()).dictionary_encode()
     segments = (

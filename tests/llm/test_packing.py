@@ -24,5 +24,13 @@ def test_rows_survive_packing_in_any_order(runs):
     assert unpack_sorted(packed, 2)[0].tolist() == rows.tolist()
 
 
+def test_long_runs_survive_packing():
+    draw = np.random.default_rng(1)
+    lengths = np.array([0, 1 << 15, 0, 1 << 15, *draw.integers(3, size=200_000), 100_000])
+    flat = draw.integers(2**62, size=lengths.sum()) >> draw.integers(63, size=lengths.sum())
+    values, found = unpack(pack(flat, lengths))
+    assert (values == flat).all() and (found == lengths).all()
+
+
 def test_small_numbers_take_one_byte():
     assert pack(np.array([0, 127, 300])).to_pylist() == [b"\x00\x7f\xac\x02"]
