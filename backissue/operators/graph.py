@@ -57,15 +57,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     Each pass merges every node into the one among itself and its neighbours that hashes lowest.
     That shrinks the graph by a steady factor whatever its shape, so even a chain takes only a
     logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    analysis", 2020). Two passes in a row use the same hash, which collapses any hub.
     """
     with ExitStack() as scratch:
         edges, n_edges = scratch.enter_context(spooled(edges.where("source != target")))
         merges = []
-        for seed in itertools.count():
+        for pass_no in itertools.count():
             if not n_edges:
                 break
-            merges.append(_merge_into_neighbours(edges, seed))
+            merges.append(_merge_into_neighbours(edges, seed=pass_no // 2))
             edges, n_edges = scratch.enter_context(spooled(_contracted(edges, merges[-1])))
 
         # Going from the last pass to the first keeps each join as small as that pass's graph.
