@@ -73,7 +73,7 @@ def similar_groups(
     ):
         inside = branches.rows.selectExpr("inline(arrays_zip(members.set_id, members.label))")
         pairs = _branch_pairs(branches.rows, _neighbours(planted.rows), min_percent)
-        links = _links_between(pairs, min_percent).union(inside).distinct()
+        links = _as_stars(_links_between(pairs, min_percent).union(inside))
         components = connected_components(planted.rows.selectExpr("set_id AS node"), links)
 
     groups = distinct.join(components, F.expr("set_id = node"), "left")
@@ -171,6 +171,23 @@ def _links_between(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(traverse, "source long, target long")
 
 
+def _as_stars(links: DataFrame) -> DataFrame:
+    """Link each set straight to the least that it reaches in its partition, to save passes."""
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if pairs := [np.column_stack(batch.columns) for batch in batches]:
+            ids, ends = np.unique(np.concatenate(pairs), return_inverse=True)
+            roots = np.arange(len(ids))
+            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+                np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+                ends = roots[ends]
+            yield pa.record_batch({"source": ids, "target": ids[roots]})
+
+    return links.hint("rebalance", "target").mapInArrow(contract, links.schema)
+
+
 def _signed(rows: pa.Table, percent: int) -> tuple[list[np.ndarray], Nodes]:
     sets = [np.frombuffer(shared, np.int64) for shared in rows["shared"].to_pylist()]
     return sets, Nodes.of_sets(sets, rows["size"].to_numpy(), percent)
