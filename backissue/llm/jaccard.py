@@ -30,7 +30,7 @@ from backissue.operators.joins import lookup
 
 _NODE = pa.struct({"bitmap": pa.list_(pa.int64()), **dict.fromkeys(Nodes._fields[1:], pa.int64())})
 _MEMBER = pa.struct(
-    {"set_id": pa.int64(), "size": pa.int64(), "shared": pa.binary(), "label": pa.int64()}
+    {"shared": pa.binary(), **dict.fromkeys(["set_id", "size", "n_unmet", "label"], pa.int64())}
 )
 # A branch is saved in two halves: the sets that are connected to the anchor, and the others.
 _BRANCHES = pa.schema(
@@ -85,12 +85,17 @@ def similar_groups(
 
 
 def _planted(distinct: DataFrame) -> DataFrame:
-    """The sets that share a prefix shingle with another; their ``tree`` is the least such set."""
-    postings = distinct.select("set_id", "size", "centrality", F.explode("prefix").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.min("set_id").alias("tree"), F.expr("count(*) AS n"))
+    """The sets that share a prefix shingle with another; their ``tree`` is the least such set.
+
+    The ``n_unmet`` shingles that come before the first such one are in no similar set.
+    """
+    postings = distinct.selectExpr("*", "posexplode(prefix) AS (position, shingle)")
+    holders = postings.groupBy("shingle").agg(F.expr("min(set_id) AS tree"), F.expr("count(*) n"))
     met = lookup(postings, holders.where("n > 1"), "shingle", spread_by="set_id")
     return met.groupBy("set_id", "size", "centrality").agg(
-        F.min("tree").alias("tree"), F.collect_list("shingle").alias("prefix")
+        F.min("tree").alias("tree"),
+        F.min("position").alias("n_unmet"),
+        F.collect_list("shingle").alias("prefix"),
     )
 
 
@@ -109,11 +114,10 @@ def _branches(
         F.expr("max(struct(centrality, set_id)).set_id AS anchor"),
         F.expr(f"ceil(sum(greatest(8 * size / {_BYTES_PER_SET}, 1)) / {sets_per_branch}) AS n"),
     )
-    members = lookup(planted.select("set_id", "tree"), trees, "tree", spread_by="set_id")
-    dealt = members.join(distinct.select("set_id", "size", "shared"), "set_id").withColumn(
-        "branch",
-        F.expr("explode(if(set_id = anchor, sequence(0, n - 1), array(pmod(xxhash64(set_id), n))))"),
-    )
+    members = lookup(planted.select("set_id", "tree", "n_unmet"), trees, "tree", spread_by="set_id")
+    own = "if(set_id = anchor, sequence(0, n - 1), array(pmod(xxhash64(set_id), n)))"
+    filled = members.join(distinct.select("set_id", "size", "shared"), "set_id")
+    dealt = filled.selectExpr("*", f"explode({own}) AS branch")
 
     def traverse(rows: pa.Table) -> pa.Table:
         sets, leaves = _signed(rows, percent)
@@ -190,4 +194,4 @@ def _as_stars(links: DataFrame) -> DataFrame:
 
 def _signed(rows: pa.Table, percent: int) -> tuple[list[np.ndarray], Nodes]:
     sets = [np.frombuffer(shared, np.int64) for shared in rows["shared"].to_pylist()]
-    return sets, Nodes.of_sets(sets, rows["size"].to_numpy(), percent)
+    return sets, Nodes.of_sets(sets, rows["size"].to_numpy(), rows["n_unmet"].to_numpy(), percent)

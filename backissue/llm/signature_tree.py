@@ -27,12 +27,15 @@ class Nodes(NamedTuple):
     max_partner: np.ndarray
 
     @classmethod
-    def of_sets(cls, sets: Sequence[np.ndarray], sizes: np.ndarray, percent: int) -> "Nodes":
+    def of_sets(
+        cls, sets: Sequence[np.ndarray], sizes: np.ndarray, n_unmet: np.ndarray, percent: int
+    ) -> "Nodes":
+        """The leaves. ``n_unmet`` of each set's tokens are known to be in no similar set."""
         n_shared = np.array([len(tokens) for tokens in sets])
         bits = np.zeros((len(sets), 64 * N_WORDS), bool)
         bits[np.repeat(np.arange(len(sets)), n_shared), np.concatenate(sets) % bits.shape[1]] = True
         bitmap = np.packbits(bits, axis=1).view(np.uint64)
-        partner = (100 + percent) * n_shared // percent - sizes
+        partner = (100 + percent) * (n_shared - n_unmet) // percent - sizes
         return cls(bitmap, sizes, sizes, n_shared - bits.sum(axis=1), partner)
 
     def merged(self, starts: np.ndarray) -> "Nodes":

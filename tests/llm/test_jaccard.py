@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from backissue.llm import jaccard
 from backissue.llm.jaccard import similar_groups
 from backissue.llm.signature_tree import Nodes
 from tests.llm.support import ODD_TEXTS, documents, prose, spaced_words, words
@@ -51,6 +52,22 @@ def test_components_match_brute_force(spark, no_broadcasts, n, percent, sets_per
     assert sorted(map(tuple, found.collect())) == brute_force(texts, n, percent)
 
 
+@pytest.mark.parametrize(("n_own_words", "n_groups"), [(2, 1), (8, 300)])
+def test_a_crowd_is_settled_without_pairing_its_branches(spark, monkeypatch, n_own_words, n_groups):
+    traverse, n_pairs = jaccard._links_between, []
+
+    def counted(pairs, percent):
+        n_pairs.append(pairs.count())
+        return traverse(pairs, percent)
+
+    monkeypatch.setattr(jaccard, "_links_between", counted)
+    texts = [f"{prose(100, 1)} {prose(n_own_words, seed, 10**9)}" for seed in range(2, 302)]
+
+    found = similar_groups(documents(spark, 2 * texts), 3, 90, sets_per_branch=16).collect()
+
+    assert len({row.component_id for row in found}) == n_groups and n_pairs == [0]
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     docs = documents(spark, ["a b", "a b", "A  B", "a b"], ids=[5, 5, -2, None])
     assert sorted(map(tuple, similar_groups(docs).collect())) == [(-2, 1, -2), (5, 1, -2), (5, 1, -2)]
@@ -62,5 +79,5 @@ def test_nodes_rule_out_unrelated_sets_and_unlike_sizes():
     first, second = draw.integers(2**62, size=(2, 400))
     sets = [first, first[5:], second, second[5:], first[:200], first[:205], first[9:], first[:-9]]
     sizes = np.array([len(own) for own in sets])
-    parents = Nodes.of_sets(sets, sizes, 90).merged(np.arange(0, 8, 2))
+    parents = Nodes.of_sets(sets, sizes, 0 * sizes, 90).merged(np.arange(0, 8, 2))
     assert parents.may_link(np.zeros(3, int), np.arange(1, 4), 90).tolist() == [False, False, True]
