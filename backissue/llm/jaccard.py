@@ -50,7 +50,7 @@ def similar_groups(
     docs: DataFrame,
     n_words: int = 5,
     min_percent: int = 80,
-    sets_per_branch: int = 512,
+    sets_per_branch: int = 128,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach.
