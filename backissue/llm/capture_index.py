@@ -100,7 +100,8 @@ class CaptureIndex:
                     yield from zip(_matching_lines(file, own))
 
         wanted = prefixes.selectExpr("binary(prefix) AS prefix").dropna().distinct()
-        requests = wanted.select(F.explode(files_with("prefix")), "prefix", F.lit(None), F.lit(None))
+        requests = wanted.select(F.explode(files_with("prefix")), "prefix")
+        requests = requests.selectExpr("*", "null AS offset", "null AS length")
         work = self.directory().union(requests).repartition("file")
         ordered = work.sortWithinPartitions("file", F.isnull("offset"), "first_line")
         found = ordered.mapInArrow(
@@ -118,7 +119,7 @@ def _covering(firsts: Sequence[bytes], prefix: bytes) -> slice:
 
 
 def _matching_lines(file: pa.NativeFile, rows: Iterable[tuple]) -> Iterator[bytes]:
-    """``rows`` are the file's directory and then the prefixes, which have no offset; both sorted."""
+    """``rows`` are the file's sorted directory and then the sorted prefixes, without offsets."""
     firsts, ranges = [], []
     loaded, lines = None, []
     for _, key, offset, length in rows:

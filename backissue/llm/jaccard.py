@@ -61,7 +61,7 @@ def similar_groups(
     links with nothing. A repeated row is returned again, and a row without an id is left out.
     """
     if n_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent.")
+        raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100%.")
     sets = shingle_sets(docs.where("doc_id IS NOT NULL"), n_words, min_percent, block_bytes)
     merged = (F.first(name).alias(name) for name in ("size", "shared", "prefix", "centrality"))
     candidates = sets.where("digest IS NOT NULL").groupBy("digest")
@@ -102,7 +102,8 @@ def _planted(distinct: DataFrame) -> DataFrame:
 def _neighbours(planted: DataFrame) -> DataFrame:
     """Each tree with itself, and with every later tree that has one of its prefix shingles."""
     held = planted.select(F.explode("prefix"), "tree").distinct()
-    met = held.toDF("shingle", "a_tree").join(held.toDF("shingle", "b_tree").hint("merge"), "shingle")
+    others = held.toDF("shingle", "b_tree").hint("merge")
+    met = held.toDF("shingle", "a_tree").join(others, "shingle")
     return met.where("a_tree <= b_tree").drop("shingle").distinct()
 
 
@@ -151,13 +152,15 @@ def _branch_pairs(branches: DataFrame, neighbours: DataFrame, percent: int) -> D
         return pairs.join(sided.hint("merge"), [f"{side}_{name}" for name in key])
 
     pairs = joined(joined(neighbours, "a", roots, ["tree"]), "b", roots, ["tree"])
-    pairs = pairs.where("a_tree != b_tree OR (NOT a_anchored AND b_last_branch > 0)").where(may_link)
+    # Within one tree, the anchored sets are connected and each branch has met itself.
+    pairs = pairs.where(may_link).where("a_tree != b_tree OR NOT a_anchored AND b_last_branch > 0")
     key = [*_HALF, "branch"]
     for side in "ab":
         children = F.explode(F.sequence(F.lit(0), f"{side}_last_branch"))
         pairs = pairs.drop(f"{side}_node").withColumn(f"{side}_branch", children)
         pairs = joined(pairs, side, branches.select(*key, "node"), key).where(may_link)
-    pairs = pairs.where("a_tree != b_tree OR if(b_anchored, a_branch != b_branch, a_branch < b_branch)")
+    is_new = "if(b_anchored, a_branch != b_branch, a_branch < b_branch)"
+    pairs = pairs.where(f"a_tree != b_tree OR {is_new}")
     for side in "ba":
         pairs = joined(pairs, side, branches.select(*key, "members"), key)
     return pairs.select("a_members", "b_members")

@@ -173,7 +173,8 @@ def _with_backoff(
         sums = sums.withColumn("shorter_total", F.lit(totals.total))
     else:
         by_suffix = shorter.select(F.array(key[:-1]), "total").toDF("suffix", "shorter_total")
-        sums = lookup(sums.withColumn("suffix", F.array(key[1:])), by_suffix, "suffix", spread_by="w1")
+        suffixed = sums.withColumn("suffix", F.array(key[1:]))
+        sums = lookup(suffixed, by_suffix, "suffix", spread_by="w1")
     weights = sums.withColumn("total", F.expr("seen + int(freed = 0)")).selectExpr(
         *key, "total", "if(freed = 0, 1, freed) / total / (1 - covered / shorter_total) AS backoff"
     )

@@ -191,7 +191,8 @@ def _with_ngrams(
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shards = pc.run_end_encode(batch["shard"])
-            payloads = pack_sorted(_as_integers(batch, columns), np.diff(shards.run_ends, prepend=0))
+            lengths = np.diff(shards.run_ends, prepend=0)
+            payloads = pack_sorted(_as_integers(batch, columns), lengths)
             yield pa.record_batch({"shard": shards.values, "payload": payloads})
 
     def answer(payloads: pa.ChunkedArray, known: pa.Table) -> pa.BinaryArray:

@@ -82,7 +82,8 @@ def decode(ids: Column | str, model_path: str | Path) -> Column:
 def _marked_words(texts: pa.StringArray, processor: SentencePieceProcessor) -> pa.ListArray:
     """Normalize each text and cut it before every run of markers."""
     marked = (processor.normalize(text.as_py()) for text in texts)
-    spaced = (text.replace(_MARKER, f" {_MARKER}").replace(f"{_MARKER} ", _MARKER) for text in marked)
+    cut = (text.replace(_MARKER, f" {_MARKER}") for text in marked)
+    spaced = (text.replace(f"{_MARKER} ", _MARKER) for text in cut)
     return pc.split_pattern(pa.array(spaced, pa.string(), size=len(texts)), " ")
 
 

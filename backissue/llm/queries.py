@@ -36,7 +36,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        own = F.filter("found", lambda s: s["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
 
     docs = read_table(spark, folder, "documents")
     by_pattern = F.filter("found", lambda s: s["kind"] != LEXED_KIND)
@@ -84,7 +85,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """For every twentieth vector, the 20 others with the highest inner product, in steps of 1/64."""
+    """For every twentieth vector, the 20 with the highest inner product; all in steps of 1/64."""
     is_finite = "forall(embedding, x -> nvl(abs(double(x)) < double('inf'), false))"
     vectors = (
         read_table(spark, folder, "embeddings")
@@ -131,14 +132,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, learned from the labels of four fifths of them."""
-    return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return judge_quality(docs, labels)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     held_out = _fold(5) == 0
     scores = fit_quality_model(docs, labels.where(~held_out)).score(docs)
-    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,8 @@ def shingle_sets(docs: DataFrame, n_words: int, percent: int, block_bytes: int)
             own = slice(offsets[index], offsets[index + 1])
             candidates[index] = _candidate(hashes[members[own]], frequencies[own], percent)
         fields = pa.array(candidates, _CANDIDATE).flatten()
-        return pa.record_batch([block.doc_ids(), sizes, *fields], ["doc_id", "size", *_CANDIDATE.names])
+        names = ["doc_id", "size", *_CANDIDATE.names]
+        return pa.record_batch([block.doc_ids(), sizes, *fields], names)
 
     with stored(blocks.word_blocks(docs, blocks.lowered_words, n_shards, block_bytes)) as saved:
         coded = saved.rows.drop("word_shards")

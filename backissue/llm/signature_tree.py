@@ -62,9 +62,8 @@ class Nodes(NamedTuple):
 
 def may_link_sql(a: str, b: str, percent: int) -> str:
     """:meth:`Nodes.may_link` for two struct columns."""
-    common_bits = (
-        f"aggregate(zip_with({a}.bitmap, {b}.bitmap, (x, y) -> bit_count(x & y)), 0, (n, m) -> n + m)"
-    )
+    per_word = f"zip_with({a}.bitmap, {b}.bitmap, (x, y) -> bit_count(x & y))"
+    common_bits = f"aggregate({per_word}, 0, (n, m) -> n + m)"
     overlap = (
         f"least({common_bits} + least({a}.max_excess, {b}.max_excess), {a}.max_size, {b}.max_size)"
     )

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
 from backissue.llm.scratch import store
 from backissue.sources.literals import no_rows
@@ -55,8 +55,7 @@ def top_k_inner_products(
     queries, data = _usable(queries), _usable(data)
     asked, held = _extent(queries), _extent(data)
     if not asked.n_rows or not held.n_rows:
-        spark = data.sparkSession
-        return _ranked(no_rows(spark, spark.createDataFrame([], schema).schema), k)
+        return _ranked(no_rows(data.sparkSession, StructType.fromDDL(schema)), k)
 
     sphere = _Sphere(max(asked.width, held.width), math.sqrt(held.longest) or 1.0)
     n_pivots = min(max_pivots, max(_MIN_PIVOTS, asked.n_rows // _QUERIES_PER_PIVOT))

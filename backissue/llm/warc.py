@@ -144,7 +144,8 @@ class WebArchive:
         """The ``page_id``, ``url`` and ``html`` of the captures, with revisits followed."""
         captures = store(captures).rows
         revisits = captures.where("refers_to IS NOT NULL")
-        start = F.format_string('%s %s {"page_id":%d,', url_key("refers_to_url"), "time", "refers_to")
+        key = url_key("refers_to_url")
+        start = F.format_string('%s %s {"page_id":%d,', key, "time", "refers_to")
         originals = self._captures(revisits, start).dropDuplicates(["page_id"])
         places = originals.selectExpr("page_id AS refers_to", "filename", "offset", "length")
         followed = lookup(
@@ -241,7 +242,8 @@ def _parsed(record: bytes) -> tuple:
     http, payload = _split_head(rest[: int(fields["Content-Length"])])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if fields["WARC-Type"] == "revisit":
-        return "revisit", int(fields["Refers-To-Page-ID"]), digest, int(http["Content-Length"]), None
+        refers_to = int(fields["Refers-To-Page-ID"])
+        return "revisit", refers_to, digest, int(http["Content-Length"]), None
     if _digest(payload) != digest:
         raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not match its digest.")
     return "response", None, digest, len(payload), payload

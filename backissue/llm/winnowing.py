@@ -93,7 +93,8 @@ def _item_windows(benchmark: DataFrame, window: int, k: int) -> DataFrame:
     hashed = items.selectExpr(
         "*", f"least(size(words), {window}) AS length", f"{_gram_hashes(k)} AS hashes"
     )
-    return hashed.selectExpr("*", "explode(sequence(1, size(words) - length + 1)) AS at").selectExpr(
+    windows = hashed.selectExpr("*", "explode(sequence(1, size(words) - length + 1)) AS at")
+    return windows.selectExpr(
         "item_id",
         "length",
         f"array_min(slice(hashes, at, greatest(length - {k} + 1, 1))) AS fingerprint",
@@ -147,7 +148,7 @@ def _seeds_by_shuffle(
     """The same for a huge benchmark: fingerprints travel alone, and the hits rejoin their text."""
     prints = store(_fingerprints(texts, lengths, k).drop("words")).rows
     hits = lookup(prints, wanted, "fingerprint", spread_by="doc_id, start")
-    seeds = hits.groupBy("doc_id").agg(F.expr("collect_set(struct(length, start, is_hit)) AS seeds"))
+    seeds = hits.groupBy("doc_id").agg(F.expr("collect_set(struct(length, start, is_hit)) seeds"))
     joined = texts.join(seeds, texts["doc_id"].eqNullSafe(seeds["doc_id"]), "left")
     return joined.select(texts["doc_id"], "words", F.inline_outer("seeds"))
 
@@ -156,7 +157,8 @@ def _extended(seeds: DataFrame, k: int) -> DataFrame:
     """The ``passage`` of each window that may have chosen a hit; null in the rows of no hit."""
     last = f"least(start + greatest(length - {k}, 0), size(words) - length)"
     starts = f"if(is_hit AND start <= {last}, sequence(start, {last}), NULL)"
-    return seeds.selectExpr("doc_id", "words", "length", f"explode_outer({starts}) AS at").selectExpr(
+    windows = seeds.selectExpr("doc_id", "words", "length", f"explode_outer({starts}) AS at")
+    return windows.selectExpr(
         "doc_id",
         "size(words) AS n_words",
         "at AS start",

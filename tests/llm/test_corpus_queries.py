@@ -36,7 +36,8 @@ def test_nearest_embeddings_match_their_sql(spark, folder):
     database = duckdb.connect()
     database.execute(f"CREATE VIEW embeddings AS FROM '{folder}/embeddings.parquet'")
     expected = database.execute(queries.NEAREST_EMBEDDINGS_SQL).fetchall()
-    assert sorted(map(tuple, queries.nearest_embeddings(spark, folder).collect())) == sorted(expected)
+    found = queries.nearest_embeddings(spark, folder).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 def test_secret_spans_are_counted_and_digested(spark, folder):
@@ -45,7 +46,8 @@ def test_secret_spans_are_counted_and_digested(spark, folder):
     for row in rows:
         by_pattern = [span for span in row.spans.split(",") if not span.startswith("literal")]
         assert row.base_sha256 == hashlib.sha256(",".join(by_pattern).encode()).hexdigest()
-        assert row.n_hex == sum(len(run) >= 16 for run in re.findall("[0-9a-f]+", texts[row.doc_id]))
+        runs = re.findall("[0-9a-f]+", texts[row.doc_id])
+        assert row.n_hex == sum(len(run) >= 16 for run in runs)
 
 
 def test_the_language_model_learns_from_the_training_texts_only(spark, folder):

@@ -31,7 +31,9 @@ def edited(base, n_edits, draw):
     return copy
 
 
-@pytest.mark.parametrize(("n", "percent", "sets_per_branch"), [(3, 90, 8), (5, 80, 512), (1, 50, 3)])
+@pytest.mark.parametrize(
+    ("n", "percent", "sets_per_branch"), [(3, 90, 8), (5, 80, 512), (1, 50, 3)]
+)
 def test_components_match_brute_force(spark, no_broadcasts, n, percent, sets_per_branch):
     draw = random.Random(n)
     crowd, chain, sliding = words(100, 1), [words(150, 2)], words(400, 3)
@@ -70,7 +72,8 @@ def test_a_crowd_is_settled_without_pairing_its_branches(spark, monkeypatch, n_o
 
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     docs = documents(spark, ["a b", "a b", "A  B", "a b"], ids=[5, 5, -2, None])
-    assert sorted(map(tuple, similar_groups(docs).collect())) == [(-2, 1, -2), (5, 1, -2), (5, 1, -2)]
+    found = similar_groups(docs).collect()
+    assert sorted(map(tuple, found)) == [(-2, 1, -2), (5, 1, -2), (5, 1, -2)]
     assert similar_groups(documents(spark, [])).collect() == []
 
 

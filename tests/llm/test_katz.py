@@ -80,7 +80,7 @@ def test_scores_match_brute_force_and_sum_to_one(spark, tmp_path, no_broadcasts,
     rows = sorted(model.score(documents(spark, texts), block_bytes=9000).collect())
 
     expected = brute_force(training, order)
-    assert [row.score for row in rows] == pytest.approx([expected(text) for text in texts], rel=1e-9)
+    assert [row.score for row in rows] == pytest.approx(list(map(expected, texts)), rel=1e-9)
     assert [row.n_tokens for row in rows] == [len(spaced_words(text)) + 1 for text in texts]
     if order > 1:
         assert_contexts_sum_to_one(model)

@@ -10,7 +10,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 
 def test_ids_and_decoded_texts_are_those_of_the_library(spark):
     draw = random.Random(1)
-    parts = [" ", " ", " " * 17, "▁", "\n", "\r", "\t", "the", "ing", "é", "😀", "漢", "<s>", "12", ");"]
+    parts = [*"  ▁\n\r\té😀漢", " " * 17, "the", "ing", "<s>", "12", ");"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(1500)]
     texts += [*ODD_TEXTS, prose(40_000, 1)]
 

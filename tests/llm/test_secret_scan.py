@@ -16,9 +16,9 @@ CASES = {
     "'API_KEY' : 'abcdefghijkl'": [("assign", "abcdefghijkl")],
     "ſecret=abcdefghijklmnop": [],
     'db_pwd = "Tr0ub4dor&3"': [("literal", "Tr0ub4dor&3")],
-    'a = "sk-Zx81"\nb = a + "Qq7!"\nclientSecret = b': [("literal", "sk-Zx81"), ("literal", "Qq7!")],
+    'a = "Zx81"\nb = a + "Qq7!"\nclientSecret = b': [("literal", "Zx81"), ("literal", "Qq7!")],
     'a = "Zx81-Qq7!"\na = read()\nsecret = a': [],
-    'HALF=Zx81-Qq7\nexport SIGNING_KEY="${HALF}!tail"': [("literal", "Zx81-Qq7"), ("literal", "!tail")],
+    'HALF=Zx81\nexport SIGNING_KEY="${HALF}!tail"': [("literal", "Zx81"), ("literal", "!tail")],
     'passphrase: str = f"Zx81 Qq7!"': [("literal", "Zx81 Qq7!")],
     'var authToken string = "Zx81-Qq7!"': [("literal", "Zx81-Qq7!")],
     "env['DB_PASSWORD'] = 'Zx81-Qq7!'": [("literal", "Zx81-Qq7!")],
@@ -59,7 +59,8 @@ def test_a_redacted_text_has_no_secrets_left(spark):
 
 
 @pytest.mark.parametrize(
-    "piece", ["a=", "a:", 's = s + "x1"\n', "s = s + s\n", 'k="a=" + ', "<a>", "-", "a", 'a="', "a=1("]
+    "piece",
+    ["a=", "a:", 's = s + "x1"\n', "s = s + s\n", 'k="a=" + ', "<a>", "-", "a", 'a="', "a=1("],
 )
 def test_lexing_takes_linear_time(piece):
     began = time.process_time()

@@ -3,8 +3,8 @@
 from backissue.llm.tag_paths import main_text
 from tests.llm.support import documents
 
-FIRST = "The council met on Monday, and after a long debate, it chose the new bridge. Work starts soon."
-SECOND = "Critics, however, say that the cost is too high. The mayor, for now, has not replied to them."
+FIRST = "The council met on Monday, and after a long debate, it chose a bridge. Work starts soon."
+SECOND = "Critics, however, say that the cost is too high. The mayor, for now, has not replied."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 TEXT = f"{FIRST} {SECOND}"
 MENU = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "World", "Sport"))

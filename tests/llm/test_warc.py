@@ -17,7 +17,7 @@ PAGES = [(i, f"https://s{i % 7}.example.org/{i}", prose(20, i % 150)) for i in r
 PAGES += [(i, "http://hot.example/", prose(5, i)) for i in range(200, 300)]
 PAGES += [(300 + i, None, html) for i, html in enumerate(ODD_TEXTS)]
 # Made up for the test: a URL and a payload that imitate record headers.
-PAGES += [(-1, "http://é.example/a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n")]
+PAGES += [(-1, "http://é.example/a b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n")]
 
 
 def pages(spark, rows):
@@ -55,7 +55,8 @@ def test_records_are_read_back_through_the_index(archive):
 def test_revisits_are_followed_to_their_payloads(archive):
     wanted = [page for page in PAGES if 150 <= page[0] < 200 or page[1] is None]
     restored = archive.pages(archive.find(pages(archive.spark, wanted)))
-    assert sorted(map(tuple, restored.collect())) == [(i, url, html or "") for i, url, html in wanted]
+    expected = [(page_id, url, html or "") for page_id, url, html in wanted]
+    assert sorted(map(tuple, restored.collect())) == expected
 
 
 def test_urls_and_domains_are_searched(archive):
@@ -91,7 +92,7 @@ def test_url_keys_reverse_the_host(spark):
 
 
 def test_small_payloads_and_repeated_rows_are_responses(spark, tmp_path):
-    rows = pages(spark, [(1, "a", "x"), (2, "a", "x"), (3, "b", "xy"), (3, "b", "xy"), (4, "c", "xy")])
+    rows = pages(spark, [(1, "a", "x"), (2, "a", "x"), *[(3, "b", "xy")] * 2, (4, "c", "xy")])
     written = WebArchive(spark, str(tmp_path))
     written.write(rows, min_revisit_bytes=2)
     found = Counter((row.page_id, row.refers_to) for row in written.find(rows).collect())

@@ -45,7 +45,8 @@ def test_every_shared_window_is_found(spark, no_broadcasts, max_broadcast_bytes)
     texts += [f"{prose(n, 5)} {items[6][1]}" for n in (247, 248, 30_000)]
 
     docs = documents(spark, texts + texts[-5:], ids=[*range(len(texts)), *range(len(texts))[-5:]])
-    found = find_contamination(docs, benchmark(spark, items), max_broadcast_bytes=max_broadcast_bytes)
+    tests = benchmark(spark, items)
+    found = find_contamination(docs, tests, max_broadcast_bytes=max_broadcast_bytes)
     rows = sorted(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect())
     assert [tuple(row[1:]) for row in rows] == [brute_force(text, items) for text in texts]
 
