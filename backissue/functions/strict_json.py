@@ -124,7 +124,7 @@ def _string_or_null(value: str) -> str:
 
 
 def _escaped(json: str) -> str:
-    """Spark's JSON text with the key order and escapes of stored JSON. Most texts need no change."""
+    """Spark's JSON text with the key order and escapes of stored JSON. Most need no change."""
     # Escaped backslashes are parked on NUL, which JSON text never holds, so that the text after
     # one is not taken for an escape.
     lowered = r"replace(json, r'\\', char(0))"

@@ -53,7 +53,7 @@ def probably_edited(articles: DataFrame, stored: DataFrame, landed: DataFrame) -
     )
     known_at = F.coalesce(valid_datetime("date_modified"), valid_release_date("release_date"))
     known = loaded(articles).select("obj_id", known_at.alias("known_at"))
-    reason = "CASE WHEN listed_at > known_at THEN 'relisted' WHEN n_new_rubrics > 0 THEN 'refiled' END"
+    reason = "if(listed_at > known_at, 'relisted', if(n_new_rubrics > 0, 'refiled', null))"
     return known.join(listed, "obj_id").withColumn("reason", F.expr(reason)).dropna(subset="reason")
 
 

@@ -78,7 +78,7 @@ def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     words = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or(1L << {bit}) AS _bits"))
     marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
     may_match = F.expr(f"getbit(_bits, {bit}) <=> 1")
-    return marked.where(may_match).select(rows.columns), marked.where(~may_match).select(rows.columns)
+    return tuple(marked.where(side).select(rows.columns) for side in (may_match, ~may_match))
 
 
 def _is_broadcastable(rows: DataFrame) -> bool:

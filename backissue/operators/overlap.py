@@ -87,7 +87,9 @@ def candidate_pairs(sets: DataFrame, n: int) -> DataFrame:
     rare = _halves(ordered).where("position < n_rare").select("member", "name", "size")
     by_rare = _comparable(rare.join(_as_others(rare).hint("merge"), "member"))
     cores = ordered.where("2 * n_rare <= size").selectExpr(
-        "*", "slice(members, n_rare + 1, size) AS core", f"size - n_rare > {_MAX_LISTED_CORE} is_wide"
+        "*",
+        "slice(members, n_rare + 1, size) AS core",
+        f"size - n_rare > {_MAX_LISTED_CORE} AS is_wide",
     )
     pairs = by_rare.union(_by_listed_cores(cores, n)).union(_by_wide_cores(cores, n))
     return pairs.distinct()
@@ -106,7 +108,7 @@ def _by_listed_cores(cores: DataFrame, n: int) -> DataFrame:
     )
     # The planner takes exploded rows for as small as their source, and might broadcast them.
     subsets, _ = spool(subsets)
-    smallest = top_per_key(subsets, ["subset"], ["size", "name"], n).select("subset", "name", "size")
+    smallest = top_per_key(subsets, ["subset"], ["size", "name"], n).drop("n_shared")
     pairs = lookup(subsets, _as_others(smallest), "subset", spread_by="name")
     return pairs.where("3 * n_shared >= size + other_size").select("name", "other_name")
 
@@ -116,13 +118,14 @@ def _by_wide_cores(cores: DataFrame, n: int) -> DataFrame:
     cores = cores.where(2 * (F.col("size") - F.col("n_rare")) > _MAX_LISTED_CORE)
 
     def keyed(rows: DataFrame, widths: str) -> DataFrame:
-        hot = _halves(rows).where("position >= n_rare").selectExpr("*", f"explode({widths}) AS wide")
+        hot = _halves(rows).where("position >= n_rare").selectExpr("*", f"explode({widths}) wide")
         return hot.selectExpr("xxhash64(member, wide) AS key", "name", "size")
 
     smallest, _ = spool(keyed(top_per_key(cores, ["core"], ["size", "name"], n), "array(is_wide)"))
     probes = keyed(cores, "if(is_wide, array(true, false), array(true))")
+    others = _as_others(smallest)
     return _comparable(
-        lookup(probes, _as_others(smallest), "key", spread_by="name", rows_per_salt=_PROBES_PER_SALT)
+        lookup(probes, others, "key", spread_by="name", rows_per_salt=_PROBES_PER_SALT)
     )
 
 

@@ -46,7 +46,8 @@ def find_themes(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     vocabulary, _ = spool(groups.join(words.select("word", "n_texts"), "word"))
 
     uses = lookup(postings, vocabulary.drop("n_texts"), "word", spread_by="obj_id")
-    uses, _ = spool(uses.groupBy("theme", "obj_id", "length").agg(F.expr("collect_list(word) words")))
+    by_text = uses.groupBy("theme", "obj_id", "length")
+    uses, _ = spool(by_text.agg(F.collect_list("word").alias("words")))
     rates = vocabulary.groupBy("theme").agg(F.expr(f"sum(n_texts) / {n_postings} AS rate"))
     # A long text has a few words of many themes by chance.
     members = lookup(uses, rates, "theme", spread_by="obj_id").where(
@@ -89,11 +90,12 @@ def rubric_coverage(members: DataFrame, themes: DataFrame, listed: DataFrame) ->
 
 
 def _recurring_words(postings: DataFrame, n_texts: int) -> DataFrame:
-    """Each word that recurs but is not everywhere, with the texts that hash lowest as its sample."""
+    """Each word that recurs but is not everywhere. Its sample is its texts that hash lowest."""
     words = postings.groupBy("word").agg(
         F.count("*").alias("n_texts"), F.avg("length").alias("mean_length")
     )
-    useful = words.where(F.col("n_texts").between(_MIN_TEXTS_PER_WORD, _MAX_SHARE_PER_WORD * n_texts))
+    max_texts = _MAX_SHARE_PER_WORD * n_texts
+    useful = words.where(F.col("n_texts").between(_MIN_TEXTS_PER_WORD, max_texts))
     lots = postings.selectExpr("word", "xxhash64(obj_id) AS lot")
     samples = top_per_key(lots, ["word"], ["lot"], _SAMPLE_SIZE).groupBy("word")
     return useful.join(samples.agg(F.expr("sort_array(collect_list(lot)) AS sample")), "word")
@@ -120,7 +122,8 @@ def _links(words: DataFrame, n_words: int, n_postings: int) -> DataFrame:
         return f"n_{word} * {other}.n_texts * {word}.mean_length / {n_postings}"
 
     # Up to the end of the shorter sample, both list all texts of their words.
-    compared = pairs.selectExpr("*", f"least({last_known('a')}, {last_known('b')}) AS cut").selectExpr(
+    cut = pairs.selectExpr("*", f"least({last_known('a')}, {last_known('b')}) AS cut")
+    compared = cut.selectExpr(
         "*",
         "size(array_intersect(a.sample, b.sample)) AS n_both",
         "size(filter(a.sample, lot -> lot <= cut)) AS n_a",

@@ -107,7 +107,9 @@ ARTICLE_RESPONSES = joined(columns(response_id=LONG, request_id=TEXT), _ANSWER)
 
 # What is landed of an answer: a superset of the three logs above.
 LANDED = joined(
-    text_columns("request_id", "url"), _ANSWER, columns(response_id=LONG, cycle_id=LONG, batch_id=LONG)
+    text_columns("request_id", "url"),
+    _ANSWER,
+    columns(response_id=LONG, cycle_id=LONG, batch_id=LONG),
 )
 
 BATCH_LOG = columns(

@@ -39,7 +39,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make the one setting that results depend on: of a repeated JSON key, the last value counts."""
+    """Make the one setting that results depend on: a repeated JSON key has its last value."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 

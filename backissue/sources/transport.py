@@ -53,8 +53,10 @@ class RecordedTransport:
             log = log.selectExpr("*", "string(cycle_id) AS request_id", "cycle_id AS response_id")
         if endpoint == LISTING:
             pages = of_cycle(log, cycle_id)
-            found = lookup(distinct_responses(pages), requests, "request_id", spread_by="response_id")
+            distinct = distinct_responses(pages)
+            found = lookup(distinct, requests, "request_id", spread_by="response_id")
             answers = found.unionByName(requests.join(pages, "request_id", "left_anti"), True)
         else:
             answers = with_earliest_answer(requests, log)
-        return answers.selectExpr(*requests.columns, "struct(http_status, elapsed_ms, body) options")
+        options = "struct(http_status, elapsed_ms, body) AS options"
+        return answers.selectExpr(*requests.columns, options)

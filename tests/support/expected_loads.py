@@ -184,7 +184,8 @@ def refetch_candidates(t):
         listed = max(times, default=None)
         n_new = len({link["rubric_id"] for link in links[obj_id]} - stored[obj_id])
         if (is_relisted := known and listed and listed > known) or n_new:
-            row = {"obj_id": obj_id, "seq_no": 0, "reason": "relisted" if is_relisted else "refiled"}
+            reason = "relisted" if is_relisted else "refiled"
+            row = {"obj_id": obj_id, "seq_no": 0, "reason": reason}
             rows.append(row | {"known_at": known, "listed_at": listed, "n_new_rubrics": n_new})
     rows.sort(key=lambda row: (row["reason"], str(row["listed_at"] or "")), reverse=True)
     return [row | {"seq_no": seq_no} for seq_no, row in enumerate(rows, start=1)]

@@ -35,7 +35,11 @@ TABLES = {
         listing(1, "2", "[]", elapsed_ms=5001),
         listing(2, "0-up", "[]"),
     ],
-    "article_responses": [response("9", 0, "first"), response("9", 1, "later"), response("8", 60, "")],
+    "article_responses": [
+        response("9", 0, "first"),
+        response("9", 1, "later"),
+        response("8", 60, ""),
+    ],
     "batch_log": [
         batch(1, 1, "2024-03-04 10:00:00", 10, 200, 60, steps=(20, 150, 30)),
         batch(2, 1, "2024-03-04 10:05:00", 20, 300, 60),
@@ -82,7 +86,8 @@ RESULTS = {
     "fetch_pending_articles": [("9", _article_url("9"), "first")],
     "fetch_concurrent": [("9", "first"), ("7", "")],
     "fetch_by_key": [
-        (i, _listing_url(i), body) for i, body in [("0-up", ""), ("1", "[]"), ("1", "[{}]"), ("2", "")]
+        (rubric_id, _listing_url(rubric_id), body)
+        for rubric_id, body in [("0-up", ""), ("1", "[]"), ("1", "[{}]"), ("2", "")]
     ],
     "scan_table": [("10", "Да", _URL, "202403040900")],
     "project_rubric_ids": [("0-up", 0), ("1", 3), ("2", 2)],
@@ -108,7 +113,7 @@ RESULTS = {
         ("2", "7", "2024-03-06 08:00:00", "article", 1),
     ],
     "status_counts": [
-        *((n, status, None, None, 1) for n in (0, 1, 2, 3) for status in ("success", "error", None)),
+        *((n, status, None, None, 1) for n in range(4) for status in ("success", "error", None)),
         *((n, None, None, None, 3) for n in (4, 5, 6, 7)),
     ],
     "orphan_audit": [

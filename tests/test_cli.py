@@ -62,7 +62,8 @@ def test_each_stage_runs_against_the_api_and_a_poll_feeds_the_database(spark, tm
     assert printed(capsys)[-1]["counts"] == {"n_new": 1, "n_pending": 1}
 
     main(["poll", *live, "--cycles", "1", "--jdbc-url", url])
-    assert Database(spark, url).read("articles", ["obj_id", "title"], "obj_id").first() == ("1", "First")
+    pushed = Database(spark, url).read("articles", ["obj_id", "title"], "obj_id")
+    assert pushed.collect() == [("1", "First")]
 
 
 def test_the_help_describes_every_query(capsys):

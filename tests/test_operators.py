@@ -189,7 +189,8 @@ def test_a_crowd_of_similar_large_sets_is_matched_exactly(spark):
 @pytest.mark.parametrize(("n_hot", "n_own"), [(6, 3), (8, 4), (20, 10), (40, 1)])
 def test_partners_are_found_behind_hot_members_without_pairing_the_crowd(spark, n_hot, n_own):
     hot = [f"hot {i}" for i in range(n_hot)]
-    sets = {f"i{i}": {*hot, f"pair {i // 2}", *(f"{i}/{j}" for j in range(n_own))} for i in range(300)}
+    own = {i: [f"{i}/{j}" for j in range(n_own)] for i in range(300)}
+    sets = {f"i{i}": {*hot, f"pair {i // 2}", *own[i]} for i in own}
 
     pairs = candidate_pairs(frame(spark, name=list(sets), members=[*map(list, sets.values())]), 6)
 
