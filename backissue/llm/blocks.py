@@ -51,7 +51,7 @@ class Block:
         return unpack(self.row["codes"])[0]
 
     def words(self) -> pa.BinaryArray:
-        return split_words(self.row["words"])[0]
+        return pc.split_pattern(self.row["words"], " ").flatten()
 
     def word_order(self) -> tuple[np.ndarray, np.ndarray]:
         """The order in which the words are sent, and their shards in that order."""
@@ -76,7 +76,8 @@ class Block:
 
     def word_packets(self) -> pa.RecordBatch:
         order, shards = self.word_order()
-        return self.packets(shards, lambda lengths: _joined(self.words().take(order), lengths))
+        words = self.words().take(order)
+        return self.packets(shards, lambda lengths: _compressed(_joined(words, lengths)))
 
 
 def shard_count(docs: DataFrame) -> int:
@@ -170,8 +171,12 @@ def by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def split_words(payloads: pa.Array | pa.ChunkedArray) -> tuple[pa.BinaryArray, np.ndarray]:
-    """All words of the payloads, and how many each has."""
-    lists = pa.chunked_array(pc.split_pattern(payloads, " ")).combine_chunks()
+    """All words in the payloads of :meth:`Block.word_packets`, and how many each has."""
+    texts = [
+        pa.decompress(payload[4:], int.from_bytes(payload[:4]), "zstd", asbytes=True)
+        for payload in payloads.to_pylist()
+    ]
+    lists = pc.split_pattern(pa.array(texts, pa.binary()), " ")
     return lists.flatten(), lists.value_lengths().to_numpy()
 
 
@@ -184,6 +189,15 @@ def _joined(words: pa.BinaryArray, lengths: np.ndarray) -> pa.BinaryArray:
     return pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), words), b" ")
 
 
+def _compressed(texts: pa.BinaryArray) -> pa.BinaryArray:
+    """Each text's size and its Zstandard frame. The shuffle's own codec does little for words."""
+    frames = (
+        len(text).to_bytes(4) + pa.compress(text, "zstd", asbytes=True)
+        for text in texts.to_pylist()
+    )
+    return pa.array(frames, pa.binary(), size=len(texts))
+
+
 def _portions(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
     """Runs of rows that reach ``n_bytes``, wherever the batches happen to end."""
     held, room = [], n_bytes
