@@ -18,7 +18,6 @@ _UNSEEN = set(
 )
 _GROUPING = set("blockquote dl figure hgroup ol table tbody tfoot thead tr ul".split())
 _FURNITURE = set("aside dialog footer form menu nav".split())
-_MAIN = {"article", "main"}
 _PAGE = {"html", "head", "body"}
 # The open elements that a start tag ends, beside an open paragraph.
 _ENDS = {
@@ -131,13 +130,15 @@ class _BlockParser(HTMLParser):
 
     def _path_to(self, tag: str, attributes: dict) -> TagPath:
         parent = self._stack[-1].path
-        is_furniture = (
+        # Some sites wrap the whole page in a form, or in a div that is named after its sidebar.
+        is_declared_main = tag == "main" or attributes.get("role") == "main"
+        is_furniture = not is_declared_main and (
             parent.in_furniture
             or tag in _FURNITURE
             or (tag == "header" and not parent.in_main)
             or (tag not in _PAGE and _declares_furniture(attributes))
         )
-        is_main = parent.in_main or tag in _MAIN or attributes.get("role") == "main"
+        is_main = parent.in_main or is_declared_main or tag == "article"
         # A div says nothing by itself, so its name is part of the step.
         name = (attributes.get("class") or attributes.get("id")) if tag == "div" else None
         key = (parent, tag, name, is_main, is_furniture)

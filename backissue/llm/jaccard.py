@@ -181,7 +181,7 @@ def _links_between(pairs: DataFrame, percent: int) -> DataFrame:
 def _as_stars(links: DataFrame) -> DataFrame:
     """Link each set straight to the least that it reaches in its partition, to save passes."""
 
-    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if pairs := [np.column_stack(batch.columns) for batch in batches]:
             ids, ends = np.unique(np.concatenate(pairs), return_inverse=True)
             roots = np.arange(len(ids))
@@ -192,7 +192,7 @@ def _as_stars(links: DataFrame) -> DataFrame:
                 ends = roots[ends]
             yield pa.record_batch({"source": ids, "target": ids[roots]})
 
-    return links.hint("rebalance", "target").mapInArrow(contract, links.schema)
+    return links.hint("rebalance", "target").mapInArrow(shorten, links.schema)
 
 
 def _signed(rows: pa.Table, percent: int) -> tuple[list[np.ndarray], Nodes]:

@@ -137,6 +137,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score the documents, and accept those that reach ``MIN_QUALITY``. A fifth is held out."""
     held_out = _fold(5) == 0
     scores = fit_quality_model(docs, labels.where(~held_out)).score(docs)
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")

@@ -32,6 +32,20 @@ def fold(doc_id, n_folds):
     return zlib.crc32(str(doc_id).encode()) % n_folds
 
 
+def write_corpus(folder, ids, texts, quality, items):
+    def numbers(values):
+        return pa.array(values, pa.int64())
+
+    extras = dict.fromkeys(["n_chars", "score", "predicted", "component_id"], numbers(ids))
+    tables = {
+        "documents": {"doc_id": numbers(ids), "text": pa.array(texts, pa.string()), **extras},
+        "labels": {"doc_id": numbers(range(len(quality))), "quality": numbers(quality)},
+        "benchmark": {"item_id": numbers(range(len(items))), "text": pa.array(items, pa.string())},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+
+
 def test_nearest_embeddings_match_their_sql(spark, folder):
     database = duckdb.connect()
     database.execute(f"CREATE VIEW embeddings AS FROM '{folder}/embeddings.parquet'")
@@ -95,15 +109,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The password is made up for the test.
     texts.append(f"{good_line(78, 200)} The password=Zx81Qq7Zx81Qq7 is this.")
     ids = list(range(len(texts)))
-    tables = {
-        "documents": {"doc_id": ids, "text": texts, "n_chars": ids, "score": ids},
-        "labels": {"doc_id": ids[:60], "quality": [1] * 40 + [0] * 20},
-        "benchmark": {"item_id": [0], "text": [item]},
-    }
-    for name, columns in tables.items():
-        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    masked = (ids[-1], texts[-1].replace("Zx81Qq7Zx81Qq7", "[REDACTED]"))
+    odd = [(2, clean[2]), (None, good_line(79, 200)), (1000, good_line(80, 30_000))]
+    ids, texts = zip(*enumerate(texts), *odd)
+    write_corpus(tmp_path, ids, texts, [1] * 40 + [0] * 20, [item])
 
     encoded = corpus_pipeline.run(spark, str(tmp_path))
-    kept = dict(encoded.select("doc_id", pieces.decode("ids", queries.piece_model())).collect())
-    masked = texts[-1].replace("Zx81Qq7Zx81Qq7", "[REDACTED]")
-    assert kept == {**dict(enumerate(clean)), ids[-1]: masked}
+    kept = encoded.select("doc_id", pieces.decode("ids", queries.piece_model())).collect()
+    assert Counter(map(tuple, kept)) == Counter([*enumerate(clean), masked, *odd])
+
+
+def test_the_stages_pass_on_empty_tables_with_their_columns(spark, tmp_path):
+    write_corpus(tmp_path, [], [], [], [])
+    docs = queries.read_table(spark, str(tmp_path), "documents")
+
+    results = [stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES]
+
+    assert [rows.dtypes for rows in results[:-1]] == [docs.dtypes] * 4
+    assert [rows.collect() for rows in results] == [[]] * 5

@@ -27,6 +27,7 @@ CASES = {
     ),
     f"<article><p><b>{FIRST}<br><p>{SECOND}</p></i></div></article><![odd[ x ]]><p": TEXT,
     f"<p>See <a href='/'>this page</a> for more. {FIRST}": f"See this page for more. {FIRST}",
+    f"<form><p>{FIRST}</p><main class='beside-sidebar'>{STORY}</main></form>": TEXT,
     "<div>" * 20_000 + STORY: TEXT,
     STORY * 3000: " ".join([TEXT] * 3000),
     "plain, 1 < 2": "plain, 1 < 2",
