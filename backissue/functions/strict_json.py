@@ -127,19 +127,17 @@ def _escaped(json: str) -> str:
     """Spark's JSON text with the key order and escapes of stored JSON. Most need no change."""
     # Escaped backslashes are parked on NUL, which JSON text never holds, so that the text after
     # one is not taken for an escape.
-    lowered = r"replace(json, r'\\', char(0))"
+    lowered = rf"replace({_sorted_by_code_point('json')}, r'\\', char(0))"
     for code in map(ord, _LETTERED_CONTROLS):
         lowered = rf"replace({lowered}, r'\u{code:04X}', r'\u{code:04x}')"
-    needs_change = r"contains(json, r'\u')"
+    # In UTF-8, the characters from U+E000 to U+FFFF begin with one of these two bytes.
+    signs = (r"binary(r'\u')", "X'EE'", "X'EF'")
+    needs_change = " OR ".join(f"contains(binary(json), {sign})" for sign in signs)
     changed = rf"if({needs_change}, replace({lowered}, char(0), r'\\'), json)"
     for character in _ESCAPED_CHARACTERS:
         needs_change += f" OR contains(json, '{character}')"
         changed = rf"replace({changed}, '{character}', r'\u{ord(character):04x}')"
-    escaped = f"if({needs_change}, {changed}, json)"
-    # The first bytes, in UTF-8, of the characters from U+E000 to U+FFFF.
-    may_be_unsorted = "contains(binary(json), X'EE') OR contains(binary(json), X'EF')"
-    in_order = let("json", json, f"if({may_be_unsorted}, {_sorted_by_code_point('json')}, json)")
-    return let("json", in_order, escaped)
+    return let("json", json, f"if({needs_change}, {changed}, json)")
 
 
 def _sorted_by_code_point(json: str) -> str:

@@ -24,7 +24,7 @@ _SQL_DEFAULTS = {
     # A body can have hundreds of kilobytes, and a batch of them is read into memory at once.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Text compresses so well that a small file can be much work, so it may be split too.
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "128k",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -20,7 +20,7 @@ def results(request, spark, folders):
         return rows_of(QUERIES[name](as_if_large if is_large else spark, folders[tables]))
 
     selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {item: pool.submit(run, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)
 
