@@ -25,7 +25,15 @@ from backissue.llm.blocks import (
     unshuffled,
     with_answers,
 )
-from backissue.llm.packing import offsets_of, pack, pack_sorted, ranges, unpack, unpack_sorted
+from backissue.llm.packing import (
+    dense_ranks,
+    offsets_of,
+    pack,
+    pack_sorted,
+    ranges,
+    unpack,
+    unpack_sorted,
+)
 
 # What a lookup returns, as far as the table has it. Doubles travel as their bits.
 _VALUES = {"count": np.int64, "total": np.int64, "backoff": np.float64}
@@ -71,8 +79,10 @@ class Tokens:
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where n-grams end, the distinct ones as rows of ids, and which one ends at each place."""
         starts = ranges(self.offsets[:-1], np.maximum(np.diff(self.offsets) - order + 1, 0))
-        ids = self._words["w1"][self._codes]
-        return starts + order - 1, *_distinct([ids[starts + i] for i in range(order)])
+        ids, ranks = np.unique(self._words["w1"], return_inverse=True)
+        ranked = ranks[self._codes]
+        rows, inverse = _distinct([ranked[starts + i] for i in range(order)])
+        return starts + order - 1, ids[rows], inverse
 
     def packets(self, ngrams: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
         order, shards = self._routed(ngrams)
@@ -216,14 +226,14 @@ def _keys(columns: Iterable[np.ndarray]) -> np.ndarray:
     for column in columns:
         base = int(column.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * base >= 2**63:
-            keys = np.unique(keys, return_inverse=True)[1]
+            keys = dense_ranks(keys)
         keys = keys * base + column
     return keys
 
 
 def _distinct(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows in order, and each row's place among them."""
-    inverse = np.unique(_keys(columns), return_inverse=True)[1]
+    inverse = dense_ranks(_keys(columns))
     chosen = _one_each(np.arange(len(inverse)), inverse)
     return np.column_stack([column[chosen] for column in columns]), inverse
 

@@ -24,6 +24,18 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the distinct ones in order. No key may be negative."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)[1]
+    # Sorting the keys with their indexes attached is several times faster than an argsort.
+    ordered = np.sort(keys << bits | np.arange(len(keys)))
+    ranks = np.empty_like(ordered)
+    ranks[ordered & (1 << bits) - 1] = np.cumsum(np.diff(ordered >> bits, prepend=-1) > 0) - 1
+    return ranks
+
+
 def pack(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.BinaryArray:
     """One binary value for each run of 64-bit ``values``; by default, one for them all."""
     values = np.ascontiguousarray(values, np.int64).reshape(-1).view(np.uint64)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from backissue.llm import blocks
 from backissue.llm.blocks import Block, word_hashes
-from backissue.llm.packing import offsets_of, pack, pack_sorted, ranges, unpack_sorted
+from backissue.llm.packing import dense_ranks, offsets_of, pack, pack_sorted, ranges, unpack_sorted
 from backissue.llm.scratch import store, stored
 
 _CANDIDATE = pa.struct(
@@ -89,13 +89,8 @@ def _sets(block: Block, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def _added_up(payloads: pa.ChunkedArray) -> pa.BinaryArray:
     tallies, lengths = unpack_sorted(payloads, 2)
-    keys, counts = tallies.T
-    # Sorting the keys with their places attached is several times faster than an argsort.
-    ordered = np.sort(keys << 32 | np.arange(len(keys)))
-    places, firsts = ordered & 0xFFFFFFFF, np.flatnonzero(np.diff(ordered >> 32, prepend=-1))
-    totals = np.add.reduceat(counts[places], firsts)
-    counts[places] = np.repeat(totals, np.diff(firsts, append=len(keys)))
-    return pack(counts, lengths)
+    ranks = dense_ranks(tallies[:, 0])
+    return pack(np.bincount(ranks, tallies[:, 1])[ranks], lengths)
 
 
 def _candidate(hashes: np.ndarray, frequencies: np.ndarray, percent: int) -> tuple:

@@ -2,7 +2,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from backissue.llm.packing import pack, pack_sorted, unpack, unpack_sorted
+from backissue.llm.packing import dense_ranks, pack, pack_sorted, unpack, unpack_sorted
 
 INTEGERS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 300)
 
@@ -24,6 +24,13 @@ def test_rows_survive_packing_in_any_order(runs):
     assert unpack_sorted(packed, 2)[0].tolist() == rows.tolist()
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 5)))
+def test_ranks_follow_the_order_of_the_keys(keys):
+    distinct = sorted(set(keys))
+    assert dense_ranks(np.array(keys, np.int64)).tolist() == list(map(distinct.index, keys))
+
+
 def test_long_runs_survive_packing():
     draw = np.random.default_rng(1)
     lengths = np.array([0, 1 << 15, 0, 1 << 15, *draw.integers(3, size=200_000), 100_000])
