@@ -30,7 +30,7 @@ def lookup(
     each hot key is split by the hash of the ``spread_by`` expression. Adaptive execution cannot
     stand in for this, as it leaves a join alone when one side comes straight from an aggregate.
     """
-    if _is_broadcastable(table):
+    if is_broadcastable(table):
         return rows.join(F.broadcast(table), key, how)
     if _estimated_bytes(rows) <= rows_per_salt * _BYTES_PER_ROW:
         return rows.join(table, key, how)
@@ -53,7 +53,7 @@ def narrowed(table: DataFrame, keys: DataFrame, exactly: bool = False) -> DataFr
 
     Nearly all other rows are dropped where they are read, and are never shuffled.
     """
-    if _is_broadcastable(keys):
+    if is_broadcastable(keys):
         return table.join(keys, keys.columns, "left_semi")
     likely, _ = sieve(table, keys)
     return likely.join(keys, keys.columns, "left_semi") if exactly else likely
@@ -61,7 +61,7 @@ def narrowed(table: DataFrame, keys: DataFrame, exactly: bool = False) -> DataFr
 
 def without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``table`` that match no row of ``keys``. Hardly any of them is shuffled."""
-    if _is_broadcastable(keys):
+    if is_broadcastable(keys):
         return table.join(keys, keys.columns, "left_anti")
     likely, others = sieve(table, keys)
     return others.unionByName(likely.join(keys, keys.columns, "left_anti"))
@@ -81,7 +81,8 @@ def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tuple(marked.where(side).select(rows.columns) for side in (may_match, ~may_match))
 
 
-def _is_broadcastable(rows: DataFrame) -> bool:
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of the rows is within the session's size limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return _estimated_bytes(rows) <= limit
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backissue.operators.joins import lookup, narrowed, sieve
+from backissue.operators.joins import is_broadcastable, lookup, narrowed, sieve
 from backissue.operators.keyed import first_per_key, last_per_key
 
 # The order in which the answers to one request were given.
@@ -42,10 +42,14 @@ def latest_answers(responses: DataFrame) -> DataFrame:
 def with_earliest_answer(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Each row of ``requests`` with the first response to its ``request_id``, or with nulls.
 
-    The first responses are chosen by their ids and times, so that only their bodies move.
+    Few requests pick their responses where the log is read. For many, the first responses are
+    chosen by their ids and times beforehand, so that only their bodies are sorted and moved.
     """
-    places = narrowed(responses.select("request_id", *ANSWER_ORDER), requests.select("request_id"))
-    wanted = narrowed(responses, earliest_answers(places).select("response_id"))
+    ids = requests.select("request_id")
+    if not is_broadcastable(ids):
+        places = narrowed(responses.select("request_id", *ANSWER_ORDER), ids)
+        ids = earliest_answers(places).select("response_id")
+    wanted = narrowed(responses, ids)
     return requests.join(earliest_answers(wanted), "request_id", "left")
 
 
