@@ -17,7 +17,7 @@ _UNSEEN = set(
     "video".split()
 )
 _GROUPING = set("blockquote dl figure hgroup ol table tbody tfoot thead tr ul".split())
-_FURNITURE = set("aside dialog footer form menu nav".split())
+_FURNITURE = set("aside dialog footer menu nav".split())
 _PAGE = {"html", "head", "body"}
 # The open elements that a start tag ends, beside an open paragraph.
 _ENDS = {
@@ -67,9 +67,25 @@ def text_blocks(html: str) -> list[Block]:
     parser.feed(html.replace("<![", "<!-["))
     parser.close()
     parser.end_block()
+    parser.clear_wrappers()
     return parser.blocks
 
 
+class _Step(NamedTuple):
+    """What tells a path from the others. A form or a telling name only ``seems_furniture``."""
+
+    parent: TagPath
+    tag: str
+    name: str | None
+    is_main: bool
+    is_furniture: bool
+    seems_furniture: bool
+
+    def in_furniture(self, is_wrapper: bool = False) -> bool:
+        by_itself = self.is_furniture or (self.seems_furniture and not is_wrapper)
+        return not self.is_main and (by_itself or self.parent.in_furniture)
+
+
 class _Open(NamedTuple):
     tag: str
     path: TagPath
@@ -82,7 +98,7 @@ class _BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self._stack = [_Open("", TagPath(), False)]
         self._n_open: Counter[str] = Counter()
-        self._paths: dict[tuple, TagPath] = {}
+        self._paths: dict[_Step, TagPath] = {}
         self._pieces: list[str] = []
         self._n_linked = 0
 
@@ -128,25 +144,42 @@ class _BlockParser(HTMLParser):
                 self.blocks.append(Block(self._stack[-1].path, text, n_linked))
             self._pieces, self._n_linked = [], 0
 
+    def clear_wrappers(self):
+        """Some sites wrap the whole page in a form, or in a div that is named after its sidebar.
+
+        Unless a headline or an article stands outside all furniture, such an element is no
+        furniture if it holds a headline and most of the page's other text.
+        """
+        outside = (block.path for block in self.blocks if not block.path.in_furniture)
+        if any(path.in_main or path.tag == "h1" for path in outside):
+            return
+        headlines, lengths = Counter(), Counter()
+        for block in self.blocks:
+            (headlines if block.path.tag == "h1" else lengths)[block.path] += len(block.text)
+        half = lengths.total() / 2
+        for step, path in reversed(self._paths.items()):
+            headlines[step.parent] += headlines[path]
+            lengths[step.parent] += lengths[path]
+        for step, path in self._paths.items():
+            path.in_furniture = step.in_furniture(headlines[path] > 0 and lengths[path] > half)
+
     def _path_to(self, tag: str, attributes: dict) -> TagPath:
         parent = self._stack[-1].path
-        # Some sites wrap the whole page in a form, or in a div that is named after its sidebar.
-        is_declared_main = tag == "main" or attributes.get("role") == "main"
-        is_furniture = not is_declared_main and (
-            parent.in_furniture
-            or tag in _FURNITURE
-            or (tag == "header" and not parent.in_main)
-            or (tag not in _PAGE and _declares_furniture(attributes))
+        step = _Step(
+            parent,
+            tag,
+            # A div says nothing by itself, so its name is part of the step.
+            name=(attributes.get("class") or attributes.get("id")) if tag == "div" else None,
+            is_main=tag == "main" or attributes.get("role") == "main",
+            is_furniture=tag in _FURNITURE or (tag == "header" and not parent.in_main),
+            seems_furniture=tag == "form" or (tag not in _PAGE and _declares_furniture(attributes)),
         )
-        is_main = parent.in_main or is_declared_main or tag == "article"
-        # A div says nothing by itself, so its name is part of the step.
-        name = (attributes.get("class") or attributes.get("id")) if tag == "div" else None
-        key = (parent, tag, name, is_main, is_furniture)
-        if key not in self._paths:
+        if step not in self._paths:
             is_grouped = parent.tag in _GROUPING or parent.tag == "header"
             section = parent.section if is_grouped else parent
-            self._paths[key] = TagPath(section, tag, is_main, is_furniture)
-        return self._paths[key]
+            in_main = parent.in_main or step.is_main or tag == "article"
+            self._paths[step] = TagPath(section, tag, in_main, step.in_furniture())
+        return self._paths[step]
 
 
 def _is_hidden(attributes: dict) -> bool:

@@ -28,6 +28,12 @@ CASES = {
     f"<article><p><b>{FIRST}<br><p>{SECOND}</p></i></div></article><![odd[ x ]]><p": TEXT,
     f"<p>See <a href='/'>this page</a> for more. {FIRST}": f"See this page for more. {FIRST}",
     f"<form><p>{FIRST}</p><main class='beside-sidebar'>{STORY}</main></form>": TEXT,
+    f"<form><nav><p>{FIRST}</nav><div><h1>Bridge</h1>{STORY}</div></form>": f"Bridge {TEXT}",
+    f"<div class=content-sidebar-wrap><article><h1>Bridge</h1>{STORY}</article>"
+    f"<div class=sidebar>{STORY}</div><div id=comments>{STORY * 9}</div></div>": f"Bridge {TEXT}",
+    f"<h1>Bridge</h1>{STORY}<div id=comments><h1>Replies</h1>{STORY * 9}</div>": f"Bridge {TEXT}",
+    f"<div class=banner><h1>{TEXT} {TEXT}</h1></div><div>{STORY}</div>": TEXT,
+    f"<div class=ad>{STORY}</div>": "",
     "<div>" * 20_000 + STORY: TEXT,
     STORY * 3000: " ".join([TEXT] * 3000),
     "plain, 1 < 2": "plain, 1 < 2",
