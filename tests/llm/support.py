@@ -53,3 +53,10 @@ def documents(spark, texts, ids=None):
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(spark):
+    """All that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
