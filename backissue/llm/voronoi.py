@@ -2,9 +2,10 @@
 
 Vectors get one more coordinate that puts them all on a sphere, where a higher inner product is a
 shorter distance (Bachrach and others, "Speeding up the Xbox recommender system", 2014). Queries
-and data are then grouped by their nearest pivot. Summaries of the cells bound how far each group's
-neighbours can lie, and a row is copied only to the groups that it can serve (Lu, Shen, Chen and
-Ooi, "Efficient processing of k nearest neighbor joins using MapReduce", 2012).
+and data then fall into the cell of their nearest pivot, and the queries of neighbouring cells form
+a group. Summaries of the cells bound how far each group's neighbours can lie, and a row is copied
+only to the groups that it can serve (Lu, Shen, Chen and Ooi, "Efficient processing of k nearest
+neighbor joins using MapReduce", 2012).
 """
 
 import math
@@ -23,6 +24,7 @@ from backissue.sources.literals import no_rows
 
 _QUERIES_PER_PIVOT = 128
 _MIN_PIVOTS = 16
+_MIN_GROUPS = 6
 _SAMPLE_PER_PIVOT = 16
 _SCORES_AT_ONCE = 1 << 20
 # Bounds are widened by this share of the sphere's radius, far more than any rounding error.
@@ -63,11 +65,11 @@ def top_k_inner_products(
     queries = store(_in_cells(queries, sphere.lift_queries, pivots)).rows
     data = store(_in_cells(data, sphere.lift_data, pivots)).rows
 
+    slack = _SLACK * sphere.radius
     # One row for each pair of pivots at most.
-    routes = _routes(queries, data, pivots, k, _SLACK * sphere.radius, tile_queries, tile_rows)
-    groups = routes.selectExpr("group AS cell", "n_parts", "n_slices").distinct()
+    groups, routes = _routes(queries, data, pivots, k, slack, tile_queries, tile_rows)
     tiled_queries = queries.join(F.broadcast(groups), "cell").selectExpr(
-        "cell AS group",
+        "group",
         "pmod(xxhash64(vec_id), n_parts) AS part",
         "explode(sequence(0L, n_slices - 1)) AS slice",
         "vec_id",
@@ -155,9 +157,9 @@ def _routes(
     slack: float,
     tile_queries: int,
     tile_rows: int,
-) -> DataFrame:
-    """For each ``group`` of queries, the cells that it needs from a ``min_distance`` outwards."""
-    groups, n_queries, group_radii = _summaries(queries)
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``group``'s cells of queries, and those of data it needs from a ``min_distance`` on."""
+    asking, n_queries, asking_radii = _summaries(queries)
     cells, n_rows, cell_radii = _summaries(data)
     # One more than k, as one of them may be the query itself.
     place = F.dense_rank().over(Window.partitionBy("cell").orderBy("distance", "vec_id"))
@@ -165,25 +167,46 @@ def _routes(
     central = central.groupBy("vec_id").agg(F.min(F.struct("distance", "cell")).alias("at"))
     depths, homes = (column.to_numpy() for column in central.select("at.*").toArrow().columns)
 
-    def needs() -> Iterator[pa.Table]:
-        for group, size, radius in zip(groups, n_queries, group_radii):
-            apart = np.linalg.norm(pivots - pivots[group], axis=1)
-            at_most = np.sort(radius + apart[homes] + depths)
-            reach = at_most[k] + slack if len(at_most) > k else np.inf
-            min_distances = apart[cells] - radius - reach
-            is_needed = cell_radii >= min_distances
-            n_needed = is_needed.sum()
-            yield pa.table(
-                {
-                    "group": np.full(n_needed, group),
-                    "cell": cells[is_needed],
-                    "min_distance": min_distances[is_needed],
-                    "n_parts": np.full(n_needed, math.ceil(size / tile_queries)),
-                    "n_slices": np.full(n_needed, math.ceil(n_rows[is_needed].sum() / tile_rows)),
-                }
-            )
-
-    return data.sparkSession.createDataFrame(pa.concat_tables(needs()).combine_chunks())
+    def min_distances(member: int) -> np.ndarray:
+        apart = np.linalg.norm(pivots - pivots[asking[member]], axis=1)
+        at_most = np.sort(asking_radii[member] + apart[homes] + depths)
+        reach = at_most[k] + slack if len(at_most) > k else np.inf
+        return apart[cells] - asking_radii[member] - reach
+
+    groups, routes = [], []
+    capacity = min(tile_queries, n_queries.sum() // _MIN_GROUPS)
+    for group, members in enumerate(_neighbourhoods(pivots[asking], n_queries, capacity)):
+        least = np.min([min_distances(member) for member in members], axis=0)
+        is_needed = cell_radii >= least
+        tiling = {
+            "group": group,
+            "n_parts": math.ceil(n_queries[members].sum() / tile_queries),
+            "n_slices": math.ceil(n_rows[is_needed].sum() / tile_rows),
+        }
+        groups.append(_with_constants(tiling, cell=asking[members]))
+        routes.append(_with_constants(tiling, cell=cells[is_needed], min_distance=least[is_needed]))
+
+    tables = (pa.concat_tables(parts).combine_chunks() for parts in (groups, routes))
+    return tuple(map(data.sparkSession.createDataFrame, tables))
+
+
+def _neighbourhoods(centres: np.ndarray, sizes: np.ndarray, capacity: int) -> Iterator[np.ndarray]:
+    """The fullest cell that is left, with as many of its nearest as fit; and so on.
+
+    A row that several cells of a group need is then copied once instead of once for each.
+    """
+    left = np.argsort(-sizes, kind="stable")
+    while len(left):
+        apart = np.linalg.norm(centres[left] - centres[left[0]], axis=1)
+        nearest = np.argsort(apart, kind="stable")
+        taken = nearest[: max(1, np.count_nonzero(sizes[left[nearest]].cumsum() <= capacity))]
+        yield left[taken]
+        left = np.delete(left, taken)
+
+
+def _with_constants(constants: dict[str, int], **columns: np.ndarray) -> pa.Table:
+    n_rows = len(columns["cell"])
+    return pa.table(columns | {name: np.full(n_rows, value) for name, value in constants.items()})
 
 
 def _summaries(rows: DataFrame) -> list[np.ndarray]:

@@ -39,13 +39,28 @@ def test_results_are_exact_with_ties_hot_vectors_and_small_tiles(spark):
     assert sorted(map(tuple, found.collect())) == brute_force(queries, rows, 7)
 
 
-def test_far_cells_are_not_copied(spark, monkeypatch):
-    plan_routes, routes = voronoi._routes, []
-    monkeypatch.setattr(voronoi, "_routes", lambda *a: routes.append(plan_routes(*a)) or routes[0])
+@pytest.fixture
+def planned(monkeypatch):
+    """The groups and the routes of the next search."""
+    plan_routes, tables = voronoi._routes, []
+    monkeypatch.setattr(voronoi, "_routes", lambda *a: tables.extend(plan_routes(*a)) or tables)
+    return tables
+
+
+def test_far_cells_are_not_copied(spark, planned):
     rows = clustered(1200)
     found = top_k_inner_products(vectors(spark, rows[::10]), vectors(spark, rows), 5)
     assert sorted(map(tuple, found.collect())) == brute_force(rows[::10], rows, 5)
-    assert routes[0].count() < 16 * 16 / 4
+    groups, routes = planned
+    assert routes.count() < groups.select("group").distinct().count() * 16 / 4
+
+
+def test_vectors_without_clusters_are_copied_per_group_and_not_per_cell(spark, planned):
+    rows = list(enumerate(np.random.default_rng(6).integers(-9, 10, size=(300, 24)).tolist()))
+    found = top_k_inner_products(vectors(spark, rows), vectors(spark, rows), 3)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, rows, 3)
+    groups, routes = planned
+    assert groups.count() == 16 and routes.count() <= 10 * 16
 
 
 def test_unusable_vectors_take_no_part(spark):
