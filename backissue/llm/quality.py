@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backissue.llm import crf
@@ -51,21 +51,29 @@ class QualityModel:
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         return texts.mapInArrow(lambda batches: self._scored(batches), SCORES)
 
+    def score_of(self, text: Column | str) -> Column:
+        """The same ``score`` as a column, by which rows can be filtered where they are read."""
+
+        @F.arrow_udf("double")
+        def scores(texts: pa.Array) -> pa.Array:
+            found = [self._judged(some)[0] for some in _portions(texts)]
+            return pa.chunked_array(found, pa.float64()).combine_chunks()
+
+        return scores(text)
+
     def _scored(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), _DOCUMENTS_AT_ONCE):
-                docs = batch.slice(start, _DOCUMENTS_AT_ONCE)
-                measures, chains = _measured(docs["text"])
-                features = _with_neighbours((measures - self.mean) / self.spread, chains)
-                good = chains.posterior(features @ self.weights, self.transitions).marginals
-                offsets = np.concatenate([[0], np.cumsum(chains.lengths)])
-                yield pa.record_batch(
-                    {
-                        "doc_id": docs["doc_id"],
-                        "score": _by_length(good, measures, chains),
-                        "line_scores": pa.ListArray.from_arrays(offsets, good),
-                    }
-                )
+            for docs in _portions(batch):
+                columns = [docs["doc_id"], *self._judged(docs["text"])]
+                yield pa.record_batch(columns, ["doc_id", "score", "line_scores"])
+
+    def _judged(self, texts: pa.Array) -> tuple[pa.DoubleArray, pa.ListArray]:
+        """The score of each text, and those of its lines."""
+        measures, chains = _measured(texts)
+        features = _with_neighbours((measures - self.mean) / self.spread, chains)
+        good = chains.posterior(features @ self.weights, self.transitions).marginals
+        offsets = np.concatenate([[0], np.cumsum(chains.lengths)])
+        return pa.array(_by_length(good, measures, chains)), pa.ListArray.from_arrays(offsets, good)
 
 
 def fit_quality_model(
@@ -122,6 +130,11 @@ def _fitted(
     return QualityModel(mean, spread, *crf.fit(features, labels, chains, penalty))
 
 
+def _portions[Rows: (pa.Array, pa.RecordBatch)](rows: Rows) -> Iterator[Rows]:
+    for start in range(0, len(rows), _DOCUMENTS_AT_ONCE):
+        yield rows.slice(start, _DOCUMENTS_AT_ONCE)
+
+
 def _measured(texts: pa.Array) -> tuple[np.ndarray, crf.Chains]:
     rows, lengths = [], []
     for text in texts:

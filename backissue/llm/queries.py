@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from backissue.llm import pieces
 from backissue.llm.jaccard import similar_groups
 from backissue.llm.katz import fit_katz
-from backissue.llm.quality import fit_quality_model
+from backissue.llm.quality import QualityModel, fit_quality_model
 from backissue.llm.secret_scan import LEXED_KIND, PATTERNS, secrets_in
 from backissue.llm.sharding import assign_shards, regular_tree, shard_of
 from backissue.llm.tag_paths import main_text
@@ -131,17 +131,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality, learned from the labels of four fifths of them."""
+    """Each document's quality, and whether it reaches ``MIN_QUALITY``."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    return judge_quality(docs, labels)
+    scores = quality_model(docs, labels).score(docs)
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return scores.select("doc_id", _label_is_held_out().alias("held_out"), "score", predicted)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score the documents, and accept those that reach ``MIN_QUALITY``. A fifth is held out."""
-    held_out = _fold(5) == 0
-    scores = fit_quality_model(docs, labels.where(~held_out)).score(docs)
-    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A model learned from four fifths of the labels, so that the others can measure it."""
+    return fit_quality_model(docs, labels.where(~_label_is_held_out()))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,5 +179,9 @@ def with_digests(encoded: DataFrame) -> DataFrame:
     )
 
 
+def _label_is_held_out() -> Column:
+    return _fold(5) == 0
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds

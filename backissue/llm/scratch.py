@@ -45,12 +45,6 @@ def stored(rows: DataFrame) -> Iterator[Stored]:
         Folder(rows.sparkSession, folder).remove(".")
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``rejected``, with their columns in order."""
-    ids = store(rejected.select("doc_id")).for_join()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
-
-
 @contextmanager
 def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Spark otherwise keeps a finished job's shuffle files until the next garbage collection."""

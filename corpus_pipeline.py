@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, whatever those are. A table without rows
-gives no rows, and rows that repeat an id stay or go together.
+gives no rows. Quality is judged row by row; near copies and contaminated documents go by their id,
+so different texts under one id go together. Of rows with the same id and text, one stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +11,23 @@ from pyspark.sql import functions as F
 
 from backissue.llm import pieces
 from backissue.llm.jaccard import similar_groups
-from backissue.llm.queries import judge_quality, piece_model, read_table, with_digests
-from backissue.llm.scratch import store, without
+from backissue.llm.queries import MIN_QUALITY, piece_model, quality_model, read_table, with_digests
+from backissue.llm.removal import without, without_repeated_rows
+from backissue.llm.scratch import store
 from backissue.llm.secret_scan import redacted
 from backissue.llm.winnowing import find_contamination
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, null and blank texts among them."""
-    verdicts = judge_quality(docs, read_table(spark, sf_dir, "labels"))
-    return without(docs, verdicts.where("predicted = 0"))
+    model = quality_model(docs, read_table(spark, sf_dir, "labels"))
+    return docs.where(model.score_of("text") >= MIN_QUALITY)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents that 80% similar sets of 5-word shingles connect, keep the least id."""
     groups = similar_groups(docs, n_words=5, min_percent=80)
-    return without(docs, groups.where("doc_id != component_id"))
+    return without_repeated_rows(without(docs, groups.where("doc_id != component_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

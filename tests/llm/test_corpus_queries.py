@@ -110,8 +110,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts.append(f"{good_line(78, 200)} The password=Zx81Qq7Zx81Qq7 is this.")
     ids = list(range(len(texts)))
     masked = (ids[-1], texts[-1].replace("Zx81Qq7Zx81Qq7", "[REDACTED]"))
-    odd = [(2, clean[2]), (None, good_line(79, 200)), (1000, good_line(80, 30_000))]
-    ids, texts = zip(*enumerate(texts), *odd)
+    odd = [(None, good_line(79, 200)), (1000, good_line(80, 30_000))]
+    repeated_row, bad_under_a_good_id = (2, clean[2]), (3, bad_line(81, 100))
+    ids, texts = zip(*enumerate(texts), *odd, repeated_row, bad_under_a_good_id)
     write_corpus(tmp_path, ids, texts, [1] * 40 + [0] * 20, [item])
 
     encoded = corpus_pipeline.run(spark, str(tmp_path))

@@ -9,7 +9,7 @@ import pytest
 
 from backissue.llm import crf
 from backissue.llm.quality import fit_quality_model
-from tests.llm.support import ODD_TEXTS, documents, prose, table, words
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, table, words
 
 
 def good_line(seed, n_words=30):
@@ -78,6 +78,16 @@ def test_odd_texts_have_scores(spark, trained):
     assert trained[1].score(documents(spark, [])).collect() == []
 
 
+def test_rows_are_filtered_by_the_same_scores_without_a_shuffle(spark, trained, tmp_path):
+    texts = [*ODD_TEXTS, *(line(seed) for seed in range(600) for line in (good_line, bad_line))]
+    documents(spark, texts).coalesce(1).write.parquet(str(tmp_path / "docs"))
+    docs, model = spark.read.parquet(str(tmp_path / "docs")), trained[1]
+    kept = docs.where(model.score_of("text") >= 0.3).select("doc_id", model.score_of("text"))
+    expected = model.score(docs).where("score >= 0.3").drop("line_scores")
+    assert dict(kept.collect()) == pytest.approx(dict(expected.collect()))
+    assert "Exchange" not in plan_of(kept)
+
+
 @pytest.mark.parametrize(("known", "least", "most"), [([], 0.5, 0.5), ([(0, 1)], 0.55, 1)])
 def test_too_few_labels_still_give_a_model(spark, known, least, most):
     docs = documents(spark, ["Some text."])
