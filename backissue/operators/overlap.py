@@ -84,7 +84,7 @@ def candidate_pairs(sets: DataFrame, n: int) -> DataFrame:
             F.expr(f"int(count_if(count <= {_MAX_SETS_OF_RARE_MEMBER})) AS n_rare"),
         )
     )
-    rare = _halves(ordered).where("position < n_rare").select("member", "name", "size")
+    rare = _halves(ordered).where("position < n_rare").select("member", "name", "size", "position")
     by_rare = _comparable(rare.join(_as_others(rare).hint("merge"), "member"))
     cores = ordered.where("2 * n_rare <= size").selectExpr(
         "*",
@@ -119,7 +119,7 @@ def _by_wide_cores(cores: DataFrame, n: int) -> DataFrame:
 
     def keyed(rows: DataFrame, widths: str) -> DataFrame:
         hot = _halves(rows).where("position >= n_rare").selectExpr("*", f"explode({widths}) wide")
-        return hot.selectExpr("xxhash64(member, wide) AS key", "name", "size")
+        return hot.selectExpr("xxhash64(member, wide) AS key", "name", "size", "position")
 
     smallest, _ = spool(keyed(top_per_key(cores, ["core"], ["size", "name"], n), "array(is_wide)"))
     probes = keyed(cores, "if(is_wide, array(true, false), array(true))")
@@ -135,9 +135,10 @@ def _halves(ordered: DataFrame) -> DataFrame:
 
 
 def _as_others(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"name": "other_name", "size": "other_size"})
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in ("name", "size", "position")})
 
 
 def _comparable(pairs: DataFrame) -> DataFrame:
-    alike = pairs.where("size <= 2 * other_size AND other_size <= 2 * size")
-    return alike.select("name", "other_name")
+    """Two sets share at most what is left of either from their first common member on."""
+    most_shared = "least(size - position, other_size - other_position)"
+    return pairs.where(f"3 * {most_shared} >= size + other_size").select("name", "other_name")
