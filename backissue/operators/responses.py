@@ -49,8 +49,9 @@ def with_earliest_answer(requests: DataFrame, responses: DataFrame) -> DataFrame
     if not is_broadcastable(ids):
         places = narrowed(responses.select("request_id", *ANSWER_ORDER), ids)
         ids = earliest_answers(places).select("response_id")
-    wanted = narrowed(responses, ids)
-    return requests.join(earliest_answers(wanted), "request_id", "left")
+    # If the answers were broadcast, the few tasks that read the requests would parse them all.
+    answers = earliest_answers(narrowed(responses, ids)).hint("merge")
+    return requests.join(answers, "request_id", "left")
 
 
 def attempts_until_good(verdicts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from backissue.operators.responses import with_earliest_answer
 from tests.support.expected import QUERIES
 from tests.support.odd_tables import article, link, listing, response
 from tests.support.tables import write_tables
@@ -107,3 +108,13 @@ def test_bodies_and_texts_stay_where_they_are_read(spark, bulky_tables, name):
     QUERIES[name](spark, bulky_tables).write.format("noop").mode("append").save()
 
     assert shuffled_bytes(spark) - before < 0.1 * N_BULKY_ROWS * BULKY_BYTES
+
+
+def test_bodies_are_never_broadcast_to_their_requests(odd):
+    requests = odd.read("articles").selectExpr("obj_id AS request_id")
+    answered = with_earliest_answer(requests, odd.read("article_responses"))
+
+    answered.collect()
+
+    plan = answered._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"(\w+Join) .*LeftOuter", plan)) == {"SortMergeJoin"}
