@@ -23,8 +23,11 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A body can have hundreds of kilobytes, and a batch of them is read into memory at once.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Text compresses so well that a small file can be much work, so it may be split too.
+    # Text compresses so well that a small file or shuffle can be much work, so it is split too.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Spark describes the whole plan to its listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
