@@ -3,8 +3,10 @@
 Each one reduces its groups before the shuffle, so a hot key costs one row per input partition.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,20 @@ def top_per_key(
     return rows.withColumn("seq_no", seq_no).where(F.col("seq_no") <= n)
 
 
+def once_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``, null included, over the whole life of a stream.
+
+    Spark's streaming deduplication has no partial step, so all copies of a row would meet in one
+    task. Here each Arrow batch, of 10,000 rows by default, first keeps one row per key.
+    """
+
+    def first_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    return stream.mapInArrow(first_rows, stream.schema).dropDuplicates([key])
+
+
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that are null or repeated, with their number of rows in ``n_rows``."""
     has_null = " OR ".join(f"{column} IS NULL" for column in key)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from backissue.functions.times import slot_of
 from backissue.operators.joins import narrowed
+from backissue.operators.keyed import once_per_key
 from backissue.operators.ordered import OrderedGroups
 from backissue.operators.records import with_verdict
-from backissue.operators.responses import has_no_body, without_copies
+from backissue.operators.responses import has_no_body
 from backissue.schemas import DOUBLE, LONG, TIME, columns
 from backissue.sources.dataset import Dataset
 from backissue.sources.table import Table
@@ -41,7 +42,8 @@ class FetchHealth(StreamJob):
         verdicts = with_verdict(responses.withColumn("is_empty", has_no_body())).select(
             "response_id", "fetched_at", "elapsed_ms", "is_empty", "is_good"
         )
-        windows = without_copies(verdicts).groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
+        distinct = once_per_key(verdicts, "response_id")
+        windows = distinct.groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
         return windows.agg(
             F.expr("count(*) AS n_responses"),
             F.expr("count_if(is_empty) AS n_empty"),
@@ -69,7 +71,7 @@ class LoadSessions(StreamJob):
         self._slots = Table(inbox.spark, f"{location}/slots", _SLOTS, ("run_id", "slot"))
 
     def stream(self) -> DataFrame:
-        batches = self.inbox.read_stream("batch_log").dropDuplicates(["batch_id"])
+        batches = once_per_key(self.inbox.read_stream("batch_log"), "batch_id")
         return batches.groupBy("run_id", slot_of("finished_at", STALL_SECONDS).alias("slot")).agg(
             F.min("finished_at").alias("first_at"),
             F.max("finished_at").alias("last_at"),
