@@ -1,16 +1,20 @@
 """The queries and the pipeline on whole folders of tables."""
 
+import base64
 import hashlib
 import html
+import itertools
 import math
 import re
+import struct
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from backissue.llm import pieces, queries
@@ -32,6 +36,16 @@ def fold(doc_id, n_folds):
     return zlib.crc32(str(doc_id).encode()) % n_folds
 
 
+def sha256(data):
+    return hashlib.sha256(data).hexdigest()
+
+
+def by_id(rows, names):
+    found = rows.select(names.split()).collect()
+    assert len({row[0] for row in found}) == len(found)
+    return {row[0]: row[1:] for row in found}
+
+
 def write_corpus(folder, ids, texts, quality, items):
     def numbers(values):
         return pa.array(values, pa.int64())
@@ -59,7 +73,7 @@ def test_secret_spans_are_counted_and_digested(spark, folder):
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
         by_pattern = [span for span in row.spans.split(",") if not span.startswith("literal")]
-        assert row.base_sha256 == hashlib.sha256(",".join(by_pattern).encode()).hexdigest()
+        assert row.base_sha256 == sha256(",".join(by_pattern).encode())
         runs = re.findall("[0-9a-f]+", texts[row.doc_id])
         assert row.n_hex == sum(len(run) >= 16 for run in runs)
 
@@ -78,6 +92,74 @@ def test_the_language_model_learns_from_the_training_texts_only(spark, folder):
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
+def test_contamination_matches_a_search_for_every_window(spark, folder):
+    def words_of(text):
+        return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower()))
+
+    owners = defaultdict(set)
+    for item_id, text in column(folder, "benchmark", "text").items():
+        if words := words_of(text):
+            for start in range(max(len(words) - 12, 1)):
+                owners[words[start : start + 13]].add(str(item_id))
+    lengths, expected = set(map(len, owners)), {}
+    for doc_id, text in column(folder, "documents", "text").items():
+        words, hit, items = words_of(text), set(), set()
+        for length in lengths:
+            for start in range(len(words) - length + 1):
+                if own := owners.get(words[start : start + length]):
+                    hit.update(range(start, start + length))
+                    items |= own
+        digest = sha256(",".join(sorted(items)).encode())
+        is_contaminated = 20 * len(hit) >= len(words) > 0
+        expected[doc_id] = (len(words), len(hit), len(items), digest, is_contaminated)
+
+    found = queries.benchmark_contamination(spark, folder)
+    assert by_id(found, "doc_id n_words n_hit n_items items_sha256 contaminated") == expected
+    assert any(row[-1] for row in expected.values())
+
+
+def test_similar_documents_match_a_comparison_of_all_pairs(spark, folder):
+    def shingles(words):
+        return {" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, bool(words)))}
+
+    texts = column(folder, "documents", "text")
+    sets = {doc_id: shingles(spaced_words(text)) for doc_id, text in texts.items()}
+    groups = {doc_id: {doc_id} for doc_id in sets}
+    for a, b in itertools.combinations(sorted(sets, key=lambda doc_id: len(sets[doc_id])), 2):
+        sizes_allow = 10 * len(sets[a]) >= 9 * len(sets[b]) > 0
+        if sizes_allow and 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b]):
+            merged = groups[a] | groups[b]
+            groups |= dict.fromkeys(merged, merged)
+
+    found = by_id(queries.similar_documents(spark, folder), "doc_id n_shingles component_id")
+    assert found == {doc_id: (len(own), min(groups[doc_id])) for doc_id, own in sets.items()}
+    assert any(len(group) > 1 for group in groups.values())
+
+
+def test_archived_pages_revisit_the_first_page_with_their_payload(spark, folder):
+    firsts, expected = {}, {}
+    for page_id, page in sorted(column(folder, "pages", "html").items()):
+        payload = page.encode()
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        first = firsts.setdefault(payload, page_id)
+        record = ("response", None) if first == page_id else ("revisit", first)
+        expected[page_id] = (len(payload), digest, *record)
+
+    found = queries.archived_pages(spark, folder)
+    assert by_id(found, "page_id payload_bytes payload_digest record_type refers_to") == expected
+
+
+def test_piece_round_trips_match_the_encoding_of_whole_texts(spark, folder):
+    processor, expected = SentencePieceProcessor(model_file=str(queries.piece_model())), {}
+    for doc_id, text in column(folder, "documents", "text").items():
+        ids = processor.encode(text, add_bos=True, add_eos=True)
+        packed, decoded = struct.pack(f"<{len(ids)}I", *ids), processor.decode(ids)
+        expected[doc_id] = (len(ids), sha256(packed), sha256(decoded.encode()))
+
+    found = queries.piece_round_trips(spark, folder)
+    assert by_id(found, "doc_id n_tokens ids_sha256 decoded_sha256") == expected
+
+
 def test_page_texts_are_the_articles(spark, folder):
     def article(page):
         inside = re.search("(?s)<article>(.*)</article>", page)[1]
