@@ -1,7 +1,8 @@
 """Themes in a set of texts, as groups of words that keep turning up in the same ones.
 
-Every recurring word takes part, and the number of themes follows from the texts. Words are compared
-by fixed-size samples of their texts, so the work is linear in the words of the corpus.
+Every recurring word takes part, and the number of themes follows from the texts. Words are paired
+within each text that they share, so the work is linear in the number of texts and quadratic in the
+recurring words of one text.
 """
 
 import math
@@ -17,13 +18,13 @@ from backissue.session import spool
 _MIN_TEXTS_PER_WORD = 3
 _MAX_SHARE_PER_WORD = 0.2
 
-# Two words are compared if they share two of the first few texts of their samples.
 _SAMPLE_SIZE = 128
-_N_LEADING_TEXTS = 8
-_N_COMPARED = 3
 _LINKS_PER_WORD = 3
 _MIN_SIMILARITY = 0.08
 
+# A long text is split into pieces of about this many words, each of which meets the whole text.
+_WORDS_PER_SALT = 256
+
 _N_KEYWORDS = 10
 _MIN_WORDS_PER_TEXT = 2
 _MIN_SURPRISE_PER_TEXT = 3
@@ -35,12 +36,14 @@ def find_themes(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     The first result has ``theme`` and ``obj_id``; a text can have several themes, or none. The
     second has ``theme``, its ``keywords`` and the ``share`` of all texts that have it.
     """
-    texts, n_texts = spool(texts)
-    postings = texts.selectExpr("obj_id", "size(words) AS length", "explode(words) AS word")
+    texts, n_texts = spool(texts.withColumn("text_no", F.monotonically_increasing_id()))
+    postings = texts.selectExpr(
+        "obj_id", "text_no", "size(words) AS length", "explode(words) AS word"
+    )
     n_postings = texts.selectExpr("nvl(sum(size(words)), 0)").first()[0]
     words, n_words = spool(_recurring_words(postings, n_texts))
 
-    links, _ = spool(_links(words, n_words, n_postings))
+    links, _ = spool(_links(postings, words, n_words, n_postings))
     linked = links.selectExpr("explode(array(source, target)) AS node").distinct()
     groups = connected_components(linked, links).selectExpr("node AS word", "group_id AS theme")
     vocabulary, _ = spool(groups.join(words.select("word", "n_texts"), "word"))
@@ -96,24 +99,44 @@ def _recurring_words(postings: DataFrame, n_texts: int) -> DataFrame:
     )
     max_texts = _MAX_SHARE_PER_WORD * n_texts
     useful = words.where(F.col("n_texts").between(_MIN_TEXTS_PER_WORD, max_texts))
+    useful = useful.withColumn("word_no", F.monotonically_increasing_id())
     lots = postings.selectExpr("word", "xxhash64(obj_id) AS lot")
     samples = top_per_key(lots, ["word"], ["lot"], _SAMPLE_SIZE).groupBy("word")
     return useful.join(samples.agg(F.expr("sort_array(collect_list(lot)) AS sample")), "word")
 
 
-def _links(words: DataFrame, n_words: int, n_postings: int) -> DataFrame:
-    """Each word's most similar words, of those that share far more texts with it than by chance."""
-    leading = f"slice(sample, 1, {_N_LEADING_TEXTS})"
-    buckets = words.selectExpr("*", f"posexplode({leading}) AS (position, later)").selectExpr(
-        "word", "n_texts", "later", "explode(slice(sample, 1, position)) AS earlier"
+def _similar_pairs(postings: DataFrame, words: DataFrame) -> DataFrame:
+    """All pairs of ``words``, ``a`` and ``b``, that share enough of their texts: ``n_both``.
+
+    There is no prefix filter, because at so low a threshold a prefix is nearly all of a word's
+    texts, and the rest would have to be counted in a second join.
+    """
+    sizes = words.select("word", "word_no", "n_texts")
+    uses = lookup(postings, sizes, "word", spread_by="text_no").selectExpr(
+        "text_no", "word_no", "n_texts", f"length DIV {_WORDS_PER_SALT} + 1 AS n_salts"
     )
-    # A bucket has at most the words of one text. Each meets the next few in order of frequency.
-    in_bucket = "OVER (PARTITION BY earlier, later ORDER BY n_texts, xxhash64(word, later))"
-    following = ", ".join(f"lead(word, {step + 1}) {in_bucket}" for step in range(_N_COMPARED))
-    met = buckets.selectExpr("word AS source", f"array({following}) AS targets")
-    pairs = met.selectExpr("source", "explode(targets) AS target").dropna().distinct()
-    for end, name in (("source", "a"), ("target", "b")):
-        pairs = pairs.join(words.selectExpr(f"word AS {end}", f"struct(*) AS {name}"), end)
+    uses, _ = spool(uses)
+    split = uses.selectExpr("*", "pmod(xxhash64(word_no), n_salts) AS salt").alias("a")
+    copied = uses.selectExpr("*", "explode(sequence(0L, n_salts - 1)) AS salt").alias("b")
+    # A broadcast would leave all pieces of a text in one task.
+    met = split.join(copied.hint("merge"), ["text_no", "salt"]).where(
+        "a.word_no < b.word_no "
+        f"AND least(a.n_texts, b.n_texts) / greatest(a.n_texts, b.n_texts) >= {_MIN_SIMILARITY}"
+    )
+    ends = met.selectExpr("a.word_no AS a_no", "b.word_no AS b_no", "a.n_texts + b.n_texts AS n")
+    counted = ends.groupBy(ends.columns).agg(F.count("*").alias("n_both"))
+    pairs = counted.selectExpr("*", "n_both / (n - n_both) AS similarity").where(
+        f"n_both >= {_MIN_TEXTS_PER_WORD} AND similarity >= {_MIN_SIMILARITY}"
+    )
+    for end in "ab":
+        named = words.selectExpr(f"word_no AS {end}_no", f"struct(*) AS {end}")
+        pairs = pairs.join(named, f"{end}_no")
+    return pairs.select("a", "b", "n_both", "similarity")
+
+
+def _links(postings: DataFrame, words: DataFrame, n_words: int, n_postings: int) -> DataFrame:
+    """Each word's most similar words, of those that share far more texts with it than by chance."""
+    pairs = _similar_pairs(postings, words).selectExpr("a", "b", "a.word source", "b.word target")
 
     def last_known(word: str) -> str:
         return f"if({word}.n_texts > {_SAMPLE_SIZE}, array_max({word}.sample), {2**63 - 1})"
