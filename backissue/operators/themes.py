@@ -18,7 +18,6 @@ from backissue.session import spool
 _MIN_TEXTS_PER_WORD = 3
 _MAX_SHARE_PER_WORD = 0.2
 
-_SAMPLE_SIZE = 128
 _LINKS_PER_WORD = 3
 _MIN_SIMILARITY = 0.08
 
@@ -93,16 +92,13 @@ def rubric_coverage(members: DataFrame, themes: DataFrame, listed: DataFrame) ->
 
 
 def _recurring_words(postings: DataFrame, n_texts: int) -> DataFrame:
-    """Each word that recurs but is not everywhere. Its sample is its texts that hash lowest."""
+    """Each word that recurs but is not everywhere, with a number that is cheaper to shuffle."""
     words = postings.groupBy("word").agg(
         F.count("*").alias("n_texts"), F.avg("length").alias("mean_length")
     )
     max_texts = _MAX_SHARE_PER_WORD * n_texts
     useful = words.where(F.col("n_texts").between(_MIN_TEXTS_PER_WORD, max_texts))
-    useful = useful.withColumn("word_no", F.monotonically_increasing_id())
-    lots = postings.selectExpr("word", "xxhash64(obj_id) AS lot")
-    samples = top_per_key(lots, ["word"], ["lot"], _SAMPLE_SIZE).groupBy("word")
-    return useful.join(samples.agg(F.expr("sort_array(collect_list(lot)) AS sample")), "word")
+    return useful.withColumn("word_no", F.monotonically_increasing_id())
 
 
 def _similar_pairs(postings: DataFrame, words: DataFrame) -> DataFrame:
@@ -136,29 +132,12 @@ def _similar_pairs(postings: DataFrame, words: DataFrame) -> DataFrame:
 
 def _links(postings: DataFrame, words: DataFrame, n_words: int, n_postings: int) -> DataFrame:
     """Each word's most similar words, of those that share far more texts with it than by chance."""
-    pairs = _similar_pairs(postings, words).selectExpr("a", "b", "a.word source", "b.word target")
-
-    def last_known(word: str) -> str:
-        return f"if({word}.n_texts > {_SAMPLE_SIZE}, array_max({word}.sample), {2**63 - 1})"
-
-    def by_chance(word: str, other: str) -> str:
-        return f"n_{word} * {other}.n_texts * {word}.mean_length / {n_postings}"
-
-    # Up to the end of the shorter sample, both list all texts of their words.
-    cut = pairs.selectExpr("*", f"least({last_known('a')}, {last_known('b')}) AS cut")
-    compared = cut.selectExpr(
-        "*",
-        "size(array_intersect(a.sample, b.sample)) AS n_both",
-        "size(filter(a.sample, lot -> lot <= cut)) AS n_a",
-        "size(filter(b.sample, lot -> lot <= cut)) AS n_b",
-    )
-    expected = f"greatest({by_chance('a', 'b')}, {by_chance('b', 'a')})"
-    telling = compared.selectExpr("*", "n_both / (n_a + n_b - n_both) AS similarity").where(
-        f"n_both >= {_MIN_TEXTS_PER_WORD} AND similarity >= {_MIN_SIMILARITY} "
-        f"AND {_surprise('n_both', expected)} >= {math.log(n_words + 1) + 4}"
+    expected = f"greatest(a.mean_length, b.mean_length) * a.n_texts * b.n_texts / {n_postings}"
+    telling = _similar_pairs(postings, words).where(
+        f"{_surprise('n_both', expected)} >= {math.log(n_words + 1) + 4}"
     )
     both_ways = telling.selectExpr(
-        "stack(2, source, target, target, source) AS (source, target)", "similarity"
+        "stack(2, a.word, b.word, b.word, a.word) AS (source, target)", "similarity"
     )
     best = top_per_key(both_ways, ["source"], [F.desc("similarity"), "target"], _LINKS_PER_WORD)
     return best.select("source", "target")

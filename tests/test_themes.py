@@ -19,3 +19,22 @@ def test_every_loosely_used_pair_of_words_is_found(spark):
     texts = [text for i in range(30) for text in overlapping(i, n_texts=60, n_both=12)]
 
     assert theme_sizes(spark, texts) == {f"{i}a": 12 for i in range(30)}
+
+
+def test_frequent_words_are_as_similar_as_all_their_texts_say(spark):
+    # Sharing 160 of 1,080 texts each is a similarity of exactly 0.08.
+    texts = [text for i in range(20) for text in overlapping(i, 1080, n_both=160 - i % 2)]
+
+    assert theme_sizes(spark, texts) == {f"{i}a": 160 for i in range(0, 20, 2)}
+
+
+def test_words_meet_once_in_a_text_that_is_split_over_tasks(spark, no_broadcasts):
+    texts = [text for i in range(30) for text in overlapping(i, 108, n_both=16 - i % 2)]
+    # One shared text of each pair is replaced by a long one that all of them share.
+    for i in range(30):
+        texts.remove([f"{i}a", f"{i}b"])
+    texts.append([f"{i}{end}" for i in range(500) for end in "ab"])
+    # Words that occur once keep the long text a small part of all, so chance explains no pair.
+    texts.append([f"once{i}" for i in range(100_000)])
+
+    assert set(theme_sizes(spark, texts)) == {f"{i}a" for i in range(0, 30, 2)}
