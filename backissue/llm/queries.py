@@ -29,10 +29,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest for the patterns."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest for the patterns.
+
+    A pattern's span is its whole match, so that of an assignment begins at the name.
+    """
+    kinds = F.lit([*PATTERNS, LEXED_KIND])
+
+    def whole_match(s: Column) -> Column:
+        rank = F.array_position(kinds, s["kind"])
+        fields = {"start": s["match_start"], "rank": rank, "end": s["end"], "kind": s["kind"]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        matches = F.sort_array(F.transform(findings, whole_match))
+        spans = F.transform(matches, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spans, ",")
 
     def count(kind: str) -> Column:

@@ -78,6 +78,23 @@ def test_secret_spans_are_counted_and_digested(spark, folder):
         assert row.n_hex == sum(len(run) >= 16 for run in runs)
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        "😀 Token = '0123456789abcdef'": (1, 0, 1, "assign:2:27,hex:11:27"),
+        "AKIA0123456789TOKEN=abcdefghijkl": (1, 1, 0, "access:0:19,assign:14:32"),
+        "secret=abcdefghijk": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    write_corpus(tmp_path, range(len(cases)), list(cases), [], [])
+
+    rows = queries.secret_spans(spark, str(tmp_path))
+
+    assert by_id(rows, "doc_id n_assign n_access n_hex spans base_sha256") == {
+        i: (*expected, sha256(expected[-1].encode())) for i, expected in enumerate(cases.values())
+    }
+
+
 def test_the_language_model_learns_from_the_training_texts_only(spark, folder):
     texts = column(folder, "documents", "text")
     tokens = {doc_id: [*spaced_words(text), None] for doc_id, text in texts.items()}
