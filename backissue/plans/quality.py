@@ -140,7 +140,9 @@ def reconcile_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     source = latest.select(
         F.col("request_id").alias("obj_id"), "response_id", records.payload_values().alias("source")
     )
-    both = loaded(data.read("articles")).join(source, "obj_id")
+    # Both sides hold whole texts. The planner takes parsed bodies for a tiny fraction of their
+    # size, and would broadcast them through the driver.
+    both = loaded(data.read("articles")).join(source.hint("merge"), "obj_id")
     cells = both.selectExpr(
         "obj_id",
         f"""inline(arrays_zip(array{PAYLOAD_COLUMNS}, array({", ".join(PAYLOAD_COLUMNS)}), source))

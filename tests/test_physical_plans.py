@@ -118,3 +118,9 @@ def test_bodies_are_never_broadcast_to_their_requests(odd):
 
     plan = answered._jdf.queryExecution().executedPlan().toString()
     assert set(re.findall(r"(\w+Join) .*LeftOuter", plan)) == {"SortMergeJoin"}
+
+
+def test_articles_are_reconciled_without_broadcasting_their_texts(plan_of):
+    plan = plan_of("reconcile_articles")
+
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
