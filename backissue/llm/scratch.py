@@ -4,10 +4,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from backissue.session import scratch_folder, set_defaults
+from backissue.session import scratch_folder, shuffles_freed
 from backissue.sources.files import Folder
 
 # Rows of a few numbers each: some tens of megabytes in memory.
@@ -30,7 +30,7 @@ def store(rows: DataFrame, folder: str | None = None) -> Stored:
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark, "corpus")
     seen = Observation()
-    with _shuffles_freed(spark):
+    with shuffles_freed(spark):
         rows.observe(seen, F.count("*").alias("n_rows")).write.parquet(folder, compression="zstd")
     return Stored(spark.read.schema(rows.schema).parquet(folder), seen.get["n_rows"])
 
@@ -43,16 +43,3 @@ def stored(rows: DataFrame) -> Iterator[Stored]:
         yield store(rows, folder)
     finally:
         Folder(rows.sparkSession, folder).remove(".")
-
-
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Spark otherwise keeps a finished job's shuffle files until the next garbage collection."""
-    changed = set_defaults(
-        spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    )
-    try:
-        yield
-    finally:
-        for name in changed:
-            spark.conf.unset(name)

@@ -10,9 +10,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backissue.operators.cooccurrence import shared_texts
 from backissue.operators.graph import connected_components
 from backissue.operators.joins import lookup
 from backissue.operators.keyed import top_per_key
+from backissue.operators.ordered import numbered
 from backissue.session import spool
 
 _MIN_TEXTS_PER_WORD = 3
@@ -21,9 +23,6 @@ _MAX_SHARE_PER_WORD = 0.2
 _LINKS_PER_WORD = 3
 _MIN_SIMILARITY = 0.08
 
-# A long text is split into pieces of about this many words, each of which meets the whole text.
-_WORDS_PER_SALT = 256
-
 _N_KEYWORDS = 10
 _MIN_WORDS_PER_TEXT = 2
 _MIN_SURPRISE_PER_TEXT = 3
@@ -92,48 +91,35 @@ def rubric_coverage(members: DataFrame, themes: DataFrame, listed: DataFrame) ->
 
 
 def _recurring_words(postings: DataFrame, n_texts: int) -> DataFrame:
-    """Each word that recurs but is not everywhere, with a number that is cheaper to shuffle."""
+    """Each word that recurs but is not everywhere, numbered from the rarest."""
     words = postings.groupBy("word").agg(
         F.count("*").alias("n_texts"), F.avg("length").alias("mean_length")
     )
     max_texts = _MAX_SHARE_PER_WORD * n_texts
     useful = words.where(F.col("n_texts").between(_MIN_TEXTS_PER_WORD, max_texts))
-    return useful.withColumn("word_no", F.monotonically_increasing_id())
+    return numbered(useful, ["n_texts", "word"]).withColumnRenamed("seq_no", "word_no")
 
 
-def _similar_pairs(postings: DataFrame, words: DataFrame) -> DataFrame:
+def _similar_pairs(postings: DataFrame, words: DataFrame, n_postings: int) -> DataFrame:
     """All pairs of ``words``, ``a`` and ``b``, that share enough of their texts: ``n_both``.
 
     There is no prefix filter, because at so low a threshold a prefix is nearly all of a word's
     texts, and the rest would have to be counted in a second join.
     """
     sizes = words.select("word", "word_no", "n_texts")
-    uses = lookup(postings, sizes, "word", spread_by="text_no").selectExpr(
-        "text_no", "word_no", "n_texts", f"length DIV {_WORDS_PER_SALT} + 1 AS n_salts"
-    )
-    uses, _ = spool(uses)
-    split = uses.selectExpr("*", "pmod(xxhash64(word_no), n_salts) AS salt").alias("a")
-    copied = uses.selectExpr("*", "explode(sequence(0L, n_salts - 1)) AS salt").alias("b")
-    # A broadcast would leave all pieces of a text in one task.
-    met = split.join(copied.hint("merge"), ["text_no", "salt"]).where(
-        "a.word_no < b.word_no "
-        f"AND least(a.n_texts, b.n_texts) / greatest(a.n_texts, b.n_texts) >= {_MIN_SIMILARITY}"
-    )
-    ends = met.selectExpr("a.word_no AS a_no", "b.word_no AS b_no", "a.n_texts + b.n_texts AS n")
-    counted = ends.groupBy(ends.columns).agg(F.count("*").alias("n_both"))
-    pairs = counted.selectExpr("*", "n_both / (n - n_both) AS similarity").where(
-        f"n_both >= {_MIN_TEXTS_PER_WORD} AND similarity >= {_MIN_SIMILARITY}"
-    )
+    uses = lookup(postings.select("text_no", "word"), sizes, "word", spread_by="text_no")
+    pairs = shared_texts(uses.drop("word"), n_postings, _MIN_TEXTS_PER_WORD, _MIN_SIMILARITY)
     for end in "ab":
         named = words.selectExpr(f"word_no AS {end}_no", f"struct(*) AS {end}")
         pairs = pairs.join(named, f"{end}_no")
-    return pairs.select("a", "b", "n_both", "similarity")
+    pairs = pairs.selectExpr("*", "n_both / (a.n_texts + b.n_texts - n_both) AS similarity")
+    return pairs.where(f"similarity >= {_MIN_SIMILARITY}").select("a", "b", "n_both", "similarity")
 
 
 def _links(postings: DataFrame, words: DataFrame, n_words: int, n_postings: int) -> DataFrame:
     """Each word's most similar words, of those that share far more texts with it than by chance."""
     expected = f"greatest(a.mean_length, b.mean_length) * a.n_texts * b.n_texts / {n_postings}"
-    telling = _similar_pairs(postings, words).where(
+    telling = _similar_pairs(postings, words, n_postings).where(
         f"{_surprise('n_both', expected)} >= {math.log(n_words + 1) + 4}"
     )
     both_ways = telling.selectExpr(

@@ -109,6 +109,19 @@ def spooled(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
         Folder(rows.sparkSession, folder).remove(".")
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Spark otherwise keeps a finished job's shuffle files until the next garbage collection."""
+    changed = set_defaults(
+        spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    )
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
     seen = Observation()
     rows.observe(seen, F.count("*").alias("n_rows")).write.parquet(folder)
