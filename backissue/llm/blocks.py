@@ -94,19 +94,28 @@ def lowered_words(texts: pa.StringArray) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_lower(texts))
 
 
-def word_blocks(docs: DataFrame, split: Splitter, n_shards: int, block_bytes: int) -> DataFrame:
+def word_blocks(
+    docs: DataFrame,
+    split: Splitter,
+    n_shards: int,
+    block_bytes: int,
+    function: Callable[[Block], pa.RecordBatch] = lambda block: block.row,
+    schema: str = _BLOCKS,
+) -> DataFrame:
     """Cut each partition into blocks of whole documents. ``split`` gives words without spaces.
 
     A partition is sorted first, so that it gives the same blocks whenever it is computed.
+    ``function`` and ``schema`` do what :func:`map_blocks` would do next, but without the memory of
+    a second Python worker in every task.
     """
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, portion in enumerate(_portions(batches, block_bytes)):
             place = TaskContext.get().partitionId() << 32 | number
-            yield released(_coded(portion, split, n_shards, place))
+            yield released(function(Block(_coded(portion, split, n_shards, place))))
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "nvl(text, '') AS text")
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(blocks, _BLOCKS)
+    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(blocks, schema)
 
 
 def map_blocks(

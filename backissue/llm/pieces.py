@@ -6,6 +6,7 @@ that owns it, and its ids are joined back to every position where it stands.
 """
 
 import itertools
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -54,8 +55,8 @@ def encode(
     def split(texts: pa.StringArray) -> pa.ListArray:
         return _marked_words(texts, processor)
 
-    coded = blocks.word_blocks(docs, split, blocks.shard_count(docs), block_bytes)
-    questions = blocks.map_blocks(coded.drop("codes"), Block.word_packets, blocks.PACKETS)
+    cut = partial(blocks.word_blocks, docs, split, blocks.shard_count(docs), block_bytes)
+    coded, questions = cut(), cut(Block.word_packets, blocks.PACKETS)
     answered = blocks.with_answers(
         coded.drop("words"), "pieces", questions, lambda asked: _segmented(asked, segmenter)
     )

@@ -44,7 +44,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, with digests of them and of the text that they decode to."""
-    return with_digests(pieces.encode(docs, piece_model()))
+    # Assembling the ids and decoding them in one task would take two Python workers for each core.
+    return with_digests(store(pieces.encode(docs, piece_model())).rows)
 
 
 STAGES = [

@@ -227,3 +227,25 @@ def test_the_stages_pass_on_empty_tables_with_their_columns(spark, tmp_path):
 
     assert [rows.dtypes for rows in results[:-1]] == [docs.dtypes] * 4
     assert [rows.collect() for rows in results] == [[]] * 5
+
+
+def python_workers(plan):
+    """How many Python workers a task needs in each stage of a plan, the last stage first."""
+    own, earlier = int("Arrow" in plan.nodeName()), []
+    for index in range(plan.children().size()):
+        same_stage, *others = python_workers(plan.children().apply(index))
+        own, earlier = own + same_stage, earlier + others
+    return [0, own, *earlier] if "Exchange" in plan.nodeName() else [own, *earlier]
+
+
+def test_tokenizing_takes_one_python_worker_for_each_task(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    write_corpus(tmp_path, [0, 1], [prose(20, seed=1), None], [], [])
+    docs = queries.read_table(spark, str(tmp_path), "documents")
+
+    encoded = pieces.encode(docs, queries.piece_model())
+    tokenized = corpus_pipeline.tokenize(spark, docs, str(tmp_path))
+
+    for rows in (encoded, tokenized):
+        assert max(python_workers(rows._jdf.queryExecution().executedPlan())) == 1
+    assert by_id(tokenized, "doc_id ids") == by_id(encoded, "doc_id ids")
