@@ -1,14 +1,16 @@
 """The properties of the plans that matter on large tables."""
 
+import math
 import random
 import re
 
 import pytest
 
 from backissue.operators.responses import with_earliest_answer
+from backissue.operators.themes import find_themes
 from tests.support.expected import QUERIES
 from tests.support.odd_tables import article, link, listing, response
-from tests.support.tables import write_tables
+from tests.support.tables import frame, write_tables
 
 N_BULKY_ROWS, BULKY_BYTES = 200, 20_000
 
@@ -124,3 +126,13 @@ def test_articles_are_reconciled_without_broadcasting_their_texts(plan_of):
     plan = plan_of("reconcile_articles")
 
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_pairs_of_words_are_not_shuffled_as_rows(spark):
+    dice, n_texts, n_words = random.Random(1), 60, 400
+    texts = [[f"w{i}" for i in dice.sample(range(5000), n_words)] for _ in range(n_texts)]
+    before = shuffled_bytes(spark)
+
+    find_themes(frame(spark, obj_id=list(map(str, range(n_texts))), words=texts))
+
+    assert shuffled_bytes(spark) - before < 4 * n_texts * math.comb(n_words, 2)
