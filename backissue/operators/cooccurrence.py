@@ -1,25 +1,44 @@
 """Exact counts of the texts that two words share.
 
-Pairs of words outnumber the words of the texts many times, so no row per pair is shuffled. Each
-text sends every word one array of its commoner words, and the word's task counts them to the end
-and keeps the few pairs that matter. The number of tasks follows from the number of pairs. Words
-take their turn in a few passes, so that only one pass's arrays are on disk at a time.
+Pairs of words outnumber the words of the texts many times, so a pair becomes a row only once it
+matters. Each batch of texts sends every word one array of its partners, the commoner words that it
+meets there, and the word's task counts them to the end. The number of tasks follows from the number
+of pairs. Words take their turn in a few passes, so that only one pass's arrays are on disk at a
+time.
 """
 
 import math
-from functools import reduce
-
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import batched, groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from backissue.session import shuffles_freed, spool, spooled
 
-_ROWS_PER_TASK = 2_000_000
+# Tasks bring their code along, so the executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A pair takes two or four bytes. A use takes more, so a task gets fewer of them.
+_ROWS_PER_TASK = 16_000_000
+_ROWS_PER_USE = 8
 
-# Every pass reads all texts, which pays only if it has this much to count.
+# Every pass reads all texts, which pays only if it has many tasks or pairs, and several per use.
 _MIN_TASKS_PER_PASS = 32
+_MIN_PAIRS_PER_PASS = 64_000_000
 _MIN_PAIRS_PER_USE = 8
 
+# A task lists or counts about this many pairs at a time, however long a text or common a word is.
+_PAIRS_PER_STEP = 250_000
+
+# One word of a text. Its partners are the words that follow it directly.
+_USE = np.dtype([("word_no", "<i4"), ("n_texts", "<u4"), ("n_partners", "<i4")])
+
 
 def shared_texts(
     uses: DataFrame,
@@ -39,49 +58,144 @@ def shared_texts(
     def tasks_for(n_rows: float) -> int:
         return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
 
-    by_text = uses.repartition(tasks_for(n_uses), "text_no")
-    with spooled(_word_lists(by_text, min_similarity)) as (texts, _):
-        n_pairs = texts.selectExpr("nvl(sum(n_pairs), 0)").first()[0]
-        pairs_per_pass = max(_MIN_TASKS_PER_PASS * rows_per_task, _MIN_PAIRS_PER_USE * n_uses)
-        n_passes = n_pairs // pairs_per_pass + 1
+    lists = uses.repartition(tasks_for(_ROWS_PER_USE * n_uses), "text_no").mapInArrow(
+        partial(_word_lists, min_similarity), "uses binary, n_pairs long, last_no int"
+    )
+    with spooled(lists) as (texts, _):
+        n_pairs, last_no = texts.selectExpr("nvl(sum(n_pairs), 0)", "nvl(max(last_no), 0)").first()
+        number_type = np.min_scalar_type(last_no)
+        many_pairs = min(_MIN_TASKS_PER_PASS * rows_per_task, _MIN_PAIRS_PER_PASS)
+        n_passes = n_pairs // max(many_pairs, _MIN_PAIRS_PER_USE * n_uses) + 1
         found = []
         for pass_no in range(n_passes):
-            counts = _counted(texts, pass_no, n_passes, tasks_for(n_pairs / n_passes))
-            likely = counts.where(f"n_both >= {min_texts} AND n_both / n_texts >= {min_similarity}")
+            partners = texts.select("uses").mapInArrow(
+                partial(_partners, pass_no, n_passes, number_type),
+                "a_no int, n_texts long, b_nos binary",
+            )
+            by_word = partners.repartition(tasks_for(n_pairs / n_passes), "a_no")
+            likely = by_word.sortWithinPartitions("a_no").mapInArrow(
+                partial(_likely_pairs, min_texts, min_similarity, number_type),
+                "a_no int, b_no int, n_both long",
+            )
             with shuffles_freed(spark):
-                found.append(spool(likely.drop("n_texts"))[0])
+                found.append(spool(likely)[0])
     return reduce(DataFrame.union, found)
 
 
-def _word_lists(uses: DataFrame, min_similarity: float) -> DataFrame:
-    """Each text's ``word_nos`` from the rarest, with their ``sizes`` in texts and ``reaches``.
+def _word_lists(
+    min_similarity: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each text of a task, with its ``uses`` from the rarest word to ``last_no``.
 
-    A word's reach is how many of the text's words are not too common to be similar to it.
+    A word's partners are the text's later words that are not too common to be similar to it.
     """
-    # The margin keeps a pair that is exactly at the limit from being rounded away.
-    max_distance = 1e-9 - math.log(min_similarity)
-    reach = f"""count(*) OVER (PARTITION BY text_no ORDER BY ln(n_texts)
-        RANGE BETWEEN UNBOUNDED PRECEDING AND {max_distance}D FOLLOWING)"""
-    by_text = uses.withColumn("reach", F.expr(reach)).groupBy("text_no")
-    # The three values rise together, so the lists stay aligned when each is sorted by itself.
-    return by_text.agg(
-        F.expr("sort_array(collect_list(int(word_no))) AS word_nos"),
-        F.expr("sort_array(collect_list(n_texts)) AS sizes"),
-        F.expr("sort_array(collect_list(int(reach))) AS reaches"),
-        F.expr("sum(reach) - count(*) * (count(*) + 1) DIV 2 AS n_pairs"),
+    if not (batches := list(batches)):
+        return
+    rows = pa.Table.from_batches(batches)
+    text_nos = rows["text_no"].combine_chunks().dictionary_encode()
+    # With the text in the high half of a key, one sort and one search serve all texts.
+    texts = text_nos.indices.to_numpy().astype(np.int64) << 32
+    word_nos, sizes = rows["word_no"].to_numpy(), rows["n_texts"].to_numpy()
+    order = np.argsort(texts | word_nos)
+    texts, sizes = texts[order], sizes[order]
+    # Rounding up keeps a pair that is exactly at the limit.
+    max_sizes = np.minimum(np.ceil(sizes / min_similarity), sizes.max()).astype(np.int64)
+    reaches = np.searchsorted(texts | sizes, texts | max_sizes, side="right")
+
+    uses = np.empty(len(order), _USE)
+    uses["word_no"], uses["n_texts"] = word_nos[order], sizes
+    uses["n_partners"] = reaches - np.arange(1, len(uses) + 1)
+    starts = _run_starts(texts)
+    yield pa.record_batch(
+        {
+            "uses": _packed(uses, starts),
+            "n_pairs": np.add.reduceat(uses["n_partners"], starts, dtype=np.int64),
+            "last_no": np.maximum.reduceat(uses["word_no"], starts),
+        }
     )
 
 
-def _counted(texts: DataFrame, pass_no: int, n_passes: int, n_tasks: int) -> DataFrame:
-    """The full count of each pair whose rarer word, which is in ``n_texts``, has its turn."""
-    spread = texts.repartition(n_tasks, "text_no")
-    places = spread.selectExpr("*", "posexplode(reaches) AS (place, reach)")
-    due = places.where(f"word_nos[place] % {n_passes} = {pass_no} AND reach > place + 1")
-    partners = due.selectExpr(
-        "word_nos[place] AS a_no",
-        "sizes[place] AS n_texts",
-        "slice(word_nos, place + 2, reach - place - 1) AS b_nos",
-    ).repartition(n_tasks, "a_no")
-    # No array is empty. A plain explode would cut each slice again to make sure of that.
-    pairs = partners.selectExpr("a_no", "n_texts", "explode_outer(b_nos) AS b_no")
-    return pairs.groupBy(pairs.columns).agg(F.count("*").alias("n_both"))
+def _partners(
+    pass_no: int, n_passes: int, number_type: np.dtype, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each word that has its turn, with its partners in a whole batch of texts as ``b_nos``."""
+    for batch in batches:
+        uses = np.frombuffer(b"".join(batch["uses"].to_pylist()), _USE)
+        word_nos = uses["word_no"].astype(number_type)
+        due = np.flatnonzero((uses["word_no"] % n_passes == pass_no) & (uses["n_partners"] > 0))
+        if not len(due):
+            continue
+        due = due[np.argsort(word_nos[due], kind="stable")]
+        steps = np.cumsum(uses["n_partners"][due], dtype=np.int64) // _PAIRS_PER_STEP
+        for places in np.split(due, _run_starts(steps)[1:]):
+            lengths = uses["n_partners"][places]
+            starts = np.cumsum(lengths) - lengths
+            followers = np.repeat(places + 1 - starts, lengths)
+            followers += np.arange(len(followers))
+            firsts = _run_starts(word_nos[places])
+            yield pa.record_batch(
+                {
+                    "a_no": uses["word_no"][places[firsts]],
+                    "n_texts": uses["n_texts"][places[firsts]].astype(np.int64),
+                    "b_nos": _packed(word_nos[followers], starts[firsts]),
+                }
+            )
+
+
+def _likely_pairs(
+    min_texts: int, min_similarity: float, number_type: np.dtype, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """From partners in the order of ``a_no``: the full count of each pair that may be similar."""
+
+    def by_word() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        columns = ([c.to_numpy(zero_copy_only=False).tolist() for c in b.columns] for b in batches)
+        rows = (row for values in columns for row in zip(*values))
+        for (a_no, n_texts), own in groupby(rows, itemgetter(0, 1)):
+            b_nos, n_both = _tally(map(itemgetter(2), own), number_type)
+            # A partner is in at least as many texts as the word itself.
+            likely = (n_both >= min_texts) & (n_both / (2 * n_texts - n_both) >= min_similarity)
+            yield a_no, b_nos[likely], n_both[likely]
+
+    for words in batched(by_word(), 256):
+        a_nos, b_nos, n_both = zip(*words)
+        yield pa.record_batch(
+            {
+                "a_no": np.repeat(np.int32(a_nos), list(map(len, b_nos))),
+                "b_no": np.concatenate(b_nos),
+                "n_both": np.concatenate(n_both),
+            }
+        )
+
+
+def _tally(arrays: Iterable[bytes], number_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in packed arrays, and how often each of them occurs."""
+    numbers, counts = np.empty(0, np.int32), np.empty(0, np.int64)
+    for piece in _joined(arrays, _PAIRS_PER_STEP * number_type.itemsize):
+        known, repeats = numbers, counts - 1
+        both = np.concatenate([known, np.frombuffer(piece, number_type)], dtype=np.int32)
+        numbers, counts = np.unique(both, return_counts=True)
+        counts[numbers.searchsorted(known)] += repeats
+    return numbers, counts
+
+
+def _joined(arrays: Iterable[bytes], n_bytes: int) -> Iterator[bytearray]:
+    """The arrays end to end, in pieces of about ``n_bytes``."""
+    piece = bytearray()
+    for array in arrays:
+        if len(piece) >= n_bytes:
+            yield piece
+            piece = bytearray()
+        piece += array
+    yield piece
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """``values`` cut at ``starts``, as bytes, which Spark moves without visiting each element."""
+    offsets = pa.array(np.append(starts, len(values)) * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))

@@ -4,6 +4,9 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
+
+from backissue.operators import cooccurrence
 from backissue.operators.cooccurrence import shared_texts
 from tests.support.tables import frame
 
@@ -31,3 +34,43 @@ def test_counts_are_exact_and_no_task_gets_more_than_its_share(spark):
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     n_passes = 2
     assert max(stage.numTasks for stage in stages if stage) * n_passes * 2000 > 0.9 * counts.total()
+
+
+def test_the_words_of_texts_are_shuffled_as_rows_only_once(spark):
+    n_texts, n_words = 2000, 20
+    uses = spark.range(n_texts * n_words).selectExpr(
+        f"id DIV {n_words} AS text_no", f"id % {n_words} AS word_no", f"{n_texts}L AS n_texts"
+    )
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+
+    found = shared_texts(uses, n_texts * n_words, 3, 0.08).collect()
+
+    pairs = itertools.combinations(range(n_words), 2)
+    assert sorted(map(tuple, found)) == [(*pair, n_texts) for pair in pairs]
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    # A long session forgets the stages that it skipped.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = map(context.statusStore().lastStageAttempt, known)
+    n_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    assert n_texts * n_words <= n_shuffled < 1.25 * n_texts * n_words
+
+
+@pytest.mark.parametrize("first_no", [0, 250, 65_530])
+def test_counts_add_up_over_steps_for_word_numbers_of_any_width(spark, monkeypatch, first_no):
+    monkeypatch.setattr(cooccurrence, "_PAIRS_PER_STEP", 7)
+    # Each word is in the first texts, so two words share all texts of the rarer one.
+    sizes = dict(enumerate([2, 3, 4, 4, 8, 20, 37, 38, 50, 51, 100, 101], start=first_no))
+    rows = [(text_no, word, size) for word, size in sizes.items() for text_no in range(size)]
+    uses = frame(spark, **dict(zip(["text_no", "word_no", "n_texts"], map(list, zip(*rows)))))
+
+    found = shared_texts(uses, len(rows), 3, 0.08).collect()
+
+    pairs = {(a, b) for a, b, _ in found}
+    assert sorted(map(tuple, found)) == sorted((a, b, sizes[a]) for a, b in pairs)
+    assert pairs >= {
+        (a, b)
+        for a, b in itertools.combinations(sizes, 2)
+        if sizes[a] >= 3 and sizes[a] / sizes[b] >= 0.08
+    }
