@@ -1,6 +1,6 @@
 """Joins that hold up when one key is hot, or when one side dwarfs the other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Any key beyond the hottest thousand has at most a thousandth of the rows.
@@ -59,28 +59,53 @@ def narrowed(table: DataFrame, keys: DataFrame, exactly: bool = False) -> DataFr
     return likely.join(keys, keys.columns, "left_semi") if exactly else likely
 
 
-def without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``table`` that match no row of ``keys``. Hardly any of them is shuffled."""
+def without_keys(
+    table: DataFrame, keys: DataFrame, false_hits: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``table`` that match no row of ``keys``. Hardly any of them is shuffled.
+
+    With many keys, a second scan gets back the rows that the sieve took wrongly. That is saved if
+    the caller knows all their keys, the ``false_hits``, and these are within the size limit.
+    """
     if is_broadcastable(keys):
         return table.join(keys, keys.columns, "left_anti")
+    if false_hits is not None and is_broadcastable(false_hits):
+        _, others = sieve(table, keys, false_hits)
+        return others
     likely, others = sieve(table, keys)
     return others.unionByName(likely.join(keys, keys.columns, "left_anti"))
 
 
-def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sieve(
+    rows: DataFrame, keys: DataFrame, false_hits: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that may match ``keys``, and those that surely do not, without shuffling either.
 
     What is broadcast is a Bloom filter with one hash. It has a fixed greatest size, and lets more
-    rows pass as the keys reach hundreds of millions.
+    rows pass as the keys reach hundreds of millions. ``false_hits`` are known not to match.
     """
     hashed = f"xxhash64({', '.join(keys.columns)})"
     word, bit = F.expr(f"pmod({hashed} >> 6, {_SIEVE_WORDS})"), f"int({hashed} & 63)"
     words = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or(1L << {bit}) AS _bits"))
     marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
     may_match = F.expr(f"getbit(_bits, {bit}) <=> 1")
+    if false_hits is not None:
+        marked = with_match(marked, false_hits, "_is_false_hit", null_safe=True)
+        may_match &= ~F.col("_is_false_hit")
     return tuple(marked.where(side).select(rows.columns) for side in (may_match, ~may_match))
 
 
+def with_match(rows: DataFrame, keys: DataFrame, name: str, null_safe: bool = False) -> DataFrame:
+    """Add the flag ``name``: whether a row matches ``keys``. A repeated key repeats no row."""
+    found = keys.alias("other")
+    for column in keys.columns:
+        own, other = F.col(f"own.{column}").outer(), F.col(f"other.{column}")
+        # Spark filters a semi-join's keys for nulls. Doing the same lets both share one broadcast.
+        is_equal = own.eqNullSafe(other) if null_safe else other.isNotNull() & (own == other)
+        found = found.where(is_equal)
+    return rows.alias("own").withColumn(name, found.exists())
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether the planner's estimate of the rows is within the session's size limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

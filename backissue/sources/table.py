@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backissue.operators.joins import narrowed, without_keys
+from backissue.operators.joins import narrowed, with_match, without_keys
+from backissue.session import spooled
 from backissue.sources.files import Folder
 from backissue.sources.literals import no_rows
 
@@ -96,7 +97,7 @@ class Table:
         return self.read().select(self.key)
 
     def count(self) -> int:
-        """The number of live rows. Only files that the table started from have to be counted."""
+        """The number of live rows. They are counted only if the size of a part is not known."""
         sizes = [part.n_rows for part in self.version().parts]
         return self.read().count() if None in sizes else sum(sizes)
 
@@ -183,37 +184,50 @@ class Table:
         return _staged.pop(self._name)
 
     def _without(self, parts: Sequence[Part], keys: DataFrame) -> list[Part]:
-        """Parts that hold the same rows, less those with one of the keys."""
-        files = self._matches_by_file(parts, keys) if parts else {}
-        kept, mixed = [], []
+        """Parts that hold the same rows, less those with one of the keys.
+
+        One scan of the stored keys finds the files to rewrite and the sieve's false hits. Knowing
+        these, the rewrite needs only one scan too.
+        """
+        if not parts:
+            return []
+        seen, matched_file = Observation(), F.when(F.col("is_match"), F.col("file_path"))
+        by_part = (F.count_if(matched_file.contains(f"{part.path}/")) for part in parts)
+        hits = self._matches_by_file(parts, keys).observe(
+            seen, F.collect_set(matched_file).alias("files"), F.array(*by_part).alias("n_matched")
+        )
+        with spooled(hits.where("NOT is_match").select(self.key)) as (false_hits, _):
+            counts = zip(parts, seen.get["n_matched"], strict=True)
+            replaced = {part.path for part, n_matched in counts if n_matched == part.n_rows}
+            kept, touched = self._split(parts, set(map(_plain_path, seen.get["files"])))
+            mixed = [part for part in touched if part.path not in replaced]
+            if not mixed:
+                return kept
+            rest = self._write(without_keys(self.read_parts(*mixed), keys, false_hits), _new_path())
+        return [*kept, rest] if rest.n_rows else kept
+
+    def _matches_by_file(self, parts: Sequence[Part], keys: DataFrame) -> DataFrame:
+        """The stored keys that may match, with ``file_path`` and whether each ``is_match``."""
+        stored = self.read_parts(*parts).select(*self.key, "_metadata.file_path")
+        return with_match(narrowed(stored, keys), keys, "is_match")
+
+    def _split(self, parts: Sequence[Part], paths: set[str]) -> tuple[list[Part], list[Part]]:
+        """The parts cut in two: the files that are not among ``paths``, and those that are."""
+        files = paths | set(map(_plain_path, self.read_parts(*parts).inputFiles()))
+        outside, inside = [], []
         for part in parts:
             root = self._folder.path(part.path)
-            own = {
-                path.removeprefix(root): file
-                for path, file in files.items()
-                if f"{path}/".startswith(f"{root}/")
-            }
-            if whole := sorted(name for name, file in own.items() if not file.n_matched):
-                n_rows = sum(own[name].n_rows for name in whole)
-                kept.append(Part(part.path, n_rows, whole if len(whole) < len(own) else part.files))
-            if partly := [name for name, file in own.items() if 0 < file.n_matched < file.n_rows]:
-                mixed.append(Part(part.path, files=partly))
-            for name in own:
-                del files[root + name]
+            own = {path for path in files if f"{path}/".startswith(f"{root}/")}
+            files -= own
+            if own.isdisjoint(paths):
+                outside.append(part)
+                continue
+            for side, chosen in ((outside, own - paths), (inside, own & paths)):
+                if names := sorted(path.removeprefix(root) for path in chosen):
+                    side.append(Part(part.path, files=names))
         if files:
             raise RuntimeError(f"{min(files)} was read, but belongs to no part of {self._name}.")
-        if mixed:
-            kept.append(self._write(without_keys(self.read_parts(*mixed), keys), _new_path()))
-        return kept
-
-    def _matches_by_file(self, parts: Sequence[Part], keys: DataFrame) -> dict[str, Row]:
-        """Each file's ``n_rows``, and in ``n_matched`` how many have one of the keys."""
-        stored = self.read_parts(*parts).select(*self.key, "_metadata.file_path")
-        matched = narrowed(stored, keys, exactly=True).selectExpr("file_path", "0", "1")
-        both = stored.selectExpr("file_path", "1 AS n_rows", "0 AS n_matched").union(matched)
-        sums = (F.sum(name).alias(name) for name in ("n_rows", "n_matched"))
-        files = both.groupBy("file_path").agg(*sums).collect()
-        return {unquote(urlsplit(file.file_path).path): file for file in files}
+        return outside, inside
 
     def _folded(self, parts: list[Part]) -> list[Part]:
         """If there are too many parts, rewrite the newest as one, up to a much larger one."""
@@ -248,5 +262,9 @@ def _new_path() -> str:
     return f"parts/{uuid.uuid4().hex}"
 
 
+def _plain_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"

@@ -1,13 +1,16 @@
 import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from backissue.jobs.publishing import publish_if_sound
+from backissue.operators.joins import sieve
 from backissue.schemas import text_columns
 from backissue.sources.literals import literal_rows
 from backissue.sources.table import Part, Table
+from tests.support.costs import rows_read
 from tests.support.tables import frame
 
 SCHEMA = text_columns("id", "title")
@@ -108,6 +111,49 @@ def test_a_merged_table_is_read_by_a_plain_scan(spark, open_table, tmp_path, cap
     assert content(plain) == [("a", "new"), ("b", "kept"), ("c", "added")]
 
 
+@pytest.mark.parametrize(("size_limit", "n_scans"), [("10m", 2), ("20k", 2), ("-1", 3)])
+def test_a_large_merge_scans_the_table_sparingly_and_keeps_false_hits(
+    spark, open_table, configure, size_limit, n_scans
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", size_limit)
+    n_rows, table = 200_000, open_table()
+    table.overwrite(spark.range(0, n_rows, 1, 4).selectExpr("string(id) AS id", "'old' AS title"))
+    changes = spark.range(0, n_rows, 10, 1).selectExpr("string(id) AS id", "'new' AS title")
+    likely, _ = sieve(table.read(), changes.select("id"))
+    assert likely.count() > changes.count()
+
+    n_read = rows_read(spark, lambda: table.upsert(changes))
+
+    assert n_read // n_rows == n_scans
+    assert content(table.read()) == sorted(
+        (str(i), "old" if i % 10 else "new") for i in range(n_rows)
+    )
+
+
+@pytest.mark.parametrize("size_limit", ["10m", "4k", "-1"])
+def test_a_merge_replaces_every_copy_of_a_key_and_never_a_null_key(
+    spark, open_table, configure, size_limit
+):
+    def rows(pairs):
+        return literal_rows(spark, [{"id": key, "title": title} for key, title in pairs], SCHEMA)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", size_limit)
+    table = open_table()
+    kept = [(None, "kept"), (None, "kept"), ("", None), ("b", "kept"), ("b", "kept")]
+    table.append(rows([("a", "old"), ("a", "old"), *kept]))
+    table.append(rows([("a", "old"), ("c", "kept")]))
+    table.append(rows([("d", "old")]))
+    changes = [("a", "new"), ("a", "new"), ("d", None), (None, "added")]
+    changes += [(str(i), "added") for i in range(4000)]
+
+    table.upsert(rows(changes))
+    table.upsert(rows([]))
+
+    expected = [*kept, ("c", "kept"), *changes]
+    assert Counter(map(tuple, table.read().collect())) == Counter(expected)
+    assert table.count() == len(expected)
+
+
 def test_staging_again_discards_the_leftover(spark, open_table):
     leftover = open_table().stage(titles(spark, a="abandoned"))
 
