@@ -154,6 +154,17 @@ def test_a_merge_replaces_every_copy_of_a_key_and_never_a_null_key(
     assert table.count() == len(expected)
 
 
+def test_a_part_that_was_folded_away_no_longer_limits_a_merge(spark, open_table):
+    table = open_table(max_parts=1)
+    table.append(titles(spark, a="kept"))
+    added = table.append(titles(spark, b="old"))
+
+    table.upsert(titles(spark, b="new"), within=added)
+
+    assert content(table.read()) == [("a", "kept"), ("b", "new")]
+    assert table.added_since(1) is None
+
+
 def test_staging_again_discards_the_leftover(spark, open_table):
     leftover = open_table().stage(titles(spark, a="abandoned"))
 
