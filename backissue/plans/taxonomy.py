@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from backissue import schemas
 from backissue.operators import taxonomy
 from backissue.operators.hierarchy import lineages
-from backissue.operators.joins import lookup
+from backissue.operators.joins import lookup, narrowed
 from backissue.operators.keyed import key_violations
 from backissue.operators.links import article_links
 from backissue.operators.periods import presence_periods
+from backissue.operators.responses import equal_cycles
 from backissue.session import spool
 from backissue.sources.dataset import Dataset
 
@@ -59,8 +60,13 @@ def taxonomy_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def rubric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of each rubric, with the cycles from and until which it held."""
     responses = Dataset(spark, data_dir).read("taxonomy_responses")
-    snapshots, _ = spool(taxonomy.rubric_snapshots(responses))
-    return presence_periods(snapshots, snapshots, schemas.RUBRICS.names).selectExpr(
+    # The tree is polled far more often than it changes, so equal documents are flattened once.
+    cycles, _ = spool(equal_cycles(responses))
+    sources = narrowed(responses, cycles.selectExpr("source_id AS cycle_id"))
+    trees, _ = spool(taxonomy.rubric_snapshots(sources).withColumnRenamed("cycle_id", "source_id"))
+    valid_cycles = cycles.join(trees.select("source_id").distinct(), "source_id", "left_semi")
+    snapshots = lookup(trees, cycles, "source_id", spread_by="id")
+    return presence_periods(snapshots, valid_cycles, schemas.RUBRICS.names).selectExpr(
         "id",
         "row_number() OVER (PARTITION BY id ORDER BY from_cycle_id) AS version_no",
         "parent_id",
