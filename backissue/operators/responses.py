rubric_history: skip snapshots that repeat the one before

Symptom: Every rubric was joined to every valid cycle and shuffled, so the work grew with the number of polls even while the tree stayed the same.
Evidence: From 150 to 1,500 cycles the shuffle grew from 0.39 to 2.09 MB; 42,835 of the 51,275 shuffled rows only recorded in which cycles a rubric was present.
Fix: A valid cycle whose document equals that of the valid cycle before it is dropped before the join, since it can neither start nor end a version. The comparison runs in bounded ranges of cycle ids.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 531 -> 345 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.08 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 104 -> 106 MB; at 6 GB of input CPU 2038 -> 596 s, shuffle 0.51 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.50 GB, longest task 171 -> 24 s, peak JVM execution memory of a task 272 -> 276 MB; with hot keys, at 1 GB of input CPU 598 -> 332 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.08 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 104 -> 106 MB.

@@ -11,6 +11,9 @@ ANSWER_ORDER = ("fetched_at", "response_id")
 
 _CYCLES_TRIED_ALONE = 3
 
+# Cycles are compared with their predecessors in ranges of this many ids, which bounds a window.
+_CYCLES_PER_RANGE = 1 << 16
+
 
 def without_copies(responses: DataFrame) -> DataFrame:
     """One row per ``response_id``, for rows whose body has been dropped."""
@@ -91,6 +94,13 @@ def equal_cycles(responses: DataFrame) -> DataFrame:
     )
 
 
+def changed_cycles(cycles: DataFrame) -> DataFrame:
+    """The cycles whose ``source_id`` is not that of the one before, and the first of each range."""
+    in_order = f"PARTITION BY cycle_id DIV {_CYCLES_PER_RANGE} ORDER BY cycle_id"
+    compared = cycles.selectExpr("*", f"lag(source_id) OVER ({in_order}) AS previous_id")
+    return compared.where("NOT source_id <=> previous_id").drop("previous_id")
+
+
 def newest_cycle(responses: DataFrame, extract: DataFrame) -> int | None:
     """The greatest ``cycle_id`` in ``extract``, which is parsed from ``responses``.
 

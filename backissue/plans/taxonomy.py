@@ -10,7 +10,7 @@ from backissue.operators.joins import lookup, narrowed
 from backissue.operators.keyed import key_violations
 from backissue.operators.links import article_links
 from backissue.operators.periods import presence_periods
-from backissue.operators.responses import equal_cycles
+from backissue.operators.responses import changed_cycles, equal_cycles
 from backissue.session import spool
 from backissue.sources.dataset import Dataset
 
@@ -65,8 +65,10 @@ def rubric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = narrowed(responses, cycles.selectExpr("source_id AS cycle_id"))
     trees, _ = spool(taxonomy.rubric_snapshots(sources).withColumnRenamed("cycle_id", "source_id"))
     valid_cycles = cycles.join(trees.select("source_id").distinct(), "source_id", "left_semi")
-    snapshots = lookup(trees, cycles, "source_id", spread_by="id")
-    return presence_periods(snapshots, valid_cycles, schemas.RUBRICS.names).selectExpr(
+    # A snapshot that repeats the one before it neither starts nor ends a version.
+    changes, _ = spool(changed_cycles(valid_cycles))
+    snapshots = lookup(trees, changes, "source_id", spread_by="id")
+    return presence_periods(snapshots, changes, schemas.RUBRICS.names).selectExpr(
         "id",
         "row_number() OVER (PARTITION BY id ORDER BY from_cycle_id) AS version_no",
         "parent_id",

@@ -5,6 +5,15 @@ import uuid
 
 def rows_read(spark, work):
     """The number of rows that the tasks of ``work()`` read, from files or made by ``range``."""
+    return sum(stage.inputRecords() for stage in _stages(spark, work))
+
+
+def rows_shuffled(spark, work):
+    """The number of rows that the tasks of ``work()`` wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, work))
+
+
+def _stages(spark, work):
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -15,4 +24,4 @@ def rows_read(spark, work):
     inner.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(inner.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [inner.statusStore().lastStageAttempt(stage) for stage in stages]

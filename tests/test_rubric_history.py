@@ -6,7 +6,7 @@ The documents are made up for the tests, and the broken ones are broken on purpo
 import pytest
 
 from backissue.plans.taxonomy import rubric_history
-from tests.support.costs import rows_read
+from tests.support.costs import rows_read, rows_shuffled
 from tests.support.odd_tables import taxonomy
 from tests.support.tables import write_file
 
@@ -35,6 +35,28 @@ def test_an_unchanged_tree_is_not_flattened_for_every_cycle(spark, tmp_path):
     assert rows_read(spark, lambda: versions(spark, folder)) < n_cycles * n_rubrics / 4
 
 
+def test_an_unchanged_tree_is_not_shuffled_again_as_cycles_pass(spark, tmp_path):
+    n_cycles, n_rubrics = 640, 1000
+    document = tree(*range(n_rubrics))
+    folder = write_log(tmp_path, [(n, document if n % 10 else "{") for n in range(n_cycles)])
+
+    assert rows_shuffled(spark, lambda: versions(spark, folder)) < 4 * (n_cycles + n_rubrics)
+
+
+def test_repeats_between_cycles_that_are_far_apart(spark, tmp_path):
+    a, b, far = tree("a"), tree("b"), 10**12
+    documents = [(None, b), (-far, a), (-1, a), (0, b), (1, b), (far, b), (far + 1, a)]
+    documents += [(far + 2, None), (far + 3, a), (far + 3, a), (2 * far, b)]
+
+    assert versions(spark, write_log(tmp_path, documents)) == [
+        ("0-up", 1, -far, None),
+        ("a", 1, -far, 0),
+        ("a", 2, far + 1, 2 * far),
+        ("b", 1, 0, far + 1),
+        ("b", 2, 2 * far, None),
+    ]
+
+
 @pytest.mark.parametrize(("size_limit", "n_files"), [("10m", 1), ("-1", 2)])
 def test_equal_documents_among_odd_ones(spark, tmp_path, configure, size_limit, n_files):
     configure("spark.sql.autoBroadcastJoinThreshold", size_limit)
